@@ -110,7 +110,7 @@ def pool_usage_by_hour(attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
     notebooks = definitions(artifacts, NOTEBOOKS).select(
         F.col("name").alias("notebook"),
         J.string("definition", "$.bigDataPool.referenceName").alias("pool_name"),
-        F.zeroifnull(driver + per_executor * executors).alias("cores"),
+        (driver + per_executor * executors).alias("cores"),
     )
     sessions = once(
         J.parse(attempts.where("activity_type = 'Notebook' AND activity_run_end > activity_run_start"), given="input"),
@@ -131,7 +131,7 @@ def pool_usage_by_hour(attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("attempts"),
             (F.sum("busy_micros") / MICROS_PER_SECOND).alias("busy_seconds"),
-            (F.expr("sum(busy_micros * cores)") / MICROS_PER_SECOND).alias("core_seconds"),
+            (F.expr("sum(busy_micros * coalesce(cores, 0))") / MICROS_PER_SECOND).alias("core_seconds"),
         )
     )
 

@@ -7,7 +7,7 @@ similar dialects without a full grammar. SQL that a script builds in a string at
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import evaluate_once
+from runlens.functions.columns import ColumnOrName, evaluate_once
 from runlens.operators.code import script_texts
 
 _QUOTED_PART = r'\[[^\]]*+\]|"[^"]*+"|`[^`]*+`'
@@ -28,16 +28,18 @@ _NOISE = rf"({_QUOTED_PART})|--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)|'[^']*+'?"
 _OTHER_FROM = r"\b(is\s++(?:not\s++)?distinct|(?:extract|trim|substring)\s*+\([^()]*?)\s+from\b"
 _STATEMENT_END = r";|(?m:^[ \t]*+go[ \t]*+\r?$)"
 
+# The start of a keyword, as opposed to the middle of a name.
+_START = r"(?<![\p{L}\p{N}_#@$.])"
 _WRITTEN = (
-    rf"\b(?:(?:insert|merge|update|delete)\s++{_TOP}(?:(?:into|from|overwrite|table)\s++)*+"
+    rf"{_START}(?:(?:insert|merge|update|delete)\s++{_TOP}(?:(?:into|from|overwrite|table)\s++)*+"
     r"|into\s++"
     r"|(?:create|alter|drop|truncate)\s++(?:(?:or|alter|replace|external|materialized|temporary)\s++)*+"
     r"(?:table|view)\s++(?:if\s++(?:not\s++)?exists\s++)?)"
     rf"({_TABLE})"
 )
 _SOURCE = rf"({_TABLE})(?!\s*+\()(?:{_ALIAS})?(?:\s++with\s*+\([^)]*+\))?"
-_SOURCE_LIST = rf"\b(?:from|join|using)\s++({_SOURCE}(?:\s*+,\s*+{_SOURCE})*+)"
-_NAMED_SUBQUERY = rf"(?:\bwith\s++(?:recursive\s++)?|\)\s*+,\s*+)({_PART})\s*+(?:\([^()]*+\)\s*+)?as\s*+\("
+_SOURCE_LIST = rf"{_START}(?:from|join|using)\s++({_SOURCE}(?:\s*+,\s*+{_SOURCE})*+)"
+_NAMED_SUBQUERY = rf"(?:{_START}with\s++(?:recursive\s++)?|\)\s*+,\s*+)({_PART})\s*+(?:\([^()]*+\)\s*+)?as\s*+\("
 
 
 def table_lineage(artifacts: DataFrame) -> DataFrame:
@@ -48,19 +50,20 @@ def table_lineage(artifacts: DataFrame) -> DataFrame:
     """
     code = F.regexp_replace(F.regexp_replace(F.lower("text"), _NOISE, "$1 "), _OTHER_FROM, "$1")
     statements = script_texts(artifacts).select("name", F.explode(F.split(code, _STATEMENT_END)).alias("statement"))
+    without_targets = F.regexp_replace("statement", f"({_QUOTED_PART})|{_WRITTEN}", "$1 ")
     parsed = evaluate_once(
         statements,
-        source_list=F.array_join(_all(F.regexp_replace("statement", _WRITTEN, " "), _SOURCE_LIST), ","),
-        sources=_names(F.col("source_list"), _SOURCE),
-        aliases=_names(F.col("source_list"), _SOURCE, group=2),
-        subqueries=_names(F.col("statement"), _NAMED_SUBQUERY),
+        source_list=F.array_join(_find(without_targets, _SOURCE_LIST), ","),
+        sources=_unquoted(F.regexp_extract_all("source_list", F.lit(_SOURCE), 1)),
+        aliases=_unquoted(F.regexp_extract_all("source_list", F.lit(_SOURCE), 2)),
+        subqueries=_unquoted(_find("statement", _NAMED_SUBQUERY)),
     )
 
     def behind_alias(target: Column) -> Column:
         return F.coalesce(F.get("sources", F.array_position("aliases", target).cast("int") - 1), target)
 
     return (
-        parsed.withColumn("targets", F.transform(_names(F.col("statement"), _WRITTEN), behind_alias))
+        parsed.withColumn("targets", F.transform(_unquoted(_find("statement", _WRITTEN)), behind_alias))
         .selectExpr("name", "subqueries", "stack(2, 'read', sources, 'write', targets) AS (access, tables)")
         .withColumn("table_name", F.explode(F.array_except("tables", "subqueries")))
         .where(~F.col("table_name").rlike("^[#@]"))
@@ -69,9 +72,10 @@ def table_lineage(artifacts: DataFrame) -> DataFrame:
     )
 
 
-def _all(text: Column, pattern: str, group: int = 1) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), group)
+def _find(code: ColumnOrName, pattern: str) -> Column:
+    """The first group of every match that does not start inside a quoted name."""
+    return F.array_remove(F.regexp_extract_all(code, F.lit(f"{_QUOTED_PART}|{pattern}"), 1), "")
 
 
-def _names(text: Column, pattern: str, group: int = 1) -> Column:
-    return F.transform(_all(text, pattern, group), lambda name: F.regexp_replace(name, r'\s*(\.)\s*|[\[\]"`]', "$1"))
+def _unquoted(names: Column) -> Column:
+    return F.transform(names, lambda name: F.regexp_replace(name, r'\s*(\.)\s*|[\[\]"`]', "$1"))

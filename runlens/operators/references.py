@@ -66,7 +66,8 @@ def deployment_waves(artifacts: DataFrame) -> DataFrame:
 
     The wave is null where references lead into a cycle, because then no order works.
     """
-    between_artifacts = mentions(artifacts).join(_as_targets(artifacts), _TARGET_KEY, "left_semi")
+    referable = _as_targets(artifacts.where(F.col("kind").isin(*REFERABLE_KINDS)))
+    between_artifacts = mentions(artifacts).join(referable, _TARGET_KEY, "left_semi")
     depths = longest_paths(_edges(between_artifacts)).selectExpr("node.*", "length", "true AS has_references")
     return artifacts.join(depths, ARTIFACT_KEY, "left").selectExpr(
         *ARTIFACT_KEY, "if(has_references, length, 0) AS wave"

@@ -34,4 +34,7 @@ def all_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement that returns the same rows as a query, over views named like the exports."""
     file = resources.files(query.__module__) / f"{query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    if not file.is_file():
+        return None
+    shared_views = (resources.files(__name__) / "shared_views.sql").read_text(encoding="utf-8")
+    return f"{shared_views}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
