@@ -12,6 +12,19 @@ from runlens.functions.columns import ColumnOrName, evaluate_once, or_empty
 from runlens.functions.times import parse_iso
 from runlens.session import configure
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The JSON type of each variant type that parsing can yield.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 
 def parse(frame: DataFrame, **sources: ColumnOrName) -> DataFrame:
     """Add one variant column per ``name=text`` pair; it is null where the text is not exactly one JSON value.
@@ -22,9 +35,9 @@ def parse(frame: DataFrame, **sources: ColumnOrName) -> DataFrame:
     configure(frame.sparkSession)
     for name, source in sources.items():
         seal = F.xxhash64(source)
-        sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")))
-        is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-        parsed = {name: F.when(is_whole, value("_sealed", "$[0]"))}
+        sealed = F.from_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")), "array<variant>", _STRICT)
+        is_whole = F.equal_null(F.try_variant_get(F.get("_sealed", 1), "$", "bigint"), seal)
+        parsed = {name: F.when(is_whole, F.get("_sealed", 0))}
         frame = evaluate_once(frame.withColumn("_sealed", sealed), **parsed).drop("_sealed")
     return frame
 
@@ -81,15 +94,8 @@ def object_text(document: ColumnOrName, path: str = "$") -> Column:
 
 def type_of(variant: ColumnOrName) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; SQL null for an absent value."""
-    schema = F.schema_of_variant(variant)
-    return (
-        F.when(schema == "STRING", "string")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema == "VOID", "null")
-        .when(F.isnotnull(variant), "number")
-    )
+    by_prefix = F.str_to_map(F.lit(",".join(f"{name[:4]}:{json_type}" for name, json_type in _JSON_TYPES.items())))
+    return F.try_element_at(by_prefix, F.substring(F.schema_of_variant(variant), 1, 4))
 
 
 def is_blank(variant: Column) -> Column:

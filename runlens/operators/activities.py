@@ -138,20 +138,15 @@ def pool_usage_by_hour(attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
 
 def payload_fields(attempts: DataFrame) -> DataFrame:
     """Which top-level fields, of which JSON type, occur in each payload per activity type, and since when."""
-
-    def fields_of(payload: str) -> Column:
-        def describe(member: Column) -> Column:
-            return F.struct(
-                F.lit(payload).alias("payload"), member.key.alias("field"), J.type_of(member.value).alias("json_type")
-            )
-
-        return or_empty(F.transform(F.map_entries(J.members(f"parsed_{payload}")), describe))
-
-    parsed = J.parse(attempts, **{f"parsed_{payload}": payload for payload in PAYLOAD_COLUMNS})
+    payloads = (
+        once(attempts, "activity_type", "activity_run_start", *PAYLOAD_COLUMNS)
+        .unpivot(["activity_type", "activity_run_start"], PAYLOAD_COLUMNS, "payload", "text")
+        .dropna(subset="text")
+    )
     return (
-        once(parsed, "activity_type", "activity_run_start", F.concat(*map(fields_of, PAYLOAD_COLUMNS)).alias("fields"))
-        .select("activity_type", "activity_run_start", F.inline("fields"))
-        .groupBy("activity_type", "payload", "field", "json_type")
+        J.parse(payloads, document="text")
+        .select("activity_type", "activity_run_start", "payload", F.explode(J.members("document")))
+        .groupBy("activity_type", "payload", F.col("key").alias("field"), J.type_of("value").alias("json_type"))
         .agg(
             F.count("*").alias("attempts"),
             F.min("activity_run_start").alias("first_seen"),

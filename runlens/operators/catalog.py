@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from runlens.functions import strict_json as J
 from runlens.operators.definitions import definitions
 from runlens.plans.ordered import first_rows, number_rows
-from runlens.sources.fields import Field, read_fields
+from runlens.sources.fields import Field, with_fields
 from runlens.vocabulary import COMPONENT_KINDS, DATASETS, LINKED_SERVICES, NOTEBOOKS, SQL_SCRIPTS
 
 SUMMARY_COLUMNS = ("kind", "name", "id", "etag")
@@ -58,7 +58,8 @@ def typed_view(artifacts: DataFrame, kind: str) -> DataFrame:
     """All artifacts of one component kind, with the main fields of their definition as typed columns."""
     if kind not in VIEW_FIELDS:
         raise ValueError(f"kind must be one of {', '.join(VIEW_FIELDS)}, not {kind!r}")
-    return definitions(artifacts, kind).select("name", "id", "etag", *read_fields("definition", VIEW_FIELDS[kind]))
+    parsed = definitions(artifacts, kind).select("name", "id", "etag", "definition")
+    return with_fields(parsed, "definition", VIEW_FIELDS[kind]).drop("definition")
 
 
 def list_by_name(artifacts: DataFrame, kind: str, skip: int = 0, top: int = 0) -> DataFrame:

@@ -17,15 +17,23 @@ from runlens.vocabulary import FAILED, LINKED_SERVICES, RUNTIMES, SUCCEEDED
 
 INCIDENT_GAP = timedelta(minutes=30)
 _RUN_SUMMARY = ("run_id", "pipeline_name", "status AS run_status", "last_updated", "message")
+_ATTEMPT_SUMMARY = (
+    "pipeline_run_id AS run_id",
+    "activity_run_id",
+    "activity_name",
+    "status AS activity_status",
+    "activity_run_start",
+)
 
 
 def failed_runs_with_attempts(runs: DataFrame, attempts: DataFrame, clock: datetime, hours: float = 24) -> DataFrame:
     """Each recently failed run with all its attempts; a run without any keeps one row. No payload is included."""
-    steps = attempts.selectExpr(
-        "pipeline_run_id AS run_id", "activity_run_id", "activity_name", "status AS activity_status", "activity_run_start"
-    )
     failed_runs = matching_runs(runs, recent_failures(clock, hours)).selectExpr(*_RUN_SUMMARY)
-    return failed_runs.join(steps, "run_id", "left").distinct()
+    steps = attempts.selectExpr(*_ATTEMPT_SUMMARY)
+    # Not one outer join, because Spark cannot split a hot key on the side of it that may be missing.
+    with_attempts = failed_runs.join(steps, "run_id").distinct()
+    without_attempts = failed_runs.join(steps.select("run_id").distinct(), "run_id", "left_anti")
+    return with_attempts.unionByName(without_attempts, allowMissingColumns=True)
 
 
 def digest(runs: DataFrame, attempts: DataFrame, clock: datetime, hours: float = 24) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
 from runlens.functions.columns import non_empty, translate
+from runlens.operators.name_matching import nearest_names
 from runlens.plans.joins import lookup, points_in_ranges
 from runlens.vocabulary import ARTIFACT_KEY, DATASETS, LINKED_SERVICES, NOTEBOOKS, PIPELINES, SQL_SCRIPTS
 
@@ -83,9 +84,8 @@ def missing_artifact_hints(tool_calls: DataFrame, artifacts: DataFrame) -> DataF
     lookups = _artifact_lookups(tool_calls).where("name != ''")
     stored = artifacts.select(*ARTIFACT_KEY)
     unknown = lookups.select(*ARTIFACT_KEY).distinct().join(stored, ARTIFACT_KEY, "left_anti")
-    return lookup(lookups, _nearest_names(unknown, stored), ARTIFACT_KEY).select(
-        "call_id", *ARTIFACT_KEY, "nearest.suggestion", "nearest.distance"
-    )
+    hints = lookup(lookups, nearest_names(unknown, stored), ARTIFACT_KEY)
+    return hints.select("call_id", *ARTIFACT_KEY, "suggestion", "distance")
 
 
 def _artifact_lookups(tool_calls: DataFrame) -> DataFrame:
@@ -94,33 +94,3 @@ def _artifact_lookups(tool_calls: DataFrame) -> DataFrame:
         translate(F.col("tool_name"), LOOKUP_TOOLS).alias("kind"),
         J.string("argument", "$.name").alias("name"),
     )
-
-
-def _nearest_names(asked: DataFrame, stored: DataFrame) -> DataFrame:
-    """Find all names within one edit through an equi-join, without comparing any pair of names.
-
-    Each stored name is indexed whole (gap 0) and with each one character cut out (gap = its place). An asked name
-    probes the few entries that a name within one edit must have, and each entry holds only its first name.
-    """
-    index = _with_gaps(stored).groupBy("kind", "gap", "rest").agg(F.min("name").alias("suggestion"))
-    longest = stored.agg(F.max(F.length(F.lower("name")))).scalar()
-    probes = _with_gaps(asked, F.length(F.lower("name")) <= longest + 1).selectExpr(
-        *ARTIFACT_KEY,
-        """inline(array(
-            struct(gap AS gap, rest AS rest, least(gap, 1L) AS distance),    -- the same, or one changed
-            struct(0 AS gap, rest AS rest, least(gap, 1L) AS distance),      -- one too many
-            struct(gap + 1 AS gap, lowered AS rest, 1L AS distance)          -- one too few
-        ))""",
-    )
-    candidate = F.when(F.isnotnull("suggestion"), F.struct("distance", "suggestion"))
-    matches = lookup(probes, index, ["kind", "gap", "rest"], "left")
-    return matches.groupBy(*ARTIFACT_KEY).agg(F.min(candidate).alias("nearest"))
-
-
-def _with_gaps(names: DataFrame, worth_cutting: Column | None = None) -> DataFrame:
-    last_gap = F.length("lowered") if worth_cutting is None else F.when(worth_cutting, F.length("lowered")).otherwise(0)
-    return (
-        names.withColumn("lowered", F.lower("name"))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
-        .withColumn("rest", F.expr("left(lowered, gap - 1) || substr(lowered, gap + 1)"))
-    )

@@ -1,13 +1,14 @@
 """Walks over graphs that are too large for one task, as loops of joins.
 
-No walk has a depth limit, and all of them end on cyclic input. Wherever a node has a single way onward, a step
-also takes over the distance that its target has already covered, so a chain of n nodes needs about log2(n) steps.
+No walk has a depth limit, and all of them end on cyclic input. Except in the breadth-first search, a step also takes
+over the distance that its target has already covered, so a chain of n nodes needs about log2(n) steps.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.plans.joins import lookup
 from runlens.plans.materialize import Stages
 
 
@@ -69,39 +70,38 @@ def walk_chains(links: DataFrame) -> DataFrame:
 def longest_paths(edges: DataFrame) -> DataFrame:
     """The number of edges on the longest path from each node that has ``(node, target)`` edges.
 
-    Returns ``node, length``; the length is null for a node on a cycle or leading to one.
+    Returns ``node, length``; the length is null for a node on a cycle or leading to one. Any number of edges may lead
+    to a node, but those that leave it must fit in one row.
     """
     stages = Stages(edges.sparkSession, "paths")
-    # A row is a path from `node`: still open if it has a target, and at its end if not.
-    paths, remaining = stages.save_and_measure(edges.selectExpr("node", "target", "1L AS length"), F.count("target"))
+    still_open = F.sum(F.size("open"))
+    nodes, remaining = stages.save_and_measure(_by_node(edges.selectExpr("*", "1L AS length")), still_open)
     previously = None
     while remaining not in (0, previously):
         previously = remaining
-        paths, remaining = stages.save_and_measure(_extend_paths(paths), F.count("target"))
-    return paths.groupBy("node").agg(F.when(F.count("target") == 0, F.max("length")).alias("length"))
+        extended = _by_node(_extend_paths(nodes)).unionByName(nodes.where("size(open) = 0"))
+        nodes, remaining = stages.save_and_measure(extended, still_open)
+    return nodes.selectExpr("node", "if(size(open) = 0, longest, NULL) AS length")
+
 
+def _by_node(paths: DataFrame) -> DataFrame:
+    """Each node's ``longest`` path so far, and its ``open`` paths: those that still have a target to go on from."""
+    open_path = F.when(F.isnotnull("target"), F.struct("target", "length"))
+    return paths.groupBy("node").agg(F.max("length").alias("longest"), F.collect_set(open_path).alias("open"))
 
-def _extend_paths(paths: DataFrame) -> DataFrame:
+
+def _extend_paths(nodes: DataFrame) -> DataFrame:
     """Lead each open path through its target, unless that has several open paths; so paths never multiply."""
-    targets = paths.groupBy("node").agg(
-        F.count("target").alias("ways"),
-        F.max("target").alias("onward"),
-        F.expr("max(length) FILTER (WHERE target IS NOT NULL)").alias("onward_length"),
-        F.expr("max(length) FILTER (WHERE target IS NULL)").alias("ended_length"),
-    )
-    extended = lookup(paths.where("target IS NOT NULL"), targets.withColumnRenamed("node", "target"), "target", "left")
+    targets = nodes.selectExpr("node AS target", "longest AS beyond", "size(open) AS ways", "get(open, 0) AS way")
+    paths = nodes.selectExpr("node", "longest", "inline(open)").join(targets, "target", "left")
     # Lengths around a cycle double with every step and may overflow; they are never reported.
-    extended = extended.selectExpr(
+    return paths.selectExpr(
         "node",
-        """inline(CASE
-            WHEN ways > 1 THEN array(struct(target, length))
-            ELSE array(
-                struct(onward AS target, try_add(length, coalesce(onward_length, 0)) AS length),
-                struct(NULL AS target, try_add(length, coalesce(ended_length, 0)) AS length))
-        END)""",
+        """inline(array(
+            if(ways > 1, struct(target, length), struct(way.target, try_add(length, way.length) AS length)),
+            struct(NULL AS target, greatest(longest, try_add(length, beyond)) AS length)
+        ))""",
     )
-    merged = paths.where("target IS NULL").unionByName(extended)
-    return merged.groupBy("node", "target").agg(F.max("length").alias("length"))
 
 
 def nodes_reaching(goals: DataFrame, edges: DataFrame) -> DataFrame:
@@ -112,15 +112,11 @@ def nodes_reaching(goals: DataFrame, edges: DataFrame) -> DataFrame:
     """
     stages = Stages(edges.sparkSession, "search")
     edges = stages.save(edges)
-    frontier = goals.selectExpr("goal", "goal AS node", "0L AS hops")
-    reached, hops = frontier, 0
-    while True:
-        hops += 1
-        found = frontier.selectExpr("goal", "node AS target").join(edges, "target").select("goal", "node").distinct()
-        fresh = found.join(reached, ["goal", "node"], "left_anti").selectExpr("goal", "node", f"{hops}L AS hops")
-        frontier, size = stages.save_and_measure(fresh, F.count("*"))
-        if size == 0:
+    reached = goals.selectExpr("goal", "goal AS node", "0L AS hops")
+    for level in itertools.count():
+        frontier = reached.where(F.col("hops") == level).selectExpr("goal", "node AS target", "hops + 1 AS hops")
+        found = reached.unionByName(frontier.join(edges, "target").drop("target"))
+        shortest = found.groupBy("goal", "node").agg(F.min("hops").alias("hops"))
+        reached, deepest = stages.save_and_measure(shortest, F.max("hops"))
+        if deepest == level:
             return reached.where("hops > 0")
-        reached = reached.unionByName(frontier)
-        if hops % 16 == 0:
-            reached = stages.save(reached)

@@ -10,14 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions.columns import evaluate_once
+
 
 def lookup(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a summary that has just been grouped by the join key.
 
-    Spark splits a hot partition only if both sides come straight from a shuffle. A grouped side would be joined
-    where it lies, so it is spread out first.
+    Spark splits a hot partition only if both sides come straight from a shuffle, and it would join a grouped side
+    where it lies. Deriving the key columns anew makes it forget how the summary is partitioned.
     """
-    return facts.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return facts.join(evaluate_once(summary, **{key: F.col(key) for key in keys}), keys, how)
 
 
 def points_in_ranges(points: DataFrame, ranges: DataFrame, key: str, time: str, start: str, end: str) -> DataFrame:

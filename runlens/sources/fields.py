@@ -3,9 +3,11 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
+from runlens.functions.columns import evaluate_once
 
 
 class Field(NamedTuple):
@@ -17,9 +19,22 @@ class Field(NamedTuple):
     required: bool = False
 
 
-def read_fields(record: str, fields: Sequence[Field]) -> list[Column]:
-    """The declared columns of a parsed record. An absent or wrongly typed field is null."""
-    return [field.read(record, f"$.{field.key}" if field.key else "$").alias(field.column) for field in fields]
+def with_fields(frame: DataFrame, record: str, fields: Sequence[Field]) -> DataFrame:
+    """Add the declared columns of a parsed record. An absent or wrongly typed field is null.
+
+    The record is cast to a struct of the declared keys first: one pass over its keys instead of one per field.
+    """
+    keys = dict.fromkeys(field.key.partition(".")[0] for field in fields if field.key)
+    schema = ", ".join(f"{key}: variant" for key in keys)
+    declared = evaluate_once(frame, _declared=F.try_variant_get(record, "$", f"struct<{schema}>"))
+
+    def column(field: Field) -> Column:
+        if field.key is None:
+            return field.read(record, "$")
+        key, dot, below = field.key.partition(".")
+        return field.read(f"_declared.{key}", f"${dot}{below}")
+
+    return declared.withColumns({field.column: column(field) for field in fields}).drop("_declared")
 
 
 def only(fields: Sequence[Field], *columns: str) -> list[Field]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runlens.functions import strict_json as J
 from runlens.functions.times import parse_log_time
 from runlens.plans.ordered import number_rows
-from runlens.sources.fields import Field, only, read_fields
+from runlens.sources.fields import Field, only, with_fields
 
 # The file that holds every line. The client's other file only repeats the error lines.
 MAIN_LOG = "combined.log"
@@ -58,9 +58,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line of the main log once, with its typed fields. ``bad_line`` is the text of one that is no JSON object."""
     once = lines.where(F.col("file_name") == MAIN_LOG).select(*LINE_KEY, "line").distinct()
     is_object = F.isnotnull("record") & F.col("line").rlike(r"^\s*\{")
-    return J.parse(once, record="line").select(
-        *LINE_KEY, *read_fields("record", LOG_FIELDS), F.when(~is_object, F.col("line")).alias("bad_line")
-    )
+    parsed = with_fields(J.parse(once, record="line"), "record", LOG_FIELDS)
+    return parsed.withColumn("bad_line", F.when(~is_object, F.col("line"))).drop("line", "record")
 
 
 def records_of_type(lines: DataFrame, types: Sequence[str], fields: Sequence[Field]) -> DataFrame:
@@ -73,9 +72,6 @@ def records_of_type(lines: DataFrame, types: Sequence[str], fields: Sequence[Fie
     for name in types:
         may_match |= F.col("line").contains(name)
     candidates = lines.where((F.col("file_name") == MAIN_LOG) & may_match)
-    return (
-        J.parse(candidates, record="line")
-        .select(*LINE_KEY, *read_fields("record", [*only(LOG_FIELDS, "type"), *fields]))
-        .where(F.col("type").isin(*types))
-        .distinct()
-    )
+    parsed = J.parse(candidates, record="line").select(*LINE_KEY, "record")
+    typed = with_fields(parsed, "record", [*only(LOG_FIELDS, "type"), *fields])
+    return typed.where(F.col("type").isin(*types)).drop("record").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
 from runlens.functions.columns import evaluate_once, non_empty
-from runlens.sources.fields import Field, read_fields
+from runlens.sources.fields import Field, with_fields
 
 RUN_ENTITY = "pipelineRuns"
 ACTIVITY_ENTITY = "activityRuns"
@@ -50,11 +50,19 @@ def _undeclared(record: str, path: str) -> Column:
     return F.map_filter(J.members(record, path), lambda key, _: ~key.isin(declared))
 
 
+def _undeclared_as_json(record: str, path: str) -> Column:
+    return F.nullif(F.to_json(_undeclared(record, path)), F.lit("{}"))
+
+
+def _undeclared_keys(record: str, path: str) -> Column:
+    return F.array_join(F.sort_array(F.map_keys(_undeclared(record, path))), ",")
+
+
 # Activity records are open: keys that are not declared are named in `extra_keys` and kept as the JSON object `raw`.
 ACTIVITY_FIELDS = (
     *_DECLARED_ACTIVITY_FIELDS,
-    Field("raw", None, lambda record, path: F.nullif(F.to_json(_undeclared(record, path)), F.lit("{}"))),
-    Field("extra_keys", None, lambda record, path: F.concat_ws(",", F.sort_array(F.map_keys(_undeclared(record, path))))),
+    Field("raw", None, _undeclared_as_json),
+    Field("extra_keys", None, _undeclared_keys),
 )
 
 ARTIFACT_FIELDS = (
@@ -103,9 +111,9 @@ def unpack(pages: DataFrame, entities: Sequence[str], fields: Sequence[Field]) -
         evaluate_once(opened, fault=fault)
         .select("entity", "page_id", "fault", F.posexplode_outer("records").alias("position", "record"))
         .where("fault IS NOT NULL OR position IS NOT NULL")
-        .select("*", *read_fields("record", fields))
     )
-    rows = evaluate_once(rows, problem=F.coalesce("fault.problem", _missing_fields(fields)))
+    problem = F.coalesce("fault.problem", _missing_fields(fields))
+    rows = evaluate_once(with_fields(rows, "record", fields), problem=problem)
     content = F.when(F.isnotnull("problem"), F.coalesce("fault.body", F.to_json("record")))
     return rows.withColumn("content", content).drop("fault", "record")
 

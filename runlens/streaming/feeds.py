@@ -9,8 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from runlens.session import configure, scratch_folder
 from runlens.sources.tables import SCHEMAS, read_table, table_path
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late, so state is never evicted. Unless the session says otherwise, it is kept on disk and only
+# its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def follow(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -46,12 +52,9 @@ def append_to_folder(stream: DataFrame, name: str, output: str, every: str | Non
 
 
 def _start(stream: DataFrame, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Run at the interval ``every`` (such as "1 minute"), or without one, catch up and then stop.
-
-    No row is ever too late, so state is never evicted. Unless the session says otherwise, it is kept on disk.
-    """
+    """Run at the interval ``every`` (such as "1 minute"), or without one, catch up and then stop."""
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None) is None:
-        settings.set(_STATE_STORE, _ROCKSDB)
+    for key, value in _STATE_SETTINGS.items():
+        settings.set(key, settings.get(key, value))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{output}/_checkpoint").start()

@@ -54,7 +54,7 @@ def test_text_is_parsed_once_however_often_it_is_used(spark, data_root):
     errors = spark.read.parquet(str(data_root / "sf0.001" / "call_errors.parquet"))
     fields = J.parse(errors, doc="payload").select(*(J.string("doc", f"$.{key}").alias(key) for key in "abc"))
     plan = fields.where("a = b AND c != ''")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
 
 
 @pytest.mark.parametrize(
