@@ -1,7 +1,7 @@
 """The command line: one sub-command per job.
 
 A job's parameters are its options. One that is named like an export (``--run-history``, ``--list-pages``, ...)
-takes the location of that export: Parquet data, or a table that another job has published.
+takes the location of that export: Parquet data, a table that another job has published, or a folder of raw files.
 """
 
 import argparse
@@ -18,8 +18,9 @@ from runlens.jobs import catalog, history, ingest, reports, searches
 from runlens.models import activity_load, failure_types, run_outcomes
 from runlens.queries import all_queries
 from runlens.session import build_session
-from runlens.sources.store import Table, publish
-from runlens.sources.tables import SCHEMAS, read_export
+from runlens.sources.locations import open_export
+from runlens.sources.store import publish
+from runlens.sources.tables import SCHEMAS
 from runlens.streaming import api_errors, incidents, runs
 from runlens.streaming.catalog import start_catalog_sync
 from runlens.streaming.feeds import follow
@@ -42,8 +43,6 @@ def run_named_query(spark: SparkSession, name: str, data: str, output: str | Non
 
 
 COMMANDS = {
-    "load-page-files": Command(ingest.load_page_files),
-    "load-log-files": Command(ingest.load_log_files),
     "ingest-runs": Command(ingest.ingest_runs),
     "ingest-attempts": Command(ingest.ingest_attempts),
     "ingest-catalog": Command(ingest.ingest_catalog),
@@ -83,9 +82,7 @@ COMMANDS = {
 OPTIONS = {
     "output": {"help": "where to publish the result"},
     "daily_output": {"help": "where the daily health table is kept"},
-    "folder": {"help": "the folder of raw files"},
     "data": {"help": "the folder that holds the exports, each as <table>.parquet"},
-    "entity": {"help": "what the pages list: pipelineRuns, activityRuns or an artifact kind"},
     "clock": {"type": datetime.fromisoformat, "required": False, "help": "the end of the look-back (default: now)"},
     "split": {"type": datetime.fromisoformat, "help": "train on what started before this time, and score the rest"},
     "first_day": {"type": date.fromisoformat, "help": "the first day to forecast"},
@@ -117,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"runlens {name}")
     for table in SCHEMAS:
         if arguments.get(table):
-            arguments[table] = (follow if table in command.streams else _read)(spark, arguments[table], table)
+            arguments[table] = (follow if table in command.streams else open_export)(spark, arguments[table], table)
     if "clock" in arguments:
         arguments["clock"] = arguments["clock"] or datetime.now(UTC)
     if "spark" in inspect.signature(command.job).parameters:
@@ -145,11 +142,7 @@ def _parser() -> argparse.ArgumentParser:
                 source = "the folder to follow for" if parameter.name in command.streams else "the location of"
                 settings = {"metavar": "PATH", "help": f"{source} the {parameter.name.replace('_', ' ')}"}
             if settings is not None:
-                presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                is_required = parameter.default is parameter.empty
+                presence = {"required": True} if is_required else {"default": parameter.default}
                 options.add_argument(f"--{parameter.name.replace('_', '-')}", **presence | settings)
     return parser
-
-
-def _read(spark: SparkSession, location: str, table: str) -> DataFrame:
-    published = Table(spark, location)
-    return published.read() if published.exists else read_export(spark, location, table)

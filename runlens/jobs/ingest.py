@@ -1,12 +1,12 @@
 """Loading raw pages and log lines into typed tables.
 
-Each ``ingest_`` job parses its input once and publishes two tables under ``output``: the loaded one, which it returns, and
+Each job parses its input once and publishes two tables under ``output``: the loaded one, which it returns, and
 ``quarantine``, with whatever could not be loaded and why.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from runlens.functions.times import utc_day
 from runlens.operators.ingest import listed_artifacts, listed_attempts, listed_runs
@@ -16,16 +16,6 @@ from runlens.sources.store import publish
 from runlens.vocabulary import LISTED_KINDS
 
 
-def load_page_files(spark: SparkSession, folder: str, entity: str, output: str) -> DataFrame:
-    """Gather a folder of JSON response bodies into a table of list pages."""
-    return publish(pages.read_page_files(spark, folder, entity), output)
-
-
-def load_log_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Gather log files, laid out as <folder>/<host>/<file>.log, into a table of numbered log lines."""
-    return publish(logs.read_log_files(spark, folder), output)
-
-
 def ingest_runs(list_pages: DataFrame, output: str) -> DataFrame:
     """Load run pages into ``runs``: one row per run, partitioned by the day of its last update."""
 

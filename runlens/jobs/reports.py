@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from runlens.functions.columns import ColumnOrName, total
 from runlens.operators import activities, errors, failures, metrics
 from runlens.operators.tool_calls import validate
 from runlens.plans.materialize import cached
@@ -18,7 +19,8 @@ def health_report(
     list_pages: DataFrame, output: str, clock: datetime, days: float = metrics.DEFAULT_DAYS, name: str | None = None
 ) -> DataFrame:
     """Report the five health measures from exported run pages, and how many pages and records were unusable."""
-    return publish(metrics.from_pages(list_pages, clock, days, name), output)
+    report = metrics.from_pages(list_pages, clock, days, name)
+    return _publish_and_warn(report, output, "Left out %d bad pages and %d bad records", "bad_pages", "bad_records")
 
 
 def monitoring_digest(
@@ -36,11 +38,7 @@ def error_report(call_errors: DataFrame, output: str) -> DataFrame:
 def check_payloads(call_errors: DataFrame, output: str) -> DataFrame:
     """Parse every error's payload strictly, and log how many were not valid JSON."""
     parsed = errors.parse_payloads(call_errors).select("error_id", "is_valid", "json_type", "member_count", "parsed")
-    counts = Observation()
-    stored = publish(parsed.observe(counts, F.expr("count(*) AS all"), F.expr("count_if(!is_valid) AS bad")), output)
-    level = logging.WARNING if counts.get["bad"] else logging.INFO
-    log.log(level, "%(bad)d of %(all)d payloads are not valid JSON", counts.get)
-    return stored
+    return _publish_and_warn(parsed, output, "%d payloads are not valid JSON", F.expr("int(NOT is_valid)"))
 
 
 def gate_tool_calls(tool_calls: DataFrame, output: str) -> DataFrame:
@@ -53,3 +51,12 @@ def gate_tool_calls(tool_calls: DataFrame, output: str) -> DataFrame:
 def export_masked_attempts(activity_runs: DataFrame, artifacts: DataFrame, output: str) -> DataFrame:
     """Export activity attempts for debugging, with secure inputs and outputs hidden before anything is written."""
     return publish(activities.mask_secure_payloads(activity_runs, artifacts), output)
+
+
+def _publish_and_warn(rows: DataFrame, output: str, warning: str, *faults: ColumnOrName) -> DataFrame:
+    """Publish rows, summing their faults on the way, and log the sums if there were any."""
+    observation = Observation()
+    stored = publish(rows.observe(observation, *map(total, faults)), output)
+    if any(sums := list(observation.get.values())):
+        log.warning(warning, *sums)
+    return stored

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
-from runlens.functions.columns import or_empty, percentage, total
+from runlens.functions.columns import percentage, total
 from runlens.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, period_number, utc_day
 from runlens.operators.attempts import once
 from runlens.operators.definitions import activity_definitions, definitions

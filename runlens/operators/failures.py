@@ -37,7 +37,7 @@ def failed_runs_with_attempts(runs: DataFrame, attempts: DataFrame, clock: datet
 
 
 def digest(runs: DataFrame, attempts: DataFrame, clock: datetime, hours: float = 24) -> DataFrame:
-    """What needs attention now, by ``section``: the ``active`` runs, and the recently ``failed`` with their attempts."""
+    """By ``section``: the ``active`` runs, and the recently ``failed`` ones with their attempts."""
     failed_section = failed_runs_with_attempts(runs, attempts, clock, hours).selectExpr("'failed' AS section", "*")
     active_section = active(runs).selectExpr("'active' AS section", *_RUN_SUMMARY)
     return failed_section.unionByName(active_section, allowMissingColumns=True)

@@ -45,8 +45,8 @@ def inventory(resources: DataFrame, kind: str | None = None, name: str | None =
 
 def runtimes_down(resources: DataFrame) -> DataFrame:
     """``kind`` and ``name`` of the integration runtimes that are not known to be up."""
-    state = F.col("state")
-    return with_state(resources, RUNTIMES).where(state.isNull() | ~state.isin(*RUNTIME_UP_STATES)).select("kind", "name")
+    is_down = F.isnull("state") | ~F.col("state").isin(*RUNTIME_UP_STATES)
+    return with_state(resources, RUNTIMES).where(is_down).select("kind", "name")
 
 
 def workspace_status(runs: DataFrame, firings: DataFrame, resources: DataFrame) -> DataFrame:

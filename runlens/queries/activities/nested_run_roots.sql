@@ -8,6 +8,7 @@ WITH RECURSIVE parents AS (
   UNION
   SELECT ancestors.run_id, parent_run_id FROM ancestors JOIN parents ON parents.run_id = ancestor
 )
-SELECT run_id, parent_run_id, max(ancestor) FILTER (is_root) AS root_run_id, if(bool_or(is_root), count(*), NULL) AS depth
+SELECT run_id, parent_run_id, max(ancestor) FILTER (is_root) AS root_run_id,
+  if(bool_or(is_root), count(*), NULL) AS depth
 FROM parents JOIN (SELECT *, ancestor NOT IN (SELECT run_id FROM parents) AS is_root FROM ancestors) USING (run_id)
 GROUP BY run_id, parent_run_id

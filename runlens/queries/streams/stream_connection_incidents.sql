@@ -6,7 +6,8 @@ WITH failures AS (
 SELECT linked_service_name, min(activity_run_end) AS first_failure, max(activity_run_end) AS last_failure,
   count(*) AS failures, count(DISTINCT pipeline_run_id) AS runs_hit
 FROM (
-  SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY linked_service_name ORDER BY activity_run_end) AS incident
+  SELECT *,
+    count(*) FILTER (follows_pause) OVER (PARTITION BY linked_service_name ORDER BY activity_run_end) AS incident
   FROM failures
 )
 GROUP BY linked_service_name, incident

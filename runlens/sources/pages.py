@@ -74,17 +74,17 @@ ARTIFACT_FIELDS = (
 )
 
 
-def read_page_files(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """Read a folder of ``*.json`` files, one response body each, as pages of one entity.
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read response bodies, laid out as ``<folder>/<entity>/<name>.json``, as pages.
 
     The last number in a file's name is its ``page_id``, which must rise with fetch order. A file without a number
     gets its modification time.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    files = spark.read.text(f"{folder}/*", wholetext=True, pathGlobFilter="*.json")
     number = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).try_cast("bigint")
     return files.select(
         F.coalesce(number, F.unix_micros("_metadata.file_modification_time")).alias("page_id"),
-        F.lit(entity).alias("entity"),
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("entity"),
         F.col("value").alias("body"),
     )
 

@@ -76,10 +76,6 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         return self._publish(rows, [], notes)
 
-    def append(self, rows: DataFrame, **notes) -> "Table":
-        """Add ``rows`` to the table."""
-        return self._publish(rows, self.version.folders, notes)
-
     def replace_days(self, rows: DataFrame, days: Iterable[date | None], **notes) -> "Table":
         """Make ``rows`` the content of these date partitions. A day without rows disappears; others stay untouched."""
         replaced = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in days}

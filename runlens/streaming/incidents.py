@@ -28,31 +28,40 @@ def start_incidents(
     known = _incidents(activity_runs.sparkSession, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = connection_failures(batch)
-        failures.upsert(arrived)
-        reach = arrived.groupBy(_SERVICE).agg(
-            (F.min("failed_at") - gap).alias("since"), (F.max("failed_at") + gap).alias("until")
-        )
-        stored = read_incidents(batch.sparkSession, output) if known.table.exists else incidents(arrived.limit(0))
-        touched = lookup(stored, reach, _SERVICE).where("last_failure >= since AND first_failure <= until")
-        with cached(touched.select(*stored.columns)) as touched:
-            regrouped = incidents(_failures_around(failures.table.read(), arrived, touched), gap)
-            rows = regrouped.withColumn("is_current", F.lit(True))
-            rows = rows.unionByName(touched.withColumn("is_current", F.lit(False)))
-            known.upsert(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        with cached(connection_failures(batch)) as arrived:
+            failures.upsert(arrived)
+            touched = _within_reach(known, arrived, gap) if known.table.exists else incidents(arrived.limit(0))
+            with cached(touched):
+                regrouped = incidents(_failures_around(failures.table.read(), arrived, touched), gap)
+                # A touched incident is withdrawn, unless a regrouped one with the same start takes its place.
+                rows = regrouped.selectExpr("*", "true AS is_current").union(touched.selectExpr("*", "false"))
+                known.upsert(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     return for_each_batch(activity_runs, handle, output, every)
 
 
 def read_incidents(spark: SparkSession, output: str) -> DataFrame:
     """One row per incident, the still open ones included."""
-    return _incidents(spark, output).read().where("is_current").drop("is_current", "batch_id")
+    return _current(_incidents(spark, output).read())
 
 
 def _incidents(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/incidents", [_SERVICE, "first_failure"], ["batch_id", "is_current"])
 
 
+def _current(rows: DataFrame) -> DataFrame:
+    return rows.where("is_current").drop("is_current", "batch_id")
+
+
+def _within_reach(known: KeyedTable, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The incidents that new failures could extend. An incident only grows, so its older rows reach no further."""
+    reach = arrived.groupBy(_SERVICE).agg(
+        (F.min("failed_at") - gap).alias("since"), (F.max("failed_at") + gap).alias("until")
+    )
+    overlaps = "last_failure >= since AND first_failure <= until"
+    return _current(known.read(lambda rows: lookup(rows, reach, _SERVICE).where(overlaps).select(*rows.columns)))
+
+
 def _failures_around(stored: DataFrame, arrived: DataFrame, touched: DataFrame) -> DataFrame:
     """The stored failures, each once, in the span that new failures and touched incidents cover on their service."""
     spans = (

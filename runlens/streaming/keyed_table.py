@@ -1,6 +1,6 @@
 """A stored table that takes a stream's upserts without being rewritten for every batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,14 +29,18 @@ class KeyedTable:
         self.key = list(key)
         self.order = order
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return latest(self.table.read(), self.key, self.order)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key.
+
+        ``narrow`` may drop stored rows before they are grouped; if it keeps any row of a key, it must keep the winner.
+        """
+        return latest(narrow(self.table.read()), self.key, self.order)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``, which has the table's columns. Only those rows are grouped."""
-        stored = self.table.read() if self.table.exists else wanted.limit(0)
-        return latest(stored.join(wanted.select(*self.key), self.key, "left_semi"), self.key, self.order)
+        """The current rows of the keys in ``wanted``, which has the table's columns."""
+        if not self.table.exists:
+            return wanted.limit(0)
+        return self.read(lambda rows: rows.join(wanted.select(*self.key), self.key, "left_semi"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Offer rows to the table; each is taken if it is greater than its key's current row."""

@@ -37,14 +37,26 @@ def read_run_state(spark: SparkSession, output: str) -> DataFrame:
 
 def start_failure_alerts(run_snapshots: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append one alert per run, as soon as any poll shows it failed. Alerts are never changed or withdrawn."""
-    failures = run_snapshots.where(F.col("status") == FAILED)
-    alerts = failures.select("run_id", "poll_id", "pipeline_name", "last_updated", "message").dropDuplicates(["run_id"])
-    return append_to_folder(alerts, "alerts", output, every)
+    # Unlike dropDuplicates, an aggregate merges a hot run's polls before the shuffle. Its rows come out again whenever
+    # their run is polled, so only those that have been seen in a single batch are new.
+    new_alerts = (
+        run_snapshots.where(F.col("status") == FAILED)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("run_id")
+        .agg(
+            F.min(F.struct("poll_id", "pipeline_name", "last_updated", "message")).alias("poll"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where("is_new")
+        .select("run_id", "poll.*")
+    )
+    alerts = _alerts(run_snapshots.sparkSession, output)
+    return for_each_batch(new_alerts, lambda batch, _: alerts.upsert(batch), output, every)
 
 
 def read_failure_alerts(spark: SparkSession, output: str) -> DataFrame:
     """Every alert raised so far, with the poll that raised it."""
-    return spark.read.parquet(f"{output}/alerts")
+    return _alerts(spark, output).read()
 
 
 def start_hourly_metrics(run_snapshots: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -131,6 +143,10 @@ def _states(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/run_states", ["run_id"], recency("poll_id"))
 
 
+def _alerts(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/alerts", ["run_id"], ["poll_id"])
+
+
 def _corrections(previous: DataFrame, polled: DataFrame) -> DataFrame:
     """Signed tallies: minus each polled run's previous state, plus the newer of that and its poll."""
     current = newest_snapshots(previous.unionByName(polled))

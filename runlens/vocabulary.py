@@ -19,7 +19,6 @@ NOTEBOOKS = "notebooks"
 SQL_SCRIPTS = "sqlScripts"
 DATASETS = "datasets"
 LINKED_SERVICES = "linkedServices"
-TRIGGERS = "triggers"
 
 # The kinds that workflows are built from; catalog counts and searches cover these.
 COMPONENT_KINDS = (NOTEBOOKS, SQL_SCRIPTS, DATASETS, LINKED_SERVICES)

@@ -8,7 +8,7 @@ import json
 import random
 from datetime import datetime, timedelta, timezone
 
-from tests.helpers import at, write_export
+from tests.helpers import artifact, at, page, write_export
 
 NAMES = [
     *("pl_core_ingest", "pl_core_notify", "ledger_a", "Ledger_a", "ledger_ab", "ledger a", "CAFÉ_x", "cafe_x"),
@@ -41,6 +41,9 @@ class _Generator:
     def several(self, make, most: int) -> list:
         return [make() for _ in range(self.random.randint(0, most))]
 
+    def most(self, options: list) -> list:
+        return self.random.sample(options, len(options) * 5 // 6)
+
     def name(self) -> str:
         return self.pick(*NAMES)
 
@@ -140,15 +143,18 @@ class _Generator:
 
     def activity(self, name: str) -> dict:
         earlier = STEPS[: STEPS.index(name)] or ["gone"]
-        entry = {
+        policy = {
+            "retry": self.pick(0, 1, 3),
+            "secureInput": self.pick(True, False, False, "true"),
+            "secureOutput": self.pick(True, False, False, 1),
+        }
+        return {
             "name": name,
             "dependsOn": self.several(lambda: {"activity": self.pick(*self.pick(*[earlier] * 12, STEPS))}, 3),
-            "policy": {"retry": self.pick(0, 1, 3), "secureInput": self.pick(True, False, False, "true")},
-            "inputs": self.several(self.reference, 1),
-            self.pick("notebook", "linkedServiceName", "other", "other", "other", "other", "pipeline"): self.reference(),
+            "policy": policy,
+            self.pick("inputs", "outputs"): self.several(self.reference, 1),
+            self.pick("notebook", "linkedServiceName", "pipeline", *["other"] * 4): self.reference(),
         }
-        entry["policy"]["secureOutput"] = self.pick(True, False, False, 1)
-        return entry | {"outputs": [self.reference()]} if self.random.random() < 0.1 else entry
 
     def cell(self) -> dict:
         return {
@@ -161,9 +167,10 @@ class _Generator:
         if kind == "pipelines":
             types = ("String", "SecureString", "Int", "Float", "Bool", "Array", "Object", "int")
             limit = self.pick("00:00:01", "00:30:00", "1.00:00:00", "0001.99:99:99", "1:00:00", "00:00:01\n", "PT1H")
+            specs = {key: {"type": self.pick(*types), "defaultValue": self.pick(None, 0, "")} for key in "pq"}
             return {
                 "activities": [self.activity(name) for name in self.several(lambda: self.pick(*STEPS), 12)],
-                "parameters": {key: {"type": self.pick(*types), "defaultValue": self.pick(None, 0, "")} for key in "pq"},
+                "parameters": specs,
                 "concurrency": self.pick(1, 2, 50),
                 "policy": {"elapsedTimeMetric": {"duration": limit}},
                 "folder": {"name": self.pick("a", "a/b", "/a//b/", "A/ b/c", "", "/")},
@@ -187,8 +194,7 @@ class _Generator:
         return {"pipelines": self.several(lambda: {"pipelineReference": self.reference()}, 1)}
 
     def artifact(self, kind: str, name: str) -> dict:
-        etag, properties = self.maybe(self.pick("1", "2")), self.text(self.definition(kind))
-        return {"id": f"/{kind}/{name}", "kind": kind, "name": name, "type": kind, "etag": etag, "properties": properties}
+        return artifact(kind, name, self.text(self.definition(kind)), etag=self.maybe(self.pick("1", "2")))
 
     def change(self, number: int) -> dict:
         key = {"kind": self.pick(*KINDS, "pipelines", "pipelines", "datasets", "datasets"), "name": self.workflow()}
@@ -197,57 +203,72 @@ class _Generator:
         return record | key | {"change_seq": number, "changed_at": self.time(), "is_delete": is_delete}
 
     def resource(self, kind: str, name: str) -> dict:
-        states = {key: self.pick("Online", "Started", "Offline", "online") for key in ("state", "status", "provisioningState")}
+        state_keys = ("state", "status", "provisioningState")
+        states = {key: self.pick("Online", "Started", "Offline", "online") for key in state_keys}
         sizes = {"nodeSize": "Small", "nodeCount": 3, "autoScale": {"maxNodeCount": 9}, "maxSizeBytes": 2**62}
         properties, sku = self.text({"type": "Managed"} | states | sizes), self.maybe(self.text({"name": "S1"}))
         return self.artifact(kind, name) | {"location": self.maybe("north"), "sku": sku, "properties": properties}
 
     def record(self, entity: str) -> dict:
         if entity == "pipelineRuns":
-            return {
-                **{"runId": self.run_id(), "runGroupId": self.run_id(), "pipelineName": self.name()},
-                **{"status": self.pick(*RUN_STATUSES), "message": self.pick(*MESSAGES), "isLatest": True},
-                **{key: self.iso() for key in ("runStart", "runEnd", "lastUpdated")},
-                **{"durationInMs": self.duration(), "parameters": self.parameters()},
+            return {key: self.iso() for key in ("runStart", "runEnd", "lastUpdated")} | {
+                "runId": self.run_id(),
+                "runGroupId": self.run_id(),
+                "pipelineName": self.name(),
+                "status": self.pick(*RUN_STATUSES),
+                "message": self.pick(*MESSAGES),
+                "isLatest": True,
+                "durationInMs": self.duration(),
+                "parameters": self.parameters(),
             }
         if entity == "activityRuns":
-            return {
-                **{"activityRunId": self.run_id(), "pipelineRunId": self.run_id(), "durationInMs": self.duration()},
-                **{key: self.name() for key in ("pipelineName", "activityName", "activityType", "status")},
-                **{"linkedServiceName": self.name(), "activityRunStart": self.iso(), "activityRunEnd": self.iso()},
-                **{key: self.pick(*WRONG_VALUES) for key in ("input", "error", *self.several(self.name, 3))},
-            }
-        return {"name": self.name(), "id": "/x", "type": "t", "etag": self.pick("1", "2"), "properties": self.parameters()}
+            texts = ("pipelineName", "activityName", "activityType", "status", "linkedServiceName")
+            return (
+                {key: self.run_id() for key in ("activityRunId", "pipelineRunId")}
+                | {key: self.name() for key in texts}
+                | {"activityRunStart": self.iso(), "activityRunEnd": self.iso(), "durationInMs": self.duration()}
+                | {key: self.pick(*WRONG_VALUES) for key in ("input", "error", *self.several(self.name, 3))}
+            )
+        identity = {"name": self.name(), "id": "/x", "type": "t"}
+        return identity | {"etag": self.pick("1", "2"), "properties": self.parameters()}
 
     def page(self, number: int) -> dict:
         entity = self.pick(*KINDS, *["pipelineRuns", "activityRuns"] * 4)
         links = ["p1", "p2", "p3", "P1", ""]
-        body = {"value": self.several(lambda: self.record(entity), 5), "nextLink": self.pick(*links)}
-        return {
-            **{"page_id": number, "listing_id": self.random.randrange(50), "entity": entity, "fetched_at": self.time()},
-            **{"link": self.pick(None, None, *links), "body": self.maybe(self.text(body), 0.03)},
-        }
+        body = self.text({"value": self.several(lambda: self.record(entity), 5), "nextLink": self.pick(*links)})
+        listing_id, link = self.random.randrange(50), self.pick(None, None, *links)
+        return page(number, entity, self.maybe(body, 0.03), listing_id, link) | {"fetched_at": self.time()}
 
     def call(self, number: int) -> dict:
         name = self.name()
         arguments = {
-            **{"runId": self.run_id(), "pipelineName": self.workflow(), "startTime": self.iso(), "endTime": self.iso()},
+            "runId": self.run_id(),
+            "pipelineName": self.workflow(),
+            "startTime": self.iso(),
+            "endTime": self.iso(),
             "name": self.pick(name, name.upper(), name + "b", name[1:], "é" + name[1:], name[:2] + "xy" + name[2:]),
             "definition": self.pick(*WRONG_VALUES),
             "days": self.pick(0, 1, 7, 36500, 36501, -1, "1", 1.0),
         }
         return {
-            **{"call_id": number, "called_at": self.time(), "host_name": "h", "tool_name": self.pick(*TOOLS)},
+            "call_id": number,
+            "called_at": self.time(),
+            "host_name": "h1",
+            "tool_name": self.pick(*TOOLS),
             "arguments": self.maybe(self.text(arguments), 0.05),
         }
 
     def error(self, number: int) -> dict:
         message, inner = self.pick(*MESSAGES), {"error": {"message": self.pick(*MESSAGES)}}
-        payload = self.pick(message, {"message": message} | inner, {"response": {"data": inner}}, [inner], *WRONG_VALUES)
+        shapes = [message, {"message": message} | inner, {"response": {"data": inner}}, [inner]]
+        payload = self.text(self.pick(*shapes * 4, *WRONG_VALUES))
         oddities = ['{"message":"a","message":"b"}', "{'message':'a'}", '{"a":NaN}', "[1,]", '"NaN,]"', "01", "1 2"]
         return {
-            **{"error_id": number, "call_id": self.maybe(self.random.randrange(450)), "occurred_at": self.time()},
-            **{"context": self.name(), "error_class": self.pick("api", "api", "auth", "config", "other", "API")},
+            "error_id": number,
+            "call_id": self.maybe(self.random.randrange(450)),
+            "occurred_at": self.time(),
+            "context": self.name(),
+            "error_class": self.pick("api", "api", "auth", "config", "other", "API"),
             "message": self.maybe(self.pick(*MESSAGES)),
             "status_code": self.maybe(self.pick(399, 400, 401, 403, 404, 408, 409, 429, 499, 500)),
             "system_code": self.pick(None, None, "ENOTFOUND", "ECONNREFUSED", "ETIMEDOUT", "etimedout"),
@@ -255,24 +276,27 @@ class _Generator:
             "details": self.maybe(self.several(lambda: self.maybe({"message": self.pick(None, "", "d")}), 3)),
             "request_id": self.pick(None, "", "q1"),
             "attempt": self.pick(-1, 0, 0, 1, 2, 3, 70),
-            "payload": self.maybe(self.pick(self.text(payload), self.text(payload), self.pick(*oddities))),
+            "payload": self.maybe(self.pick(payload, payload, payload, self.pick(*oddities))),
         }
 
     def log_line(self, number: int) -> dict:
         types = ("api_call", "api_error", "tool_call", "tool_result", "tool_error", "auth_error", "auth_success", "x")
         time = f"{self.time():%Y-%m-%d %H:%M:%S}"
-        record = {
+        record = {key: self.name() for key in ("level", "service", "version", "error")} | {
             "timestamp": self.pick(*[time] * 9, time + "Z", time + "\n", "2024-02-30 00:00:00", "2024-1-3 00:00:00"),
-            **{"type": self.pick(*types), "level": "info", "message": self.pick(*types), "service": "s", "version": "1"},
-            **{"method": self.pick("GET", "get", ""), "statusCode": self.pick(200, 429, "429"), "error": self.name()},
+            "type": self.pick(*types),
+            "message": self.pick(*types),
+            "method": self.pick("GET", "get", ""),
+            "statusCode": self.pick(200, 429, "429"),
             "url": self.pick("/a/b/c?x=/1", "/a/b", "/a/", "/a", "", "a/b/c/d", "?/a/b", "//", "/a\n/$1"),
             "duration": self.pick("5ms", "007ms", "NaNms", "-1ms", "1.5ms", "5ms\n", "1" * 19 + "ms", "9" * 19 + "ms"),
             "toolName": self.pick("a", "A", ""),
         }
         line = self.text(record)
         return {
-            **{"host_name": self.pick("h1", "h1", "H1", ""), "line_no": number},
+            "host_name": self.pick("h1", "h1", "H1", ""),
             "file_name": self.pick(*["combined.log"] * 9, "error.log"),
+            "line_no": number,
             "line": self.pick(*[line] * 9, line.replace("_", "\\u005f")),
         }
 
@@ -305,9 +329,9 @@ def write_messy_workspace(folder, seed: int) -> None:
         "run_snapshots": make.repeated(polls),
         "activity_runs": make.repeated([make.attempt(number) for number in range(900)]),
         "trigger_runs": make.repeated([make.firing(number) for number in range(200)]),
-        "artifacts": [make.artifact(kind, name) for kind in KINDS for name in NAMES if make.maybe(True, 0.2)],
+        "artifacts": [make.artifact(kind, name) for kind in KINDS for name in make.most(NAMES)],
         "artifact_changes": make.repeated([make.change(number - 5) for number in range(150)]),
-        "compute_resources": [make.resource(kind, name) for kind in resource_kinds for name in NAMES if make.maybe(True)],
+        "compute_resources": [make.resource(kind, name) for kind in resource_kinds for name in make.most(NAMES)],
         "list_pages": [make.page(number) for number in range(350)],
         "run_queries": [{"query_id": number, "request": make.text(make.request())} for number in range(40)],
         "tool_calls": [make.call(number) for number in range(400)],

@@ -63,8 +63,8 @@ def test_estimates_on_groups_large_enough_to_be_approximated(spark):
 def test_a_chain_of_500_activities(spark):
     steps = [{"name": f"s{number}", "dependsOn": [{"activity": f"s{number - 1}"}]} for number in reversed(range(500))]
     artifacts = frame(spark, "artifacts", [artifact("pipelines", "load", {"activities": steps})])
-    tried = [attempt(str(number), f"s{number}", "Skipped" if number else "Failed", duration_ms=2) for number in range(500)]
-    attempts = frame(spark, "activity_runs", tried)
+    skipped = [attempt(str(number), f"s{number}", "Skipped", duration_ms=2) for number in range(1, 500)]
+    attempts = frame(spark, "activity_runs", [attempt("0", "s0", "Failed", duration_ms=2), *skipped])
 
     levels = activity_graphs.activity_levels(artifacts)
     assert rows(levels, "level", "activity_name") == [(number, f"s{number}") for number in range(500)]
@@ -95,7 +95,8 @@ def test_a_word_that_varies_widely_becomes_a_wildcard(spark):
     history += [run(word, "Failed", message=f"Disk {word} failed", run_end=at(30)) for word in ("read", "write")]
     history += [run("fine", message="All done")]
     failure = attempt("1", status="Failed", error=json.dumps({"message": "Node 4 lost"}))
-    found = error_templates.templates(frame(spark, "run_history", history), frame(spark, "activity_runs", [failure] * 2), at(31))
+    attempts = frame(spark, "activity_runs", [failure, failure])
+    found = error_templates.templates(frame(spark, "run_history", history), attempts, at(31))
     assert rows(found, "source", "template", "occurrences", "workflows", "is_new") == [
         ("activity", "Node <n> lost", 1, 1, False),
         ("run", "Disk read failed", 1, 1, True),
@@ -107,7 +108,8 @@ def test_a_word_that_varies_widely_becomes_a_wildcard(spark):
 def test_templates_account_for_every_failure_message(spark, data_root):
     [messages] = duckdb_records(
         data_root / "sf0.1",
-        "SELECT count(*) AS total, count(DISTINCT message) AS different FROM run_history WHERE status = 'Failed' AND message != ''",
+        """SELECT count(*) AS total, count(DISTINCT message) AS different
+           FROM run_history WHERE message != '' AND status = 'Failed'""",
     )
     found = rows(error_message_templates(spark, data_root / "sf0.1").where("source = 'run'"), "occurrences")
     assert sum(count for (count,) in found) == messages["total"]

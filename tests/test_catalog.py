@@ -13,13 +13,17 @@ SCRIPTS = [
     ("select 1 from a, b AS x, db..c z where k in (select k from d)", ["a", "b", "d", "db..c"], []),
     ("INSERT INTO t (k) SELECT k FROM s WITH (NOLOCK), u", ["s", "u"], ["t"]),
     ("INSERT t SELECT * FROM t", ["t"], ["t"]),
-    ("MERGE t AS d USING s ON d.k = s.k WHEN MATCHED THEN UPDATE SET v = 1 WHEN NOT MATCHED THEN INSERT VALUES (1)", ["s"], ["t"]),
+    ("MERGE t AS d USING s ON d.k = s.k WHEN MATCHED THEN UPDATE SET v = 1", ["s"], ["t"]),
+    ("MERGE t USING s ON 1 = 1 WHEN NOT MATCHED THEN INSERT VALUES (1)", ["s"], ["t"]),
     ("MERGE INTO t USING (SELECT * FROM s) q ON 1 = 1 WHEN MATCHED THEN DELETE;", ["s"], ["t"]),
     ("DELETE FROM t WHERE k IS DISTINCT FROM v", [], ["t"]),
     ("DELETE TOP (5) x FROM t x JOIN s ON 1 = 1", ["s", "t"], ["t"]),
     ("UPDATE x SET v = EXTRACT(year FROM d) FROM t AS x", ["t"], ["t"]),
-    ("with r as (select * from s), q (k) as (select k from r) select * into t from q; select * from r", ["r", "s"], ["t"]),
-    ("CREATE OR ALTER VIEW v AS SELECT * FROM s\nGO\nDROP TABLE IF EXISTS old\nTRUNCATE TABLE t", ["s"], ["old", "t", "v"]),
+    ("with r as (select * from s), q (k) as (select k from r) select * into t from q", ["s"], ["t"]),
+    ("with r as (select 1) select * from r; select * from r", ["r"], []),
+    ("CREATE OR ALTER VIEW v AS SELECT * FROM s\nGO\nDROP TABLE IF EXISTS old", ["s"], ["old", "v"]),
+    ("DROP TABLE old\nTRUNCATE TABLE t", [], ["old", "t"]),
+    ("SELECT [valid from], x.into FROM [update log] x", ["update log"], []),
     ("-- from a\nselect 'from b; --', [from c] /* join d\n */ from e where n = 'it''s from f'", ["e"], []),
     ("select * into #tmp from @rows join openrowset(bulk 'x') r on 1 = 1 join dbo.fn (1) f using (k)", [], []),
     ("select * from склад.在庫_1", ["склад.在庫_1"], []),

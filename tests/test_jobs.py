@@ -1,4 +1,4 @@
-"""What the batch jobs write, and that stopping or repeating them is harmless. All bad input is made up for the tests."""
+"""What the batch jobs write, and that stopping or repeating them is harmless. Bad input is made up for the tests."""
 
 import json
 
@@ -6,6 +6,7 @@ import pytest
 
 from runlens.jobs import catalog, history, ingest, reports
 from runlens.operators import metrics
+from runlens.sources.locations import open_export
 from runlens.sources.store import Table
 from runlens.sources.tables import read_tables
 from tests.helpers import artifact, assert_same_records, at, attempt, frame, page, records, rows, run
@@ -49,18 +50,19 @@ def test_run_ingestion_quarantines_with_reasons_and_can_be_repeated(spark, tmp_p
 
 
 def test_page_files_load_in_the_order_of_their_numbers(spark, tmp_path):
-    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/pipelineRuns").mkdir(parents=True)
     for number in (9, 10):
         body = json.dumps({"value": [listed_run("a", message=f"from {number}")]}, indent=2)
-        (tmp_path / "raw" / f"2024-page-{number}.json").write_text(body)
-    pages = ingest.load_page_files(spark, str(tmp_path / "raw"), "pipelineRuns", tmp_path / "pages")
+        (tmp_path / "raw/pipelineRuns" / f"2024-page-{number}.json").write_text(body)
+    pages = open_export(spark, str(tmp_path / "raw"), "list_pages")
     assert rows(ingest.ingest_runs(pages, tmp_path / "out"), "message") == [("from 10",)]
 
 
 def test_attempt_ingestion_keeps_payloads_and_undeclared_keys(spark, tmp_path):
     required = ("activityRunId", "pipelineRunId", "pipelineName", "activityName", "activityType", "status")
     record = dict.fromkeys(required, "x") | {"input": "text", "output": {"rows": 1}, "zone": None, "Lanes": [1]}
-    loaded = ingest.ingest_attempts(frame(spark, "list_pages", [page(1, "activityRuns", {"value": [record]})]), tmp_path)
+    pages = frame(spark, "list_pages", [page(1, "activityRuns", {"value": [record]})])
+    loaded = ingest.ingest_attempts(pages, tmp_path)
     assert rows(loaded, "input", "output", "error", "raw", "extra_keys") == [
         ('"text"', '{"rows":1}', None, '{"Lanes":[1],"zone":null}', "Lanes,zone")
     ]
@@ -71,7 +73,7 @@ def test_log_files_are_numbered_parsed_and_quarantined(spark, tmp_path):
     (tmp_path / "raw" / "host-1").mkdir(parents=True)
     (tmp_path / "raw" / "host-1" / "combined.log").write_text(f"{entry}\n\n[1]\n{entry}\n{entry[:9]}\n")
     (tmp_path / "raw" / "host-1" / "error.log").write_text(f"{entry}\n")
-    lines = ingest.load_log_files(spark, str(tmp_path / "raw"), tmp_path / "lines")
+    lines = open_export(spark, str(tmp_path / "raw"), "log_lines")
     log = ingest.ingest_log(lines.union(lines), tmp_path / "out")
     assert rows(log, "host_name", "line_no", "logged_at", "duration_ms", "parameters", "stack") == [
         ("host-1", line_no, at(2, 3), 12, '{"a":1}', "s") for line_no in (1, 4)
@@ -88,15 +90,16 @@ def test_log_files_are_numbered_parsed_and_quarantined(spark, tmp_path):
         ({"name": "other", "days": 29}, (1, 1, 0, 0.0, 100.0)),
     ],
 )
-def test_the_health_report_counts_bad_input(spark, tmp_path, options, measures):
+def test_the_health_report_counts_bad_input(spark, tmp_path, caplog, options, measures):
     report = reports.health_report(frame(spark, "list_pages", RUN_PAGES), tmp_path, at(31), **options)
     assert rows(report) == [(*measures, 3, 2)]
+    assert "3 bad pages and 2 bad records" in caplog.text
 
 
 def test_invalid_payloads_are_counted(spark, tmp_path, caplog):
     errors = [{"error_id": number, "payload": text} for number, text in enumerate(["null", "{", None])]
     reports.check_payloads(frame(spark, "call_errors", errors), tmp_path)
-    assert "2 of 3 payloads" in caplog.text
+    assert "2 payloads are not valid" in caplog.text
 
 
 def test_the_gate_separates_calls(spark, tmp_path):
@@ -106,7 +109,9 @@ def test_the_gate_separates_calls(spark, tmp_path):
     ]
     reports.gate_tool_calls(frame(spark, "tool_calls", calls), tmp_path)
     assert rows(stored(spark, tmp_path / "valid"), "call_id") == [(1,)]
-    assert rows(stored(spark, tmp_path / "quarantine"), "problem") == [("Missing required parameters: name, definition",)]
+    assert rows(stored(spark, tmp_path / "quarantine"), "call_id", "problem") == [
+        (2, "Missing required parameters: name, definition")
+    ]
 
 
 def test_no_hidden_value_reaches_the_export(spark, tmp_path):
@@ -114,7 +119,8 @@ def test_no_hidden_value_reaches_the_export(spark, tmp_path):
     payloads = {"input": '{"password": "made-up"}', "output": "{}"}
     definition = {"activities": [{"name": "step"}, {"name": "step", "policy": {"secureInput": True}}]}
     attempts = frame(spark, "activity_runs", [attempt("1", **payloads), attempt("2", "undefined", **payloads)])
-    reports.export_masked_attempts(attempts, frame(spark, "artifacts", [artifact("pipelines", "load", definition)]), tmp_path)
+    artifacts = frame(spark, "artifacts", [artifact("pipelines", "load", definition)])
+    reports.export_masked_attempts(attempts, artifacts, tmp_path)
     on_disk = spark.read.parquet(*map(str, tmp_path.glob("write=*")))
     assert rows(on_disk, "input", "output") == [("[hidden]", "[hidden]"), ("[hidden]", "{}")]
 

@@ -55,9 +55,11 @@ def test_the_forecast_beats_the_hourly_mean(spark, data_root, tmp_path):
 
 def test_the_forecast_covers_every_hour_and_ignores_later_attempts(spark, tmp_path):
     past = [attempt(str(day), activity_run_start=at(day, 6.5)) for day in range(1, 24)]
-    others = [attempt("later", activity_run_start=at(24, 7)), attempt("new", activity_type="Wait", activity_run_start=SPLIT)]
+    others = [attempt(kind, activity_type=kind, activity_run_start=SPLIT) for kind in ("Copy", "Wait")]
     outcome = activity_load.forecast_load(frame(spark, "activity_runs", past * 2 + others), tmp_path, SPLIT.date())
-    assert rows(outcome.predictions) == [("Copy", at(24, hour), pytest.approx(float(hour % 24 == 6))) for hour in range(168)]
+    assert rows(outcome.predictions) == [
+        ("Copy", at(24, hour), pytest.approx(float(hour % 24 == 6))) for hour in range(168)
+    ]
 
 
 @pytest.mark.parametrize(("train", "score"), RUN_MODELS)

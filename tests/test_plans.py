@@ -73,7 +73,8 @@ def test_latest_takes_one_whole_row(spark):
 
 
 def test_a_hot_key_is_split_when_joined_to_a_summary(spark):
-    facts = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 1000) AS key", "md5(string(id))")
+    ids = spark.range(0, 200_000, numPartitions=8)
+    facts = ids.selectExpr("if(id % 2 = 0, 0, id % 1000) AS key", "md5(string(id))")
     summary = spark.range(5000).groupBy((F.col("id") % 1000).alias("key")).count()
     sizes = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -92,7 +93,7 @@ def test_points_in_ranges(spark):
         return at(generator.choice([-20_000, 1, 1, 2, 300]), generator.randrange(8) / 4)
 
     points = [(generator.choice("ab"), number, generator.choice([None, time(), time()])) for number in range(150)]
-    ranges = [(generator.choice("abc"), number, time(), generator.choice([None, *[time()] * 5])) for number in range(90)]
+    ranges = [(generator.choice("abc"), number, time(), time() if number % 6 else None) for number in range(90)]
     pairs = points_in_ranges(
         frame(spark, "key string, point int, time timestamp", points * 2),
         frame(spark, "key string, range int, since timestamp, until timestamp", ranges),
@@ -135,7 +136,8 @@ def test_walk_chains(spark):
     bounds |= dict.fromkeys(range(200, 290), 90)
     links = [(node, successors.get(node), node in starts, bound) for node, bound in bounds.items()]
     visits = graphs.walk_chains(frame(spark, "node bigint, successor bigint, is_start boolean, bound bigint", links))
-    assert rows(visits) == sorted((node, step) for start in starts for step, node in enumerate(follow(successors, start)))
+    expected = [(node, step) for start in starts for step, node in enumerate(follow(successors, start))]
+    assert rows(visits) == sorted(expected)
 
 
 def random_edges(seed: int) -> set[tuple[int, int]]:

@@ -129,7 +129,8 @@ def test_pages_of_one_run(spark):
 
 
 def test_latest_runs_limits(spark):
-    history = frame(spark, "run_history", [run("a", run_start=at(1)), run("b", run_start=at(2)), run("c", pipeline_name="")])
+    named = [run("a", run_start=at(1)), run("b", run_start=at(2))]
+    history = frame(spark, "run_history", [*named, run("c", pipeline_name="")])
     assert rows(runs.latest_of_workflow(history, "load", 1), "run_id") == [("b",)]
     assert rows(runs.latest_of_workflow(history, ""), "run_id") == [("c",)]
     assert runs.latest_of_workflow(history, "load", 0).isEmpty()

@@ -71,10 +71,16 @@ def test_each_failed_run_raises_one_alert_from_one_of_its_failed_polls(spark, me
     assert rows(alerts, "run_id") == sorted({poll[:1] for poll in failed_polls})
 
 
-def test_an_alert_is_neither_repeated_nor_changed_after_a_restart(spark, tmp_path):
+def test_an_alert_is_neither_repeated_nor_changed_after_a_crash(spark, tmp_path, monkeypatch):
+    def catch_up():
+        runs.start_failure_alerts(follow(spark, tmp_path / "in", "run_snapshots"), tmp_path).awaitTermination()
+
     for polls in ([run("a", "Failed", poll_id=5)], [run("a", "Failed", poll_id=1), run("b", "Failed", poll_id=6)]):
         deliver(frame(spark, "run_snapshots", polls), tmp_path / "in")
-        runs.start_failure_alerts(follow(spark, tmp_path / "in", "run_snapshots"), tmp_path).awaitTermination()
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged"):
+            crash_after_the_next_publication(patch)
+            catch_up()
+        catch_up()
     assert rows(runs.read_failure_alerts(spark, tmp_path), "run_id", "poll_id") == [("a", 5), ("b", 6)]
 
 
@@ -108,6 +114,7 @@ def test_a_late_failure_joins_two_incidents(spark, tmp_path):
 def test_a_replay_streams_every_row_in_several_batches(spark, data_root, tmp_path):
     sizes = []
     writer = replay(spark, data_root / "sf0.001", "run_snapshots").writeStream.trigger(availableNow=True)
-    writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) == 3
     assert sum(sizes) == read_table(spark, data_root / "sf0.001", "run_snapshots").count()
