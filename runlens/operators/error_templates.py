@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions.columns import non_empty
 from runlens.functions.times import instant
 from runlens.operators.attempts import failed, once
 from runlens.plans.joins import lookup
@@ -13,9 +14,11 @@ from runlens.vocabulary import FAILED
 
 WILDCARD = "<*>"
 
+# From the first frame of a stack trace to the next cause, or the end.
+_STACK_TRACE = r"\n[ \t]++at [^\n]*+(?:\n(?!Caused by)[^\n]*+)*+"
 # The parts of a message that vary by their very form, and what stands in for each, in the order they are masked.
 MASKS = (
-    (r"(?:\n[ \t]++at\b[^\n]*+)++(?:\n[ \t]*+a?\z)?", " <stack>"),
+    (_STACK_TRACE, " "),
     (r""""[^"\n]*+"|«[^»\n]*+»|(?<![\p{L}\p{N}])'[^'\n]*+'""", "<text>"),
     (r"(?<!\S)\w++://\S++", "<url>"),
     (r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b|\b\p{XDigit}{8,}+\b", "<id>"),
@@ -26,7 +29,7 @@ MASKS = (
 
 
 def mask(message: Column) -> Column:
-    """The whole message with stack traces, quotations, URLs, ids, numbers and compound names masked."""
+    """The whole message without stack traces, and with quotations, URLs, ids, numbers and names masked."""
     for pattern, placeholder in MASKS:
         message = F.regexp_replace(message, pattern, placeholder)
     return F.trim(message)
@@ -35,42 +38,55 @@ def mask(message: Column) -> Column:
 def templates(
     runs: DataFrame, attempts: DataFrame, clock: datetime, new_for_days: float = 7, min_variants: int = 8
 ) -> DataFrame:
-    """One row per ``source`` (run or activity) and ``template`` of its failure messages.
+    """One row per ``template`` among the failure messages of runs and activity attempts.
 
-    Rows tell how often the template occurs, in how many workflows, when it was first and last seen, and give an
-    ``example``. It ``is_new`` if it first appeared within ``new_for_days`` of the clock. Beyond the fixed masks, a
-    word becomes ``<*>`` where at least ``min_variants`` messages differ in that word alone.
+    Rows tell how many ``failed_runs`` and ``failed_attempts`` had the template, in how many ``workflows``, when it was
+    first and last seen, and give an ``example``. It ``is_new`` if it first appeared within ``new_for_days`` of the
+    clock. Beyond the fixed masks, two rules are learnt from the messages: one that merely quotes another after a
+    lead-in counts as that other, and a word becomes ``<*>`` where ``min_variants`` messages differ in it alone.
     """
-    from_runs = runs.where((F.col("status") == FAILED) & (F.col("message") != "")).selectExpr(
-        "'run' AS source", "pipeline_name", "message", "coalesce(run_end, last_updated, run_start) AS seen_at"
-    )
-    seen_at = F.coalesce("activity_run_end", "activity_run_start").alias("seen_at")
-    from_attempts = (
-        once(failed(attempts), "pipeline_name", "error_message", seen_at)
-        .dropna(subset="error_message")
-        .selectExpr("'activity' AS source", "pipeline_name", "error_message AS message", "seen_at")
-    )
     summary = [
-        F.sum("occurrences").alias("occurrences"),
+        F.sum("failed_runs").alias("failed_runs"),
+        F.sum("failed_attempts").alias("failed_attempts"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.min_by("example", F.struct(F.length("example"), "example")).alias("example"),
     ]
-    shapes = checkpointed(
-        from_runs.unionByName(from_attempts)
-        .selectExpr("*", "1 AS occurrences", "seen_at AS first_seen", "seen_at AS last_seen", "message AS example")
-        .groupBy("source", "pipeline_name", mask(F.col("message")).alias("shape"))
-        .agg(*summary)
-    )
+    sightings = _sightings(runs, attempts).withColumn("shape", mask(F.col("example")))
+    by_shape = checkpointed(sightings.groupBy("pipeline_name", "shape").agg(*summary))
+    cores = checkpointed(_unwrap(by_shape.select("shape").distinct()))
+    general = _generalise(cores.selectExpr("core AS shape").distinct(), min_variants).withColumnRenamed("shape", "core")
+    assigned = cores.join(general, "core", "left").selectExpr("shape", "coalesce(template, core) AS template")
     return (
-        lookup(shapes, _generalise(shapes.select("shape").distinct(), min_variants), "shape", "left")
-        .groupBy("source", F.coalesce("template", "shape").alias("template"))
+        lookup(by_shape, assigned, "shape")
+        .groupBy("template")
         .agg(F.count_distinct("pipeline_name").alias("workflows"), *summary)
         .withColumn("is_new", F.col("first_seen") >= instant(clock - timedelta(days=new_for_days)))
         .fillna({"is_new": False})
     )
 
 
+def _sightings(runs: DataFrame, attempts: DataFrame) -> DataFrame:
+    from_runs = runs.where(F.col("status") == FAILED).selectExpr(
+        "pipeline_name", "message AS example", "coalesce(run_end, last_updated, run_start) AS time", "1 AS failed_runs"
+    )
+    time = F.coalesce("activity_run_end", "activity_run_start")
+    from_attempts = once(failed(attempts), "pipeline_name", "error_message", time, F.lit(0)).drop("activity_run_id")
+    return (
+        from_runs.union(from_attempts)
+        .where("example != ''")
+        .selectExpr("*", "1 - failed_runs AS failed_attempts", "time AS first_seen", "time AS last_seen")
+    )
+
+
+def _unwrap(shapes: DataFrame) -> DataFrame:
+    """Each shape's ``core``: what follows its first sentence or colon if that is a shape too, or else itself."""
+    quoted = non_empty(F.regexp_extract("shape", "[.:] (.+)", 1))
+    known = shapes.selectExpr("shape AS quoted", "shape AS core")
+    matched = lookup(shapes.withColumn("quoted", quoted), known, "quoted", "left")
+    return matched.selectExpr("shape", "coalesce(core, shape) AS core")
+
+
 def _generalise(shapes: DataFrame, min_variants: int) -> DataFrame:
     """``shape, template`` for the shapes that have many siblings which differ from them in one and the same word.
 

@@ -8,13 +8,14 @@ polls AS (
   SELECT DISTINCT * FROM run_snapshots LEFT JOIN status_ranks USING (status)
 ),
 newest_polls AS (
-  SELECT DISTINCT ON (run_id) * FROM polls
-  ORDER BY last_updated DESC NULLS LAST, status_rank DESC NULLS LAST, poll_id DESC
+  FROM polls
+  QUALIFY 1 = row_number() OVER (
+    PARTITION BY run_id ORDER BY last_updated DESC NULLS LAST, status_rank DESC NULLS LAST, poll_id DESC)
 ),
 merged_runs AS (
-  SELECT DISTINCT ON (run_id) *
   FROM (FROM polls UNION ALL BY NAME FROM run_history LEFT JOIN status_ranks USING (status))
-  ORDER BY last_updated DESC NULLS LAST, status_rank DESC NULLS LAST, poll_id DESC NULLS LAST
+  QUALIFY 1 = row_number() OVER (
+    PARTITION BY run_id ORDER BY last_updated DESC NULLS LAST, status_rank DESC NULLS LAST, poll_id DESC NULLS LAST)
 ),
 attempts AS (
   SELECT DISTINCT *, try_cast(error AS JSON) AS fault,
@@ -55,7 +56,7 @@ mentions AS (
   WHERE json_type(target) = 'VARCHAR'
 ),
 last_changes AS (
-  SELECT DISTINCT ON (kind, name) * FROM artifact_changes ORDER BY change_seq DESC
+  FROM artifact_changes QUALIFY 1 = row_number() OVER (PARTITION BY kind, name ORDER BY change_seq DESC)
 ),
 resources AS (
   SELECT *, try_cast(properties AS JSON) AS doc,

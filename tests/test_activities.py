@@ -82,26 +82,26 @@ def test_a_chain_of_500_activities(spark):
         ('Value "a b" doesn\'t fit mart.orders_day', "Value <text> doesn't fit <name>"),
         ("Fichier « été 1.csv » illisible", "Fichier <text> illisible"),
         ("GET https://host.example/a?b=1  took 1.5 s", "GET <url> took <n> s"),
-        ("Broke\n    at f (a.js:1)\n    at g (b.js:2)\nCaused by disk 7", "Broke <stack> Caused by disk <n>"),
+        ("Broke\n    at f (a.js:1)\n    at g (b.js:2)\nCaused by disk 7", "Broke Caused by disk <n>"),
     ],
 )
 def test_masking(spark, message, masked):
     assert rows(spark.range(1).select(error_templates.mask(F.lit(message)).alias("masked"))) == [(masked,)]
 
 
-def test_a_word_that_varies_widely_becomes_a_wildcard(spark):
+def test_varying_words_and_lead_ins_do_not_split_a_template(spark):
     owners = "ann bo cy di ed flo gus hal".split()
     history = [run(owner, "Failed", owner, message=f"User {owner} lacks rights", run_end=at(2)) for owner in owners]
     history += [run(word, "Failed", message=f"Disk {word} failed", run_end=at(30)) for word in ("read", "write")]
-    history += [run("fine", message="All done")]
+    history += [run("fine", message="All done"), run("outer", "Failed", message="Step failed: Node 9 lost")]
     failure = attempt("1", status="Failed", error=json.dumps({"message": "Node 4 lost"}))
     attempts = frame(spark, "activity_runs", [failure, failure])
     found = error_templates.templates(frame(spark, "run_history", history), attempts, at(31))
-    assert rows(found, "source", "template", "occurrences", "workflows", "is_new") == [
-        ("activity", "Node <n> lost", 1, 1, False),
-        ("run", "Disk read failed", 1, 1, True),
-        ("run", "Disk write failed", 1, 1, True),
-        ("run", "User <*> lacks rights", 8, 8, False),
+    assert rows(found, "template", "failed_runs", "failed_attempts", "workflows", "is_new") == [
+        ("Disk read failed", 1, 0, 1, True),
+        ("Disk write failed", 1, 0, 1, True),
+        ("Node <n> lost", 1, 1, 1, False),
+        ("User <*> lacks rights", 8, 0, 8, False),
     ]
 
 
@@ -111,6 +111,6 @@ def test_templates_account_for_every_failure_message(spark, data_root):
         """SELECT count(*) AS total, count(DISTINCT message) AS different
            FROM run_history WHERE message != '' AND status = 'Failed'""",
     )
-    found = rows(error_message_templates(spark, data_root / "sf0.1").where("source = 'run'"), "occurrences")
+    found = rows(error_message_templates(spark, data_root / "sf0.1"), "failed_runs")
     assert sum(count for (count,) in found) == messages["total"]
-    assert len(found) < messages["different"] / 25
+    assert len(found) < messages["different"] / 50
