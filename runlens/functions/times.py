@@ -31,6 +31,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
+def milliseconds_until(moment: datetime, time: ColumnOrName) -> Column:
+    """The whole milliseconds from a time to a moment, rounded down."""
+    return floor_divide(epoch_micros(moment) - F.unix_micros(time), 1000)
+
+
 def within(column: str, after: datetime | None = None, before: datetime | None = None) -> Column:
     """Whether the time lies from ``after`` inclusive to ``before`` exclusive. A null time fails any bound."""
     condition = F.lit(True)
@@ -63,8 +68,8 @@ def parse_log_time(text: Column) -> Column:
 
 def parse_span_ms(text: Column) -> Column:
     """A ``hh:mm:ss`` or ``d.hh:mm:ss`` span in milliseconds; null for any other text."""
-    pattern = r"^(?:(\d{1,4})\.)?(\d\d):(\d\d):(\d\d)\z"
-    days, hours, minutes, seconds = (F.regexp_extract(text, pattern, group).try_cast("long") for group in range(1, 5))
+    parts = F.split(F.regexp_substr(text, F.lit(r"^(\d{1,4}\.)?\d\d:\d\d:\d\d\z")), "[.:]").cast("array<bigint>")
+    days, hours, minutes, seconds = (F.try_element_at(parts, F.lit(place)) for place in range(-4, 0))
     return (((F.zeroifnull(days) * 24 + hours) * 60 + minutes) * 60 + seconds) * 1000
 
 

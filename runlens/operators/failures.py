@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
 from runlens.functions.columns import positive, total
-from runlens.functions.times import micros, period_number
+from runlens.functions.times import micros, milliseconds_until, parse_span_ms, period_number
 from runlens.operators.attempts import failed, once
 from runlens.operators.definitions import activity_definitions, definitions
 from runlens.operators.resources import with_state
 from runlens.operators.runs import active, matching_runs, recent_failures
 from runlens.plans.joins import lookup
-from runlens.vocabulary import FAILED, LINKED_SERVICES, RUNTIMES, SUCCEEDED
+from runlens.vocabulary import FAILED, IN_PROGRESS, LINKED_SERVICES, RUNTIMES, SUCCEEDED
 
 INCIDENT_GAP = timedelta(minutes=30)
 _RUN_SUMMARY = ("run_id", "pipeline_name", "status AS run_status", "last_updated", "message")
@@ -112,6 +112,24 @@ def retry_audit(attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
     )
 
 
+def timeout_breaches(attempts: DataFrame, artifacts: DataFrame, clock: datetime) -> DataFrame:
+    """The attempts that ran, or by the clock are still running, beyond the timeout in their activity's policy.
+
+    The service should have stopped these. Of several entries with an activity's name, the first gives the timeout.
+    """
+    timeouts = (
+        activity_definitions(artifacts)
+        .withColumn("timeout", J.string("activity", "$.policy.timeout"))
+        .groupBy("pipeline_name", "activity_name")
+        .agg(parse_span_ms(F.min_by("timeout", "position")).alias("timeout_ms"))
+    )
+    so_far = milliseconds_until(clock, "activity_run_start")
+    elapsed = F.when(F.col("status") == IN_PROGRESS, so_far).otherwise(F.col("duration_ms"))
+    timed = attempts.withColumn("elapsed_ms", elapsed)
+    breaches = lookup(timed, timeouts, ["pipeline_name", "activity_name"]).where("elapsed_ms > timeout_ms")
+    return once(breaches, "pipeline_run_id", "pipeline_name", "activity_name", "status", "elapsed_ms", "timeout_ms")
+
+
 def frequent_messages(attempts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The messages behind at least ``min_share`` of all failures that have a message.
 

@@ -3,6 +3,8 @@
 Listings overlap and pages get fetched again, so the same item can be listed many times.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from runlens.plans.graphs import walk_chains
 from runlens.plans.joins import lookup
 from runlens.plans.latest import latest
 from runlens.plans.materialize import Stages
-from runlens.sources.pages import good_records, open_pages
+from runlens.sources.fields import only
+from runlens.sources.pages import FIELDS_BY_ENTITIES, good_records, open_pages, unpack
 from runlens.vocabulary import ARTIFACT_KEY
 
 # Later pages were fetched later, and a page's later records were written later.
@@ -36,6 +39,13 @@ def listed_artifacts(unpacked: DataFrame) -> DataFrame:
     return latest(records, ARTIFACT_KEY, FETCH_ORDER).drop(*FETCH_ORDER)
 
 
+def page_quality(pages: DataFrame) -> DataFrame:
+    """A dry run of ingestion: per entity, the number of good records (null ``problem``) and of each kind of reject."""
+    unpacked = [unpack(pages, entities, only(fields)) for entities, fields in FIELDS_BY_ENTITIES.items()]
+    verdicts = reduce(DataFrame.union, (part.select("entity", "problem") for part in unpacked))
+    return verdicts.groupBy("entity", "problem").agg(F.count("*").alias("items"))
+
+
 def listing_completeness(pages: DataFrame) -> DataFrame:
     """Follow each listing's ``nextLink`` chain from its first page, and say where it ends.
 

@@ -2,16 +2,18 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions import health
 from runlens.functions import strict_json as J
-from runlens.functions.columns import non_empty, or_empty
-from runlens.functions.times import MICROS_PER_DAY, utc_day, within
+from runlens.functions.columns import non_empty, or_empty, total
+from runlens.functions.times import MICROS_PER_DAY, utc_day
 from runlens.operators.definitions import workflow_definitions
 from runlens.operators.ingest import FETCH_ORDER
+from runlens.operators.run_query import Filter, RunQuery
 from runlens.operators.run_state import recency
+from runlens.operators.runs import matching_runs
 from runlens.operators.tool_calls import calls_of
 from runlens.plans.ordered import before, descending, running
 from runlens.sources.fields import only
@@ -22,20 +24,20 @@ DEFAULT_DAYS = 7
 MAX_DAYS = 36_500
 
 
-def in_look_back(clock: datetime, days: float = DEFAULT_DAYS, name: str | None = None) -> Column:
-    """True for runs updated since ``days`` before the clock, or later. No name, or an empty one, means all."""
-    recent = within("last_updated", after=clock - timedelta(days=days))
-    return recent & (F.col("pipeline_name") == name) if name else recent
+def look_back(clock: datetime, days: float = DEFAULT_DAYS, name: str | None = None) -> RunQuery:
+    """The query for runs updated ``days`` before the clock or later. No name, or an empty one, means all workflows."""
+    filters = [Filter("pipeline_name", "Equals", [name])] if name else []
+    return RunQuery(filters, updated_after=clock - timedelta(days=days))
 
 
 def overall(runs: DataFrame, clock: datetime, days: float = DEFAULT_DAYS, name: str | None = None) -> DataFrame:
     """One row of measures over the look-back, for one workflow or all."""
-    return health.measure(runs.where(in_look_back(clock, days, name)))
+    return health.measure(matching_runs(runs, look_back(clock, days, name)))
 
 
 def by_workflow(runs: DataFrame, clock: datetime, days: float = DEFAULT_DAYS) -> DataFrame:
     """The measures over the look-back for every workflow that has a run in it."""
-    return health.measure(runs.where(in_look_back(clock, days)), "pipeline_name")
+    return health.measure(matching_runs(runs, look_back(clock, days)), "pipeline_name")
 
 
 def from_pages(pages: DataFrame, clock: datetime, days: float = DEFAULT_DAYS, name: str | None = None) -> DataFrame:
@@ -54,11 +56,11 @@ def from_pages(pages: DataFrame, clock: datetime, days: float = DEFAULT_DAYS, na
         )
         .select("*", "state.*")
     )
-    counted = F.isnotnull("run") & in_look_back(clock, days, name)
+    counted = F.isnotnull("run") & look_back(clock, days, name).condition()
     faults = ("bad_pages", "bad_records")
     return (
         runs.withColumns({tally: F.when(counted, value) for tally, value in health.run_tallies().items()})
-        .agg(*health.summed_tallies(), *(F.zeroifnull(F.sum(fault)).alias(fault) for fault in faults))
+        .agg(*health.summed_tallies(), *(total(fault).alias(fault) for fault in faults))
         .select(*health.measures(), *faults)
     )
 

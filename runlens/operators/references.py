@@ -77,7 +77,8 @@ def deployment_waves(artifacts: DataFrame) -> DataFrame:
 def outage_blast_radius(artifacts: DataFrame, resources: DataFrame) -> DataFrame:
     """For each runtime that is down, every artifact that depends on it, and through how few references (``hops``)."""
     down = runtimes_down(resources).selectExpr("struct(kind, name) AS goal")
-    affected = nodes_reaching(down, _edges(mentions(artifacts)))
+    dependencies = mentions(artifacts).where(F.col("target_kind").isin(*REFERABLE_KINDS, RUNTIMES))
+    affected = nodes_reaching(down, _edges(dependencies))
     return affected.selectExpr("goal.name AS runtime_name", "node.*", "hops")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
 from runlens.functions.columns import floor_divide, positive, total
-from runlens.functions.times import epoch_micros, instant, parse_span_ms
+from runlens.functions.times import instant, milliseconds_until, parse_span_ms
 from runlens.operators.definitions import workflow_definitions
 from runlens.plans.ordered import after, running, through
 from runlens.vocabulary import FAILED, PIPELINES, RUNNING_STATUSES, SUCCEEDED
@@ -71,7 +71,7 @@ def elapsed_time_breaches(runs: DataFrame, artifacts: DataFrame, clock: datetime
     """The runs that took, or have so far taken, longer than the elapsed-time limit in their definition."""
     limit = parse_span_ms(J.string("definition", "$.policy.elapsedTimeMetric.duration"))
     limits = workflow_definitions(artifacts).select("pipeline_name", limit.alias("limit_ms"))
-    so_far = floor_divide(epoch_micros(clock) - F.unix_micros("run_start"), 1000)
+    so_far = milliseconds_until(clock, "run_start")
     elapsed = F.when(F.col("status").isin(*RUNNING_STATUSES), so_far).otherwise(F.col("duration_ms"))
     return (
         runs.withColumn("elapsed_ms", elapsed)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.times import instant
+from runlens.functions.times import instant, utc_day
 from runlens.operators.run_query import Filter, RunQuery
 from runlens.plans.ordered import descending, first_rows, number_and_count, number_rows, sort_columns
 from runlens.vocabulary import ACTIVE_STATUSES, FAILED
@@ -23,7 +23,14 @@ class Cursor(NamedTuple):
 
 
 def matching_runs(runs: DataFrame, query: RunQuery) -> DataFrame:
-    """The runs that a query matches, in no particular order."""
+    """The runs that a query matches, in no particular order.
+
+    If the runs are partitioned by the ``day`` of their last update, the days outside the time range are not read.
+    """
+    if "day" in runs.columns and query.updated_after is not None:
+        runs = runs.where(F.col("day") >= utc_day(instant(query.updated_after)))
+    if "day" in runs.columns and query.updated_before is not None:
+        runs = runs.where(F.col("day") <= utc_day(instant(query.updated_before)))
     return runs.where(query.condition())
 
 
@@ -66,17 +73,12 @@ def page_index(runs: DataFrame, page_size: int = 100) -> DataFrame:
     """Cut the runs, oldest update first, into pages: one row per page with its size, first run and cursor."""
     _check_page_size(page_size)
     numbered, count = number_and_count(runs.select(*PAGING_ORDER), PAGING_ORDER)
-    is_page_edge = f"row_no % {page_size} IN (0, 1) OR row_no = {count}"
-    return (
-        numbered.where(is_page_edge)
-        .groupBy(F.expr(f"(row_no - 1) DIV {page_size} + 1").alias("page_no"))
-        .agg(
-            (F.max("row_no") - F.min("row_no") + 1).alias("runs"),
-            F.min_by("run_id", "row_no").alias("first_run_id"),
-            F.max_by("last_updated", "row_no").alias("cursor_updated"),
-            F.max_by("run_id", "row_no").alias("cursor_run_id"),
-            (F.max("row_no") < count).alias("has_next"),
-        )
+    return numbered.groupBy(F.expr(f"(row_no - 1) DIV {page_size} + 1").alias("page_no")).agg(
+        F.count("*").alias("runs"),
+        F.min_by("run_id", "row_no").alias("first_run_id"),
+        F.max_by("last_updated", "row_no").alias("cursor_updated"),
+        F.max_by("run_id", "row_no").alias("cursor_run_id"),
+        (F.max("row_no") < count).alias("has_next"),
     )
 
 

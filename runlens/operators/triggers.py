@@ -1,4 +1,4 @@
-"""Trigger firings: finding them, what came of them, and the windows that they missed."""
+"""Trigger firings: finding them, what came of them, and where they stray from their definition or schedule."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,10 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions import strict_json as J
 from runlens.functions.times import parse_iso, within
+from runlens.operators.definitions import definitions
 from runlens.operators.run_query import Filter
 from runlens.plans.ordered import before, running
-from runlens.vocabulary import FAILED, SUCCEEDED
+from runlens.vocabulary import FAILED, SUCCEEDED, TRIGGERS
 
 
 def find_firings(
@@ -48,6 +50,31 @@ def outcomes(firings: DataFrame, runs: DataFrame) -> DataFrame:
     return fired.join(started, "trigger_name", "left").fillna(0)
 
 
+def state_mismatches(firings: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """The triggers whose firings do not fit their definition, with the ``issue``.
+
+    A trigger that fired can be ``undefined`` or ``fired_while_off``; one that is started can have ``never_fired``.
+    """
+    fired = (
+        firings.select("trigger_run_id", "trigger_name", "trigger_run_timestamp")
+        .distinct()
+        .groupBy("trigger_name")
+        .agg(F.count("*").alias("firings"), F.max("trigger_run_timestamp").alias("last_fired_at"))
+    )
+    defined = definitions(artifacts, TRIGGERS).select(
+        F.col("name").alias("trigger_name"), "id", J.string("definition", "$.runtimeState").alias("runtime_state")
+    )
+    issue = """CASE WHEN id IS NULL THEN 'undefined'
+                    WHEN firings > 0 AND runtime_state IN ('Stopped', 'Disabled') THEN 'fired_while_off'
+                    WHEN firings = 0 AND runtime_state = 'Started' THEN 'never_fired' END"""
+    return (
+        fired.join(defined, "trigger_name", "full")
+        .fillna({"firings": 0})
+        .selectExpr("trigger_name", f"{issue} AS issue", "runtime_state", "firings", "last_fired_at")
+        .dropna(subset="issue")
+    )
+
+
 def missed_windows(firings: DataFrame) -> DataFrame:
     """The stretches between a tumbling-window trigger's first and last window that no successful firing covered."""
     covered = (

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import ColumnOrName
@@ -147,24 +147,22 @@ def _fix_slices(ranged: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _carries(sliced: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-    """What the first and the last group of each slice have gathered in other slices. No other group leaves it."""
-    names = {f"_carry_{name}": aggregate for name, aggregate in aggregates.items()}
-    totals = sliced.groupBy(_SLICE, _GROUP).agg(
-        *(aggregate.function(aggregate.value).alias(name) for name, aggregate in names.items())
-    )
-    row = F.struct(_GROUP, *names)
-    ends = totals.groupBy(_SLICE).agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("ends"))
-    return ends.select(_SLICE, F.inline("ends")).withColumns(
-        {
-            name: aggregate.function(name).over(
-                _window([_GROUP], [_SLICE], "after" if aggregate.rows == "after" else "before")
-            )
-            for name, aggregate in names.items()
-        }
+    """What each group that spans slices has gathered in the others. Such a group is the first of some slice."""
+    first_groups = sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)
+    totals = (
+        sliced.join(F.broadcast(first_groups), _GROUP, "left_semi")
+        .groupBy(_SLICE, _GROUP)
+        .agg(*(aggregate.function(aggregate.value).alias(name) for name, aggregate in aggregates.items()))
     )
 
+    def carry(name: str, aggregate: Running) -> Column:
+        other_slices = _window([_GROUP], [_SLICE], "after" if aggregate.rows == "after" else "before")
+        return aggregate.function(name).over(other_slices).alias(f"_carry_{name}")
+
+    return totals.select(_SLICE, _GROUP, *(carry(name, aggregate) for name, aggregate in aggregates.items()))
+
 
-def _window(partition: Sequence[str], order: Order, rows: str):
+def _window(partition: Sequence[str], order: Order, rows: str) -> WindowSpec:
     """Frames always grow from the start: Spark evaluates frames that reach to the end in quadratic time."""
     keys = [key.backward() if rows == "after" else key.forward() for key in _sort_keys(order)]
     last_row = Window.currentRow if rows == "through" else -1

@@ -46,6 +46,11 @@ def activity_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.retry_audit(*read_tables(spark, data_dir, "activity_runs", "artifacts"))
 
 
+def activity_timeout_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished and running attempts that are over the timeout in their activity's policy."""
+    return failures.timeout_breaches(*read_tables(spark, data_dir, "activity_runs", "artifacts"), CLOCK)
+
+
 def frequent_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages behind at least one percent of all activity failures."""
     return failures.frequent_messages(_attempts(spark, data_dir))

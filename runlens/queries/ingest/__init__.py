@@ -43,6 +43,11 @@ def merge_run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*_RUN_COLUMNS, "poll_id", "action")
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity, how many listed records are good, and how many pages and records are bad for which reason."""
+    return listings.page_quality(read_table(spark, data_dir, "list_pages"))
+
+
 def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each exported listing is whole, and if not, at which link it breaks or loops."""
     return listings.listing_completeness(read_table(spark, data_dir, "list_pages"))

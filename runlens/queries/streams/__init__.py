@@ -1,69 +1,67 @@
 """Backfills of the streaming jobs: each replays whole exports in several batches and returns the final table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from runlens.session import scratch_folder
 from runlens.sources.tables import read_table
 from runlens.streaming import api_errors, catalog, incidents, runs
-from runlens.streaming.feeds import replay
+from runlens.streaming.feeds import backfill
 
 
 def stream_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's newest state, kept current as polls stream in."""
-    output = scratch_folder(spark, "run-state")
-    runs.start_run_state(replay(spark, data_dir, "run_snapshots"), output).awaitTermination()
-    return runs.read_run_state(spark, output).select(
-        *("run_id", "poll_id", "pipeline_name", "status", "run_start", "run_end"),
-        *("duration_ms", "message", "last_updated", "is_active"),
-    )
+    output = _backfilled(spark, data_dir, runs.start_run_state, "run_snapshots")
+    state = ("pipeline_name", "status", "run_start", "run_end", "duration_ms", "message", "last_updated", "is_active")
+    return runs.read_run_state(spark, output).select("run_id", "poll_id", *state)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one alert for each run that a poll showed failed."""
-    output = scratch_folder(spark, "alerts")
-    runs.start_failure_alerts(replay(spark, data_dir, "run_snapshots"), output).awaitTermination()
+    output = _backfilled(spark, data_dir, runs.start_failure_alerts, "run_snapshots")
     return runs.read_failure_alerts(spark, output)
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five health measures per hour, corrected as runs change state."""
-    output = scratch_folder(spark, "hourly")
-    runs.start_hourly_metrics(replay(spark, data_dir, "run_snapshots"), output).awaitTermination()
+    output = _backfilled(spark, data_dir, runs.start_hourly_metrics, "run_snapshots")
     return runs.read_hourly_metrics(spark, output)
 
 
 def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch list of active runs that have been silent for over an hour."""
-    output = scratch_folder(spark, "stalled")
-    runs.start_stalled_runs(replay(spark, data_dir, "run_snapshots"), output).awaitTermination()
+    output = _backfilled(spark, data_dir, runs.start_stalled_runs, "run_snapshots")
     return runs.read_stalled_runs(spark, output)
 
 
 def stream_failed_run_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed attempts of failed runs, matched across the stream of polls and the stream of attempts."""
-    output = scratch_folder(spark, "failed-attempts")
-    polls, attempts = replay(spark, data_dir, "run_snapshots"), replay(spark, data_dir, "activity_runs")
-    runs.start_failed_attempts(polls, attempts, output).awaitTermination()
+    output = _backfilled(spark, data_dir, runs.start_failed_attempts, "run_snapshots", "activity_runs")
     return runs.read_failed_attempts(spark, output)
 
 
 def stream_connection_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity failures grouped into incidents per linked service."""
-    output = scratch_folder(spark, "incidents")
-    incidents.start_incidents(replay(spark, data_dir, "activity_runs"), output).awaitTermination()
+    output = _backfilled(spark, data_dir, incidents.start_incidents, "activity_runs")
     return incidents.read_incidents(spark, output)
 
 
 def stream_catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog, kept in step with the stream of saves and deletes."""
-    output = scratch_folder(spark, "catalog-sync")
-    artifacts, changes = read_table(spark, data_dir, "artifacts"), replay(spark, data_dir, "artifact_changes")
-    catalog.start_catalog_sync(artifacts, changes, output).awaitTermination()
-    return catalog.read_catalog(spark, output).drop("type")
+    start = partial(catalog.start_catalog_sync, read_table(spark, data_dir, "artifacts"))
+    return catalog.read_catalog(spark, _backfilled(spark, data_dir, start, "artifact_changes")).drop("type")
 
 
 def stream_api_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API error rate over windows of 15 minutes that start every 5."""
-    output = scratch_folder(spark, "api-errors")
-    api_errors.start_api_error_rate(replay(spark, data_dir, "log_lines"), output).awaitTermination()
+    output = _backfilled(spark, data_dir, api_errors.start_api_error_rate, "log_lines")
     return api_errors.read_api_error_rate(spark, output)
+
+
+def _backfilled(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: str) -> str:
+    output = scratch_folder(spark, "backfill")
+    backfill(spark, data_dir, tables, start, output)
+    return output

@@ -32,6 +32,11 @@ def trigger_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return triggers.outcomes(*read_tables(spark, data_dir, "trigger_runs", "run_history"))
 
 
+def trigger_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triggers that fired although they are off or undefined, and those that are on but never fired."""
+    return triggers.state_mismatches(*read_tables(spark, data_dir, "trigger_runs", "artifacts"))
+
+
 def missed_trigger_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time that each tumbling-window trigger has to backfill."""
     return triggers.missed_windows(read_table(spark, data_dir, "trigger_runs"))

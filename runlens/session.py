@@ -2,16 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# What the library depends on: of repeated JSON keys the last wins, and adaptive execution splits the hot key of
-# a join even where that costs one more shuffle.
 REQUIRED_SETTINGS = {
+    # Of repeated JSON keys, the last wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The hot key of a join is split even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The same goes for cached results, whose small partitions are also merged.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # For sessions that the library starts itself. Microsecond timestamps let time filters skip Parquet row groups.
@@ -35,6 +39,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. A stream that starts in the block keeps them."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

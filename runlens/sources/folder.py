@@ -26,7 +26,7 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self, relative: str) -> int:
+    def size(self, relative: str = "") -> int:
         """The bytes in all files under a path."""
         return self._files.getContentSummary(self._path(relative)).getLength()
 

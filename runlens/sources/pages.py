@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runlens.functions import strict_json as J
 from runlens.functions.columns import evaluate_once, non_empty
 from runlens.sources.fields import Field, with_fields
+from runlens.vocabulary import LISTED_KINDS
 
 RUN_ENTITY = "pipelineRuns"
 ACTIVITY_ENTITY = "activityRuns"
@@ -73,6 +74,8 @@ ARTIFACT_FIELDS = (
     Field("properties", "properties", J.text),
 )
 
+FIELDS_BY_ENTITIES = {(RUN_ENTITY,): RUN_FIELDS, (ACTIVITY_ENTITY,): ACTIVITY_FIELDS, LISTED_KINDS: ARTIFACT_FIELDS}
+
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read response bodies, laid out as ``<folder>/<entity>/<name>.json``, as pages.

@@ -1,12 +1,13 @@
 """Streams of export files, and starting queries on them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from runlens.session import configure, scratch_folder
+from runlens.session import configure, scratch_folder, settings
+from runlens.sources.folder import Folder
 from runlens.sources.tables import SCHEMAS, read_table, table_path
 
 # No row is ever too late, so state is never evicted. Unless the session says otherwise, it is kept on disk and only
@@ -17,6 +18,9 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BACKFILL_BYTES_PER_PARTITION = 8 * 2**20
+_MIN_BACKFILL_PARTITIONS = 4
 
 
 def follow(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -26,7 +30,7 @@ def follow(spark: SparkSession, folder: str, table: str, files_per_batch: int =
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream a stored export, every row unchanged, in about this many batches; for backfilling a streaming job.
+    """Stream a stored export, every row unchanged, in about this many batches.
 
     A stream advances by whole files, so an export of too few files is first copied into smaller ones.
     """
@@ -39,6 +43,22 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     return follow(spark, folder, table, math.ceil(files / batches))
 
 
+def backfill(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], start: Callable[..., StreamingQuery], output: str
+) -> None:
+    """Run a streaming job, started as ``start(*streams, output)``, over whole stored exports.
+
+    A stream commits one state store per partition in every batch and cannot merge partitions as it goes, so it gets
+    no more of them than the exports need.
+    """
+    streams = [replay(spark, data_dir, table) for table in tables]
+    size = sum(Folder(spark, table_path(data_dir, table)).size() for table in tables)
+    needed = max(_MIN_BACKFILL_PARTITIONS, size // _BACKFILL_BYTES_PER_PARTITION)
+    with settings(spark, {_SHUFFLE_PARTITIONS: str(min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS))))}):
+        query = start(*streams, output)
+    query.awaitTermination()
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None
 ) -> StreamingQuery:
@@ -53,8 +73,7 @@ def append_to_folder(stream: DataFrame, name: str, output: str, every: str | Non
 
 def _start(stream: DataFrame, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Run at the interval ``every`` (such as "1 minute"), or without one, catch up and then stop."""
-    settings = stream.sparkSession.conf
-    for key, value in _STATE_SETTINGS.items():
-        settings.set(key, settings.get(key, value))
+    spark = stream.sparkSession
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
+    with settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}):
+        return writer.option("checkpointLocation", f"{output}/_checkpoint").start()

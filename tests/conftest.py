@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from runlens.session import CHECKPOINT_DIR
-from tests.helpers import settings
+from runlens.session import CHECKPOINT_DIR, settings
 from tests.messy_workspace import write_messy_workspace
 
 

@@ -2,8 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -79,22 +78,6 @@ def assert_same_records(actual: list[dict], expected: list[dict], json_columns:
     assert len(actual) == len(expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    previous = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run(run_id: str, status: str = "Succeeded", pipeline_name: str = "load", **columns) -> dict:
     """A row of the run history, or with ``poll_id`` and ``received_at``, a poll."""
     return {"run_id": run_id, "status": status, "pipeline_name": pipeline_name, **columns}

@@ -145,6 +145,7 @@ class _Generator:
         earlier = STEPS[: STEPS.index(name)] or ["gone"]
         policy = {
             "retry": self.pick(0, 1, 3),
+            "timeout": self.pick("00:00:01", "0.12:00:00", "12 hours"),
             "secureInput": self.pick(True, False, False, "true"),
             "secureOutput": self.pick(True, False, False, 1),
         }
@@ -191,7 +192,8 @@ class _Generator:
             return {"type": "Table", "linkedServiceName": self.reference(), "structure": columns, "description": " é "}
         if kind == "linkedServices":
             return {"type": "Store", "connectVia": self.reference()}
-        return {"pipelines": self.several(lambda: {"pipelineReference": self.reference()}, 1)}
+        started = self.several(lambda: {"pipelineReference": self.reference()}, 1)
+        return {"pipelines": started, "runtimeState": self.pick("Started", "Stopped", "Disabled")}
 
     def artifact(self, kind: str, name: str) -> dict:
         return artifact(kind, name, self.text(self.definition(kind)), etag=self.maybe(self.pick("1", "2")))

@@ -49,6 +49,13 @@ def test_run_ingestion_quarantines_with_reasons_and_can_be_repeated(spark, tmp_p
     ]
 
 
+def test_a_look_back_reads_only_its_days_of_the_loaded_runs(spark, tmp_path):
+    loaded = ingest.ingest_runs(frame(spark, "list_pages", RUN_PAGES), tmp_path)
+    [old_day] = tmp_path.glob("runs/*/day=2024-01-02/*.parquet")
+    old_day.write_text("corrupted on purpose for this test")
+    assert rows(metrics.overall(loaded, at(31), days=1), "total_runs") == [(2,)]
+
+
 def test_page_files_load_in_the_order_of_their_numbers(spark, tmp_path):
     (tmp_path / "raw/pipelineRuns").mkdir(parents=True)
     for number in (9, 10):

@@ -11,8 +11,8 @@ from runlens.plans import graphs
 from runlens.plans.joins import lookup, points_in_ranges
 from runlens.plans.latest import latest
 from runlens.plans.ordered import after, before, descending, first_rows, number_and_count, running, through
-from runlens.session import configure
-from tests.helpers import at, frame, in_order, rows, settings
+from runlens.session import configure, settings
+from tests.helpers import at, frame, in_order, rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
