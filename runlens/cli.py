@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from runlens.jobs import catalog, history, ingest, reports, searches
+from runlens.jobs import catalog, history, ingest, reports, scoring, searches
 from runlens.models import activity_load, failure_types, run_outcomes
 from runlens.queries import all_queries
 from runlens.session import build_session
@@ -66,6 +66,9 @@ COMMANDS = {
     "train-failure-model": Command(run_outcomes.train_failure_model),
     "train-duration-model": Command(run_outcomes.train_duration_model),
     "train-failure-type-model": Command(failure_types.train_failure_type_model),
+    "predict-failures": Command(scoring.predict_failures),
+    "predict-durations": Command(scoring.predict_durations),
+    "predict-failure-types": Command(scoring.predict_failure_types),
     "forecast-load": Command(activity_load.forecast_load),
     "stream-run-state": Command(runs.start_run_state, ("run_snapshots",)),
     "stream-failure-alerts": Command(runs.start_failure_alerts, ("run_snapshots",)),
@@ -83,6 +86,7 @@ OPTIONS = {
     "output": {"help": "where to publish the result"},
     "daily_output": {"help": "where the daily health table is kept"},
     "data": {"help": "the folder that holds the exports, each as <table>.parquet"},
+    "model": {"help": "where the trained model is kept"},
     "clock": {"type": datetime.fromisoformat, "required": False, "help": "the end of the look-back (default: now)"},
     "split": {"type": datetime.fromisoformat, "help": "train on what started before this time, and score the rest"},
     "first_day": {"type": date.fromisoformat, "help": "the first day to forecast"},

@@ -56,7 +56,8 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def translate(key: Column, table: Mapping[object, object]) -> Column:
     """The literal or column that a small fixed table gives for the key; null for other keys."""
-    chain = F
-    for candidate, value in table.items():
+    (candidate, value), *others = table.items()
+    chain = F.when(key == candidate, value)
+    for candidate, value in others:
         chain = chain.when(key == candidate, value)
     return chain

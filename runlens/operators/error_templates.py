@@ -70,10 +70,14 @@ def _sightings(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     from_runs = runs.where(F.col("status") == FAILED).selectExpr(
         "pipeline_name", "message AS example", "coalesce(run_end, last_updated, run_start) AS time", "1 AS failed_runs"
     )
-    time = F.coalesce("activity_run_end", "activity_run_start")
-    from_attempts = once(failed(attempts), "pipeline_name", "error_message", time, F.lit(0)).drop("activity_run_id")
+    from_attempts = once(
+        failed(attempts),
+        "pipeline_name",
+        F.col("error_message").alias("example"),
+        F.coalesce("activity_run_end", "activity_run_start").alias("time"),
+    )
     return (
-        from_runs.union(from_attempts)
+        from_runs.unionByName(from_attempts.drop("activity_run_id").withColumn("failed_runs", F.lit(0)))
         .where("example != ''")
         .selectExpr("*", "1 - failed_runs AS failed_attempts", "time AS first_seen", "time AS last_seen")
     )

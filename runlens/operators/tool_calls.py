@@ -1,7 +1,5 @@
 """The requests made to the client: validating them, and answering their lookups in bulk."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +52,8 @@ def requested_runs(tool_calls: DataFrame, runs: DataFrame) -> DataFrame:
     return calls.select("call_id", J.string("argument", "$.runId").alias("run_id")).join(runs, "run_id")
 
 
-def requested_attempts(tool_calls: DataFrame, attempts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each ``get_activity_runs`` call, the given columns of its run's attempts that start in its time range.
+def requested_attempts(tool_calls: DataFrame, attempts: DataFrame) -> DataFrame:
+    """For each ``get_activity_runs`` call, its ``call_id`` with each attempt of its run that starts in its time range.
 
     The call's workflow name plays no part: the run id alone identifies the run.
     """
@@ -65,9 +63,8 @@ def requested_attempts(tool_calls: DataFrame, attempts: DataFrame, columns: Sequ
         J.timestamp("argument", "$.startTime").alias("range_start"),
         J.timestamp("argument", "$.endTime").alias("range_end"),
     )
-    points = attempts.select(*dict.fromkeys(["activity_run_id", "pipeline_run_id", "activity_run_start", *columns]))
-    pairs = points_in_ranges(points, requests, "pipeline_run_id", "activity_run_start", "range_start", "range_end")
-    return pairs.select("call_id", *columns)
+    pairs = points_in_ranges(attempts, requests, "pipeline_run_id", "activity_run_start", "range_start", "range_end")
+    return pairs.select("call_id", *attempts.columns)
 
 
 def requested_artifacts(tool_calls: DataFrame, artifacts: DataFrame) -> DataFrame:

@@ -51,19 +51,18 @@ def walk_chains(links: DataFrame) -> DataFrame:
     # One table holds shortcuts (node -> target, `stride` links ahead) and visits (target reached at `step`).
     shortcuts = links.where("successor IS NOT NULL").selectExpr("node", "successor AS target", "bound")
     visits = links.where("is_start").selectExpr("node AS target", "0L AS step", "bound")
-    state, longest = stages.save_and_measure(shortcuts.unionByName(visits, allowMissingColumns=True), F.max("bound"))
-    stride = 1
-    while stride < longest:
+    state = stages.save(shortcuts.unionByName(visits, allowMissingColumns=True))
+    stride, furthest = 1, 0
+    # All steps below the stride have been taken. If no walk got as far as the last of them, all have ended.
+    while furthest == stride - 1:
         onward = state.where("node IS NOT NULL").selectExpr("node AS target", "target AS onward")
         extended = (
             state.where(f"coalesce(step, {stride}L) + {stride}L < bound")
             .join(onward, "target")
             .selectExpr("node", "onward AS target", "bound", f"step + {stride}L AS step")
         )
-        state = state.where("step IS NOT NULL").unionByName(extended)
+        state, furthest = stages.save_and_measure(state.where("step IS NOT NULL").unionByName(extended), F.max("step"))
         stride *= 2
-        if stride < longest:
-            state = stages.save(state)
     return state.where("step IS NOT NULL").groupBy(F.col("target").alias("node")).agg(F.min("step").alias("step"))
 
 

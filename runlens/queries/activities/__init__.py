@@ -11,11 +11,9 @@ from runlens.sources.tables import read_table, read_tables
 
 def get_activity_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts that each logged request for a run's activities asked for, within its own time range."""
-    columns = (
-        *("activity_run_id", "pipeline_run_id", "activity_name", "activity_type"),
-        *("status", "activity_run_start", "duration_ms"),
-    )
-    return tool_calls.requested_attempts(*read_tables(spark, data_dir, "tool_calls", "activity_runs"), columns)
+    calls, attempts = read_tables(spark, data_dir, "tool_calls", "activity_runs")
+    columns = ("activity_name", "activity_type", "status", "activity_run_start", "duration_ms")
+    return tool_calls.requested_attempts(calls, attempts.select("activity_run_id", "pipeline_run_id", *columns))
 
 
 def monitoring_digest(spark: SparkSession, data_dir: str) -> DataFrame:

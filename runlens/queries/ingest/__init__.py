@@ -8,8 +8,16 @@ from runlens.session import scratch_folder
 from runlens.sources.tables import read_table, read_tables
 
 _RUN_COLUMNS = (
-    *("run_id", "run_group_id", "pipeline_name", "status", "run_start", "run_end"),
-    *("duration_ms", "message", "last_updated", "is_latest"),
+    "run_id",
+    "run_group_id",
+    "pipeline_name",
+    "status",
+    "run_start",
+    "run_end",
+    "duration_ms",
+    "message",
+    "last_updated",
+    "is_latest",
 )
 
 

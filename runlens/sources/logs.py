@@ -9,6 +9,7 @@ from runlens.functions import strict_json as J
 from runlens.functions.times import parse_log_time
 from runlens.plans.ordered import number_rows
 from runlens.sources.fields import Field, only, with_fields
+from runlens.sources.tables import read_text_files
 
 # The file that holds every line. The client's other file only repeats the error lines.
 MAIN_LOG = "combined.log"
@@ -43,15 +44,11 @@ LOG_FIELDS = (
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read raw log files, laid out as ``<folder>/<host>/<file>.log``, as numbered log lines."""
-    lines = spark.read.text(f"{folder}/*/*.log").select(
-        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("host_name"),
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place_in_block"),
-        "value",
+    lines = read_text_files(spark, folder, "*.log").selectExpr(
+        "parent AS host_name", "file.file_name", "file.file_block_start", "monotonically_increasing_id() place", "text"
     )
-    numbered = number_rows(lines, ["file_block_start", "place_in_block"], by=["host_name", "file_name"])
-    return numbered.selectExpr("host_name", "file_name", "row_no AS line_no", "value AS line")
+    numbered = number_rows(lines, ["file_block_start", "place"], by=["host_name", "file_name"])
+    return numbered.selectExpr("host_name", "file_name", "row_no AS line_no", "text AS line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runlens.functions import strict_json as J
 from runlens.functions.columns import evaluate_once, non_empty
 from runlens.sources.fields import Field, with_fields
+from runlens.sources.tables import read_text_files
 from runlens.vocabulary import LISTED_KINDS
 
 RUN_ENTITY = "pipelineRuns"
@@ -83,12 +84,11 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     The last number in a file's name is its ``page_id``, which must rise with fetch order. A file without a number
     gets its modification time.
     """
-    files = spark.read.text(f"{folder}/*", wholetext=True, pathGlobFilter="*.json")
-    number = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).try_cast("bigint")
-    return files.select(
-        F.coalesce(number, F.unix_micros("_metadata.file_modification_time")).alias("page_id"),
-        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("entity"),
-        F.col("value").alias("body"),
+    number = F.regexp_extract("file.file_name", r"(\d+)\D*$", 1).try_cast("bigint")
+    return read_text_files(spark, folder, "*.json", whole=True).select(
+        F.coalesce(number, F.unix_micros("file.file_modification_time")).alias("page_id"),
+        F.col("parent").alias("entity"),
+        F.col("text").alias("body"),
     )
 
 

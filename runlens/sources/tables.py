@@ -1,4 +1,4 @@
-"""The declared schemas of the workspace exports, and their reader."""
+"""The declared schemas of the workspace exports, and their readers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +55,13 @@ def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[table]).parquet(path)
 
 
+def read_text_files(spark: SparkSession, folder: str, pattern: str, whole: bool = False) -> DataFrame:
+    """The lines, or whole texts, of the matching files below a folder, each with its ``file`` and ``parent`` folder."""
+    texts = spark.read.text(str(folder), wholetext=whole, pathGlobFilter=pattern, recursiveFileLookup=True)
+    parent = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"
+    return texts.selectExpr("value AS text", "_metadata AS file", f"{parent} AS parent")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one export from a data folder."""
     return read_export(spark, table_path(data_dir, table), table)

@@ -7,6 +7,7 @@ from runlens.session import configure
 from runlens.sources.store import Table
 from runlens.sources.tables import table_path
 from runlens.streaming.runs import read_run_state
+from tests.helpers import rows
 
 
 @pytest.fixture
@@ -46,6 +47,22 @@ def test_a_stream_catches_up_and_stops(spark, runlens, data_root, tmp_path):
     assert read_run_state(spark, tmp_path / "out").count() == polls.select("run_id").distinct().count()
 
 
+@pytest.mark.parametrize(
+    ("train", "predict", "table"),
+    [
+        ("train-failure-model", "predict-failures", "run_history"),
+        ("train-duration-model", "predict-durations", "run_history"),
+        ("train-failure-type-model", "predict-failure-types", "activity_runs"),
+    ],
+)
+def test_a_saved_model_scores_as_it_did_in_training(spark, runlens, data_root, tmp_path, train, predict, table):
+    source = (f"--{table.replace('_', '-')}", table_path(data_root / "sf0.001", table))
+    runlens(train, *source, "--output", tmp_path, "--split", "2024-01-24T00:00:00Z")
+    runlens(predict, *source, "--model", tmp_path / "model", "--output", tmp_path / "scored")
+    scored = Table(spark, tmp_path / "scored").read()
+    assert set() < set(rows(Table(spark, tmp_path / "predictions").read(), *scored.columns)) < set(rows(scored))
+
+
 def test_bad_arguments_end_with_a_message(runlens, data_root, capsys):
     with pytest.raises(SystemExit):
         runlens("query", "--name", "nothing", "--data", data_root / "sf0.001")

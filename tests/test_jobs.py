@@ -77,13 +77,13 @@ def test_attempt_ingestion_keeps_payloads_and_undeclared_keys(spark, tmp_path):
 
 def test_log_files_are_numbered_parsed_and_quarantined(spark, tmp_path):
     entry = json.dumps({"timestamp": "2024-01-02 03:00:00", "duration": "12ms", "parameters": {"a": 1}, "stack": "s"})
-    (tmp_path / "raw" / "host-1").mkdir(parents=True)
-    (tmp_path / "raw" / "host-1" / "combined.log").write_text(f"{entry}\n\n[1]\n{entry}\n{entry[:9]}\n")
-    (tmp_path / "raw" / "host-1" / "error.log").write_text(f"{entry}\n")
+    (tmp_path / "raw" / "host 1+a").mkdir(parents=True)
+    (tmp_path / "raw" / "host 1+a" / "combined.log").write_text(f"{entry}\n\n[1]\n{entry}\n{entry[:9]}\n")
+    (tmp_path / "raw" / "host 1+a" / "error.log").write_text(f"{entry}\n")
     lines = open_export(spark, str(tmp_path / "raw"), "log_lines")
     log = ingest.ingest_log(lines.union(lines), tmp_path / "out")
     assert rows(log, "host_name", "line_no", "logged_at", "duration_ms", "parameters", "stack") == [
-        ("host-1", line_no, at(2, 3), 12, '{"a":1}', "s") for line_no in (1, 4)
+        ("host 1+a", line_no, at(2, 3), 12, '{"a":1}', "s") for line_no in (1, 4)
     ]
     assert rows(stored(spark, tmp_path / "out/quarantine"), "line_no", "line") == [(2, ""), (3, "[1]"), (5, entry[:9])]
 

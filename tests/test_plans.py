@@ -97,7 +97,10 @@ def test_points_in_ranges(spark):
     pairs = points_in_ranges(
         frame(spark, "key string, point int, time timestamp", points * 2),
         frame(spark, "key string, range int, since timestamp, until timestamp", ranges),
-        *("key", "time", "since", "until"),
+        key="key",
+        time="time",
+        start="since",
+        end="until",
     )
     assert rows(pairs, "range", "point") == [
         (number, point)

@@ -33,7 +33,16 @@ def test_validity_agrees_with_the_standard_library(spark):
 
 
 def test_the_last_of_repeated_keys_wins_at_every_depth(spark):
-    assert evaluate(spark, ['{"a":0,"a":{"b":1,"b":2}}'], J.integer("doc", "$.a.b")) == [2]
+    generator = random.Random(11)
+
+    def document(depth: int) -> str:
+        if depth == 0 or generator.random() < 0.3:
+            return json.dumps(generator.choice([None, True, -7, 2.5, "", "é" * 70, [1, {}]]))
+        keys = generator.choices(["a", "A", "", "😀", "\\u0061"], k=generator.randrange(7))
+        return "{" + ",".join(f'"{key}":{document(depth - 1)}' for key in keys) + "}"
+
+    texts = [document(3) for _ in range(300)]
+    assert list(map(json.loads, evaluate(spark, texts, F.to_json("doc")))) == list(map(json.loads, texts))
 
 
 def test_accessors_never_convert(spark):
