@@ -72,6 +72,7 @@ def describe(errors: DataFrame) -> DataFrame:
     message = F.coalesce("message", F.lit(""))
     has_details = F.isnotnull("service_code") & (F.array_size("details") > 0)
     details = F.when(has_details, F.array_join("details.message", ", ", ""))
+    # The wording of each category's texts, as the client shows them.
     api_summary = _text("API error: ", message, _optional(" (Code: ", F.col("service_code"), ")"))
     configuration = _text("Configuration error: ", message)
     long_texts = {

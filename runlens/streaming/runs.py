@@ -15,14 +15,13 @@ from runlens.functions.times import micros, utc_hour
 from runlens.operators.attempts import failed, once
 from runlens.operators.run_state import newest_snapshots, recency
 from runlens.operators.runs import active
+from runlens.plans.latest import latest
 from runlens.plans.materialize import cached
 from runlens.sources.store import Table
 from runlens.streaming.feeds import append_to_folder, for_each_batch
 from runlens.streaming.keyed_table import KeyedTable
 from runlens.vocabulary import ACTIVE_STATUSES, FAILED
 
-_RECENCY_COLUMNS = ("run_id", "last_updated", "status", "poll_id")
-
 
 def start_run_state(run_snapshots: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each run's newest poll."""
@@ -68,7 +67,7 @@ def start_hourly_metrics(run_snapshots: DataFrame, output: str, every: str | Non
     hours = Table(run_snapshots.sparkSession, f"{output}/hours")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_snapshots(batch.select(*_RECENCY_COLUMNS, "duration_ms"))) as polled:
+        with cached(newest_snapshots(batch)) as polled:
             # Corrections must be applied once, and be based on the states from before this batch.
             if hours.version.notes.get("batch_id") != batch_id:
                 tallies = _corrections(states.read_keys(polled), polled)
@@ -78,7 +77,8 @@ def start_hourly_metrics(run_snapshots: DataFrame, output: str, every: str | Non
                 hours.replace(summed.where("total_runs > 0"), batch_id=batch_id)
             states.upsert(polled)
 
-    return for_each_batch(run_snapshots, handle, output, every)
+    polls = run_snapshots.select("run_id", "last_updated", "status", "poll_id", "duration_ms")
+    return for_each_batch(polls, handle, output, every)
 
 
 def read_hourly_metrics(spark: SparkSession, output: str) -> DataFrame:
@@ -93,22 +93,24 @@ def start_stalled_runs(
 
     The clock is the latest arrival time of any poll, so a run joins the list without being polled again.
     """
-    states = _states(run_snapshots.sparkSession, output)
+    # Finished runs stay in the stream's state, so that a late, older poll cannot put them back on the list.
+    state = F.struct("pipeline_name", "status", "last_updated", "poll_id")
+    polled_runs = run_snapshots.groupBy("run_id").agg(
+        F.max_by(state, F.struct(*recency("poll_id"))).alias("state"),
+        F.max(F.unix_micros("received_at")).alias("last_arrival"),
+    )
     watched = Table(run_snapshots.sparkSession, f"{output}/active_runs")
 
     def handle(batch: DataFrame, _: int) -> None:
-        arrivals = [batch.agg(F.unix_micros(F.max("received_at"))).first()[0], watched.version.notes.get("clock")]
-        clock = max((arrival for arrival in arrivals if arrival is not None), default=None)
-        with cached(newest_snapshots(batch.select(*_RECENCY_COLUMNS, "pipeline_name"))) as polled:
-            # Finished runs stay in `states`, so that a late, older poll cannot put them back on the list.
-            states.upsert(polled)
-            current = states.read_keys(polled)
-            if watched.exists:
-                current = newest_snapshots(current.unionByName(watched.read().drop("is_stalled")))
+        candidates = batch.select("run_id", "state.*", "last_arrival")
+        if watched.exists:
+            candidates = watched.read().drop("is_stalled").unionByName(candidates)
+        with cached(latest(candidates, ["run_id"], recency("poll_id", "last_arrival"))) as current:
+            [clock] = current.agg(F.greatest(F.max("last_arrival"), F.lit(watched.version.notes.get("clock")))).first()
             silence = F.lit(clock) - F.unix_micros("last_updated")
             watched.replace(active(current).withColumn("is_stalled", silence > micros(patience)), clock=clock)
 
-    return for_each_batch(run_snapshots, handle, output, every)
+    return for_each_batch(polled_runs, handle, output, every)
 
 
 def read_stalled_runs(spark: SparkSession, output: str) -> DataFrame:
