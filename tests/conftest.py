@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from runlens.session import CHECKPOINT_DIR, settings
+from tests.helpers import CLUSTER_LIKE
 from tests.messy_workspace import write_messy_workspace
 
 
@@ -17,8 +18,12 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=768m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -31,10 +36,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small inputs like large ones: nothing is broadcast by size, and no partitions are merged."""
-    with settings(
-        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    ):
+    with settings(spark, CLUSTER_LIKE):
         yield
 
 

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from runlens.sources.tables import SCHEMAS, table_path
 
+# Plan small inputs like large ones: nothing is broadcast by size, and no partitions are merged.
+CLUSTER_LIKE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def at(day: int, hour: float = 0) -> datetime:
     """An instant in January 2024, in UTC."""

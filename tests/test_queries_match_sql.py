@@ -1,10 +1,16 @@
-"""Every query that has a SQL version must return the same rows as DuckDB does."""
+"""Every query that has a SQL version must return the same rows as DuckDB does.
+
+On small tables a query mostly waits for planning, so the queries for one data folder run side by side.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from runlens.queries import all_queries, equivalent_sql
+from runlens.session import settings
 from runlens.sources.tables import SCHEMAS
-from tests.helpers import assert_same_records, duckdb_records, records, write_export
+from tests.helpers import CLUSTER_LIKE, assert_same_records, duckdb_records, records, write_export
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -12,34 +18,51 @@ WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 JSON_COLUMNS = {"ingest_run_pages": ["parameters"], "build_catalog": ["properties"], "parse_json_payloads": ["parsed"]}
 
 
-def check(spark, name: str, data_dir) -> list[dict]:
-    expected = duckdb_records(data_dir, equivalent_sql(QUERIES[name]))
-    assert_same_records(records(QUERIES[name](spark, str(data_dir))), expected, JSON_COLUMNS.get(name, ()))
-    return expected
+def run_selected(request, spark, data_dir, overrides: dict[str, str]) -> dict[str, Future]:
+    """Spark's and DuckDB's rows for each query whose test, using the requesting fixture, has been selected."""
+    session = spark.newSession()
+
+    def both(name: str) -> tuple[list[dict], list[dict]]:
+        statement = equivalent_sql(QUERIES[name])
+        return records(QUERIES[name](session, str(data_dir))), duckdb_records(data_dir, statement) if statement else []
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with settings(session, overrides), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(both, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_an_export(request, spark, data_root):
+    return run_selected(request, spark, data_root / "sf0.01", {})
+
+
+@pytest.fixture(scope="module")
+def on_messy_rows(request, spark, messy_dir):
+    return run_selected(request, spark, messy_dir, CLUSTER_LIKE)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
+def on_empty_tables(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table in SCHEMAS:
         write_export(folder, table, [])
-    return folder
+    return run_selected(request, spark, folder, {})
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_an_export(spark, data_root, name):
-    assert check(spark, name, data_root / "sf0.01")
+def test_on_an_export(on_an_export, name):
+    actual, expected = on_an_export[name].result()
+    assert expected
+    assert_same_records(actual, expected, JSON_COLUMNS.get(name, ()))
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_messy_rows(spark, messy_dir, name):
-    assert check(spark, name, messy_dir)
+def test_on_messy_rows(on_messy_rows, name):
+    actual, expected = on_messy_rows[name].result()
+    assert expected
+    assert_same_records(actual, expected, JSON_COLUMNS.get(name, ()))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, str(empty_dir)).isEmpty()
+def test_on_empty_tables(on_empty_tables, name):
+    assert_same_records(*on_empty_tables[name].result())
