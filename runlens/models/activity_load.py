@@ -16,7 +16,7 @@ from runlens.plans.materialize import cached
 from runlens.sources.store import publish
 
 HALF_LIFE_DAYS = 14
-# The weight of a working day in the forecast for a weekend day, and the other way round.
+# The weight of a working day in the forecast for a weekend day, and vice versa.
 OTHER_KIND_WEIGHT = 0.08
 
 

@@ -12,7 +12,7 @@ log = logging.getLogger(__name__)
 
 
 class Evaluation(NamedTuple):
-    """A measure on held-out rows, for the model and for a simple baseline; None where there is nothing to judge."""
+    """A measure on held-out rows, for the model and for a simple baseline; None where it is undefined."""
 
     measure: str
     model: float | None

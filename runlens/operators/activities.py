@@ -103,14 +103,14 @@ def pool_usage_by_hour(attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
 
     Attempts whose notebook or pool is unknown are reported under a null pool; unknown cores count as 0.
     """
-    driver, per_executor, executors = (
+    driver_cores, executor_cores, executors = (
         J.integer("definition", f"$.sessionProperties.{key}").cast("double")
         for key in ("driverCores", "executorCores", "numExecutors")
     )
     notebooks = definitions(artifacts, NOTEBOOKS).select(
         F.col("name").alias("notebook"),
         J.string("definition", "$.bigDataPool.referenceName").alias("pool_name"),
-        (driver + per_executor * executors).alias("cores"),
+        (driver_cores + executor_cores * executors).alias("cores"),
     )
     sessions = once(
         J.parse(attempts.where("activity_type = 'Notebook' AND activity_run_end > activity_run_start"), given="input"),

@@ -132,6 +132,7 @@ def number_and_count(frame: DataFrame, order: Order) -> tuple[DataFrame, int]:
     # The low 33 bits of this id are the row's position in its partition.
     position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     sliced, slices = _fix_slices(frame.orderBy(*sort_columns(order)).withColumn("row_no", position))
+    # One count per slice is all that leaves the executors.
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     *first_numbers, end = accumulate((sizes.get(number, 0) for number in range(slices)), initial=1)
     first_number = F.from_json(F.lit(str(first_numbers)), "array<bigint>")[F.col(_SLICE)]
@@ -148,6 +149,7 @@ def _fix_slices(ranged: DataFrame) -> tuple[DataFrame, int]:
 
 def _carries(sliced: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
     """What each group that spans slices has gathered in the others. Such a group is the first of some slice."""
+    # One row per slice, so it is safe to broadcast.
     first_groups = sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)
     totals = (
         sliced.join(F.broadcast(first_groups), _GROUP, "left_semi")

@@ -1,4 +1,4 @@
--- A path with as many edges as the graph has nodes must have gone round a cycle.
+-- A path with as many edges as the graph has nodes must contain a cycle.
 WITH RECURSIVE nodes AS (
   SELECT pipeline_name, activity_name, count(*) OVER (PARTITION BY pipeline_name) AS size
   FROM defined_activities GROUP BY pipeline_name, activity_name

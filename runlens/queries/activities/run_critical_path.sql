@@ -1,4 +1,4 @@
--- A path with more nodes than the graph has must have gone round a cycle.
+-- A path with more nodes than the graph has must contain a cycle.
 WITH RECURSIVE weights AS (
   SELECT pipeline_run_id, pipeline_name, activity_name,
     coalesce(sum(duration_ms) FILTER (duration_ms > 0), 0)::BIGINT AS weight,
