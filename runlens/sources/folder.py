@@ -17,6 +17,11 @@ class Folder:
         """The full path, for Spark's readers and writers."""
         return f"{self.location}/{relative}"
 
+    @property
+    def qualified(self) -> str:
+        """The location with its scheme and host, for clients that do not know Spark's default file system."""
+        return self._files.makeQualified(self._path("")).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -50,11 +55,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(self.url(relative))
 
-    def create_temporary(self) -> "Folder":
-        """Create this folder, which must be new, and have it removed when the application exits."""
+    def create(self) -> "Folder":
+        """Create this folder, which must be new."""
         if self._files.exists(self._path("")):
             raise FileExistsError(self.location)
         self._files.mkdirs(self._path(""))
+        return self
+
+    def create_temporary(self) -> "Folder":
+        """Create this folder, which must be new, and have it removed when the application exits."""
+        self.create()
         self._files.deleteOnExit(self._path(""))
         return self
 
