@@ -1,0 +1,104 @@
+"""A second chance for the few texts that are valid JSON but beyond the JVM parser's limits.
+
+That parser refuses more than 1,000 levels of nesting, numbers of more than 1,000 digits and keys of more than 50,000
+characters. This one has no such limits, and writes the Parquet variant encoding that Spark's accessors read.
+"""
+
+import json
+import re
+import struct
+from itertools import accumulate
+from urllib.parse import quote
+
+# No text shorter than this can reach one of the JVM parser's limits.
+SHORTEST_EXTREME = 1000
+# Deeper values are kept as source text, because the JVM walks variants recursively.
+_DEEPEST = 100
+
+_TOKEN = re.compile(
+    r"""[ \t\n\r]*+ ( "(?: [^"\\\x00-\x1f]++ | \\["\\/bfnrt] | \\u[0-9a-fA-F]{4} )*+"
+                    | -? (?:0|[1-9][0-9]*+) (?:\.[0-9]++)? (?:[eE][+-]?[0-9]++)?
+                    | true | false | null | [][{}:,] )""",
+    re.VERBOSE,
+)
+_CLOSERS = {"[": "]", "{": "}"}
+
+# The first byte of each kind of encoded value, and of the list of keys. All sizes and offsets take four bytes.
+_CONSTANTS = {"null": b"\x00", "true": b"\x04", "false": b"\x08"}
+_INTEGER, _DOUBLE, _STRING, _ARRAY, _OBJECT, _KEYS = b"\x18", b"\x1c", b"\x40", b"\x1f", b"\x7e", b"\xc1"
+
+
+def to_variant(text: str, stand_in_key: str) -> dict[str, bytes] | None:
+    """The ``value`` and ``metadata`` of the variant for a text; None unless it is exactly one JSON value.
+
+    A value that lies too deep becomes an object that holds its percent-encoded source under ``stand_in_key``.
+    """
+    shallow = _shallow(text, stand_in_key)
+    if shallow is None:
+        return None
+    keys: dict[str, int] = {}
+    value = _encode(json.loads(shallow, parse_int=_whole_number), keys)
+    return {"value": value, "metadata": _KEYS + _words(len(keys)) + _with_offsets([_utf8(key) for key in keys])}
+
+
+def _shallow(text: str, stand_in_key: str) -> str | None:
+    """Check the grammar without recursion, and replace the values that lie too deep."""
+    closers, expected, may_close, end = [], "value", False, 0
+    parts, copied = [], 0
+    while match := _TOKEN.match(text, end):
+        start, end = match.span(1)
+        token = text[start]
+        if token in _CLOSERS and expected == "value":
+            if len(closers) == _DEEPEST:
+                parts.append(text[copied:start])
+                copied = start
+            closers.append(_CLOSERS[token])
+            expected = "value" if token == "[" else "key"
+        elif may_close and closers[-1:] == [token]:
+            closers.pop()
+            if len(closers) == _DEEPEST:
+                parts.append(json.dumps({stand_in_key: quote(text[copied:end])}))
+                copied = end
+            expected = ","
+        elif token == expected and closers:
+            expected = "key" if (token, closers[-1]) == (",", "}") else "value"
+        elif token == '"' and expected == "key":
+            expected = ":"
+        elif token not in "]}:," and expected == "value":
+            expected = ","
+        else:
+            return None
+        may_close = expected == "," or token in _CLOSERS
+    is_whole = expected == "," and not closers and not text[end:].strip(" \t\n\r")
+    return "".join([*parts, text[copied:]]) if is_whole else None
+
+
+def _whole_number(digits: str) -> int | float:
+    return int(digits) if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else float(digits)
+
+
+def _encode(value: object, keys: dict[str, int]) -> bytes:
+    if isinstance(value, dict):
+        names = sorted(value)
+        ids = [keys.setdefault(name, len(keys)) for name in names]
+        return _OBJECT + _words(len(names), *ids) + _with_offsets([_encode(value[name], keys) for name in names])
+    if isinstance(value, list):
+        return _ARRAY + _words(len(value)) + _with_offsets([_encode(element, keys) for element in value])
+    if isinstance(value, str):
+        return _STRING + _words(len(encoded := _utf8(value))) + encoded
+    if value is None or isinstance(value, bool):
+        return _CONSTANTS[json.dumps(value)]
+    return _INTEGER + struct.pack("<q", value) if isinstance(value, int) else _DOUBLE + struct.pack("<d", value)
+
+
+def _with_offsets(items: list[bytes]) -> bytes:
+    return b"".join([_words(0, *accumulate(map(len, items))), *items])
+
+
+def _words(*numbers: int) -> bytes:
+    return struct.pack(f"<{len(numbers)}I", *numbers)
+
+
+def _utf8(text: str) -> bytes:
+    """Half a surrogate pair becomes a question mark, as it does in the JVM."""
+    return text.encode(errors="replace")

@@ -5,14 +5,31 @@ for a field of the wrong type instead of converting it, so ``"7"`` is never read
 Paths look like ``$.folder.name``; ``$`` is the value itself.
 """
 
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType
 
+from runlens.functions import extreme_json
 from runlens.functions.columns import ColumnOrName, evaluate_once, or_empty
 from runlens.functions.times import parse_iso
 from runlens.session import configure
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+# Source text that a variant cannot hold exactly travels in it as a stand-in: an object with only this key, which no
+# input can guess. `text` puts the source back.
+_STAND_IN_KEY = uuid.uuid4().hex
+_STAND_IN = f'{{"{_STAND_IN_KEY}":"'
+# Passes over strings and over numbers that come back as written, up to the next number that would not.
+_ALTERED_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?:\.\d{1,18}+(?<!0))?+(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+
 # The JSON type of each variant type that parsing can yield.
 _JSON_TYPES = {
     "OBJECT": "object",
@@ -31,14 +48,29 @@ def parse(frame: DataFrame, **sources: ColumnOrName) -> DataFrame:
 
     Spark's parser stops after the first value and ignores what follows. To catch that with a single parse, the
     text is parsed as ``[text, hash of text]``: the hash is the second element only if the text was one whole value.
+    Only the long texts that it refuses leave the JVM, for a parser without limits on depth and length.
     """
     configure(frame.sparkSession)
     for name, source in sources.items():
         seal = F.xxhash64(source)
         sealed = F.from_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")), "array<variant>", _STRICT)
         is_whole = F.equal_null(F.try_variant_get(F.get("_sealed", 1), "$", "bigint"), seal)
-        parsed = {name: F.when(is_whole, F.get("_sealed", 0))}
-        frame = evaluate_once(frame.withColumn("_sealed", sealed), **parsed).drop("_sealed")
+        frame = evaluate_once(frame.withColumn("_sealed", sealed), _sealed=F.when(is_whole, F.get("_sealed", 0)))
+        may_be_extreme = F.isnull("_sealed") & (F.octet_length(source) >= extreme_json.SHORTEST_EXTREME)
+        second_pass = F.arrow_udf(_parse_extreme, VariantType())(F.when(may_be_extreme, F.concat(source)))
+        frame = frame.withColumn(name, F.coalesce("_sealed", second_pass)).drop("_sealed")
+    return frame
+
+
+def parse_verbatim(frame: DataFrame, **sources: ColumnOrName) -> DataFrame:
+    """Like ``parse``, for documents whose parts are written back with ``text``: every number stays as it was written.
+
+    A variant would turn ``5.0`` into ``5`` and ``1e400`` into infinity. Such numbers are parsed as stand-ins, which
+    ``type_of`` and ``members`` take for objects.
+    """
+    for name, source in sources.items():
+        guarded = F.regexp_replace(source, _ALTERED_NUMBER, f'$1{_STAND_IN}$2"}}')
+        frame = parse(evaluate_once(frame, _guarded=guarded), **{name: "_guarded"}).drop("_guarded")
     return frame
 
 
@@ -83,13 +115,24 @@ def members(document: ColumnOrName, path: str = "$") -> Column:
 
 
 def text(document: ColumnOrName, path: str = "$") -> Column:
-    """The field as compact JSON text with sorted keys; null if it is absent or JSON null."""
-    return F.nullif(F.to_json(value(document, path)), F.lit("null"))
+    """The field as JSON text; null if it is absent or JSON null."""
+    return F.nullif(written(value(document, path)), F.lit("null"))
 
 
 def object_text(document: ColumnOrName, path: str = "$") -> Column:
-    """The field as compact JSON text with sorted keys; null if it is not an object."""
-    return F.when(F.isnotnull(members(document, path)), F.to_json(value(document, path)))
+    """The field as JSON text; null if it is not an object."""
+    return F.regexp_substr(written(value(document, path)), F.lit(r"(?s)\A\{.*"))
+
+
+def written(values: ColumnOrName) -> Column:
+    """A variant, or a map or array of them, as compact JSON text with sorted keys and with its stand-ins resolved."""
+
+    def resolve(piece: Column, place: Column) -> Column:
+        source, rest = (F.get(F.split(piece, '"}', 2), part) for part in (0, 1))
+        decoded = F.url_decode(F.replace(source, F.lit("+"), F.lit("%2B")))
+        return F.when(place == 0, piece).otherwise(F.concat(decoded, rest))
+
+    return F.array_join(F.transform(F.split(F.to_json(values), f"\\{_STAND_IN}"), resolve), "")
 
 
 def type_of(variant: ColumnOrName) -> Column:
@@ -103,6 +146,13 @@ def is_blank(variant: Column) -> Column:
     return F.coalesce(F.try_variant_get(variant, "$", "string"), F.lit("")) == ""
 
 
+def _parse_extreme(texts: pa.Array) -> pa.Array:
+    variant = to_arrow_type(VariantType())
+    if texts.null_count == len(texts):
+        return pa.array([None], variant).take(pa.repeat(0, len(texts)))
+    return pa.array([source and extreme_json.to_variant(source, _STAND_IN_KEY) for source in texts.to_pylist()], variant)
+
+
 def _scalar(document: ColumnOrName, path: str, sql_type: str) -> Column:
     has_type = F.equal_null(F.schema_of_variant(value(document, path)), F.lit(sql_type))
     return F.when(has_type, F.try_variant_get(document, path, sql_type))

@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few functions that run in Python tasks travel with the task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
