@@ -1,0 +1,202 @@
+"""The tables that a SQL script names, found by walking its tokens with one scope per open bracket.
+
+That covers queries, DML and DDL in T-SQL and similar dialects without a grammar, and never fails on text that is not
+SQL. Statements that a script builds in a string at run time are not seen.
+"""
+
+import re
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+READ, WRITE = "read", "write"
+
+_PART = r'(?:\[(?:[^\]]|\]\])*+\]?|"(?:[^"]|"")*+"?|`[^`]*+`?|(?!\d)[\w#@][\w#@$]*+)'
+_TOKEN = re.compile(
+    r"(?P<skipped>--[^\n]*+|'[^']*+'?)|(?P<batch_end>^[ \t]*+go[ \t]*+\r?$)"
+    rf"|/\*|{_PART}(?:\s*+\.++\s*+{_PART})*+|\w++|\S",
+    re.MULTILINE,
+)
+_COMMENT_MARK = re.compile(r"/\*|\*/")
+
+# The words that begin a statement, by what they do to tables.
+_CHANGES = {"delete", "insert", "merge", "update"}
+_DEFINITIONS = {"alter", "create", "drop", "truncate"}
+_OTHER_VERBS = {"copy", "declare", "deny", "exec", "execute", "fetch", "grant", "print", "restore", "revoke", "use"}
+_VERBS = {"select", *_CHANGES, *_DEFINITIONS, *_OTHER_VERBS}
+# Next to these a verb only names an action, as in GRANT SELECT or ON DELETE CASCADE.
+_BEFORE_ACTIONS = {",", "after", "deny", "do", "for", "grant", "key", "of", "or", "revoke", "then"}
+_AFTER_ACTIONS = {"cascade", "join", "no", "restrict", "set"}
+# The words that may stand between a defining verb and TABLE or VIEW, and between a keyword and its table.
+_MODIFIERS = {"external", "materialized", "replace", "temp", "temporary"}
+_FILLERS = {"exists", "from", "if", "into", "lateral", "not", "overwrite", "percent", "recursive", "table", "top"}
+# The words that end a list of sources, and the others that can stand where a table or its alias could.
+_CLAUSES = {
+    "except", "for", "group", "having", "intersect", "limit", "option", "order", "output", "qualify", "returning",
+    "set", "union", "values", "view", "where", "window",
+}
+_KEYWORDS = _VERBS | _CLAUSES | {
+    "as", "cross", "full", "inner", "join", "left", "natural", "on", "outer", "right", "statistics", "using", "when",
+    "with",
+}
+# A bracket that begins with one of these holds hints on a table, and not the arguments of a function.
+_TABLE_HINTS = {
+    "holdlock", "noexpand", "nolock", "nowait", "paglock", "readcommitted", "readpast", "readuncommitted",
+    "repeatableread", "rowlock", "serializable", "snapshot", "tablock", "tablockx", "updlock", "xlock",
+}
+_SUBQUERY_NAME = "subquery name"
+
+
+@dataclass
+class _Scope:
+    """What is known inside one bracket."""
+
+    verb: str = ""
+    # What the next name is: a table to READ or WRITE, a subquery's name, or nothing of interest.
+    expects: str = ""
+    in_sources: bool = False
+    # The named subqueries that can be used here, and the one that is being defined.
+    subqueries: list[str] = field(default_factory=list)
+    defining: str = ""
+    is_definition: bool = False
+
+
+def table_accesses(script: str) -> Iterator[tuple[str, str]]:
+    """Each ``(table, access)`` once per statement that has it. Names are in lower case and without quoting."""
+    for statement in _statements(list(_tokens(script.lower()))):
+        yield from _Walk(statement).accesses()
+
+
+def _tokens(script: str) -> Iterator[str]:
+    """Dotted names, words and single signs, without strings and comments. Block comments nest."""
+    position = 0
+    while match := _TOKEN.search(script, position):
+        position = match.end()
+        if match[0] == "/*":
+            depth = 1
+            while depth and (mark := _COMMENT_MARK.search(script, position)):
+                depth, position = depth + (1 if mark[0] == "/*" else -1), mark.end()
+            if depth:
+                return
+        elif not match["skipped"]:
+            yield ";" if match["batch_end"] else match[0]
+
+
+def _verb_at(tokens: list[str], at: int) -> str:
+    """The token if it begins a query or a statement. WITH does so only in front of a named subquery."""
+    token, previous, following = tokens[at], tokens[at - 1] if at else "", [*tokens[at + 1 : at + 4], "", "", ""]
+    if token == "with":
+        names_one = following[0] == "recursive" or "(" in following[1 : 3 if following[1] == "as" else 2]
+        return token if names_one and _is_name(following[0]) else ""
+    opens_cursor = (previous, token) == ("for", "select")
+    is_action = (previous in _BEFORE_ACTIONS and not opens_cursor) or following[0] in _AFTER_ACTIONS
+    return token if token in _VERBS and not is_action else ""
+
+
+def _statements(tokens: list[str]) -> Iterator[list[str]]:
+    """Semicolons are optional, so outside brackets a verb begins a statement unless the current one waits for it."""
+    start, depth, awaited = 0, 0, set()
+    for at, token in enumerate(tokens):
+        depth = max(depth + (token == "(") - (token == ")"), 0)
+        if token == ";":
+            yield tokens[start:at]
+            start, depth, awaited = at + 1, 0, set()
+        elif depth == 0 and token in ("except", "intersect", "union", "values"):
+            awaited = set() if token == "values" else {"select"}
+        elif depth == 0 and (verb := _verb_at(tokens, at)):
+            if verb not in awaited:
+                yield tokens[start:at]
+                start = at
+            takes_query = verb in ("alter", "create", "insert")
+            awaited = {"select", *_CHANGES} if verb == "with" else {"select", "with"} if takes_query else set()
+    yield tokens[start:]
+
+
+class _Walk:
+    """One pass over the tokens of a statement."""
+
+    def __init__(self, tokens: list[str]):
+        self._tokens = [*tokens, "", ""]
+        self._scopes = [_Scope()]
+        self._visible: Counter[str] = Counter()
+        self._aliases: dict[str, str] = {}
+        self._tables: dict[str, set[str]] = {READ: set(), WRITE: set()}
+
+    def accesses(self) -> list[tuple[str, str]]:
+        for at, token in enumerate(self._tokens[:-2]):
+            scope = self._scopes[-1]
+            if token == "(":
+                self._open(scope, self._tokens[at - 1])
+            elif token == ")":
+                self._close()
+            elif scope.expects and token in _FILLERS:
+                continue
+            elif scope.expects and _is_name(token):
+                self._name(scope, at)
+            else:
+                self._other(scope, at)
+        # The target of an UPDATE or DELETE may be the alias of one of its sources.
+        written = {self._aliases.get(name, name) for name in self._tables[WRITE]}
+        found = [*((name, READ) for name in self._tables[READ]), *((name, WRITE) for name in written)]
+        return [(name, access) for name, access in found if not name.startswith(("#", "@"))]
+
+    def _open(self, scope: _Scope, previous: str) -> None:
+        holds_sources = scope.expects == READ
+        is_definition = bool(scope.defining) and previous == "as"
+        self._scopes.append(_Scope("", READ * holds_sources, holds_sources, is_definition=is_definition))
+        if previous != "top":
+            scope.expects = ""
+
+    def _close(self) -> None:
+        if len(self._scopes) > 1:
+            closed = self._scopes.pop()
+            self._visible.subtract(closed.subqueries)
+            if closed.is_definition:
+                self._reveal(self._scopes[-1])
+
+    def _reveal(self, scope: _Scope) -> None:
+        """From here on, the name of the subquery that is being defined no longer means a table."""
+        scope.subqueries.append(scope.defining)
+        self._visible[scope.defining] += 1
+        scope.defining = ""
+
+    def _name(self, scope: _Scope, at: int) -> None:
+        name, (following, after_that) = _plain(self._tokens[at]), self._tokens[at + 1 : at + 3]
+        role, scope.expects = scope.expects, ""
+        if role == _SUBQUERY_NAME:
+            scope.defining = name
+        elif not self._visible[name] and (role == WRITE or following != "(" or after_that in _TABLE_HINTS):
+            self._tables[role].add(name)
+            if role == READ and _is_name(alias := after_that if following == "as" else following):
+                self._aliases.setdefault(_plain(alias), name)
+
+    def _other(self, scope: _Scope, at: int) -> None:
+        token, previous, scope.expects = self._tokens[at], self._tokens[at - 1], ""
+        if verb := _verb_at(self._tokens, at):
+            scope.verb, scope.in_sources = verb, False
+            scope.expects = WRITE if verb in _CHANGES else _SUBQUERY_NAME if verb == "with" else ""
+        elif token == "from" and (scope.verb not in ("select", "update", "delete") or previous == "distinct"):
+            return
+        elif token in ("from", "join") or (token == "," and scope.in_sources):
+            scope.expects, scope.in_sources = READ, True
+        elif token == "using" and scope.verb in ("merge", "delete") and not scope.in_sources:
+            scope.expects = READ
+        elif token == "into" and scope.verb in ("select", "copy", *_CHANGES):
+            scope.expects = WRITE
+        elif token in ("table", "view") and scope.verb in _DEFINITIONS and previous in _DEFINITIONS | _MODIFIERS:
+            scope.expects = WRITE
+        elif token == "," and (scope.verb == "with" or (scope.verb == "drop" and self._tables[WRITE])):
+            scope.expects = _SUBQUERY_NAME if scope.verb == "with" else WRITE
+        elif token in _CLAUSES:
+            scope.in_sources = False
+            # A recursive subquery refers to itself after its first UNION.
+            if token == "union" and scope.is_definition:
+                self._reveal(self._scopes[-2])
+
+
+def _is_name(token: str) -> bool:
+    return token not in _KEYWORDS and re.match(_PART, token) is not None
+
+
+def _plain(name: str) -> str:
+    return re.sub(r'\s*(\.)\s*|[\[\]"`]', r"\1", name)

@@ -1,46 +1,12 @@
-"""Which tables the stored SQL scripts read and write.
+"""Which tables the stored SQL scripts read and write."""
 
-Tables are recognised by the keywords in front of them. That covers ordinary queries, DML and DDL in T-SQL and
-similar dialects without a full grammar. SQL that a script builds in a string at run time is not seen.
-"""
-
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import ColumnOrName, evaluate_once
+from runlens.functions.sql_tables import table_accesses
 from runlens.operators.code import script_texts
 
-_QUOTED_PART = r'\[[^\]]*+\]|"[^"]*+"|`[^`]*+`'
-_PART = rf"(?:{_QUOTED_PART}|[\p{{L}}_#@][\p{{L}}\p{{N}}_#@$]*+)"
-_NAME = rf"{_PART}(?:\s*+\.++\s*+{_PART})*+"
-# Words that can stand where a table or its alias could, and are neither.
-_KEYWORD = (
-    r"(?:select|set|where|on|using|join|inner|left|right|full|cross|outer|natural|group|order|having|union|except"
-    r"|intersect|when|values|with|output|limit|lateral|into|from|insert|update|delete|merge|statistics|top)\b"
-)
-_TABLE = rf"(?!{_KEYWORD}){_NAME}"
-_ALIAS = rf"\s++(?:as\s++)?(?!{_KEYWORD})({_PART})"
-_TOP = r"(?:top\s*+\([^)]*+\)\s*+(?:percent\s++)?)?"
-
-# Comments and string literals. Quoted names are matched too, and kept, so that nothing starts inside one.
-_NOISE = rf"({_QUOTED_PART})|--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)|'[^']*+'?"
-# Uses of FROM that no table follows.
-_OTHER_FROM = r"\b(is\s++(?:not\s++)?distinct|(?:extract|trim|substring)\s*+\([^()]*?)\s+from\b"
-_STATEMENT_END = r";|(?m:^[ \t]*+go[ \t]*+\r?$)"
-
-# The start of a keyword, as opposed to the middle of a name.
-_START = r"(?<![\p{L}\p{N}_#@$.])"
-_WRITTEN = (
-    rf"{_START}(?:(?:insert|merge|update|delete)\s++{_TOP}(?:(?:into|from|overwrite|table)\s++)*+"
-    r"|into\s++"
-    r"|(?:create|alter|drop|truncate)\s++(?:(?:or|alter|replace|external|materialized|temporary)\s++)*+"
-    r"(?:table|view)\s++(?:if\s++(?:not\s++)?exists\s++)?)"
-    rf"({_TABLE})"
-)
-_SOURCE = rf"({_TABLE})(?!\s*+\()(?:{_ALIAS})?(?:\s++with\s*+\([^)]*+\))?"
-_SOURCE_LIST = rf"{_START}(?:from|join|using)\s++({_SOURCE}(?:\s*+,\s*+{_SOURCE})*+)"
-_NAMED_SUBQUERY = rf"(?:{_START}with\s++(?:recursive\s++)?|\)\s*+,\s*+)({_PART})\s*+(?:\([^()]*+\)\s*+)?as\s*+\("
-
 
 def table_lineage(artifacts: DataFrame) -> DataFrame:
     """One row per ``script_name``, ``table_name`` and ``access`` (read or write), with the number of statements.
@@ -48,34 +14,11 @@ def table_lineage(artifacts: DataFrame) -> DataFrame:
     Table names are given in lower case and without quoting. Comments, string literals, common table expressions,
     temporary tables, table variables and table-valued functions are not tables.
     """
-    code = F.regexp_replace(F.regexp_replace(F.lower("text"), _NOISE, "$1 "), _OTHER_FROM, "$1")
-    statements = script_texts(artifacts).select("name", F.explode(F.split(code, _STATEMENT_END)).alias("statement"))
-    without_targets = F.regexp_replace("statement", f"({_QUOTED_PART})|{_WRITTEN}", "$1 ")
-    parsed = evaluate_once(
-        statements,
-        source_list=F.array_join(_find(without_targets, _SOURCE_LIST), ","),
-        sources=_unquoted(F.regexp_extract_all("source_list", F.lit(_SOURCE), 1)),
-        aliases=_unquoted(F.regexp_extract_all("source_list", F.lit(_SOURCE), 2)),
-        subqueries=_unquoted(_find("statement", _NAMED_SUBQUERY)),
-    )
-
-    def behind_alias(target: Column) -> Column:
-        return F.coalesce(F.get("sources", F.array_position("aliases", target).cast("int") - 1), target)
-
-    return (
-        parsed.withColumn("targets", F.transform(_unquoted(_find("statement", _WRITTEN)), behind_alias))
-        .selectExpr("name", "subqueries", "stack(2, 'read', sources, 'write', targets) AS (access, tables)")
-        .withColumn("table_name", F.explode(F.array_except("tables", "subqueries")))
-        .where(~F.col("table_name").rlike("^[#@]"))
-        .groupBy(F.col("name").alias("script_name"), "table_name", "access")
-        .agg(F.count("*").alias("statements"))
-    )
-
-
-def _find(code: ColumnOrName, pattern: str) -> Column:
-    """The first group of every match that does not start inside a quoted name."""
-    return F.array_remove(F.regexp_extract_all(code, F.lit(f"{_QUOTED_PART}|{pattern}"), 1), "")
 
+    @F.arrow_udf("array<struct<table_name:string,access:string>>")
+    def accesses(scripts: pa.Array) -> pa.Array:
+        found = [list(table_accesses(script.as_py() or "")) for script in scripts]
+        return pa.array(found, pa.list_(pa.struct({"table_name": pa.string(), "access": pa.string()})))
 
-def _unquoted(names: Column) -> Column:
-    return F.transform(names, lambda name: F.regexp_replace(name, r'\s*(\.)\s*|[\[\]"`]', "$1"))
+    mentions = script_texts(artifacts).select(F.col("name").alias("script_name"), F.inline(accesses("text")))
+    return mentions.groupBy("script_name", "table_name", "access").agg(F.count("*").alias("statements"))

@@ -27,6 +27,24 @@ SCRIPTS = [
     ("-- from a\nselect 'from b; --', [from c] /* join d\n */ from e where n = 'it''s from f'", ["e"], []),
     ("select * into #tmp from @rows join openrowset(bulk 'x') r on 1 = 1 join dbo.fn (1) f using (k)", [], []),
     ("select * from склад.在庫_1", ["склад.在庫_1"], []),
+    ("select * from t (NOLOCK)", ["t"], []),
+    ("with orders as (select * from orders) select * from orders", ["orders"], []),
+    ("with up (k) as (select k from a union all select k from up join b on 1 = 1) select * from up", ["a", "b"], []),
+    ("select * from (with q as (select 1) select * from q) x, q", ["q"], []),
+    ("select * from a join b on a.k=b.k, c", ["a", "b", "c"], []),
+    ("select * from (a join b on 1=1)", ["a", "b"], []),
+    ("select * from (select 1 k from a) q, b", ["a", "b"], []),
+    ("select k, v from a inner merge join b on 1 = 1 cross apply f(k) c order by k, v", ["a", "b"], []),
+    ("CREATE TABLE t (k int REFERENCES p(k) ON DELETE CASCADE ON UPDATE NO ACTION)", [], ["t"]),
+    ("ALTER TABLE t ADD FOREIGN KEY (k) REFERENCES p ON DELETE SET NULL ON UPDATE CASCADE", [], ["t"]),
+    ("SET NOCOUNT ON\nDELETE FROM t\nSET IDENTITY_INSERT u ON INSERT u SELECT * FROM s", ["s"], ["t", "u"]),
+    ("DECLARE cur CURSOR FOR SELECT k FROM s\nFETCH NEXT FROM cur INTO @x", ["s"], []),
+    ("REVOKE SELECT ON t FROM bob\nGRANT INSERT, UPDATE ON t TO eve", [], []),
+    ("/* a /* b */ from ghost */ select 1 from r /* from unclosed", ["r"], []),
+    ("COPY INTO t FROM 'https://example.com/a.csv'; DROP TABLE u, v", [], ["t", "u", "v"]),
+    ("CREATE TABLE t WITH (DISTRIBUTION = HASH(k)) AS SELECT * FROM s", ["s"], ["t"]),
+    (f"{'select * from (' * 20_000}select * from deep{') q' * 20_000}, last", ["deep", "last"], []),
+    (")) from ] , join ; delete", [], []),
     ("", [], []),
 ]
 
