@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import ColumnOrName, floor_divide
@@ -14,6 +14,8 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ISO_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# A time as a request may give it: the time of day and the offset are optional.
+REQUESTED_TIME = rf"\d{{4}}-\d\d-\d\d(?:T\d\d:\d\d(?::\d\d(?:\.\d+)?)?{_ISO_OFFSET}?)?"
 
 
 def micros(span: timedelta) -> int:
@@ -46,6 +48,15 @@ def within(column: str, after: datetime | None = None, before: datetime | None =
     return condition
 
 
+def on_days_of(rows: DataFrame, after: datetime | None, before: datetime | None) -> DataFrame:
+    """If the rows are partitioned by ``day``, skip the days that lie wholly outside a time range."""
+    if "day" in rows.columns and after is not None:
+        rows = rows.where(F.col("day") >= utc_day(instant(after)))
+    if "day" in rows.columns and before is not None:
+        rows = rows.where(F.col("day") <= utc_day(instant(before)))
+    return rows
+
+
 def parse_iso(text: Column) -> Column:
     """An ISO-8601 date and time with an offset, to the microsecond; null for any other text.
 
@@ -60,6 +71,12 @@ def parse_iso(text: Column) -> Column:
     )
 
 
+def parse_requested_time(text: Column) -> Column:
+    """Like ``parse_iso``, but a date alone is its midnight, and a time without an offset is in UTC."""
+    with_time = F.regexp_replace(text, r"^\d{4}-\d\d-\d\d\z", "$0T00:00")
+    return parse_iso(F.regexp_replace(with_time, r"T[\d:.]+\z", "$0Z"))
+
+
 def parse_log_time(text: Column) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` time in UTC; null for any other text and for impossible dates."""
     well_formed = text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")

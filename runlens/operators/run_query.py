@@ -1,14 +1,16 @@
 """The general run query: filters, a range of update times and a sort order, as the service's requests state them."""
 
 import json
+import re
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from runlens.functions.times import within
+from runlens.functions.times import REQUESTED_TIME, within
 from runlens.plans.ordered import SortKey
 
 
@@ -23,19 +25,18 @@ def _boolean(text: str) -> bool:
 
 
 def _integer(text: str) -> int:
-    if not (text.isascii() and text.removeprefix("-").isdigit() and len(text) <= 18):
-        raise InvalidQuery(f"not an integer: {text!r}")
+    if not (re.fullmatch("-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63):
+        raise InvalidQuery(f"not an integer of 64 bits: {text!r}")
     return int(text)
 
 
 def _time(text: object) -> datetime:
-    try:
-        moment = datetime.fromisoformat(text)
-    except (TypeError, ValueError):
-        raise InvalidQuery(f"unreadable time: {text!r}") from None
-    if moment.tzinfo is None:
-        raise InvalidQuery(f"time without an offset: {text!r}")
-    return moment
+    """A date alone is its midnight, and a time without an offset is in UTC."""
+    if isinstance(text, str) and re.fullmatch(REQUESTED_TIME, text, re.ASCII):
+        with suppress(ValueError):
+            moment = datetime.fromisoformat(text)
+            return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    raise InvalidQuery(f"unreadable time: {text!r}")
 
 
 # The run fields that a request can name: the column that holds each, and how a filter value is read for it.
@@ -132,7 +133,7 @@ def _load(text: str) -> object:
         raise ValueError(constant)
 
     try:
-        return json.loads(text, parse_constant=refuse)
+        return json.loads(text, parse_int=float, parse_constant=refuse)
     except (ValueError, RecursionError):
         raise InvalidQuery("invalid JSON") from None
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.times import instant, utc_day
+from runlens.functions.times import instant, on_days_of
 from runlens.operators.run_query import Filter, RunQuery
 from runlens.plans.ordered import descending, first_rows, number_and_count, number_rows, sort_columns
 from runlens.vocabulary import ACTIVE_STATUSES, FAILED
@@ -16,7 +16,10 @@ PAGING_ORDER = ("last_updated", "run_id")
 
 
 class Cursor(NamedTuple):
-    """The last run of a page."""
+    """The last run of a page.
+
+    The time needs a zone. ``collect`` gives times in the machine's own zone without saying so; ``astimezone`` adds it.
+    """
 
     last_updated: datetime | None
     run_id: str
@@ -27,11 +30,7 @@ def matching_runs(runs: DataFrame, query: RunQuery) -> DataFrame:
 
     If the runs are partitioned by the ``day`` of their last update, the days outside the time range are not read.
     """
-    if "day" in runs.columns and query.updated_after is not None:
-        runs = runs.where(F.col("day") >= utc_day(instant(query.updated_after)))
-    if "day" in runs.columns and query.updated_before is not None:
-        runs = runs.where(F.col("day") <= utc_day(instant(query.updated_before)))
-    return runs.where(query.condition())
+    return on_days_of(runs, query.updated_after, query.updated_before).where(query.condition())
 
 
 def ranked_runs(runs: DataFrame, query: RunQuery, *columns: str) -> DataFrame:
@@ -89,6 +88,8 @@ def next_page(runs: DataFrame, cursor: Cursor | None = None, page_size: int = 10
         updated, later_id = F.col("last_updated"), F.col("run_id") > cursor.run_id
         if cursor.last_updated is None:
             runs = runs.where(updated.isNull() & later_id)
+        elif cursor.last_updated.tzinfo is None:
+            raise ValueError("the cursor's time needs a zone or an offset")
         else:
             time = instant(cursor.last_updated)
             runs = runs.where(updated.isNull() | (updated > time) | ((updated == time) & later_id))

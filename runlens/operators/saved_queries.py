@@ -1,89 +1,181 @@
-"""Answering a table of saved run queries, many in one scan of the runs."""
+"""Answering a table of saved run queries with one join, however many there are.
 
-import logging
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
+Each valid request takes a *route* to the runs that it can match: the values of its most selective ``Equals`` or ``In``
+filter, and the cells of time that its range touches. A run is offered once on every route that is in use, and the
+pairs that meet there are put to the remaining filters. Only a request with neither values nor range meets every run.
+"""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
-from runlens.functions.columns import translate
-from runlens.operators.run_query import InvalidQuery, RunQuery
-from runlens.plans.ordered import SortKey, number_rows
+from runlens.functions import strict_json as J
+from runlens.functions.columns import evaluate_once, translate
+from runlens.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, parse_requested_time, period_number
+from runlens.operators.run_query import OPERATORS, RUN_FIELDS
+from runlens.plans.materialize import Stages
+from runlens.plans.ordered import number_rows
 
-log = logging.getLogger(__name__)
-
-# The fields that a saved query may filter on, and those that it may sort by.
-OPERANDS = ("runId", "runGroupId", "pipelineName", "status", "message")
+# The fields that a saved query may filter on, the most selective first, and those that it may sort by.
+OPERANDS = ("runId", "runGroupId", "message", "pipelineName", "status")
 SORT_FIELDS = (*OPERANDS, "runStart", "runEnd", "lastUpdated", "durationInMs")
 
+# These operands select so few runs that time need not narrow the join.
+_IDENTIFIERS = OPERANDS[:2]
+# A range up to this long is cut into hours, and a longer or open one into days.
+_SHORT_RANGE = 2 * MICROS_PER_DAY
+
 
-def answer(requests: DataFrame, runs: DataFrame, queries_per_scan: int = 200) -> DataFrame:
+def answer(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """Answer ``(query_id, request)`` rows with ``query_id, run_id, row_no, rejected, reason``.
 
     A valid request gets one row per matching run, numbered in its own order; an invalid one gets a single rejected
-    row with the reason. Requests become part of the plan, as filter expressions, so no run is ever paired with a
-    request that it does not match.
+    row with the reason. A time without an offset is in UTC, and a part that is JSON null counts as absent.
     """
-    parts = [_rejections(requests, {})]
-    for batch in _batches(requests, queries_per_scan):
-        queries, reasons = {}, {}
-        for query_id, request in batch:
-            try:
-                queries[query_id] = RunQuery.from_request(request, OPERANDS, SORT_FIELDS)
-            except InvalidQuery as error:
-                reasons[query_id] = str(error)
-                log.warning("Saved query %s is rejected: %s", query_id, error)
-        parts.append(_rejections(requests, reasons))
-        if queries:
-            parts.append(_matches(runs, queries))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _batches(requests: DataFrame, size: int) -> Iterator[list[Row]]:
-    pending = requests = requests.select("query_id", "request")
-    while batch := pending.orderBy("query_id").take(size):
-        yield batch
-        if len(batch) < size:
-            return
-        pending = requests.where(F.col("query_id") > batch[-1].query_id)
-
-
-def _rejections(requests: DataFrame, reasons: dict[int, str]) -> DataFrame:
-    reason = translate(F.col("query_id"), reasons) if reasons else F.lit(None).cast("string")
-    return (
-        requests.selectExpr("query_id", "string(NULL) AS run_id", "bigint(NULL) AS row_no", "true AS rejected")
-        .withColumn("reason", reason)
-        .where("reason IS NOT NULL")
+    is_valid = F.isnull("reason")
+    # There are at most three routes per operand, and three without one.
+    checked, routes = Stages(requests.sparkSession, "requests").save_and_observe(
+        _routed(validate(requests)), F.collect_set(F.when(is_valid, F.col("route")))
     )
+    hits = _matches(checked.where(is_valid), runs, sorted(map(tuple, routes)))
+    keyed = hits.select("query_id", "run_id", _sort_key(runs).alias("sort_key"))
+    answers = number_rows(keyed, ["sort_key", "run_id"], by=["query_id"])
+    rejections = checked.where(~is_valid).selectExpr("query_id", "true AS rejected", "reason")
+    return answers.selectExpr("query_id", "run_id", "row_no", "false AS rejected").unionByName(rejections, True)
+
+
+def validate(requests: DataFrame) -> DataFrame:
+    """``query_id, filters, sorting, after, before`` of each request, and the ``reason`` why it is invalid, if it is."""
+    bounds = {"after": "lastUpdatedAfter", "before": "lastUpdatedBefore"}
+    parsed = evaluate_once(
+        J.parse(requests, document="request"),
+        parts=F.struct(
+            F.transform(J.elements("document", "$.filters"), _filter).alias("filters"),
+            F.transform(J.elements("document", "$.orderBy"), _sort_entry).alias("sorting"),
+            *(parse_requested_time(J.string("document", f"$.{key}")).alias(name) for name, key in bounds.items()),
+        ),
+    )
+
+    def list_problem(name: str, key: str) -> Column:
+        is_no_list = F.isnotnull(J.text("document", f"$.{key}")) & F.isnull(J.array("document", f"$.{key}"))
+        return F.when(is_no_list, f"{key} is not a list").otherwise(F.get(F.array_compact(f"parts.{name}.problem"), 0))
 
+    def time_problem(name: str, key: str) -> Column:
+        return F.when(F.isnull(f"parts.{name}"), F.concat(F.lit("unreadable time: "), J.text("document", f"$.{key}")))
 
-def _matches(runs: DataFrame, queries: dict[int, RunQuery]) -> DataFrame:
-    matched_ids = F.array(*(F.when(query.condition(), query_id) for query_id, query in queries.items()))
-    hits = runs.withColumn("query_id", F.explode(matched_ids.cast("array<bigint>"))).where("query_id IS NOT NULL")
-    slots = _sort_slots(runs, queries)
-    keyed = hits.select("query_id", "run_id", *(value.alias(key.column) for key, value in slots.items()))
-    return number_rows(keyed, [*slots, "run_id"], by=["query_id"]).selectExpr(
-        "query_id", "run_id", "row_no", "false AS rejected", "string(NULL) AS reason"
+    reason = F.coalesce(
+        F.when(F.isnull("document"), "invalid JSON").when(F.isnull(J.members("document")), "not an object"),
+        list_problem("filters", "filters"),
+        *(time_problem(name, key) for name, key in bounds.items()),
+        list_problem("sorting", "orderBy"),
     )
+    return parsed.select("query_id", "parts.*", reason.alias("reason"))
 
 
-def _sort_slots(runs: DataFrame, queries: dict[int, RunQuery]) -> dict[SortKey, Column]:
-    """Shared sort columns that let one sort serve all queries.
+def _filter(entry: Column) -> Column:
+    field, operator = J.string(entry, "$.operand"), J.string(entry, "$.operator")
+    values = F.transform(J.array(entry, "$.values"), lambda value: J.string(value))
+    problem = F.coalesce(
+        _unknown("field", field, OPERANDS),
+        F.when(F.isnull(values) | F.exists(values, F.isnull), "values is not a list of strings"),
+        _unknown("operator", operator, OPERATORS),
+        F.when(operator.endswith("Equals") & (F.size(values) != 1), F.concat(operator, F.lit(" takes one value"))),
+    )
+    wanted = ~operator.startswith("Not")
+    return F.struct(field.alias("field"), wanted.alias("wanted"), values.alias("values"), problem.alias("problem"))
 
-    Each query puts its n-th sort value in the n-th slot for that type and direction, and leaves the others null.
-    """
-    slots = defaultdict(dict)
-    for query_id, query in queries.items():
-        for place, key in enumerate(query.total_order()):
-            if key == SortKey("run_id"):
-                break
-            data_type = runs.schema[key.column].dataType
-            value = F.unix_micros(key.column) if isinstance(data_type, TimestampType) else F.col(key.column)
-            slots[place, isinstance(data_type, StringType), key.descending][query_id] = value
-    return {
-        SortKey(f"_sort_{number}", descending): translate(F.col("query_id"), slots[place, is_text, descending])
-        for number, (place, is_text, descending) in enumerate(sorted(slots))
+
+def _sort_entry(entry: Column) -> Column:
+    field, direction = J.string(entry, "$.orderBy"), J.string(entry, "$.order")
+    problem = F.coalesce(_unknown("field", field, SORT_FIELDS), _unknown("direction", direction, ("ASC", "DESC")))
+    return F.struct(field.alias("field"), (direction == "DESC").alias("descending"), problem.alias("problem"))
+
+
+def _unknown(what: str, name: Column, known: tuple[str, ...]) -> Column:
+    return F.when(F.isnull(name) | ~name.isin(*known), F.concat_ws(": ", F.lit(f"unknown {what}"), name))
+
+
+def _routed(checked: DataFrame) -> DataFrame:
+    """Add the ``route`` (an operand or "", and a cell width or 0), and move its filter into ``join_values``."""
+
+    def rank(part: Column, place: Column) -> Column:
+        selectivity = F.array_position(F.lit(list(OPERANDS)), part["field"])
+        return F.when(part["wanted"], F.struct(selectivity, place.alias("place")))
+
+    chosen = evaluate_once(checked, place=F.array_min(F.transform("filters", rank))["place"])
+    leading = F.get("filters", "place")
+    width = (
+        F.when(leading["field"].isin(*_IDENTIFIERS) | F.isnull(F.coalesce("after", "before")), 0)
+        .when(F.unix_micros("before") - F.unix_micros("after") <= _SHORT_RANGE, MICROS_PER_HOUR)
+        .otherwise(MICROS_PER_DAY)
+    )
+    return chosen.withColumns(
+        {
+            "route": F.struct(F.coalesce(leading["field"], F.lit("")).alias("field"), width.alias("width")),
+            "join_values": F.coalesce(F.array_distinct(leading["values"]), F.array(F.lit(""))),
+            "filters": F.filter("filters", lambda _, place: ~F.equal_null(place, "place")),
+        }
+    )
+
+
+def _matches(requests: DataFrame, runs: DataFrame, routes: list[tuple[str, int]]) -> DataFrame:
+    """Each request with each run that it matches."""
+    columns = {name: F.col(RUN_FIELDS[name][0]) for name in OPERANDS}
+
+    def offer(field: str, width: int) -> Column:
+        cell = period_number("last_updated", width) if width else F.lit(0)
+        return F.struct(F.lit(field), F.lit(width), columns.get(field, F.lit("")), cell).cast(meeting_point)
+
+    def holds(part: Column) -> Column:
+        listed = F.array_contains(part["values"], translate(part["field"], columns))
+        return F.coalesce(listed, F.lit(False)) == part["wanted"]
+
+    meeting_point = "struct<field:string,width:long,value:string,cell:long>"
+    offers = F.array(*(offer(*route) for route in routes)).cast(f"array<{meeting_point}>")
+    offered = runs.select(*(RUN_FIELDS[name][0] for name in SORT_FIELDS), F.inline(offers))
+    in_range = "(after IS NULL OR last_updated >= after) AND (before IS NULL OR last_updated < before)"
+    pairs = offered.join(_probes(requests, runs), ["field", "width", "value", "cell"])
+    return pairs.where(in_range).where(F.forall("filters", holds))
+
+
+def _probes(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per request, join value and cell. Only days that have runs are cells, so an open range stays finite."""
+
+    def is_touched(day: Column) -> Column:
+        first, last = (period_number(bound, MICROS_PER_DAY) for bound in ("after", "before"))
+        return day.between(F.coalesce(first, day), F.coalesce(last, day))
+
+    days = runs.agg(F.collect_set(period_number("last_updated", MICROS_PER_DAY))).scalar()
+    cells = {
+        0: F.array(F.lit(0).cast("long")),
+        MICROS_PER_HOUR: F.sequence(*(period_number(bound, MICROS_PER_HOUR) for bound in ("after", "before"))),
+        MICROS_PER_DAY: F.filter("days", is_touched),
     }
+    return (
+        evaluate_once(requests.where("coalesce(after < before, true)"), days=days)
+        .withColumn("cell", F.explode(translate(F.col("route.width"), cells)))
+        .withColumn("value", F.explode("join_values"))
+        .select("query_id", "filters", "sorting", "after", "before", "route.*", "value", "cell")
+    )
+
+
+def _sort_key(runs: DataFrame) -> Column:
+    """A text that sorts as the row's own request asks, so that one sort serves all requests.
+
+    Each value becomes hexadecimal digits and an end mark that sorts before them. Both are mirrored for a descending
+    order, and a null is a mark that sorts last either way.
+    """
+
+    def digits(column: str) -> Column:
+        data_type = runs.schema[column].dataType
+        if isinstance(data_type, StringType):
+            return F.hex(column)
+        number = F.unix_micros(column) if isinstance(data_type, TimestampType) else F.col(column)
+        return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
+
+    def piece(entry: Column) -> Column:
+        value = translate(entry["field"], {name: digits(RUN_FIELDS[name][0]) for name in SORT_FIELDS})
+        mirrored = F.concat(F.translate(value, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+        return F.coalesce(F.when(entry["descending"], mirrored).otherwise(F.concat(value, F.lit("."))), F.lit("Z"))
+
+    return F.array_join(F.transform("sorting", piece), "")

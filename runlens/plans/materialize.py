@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,18 @@ class Stages:
         frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
-    def save_and_measure(self, frame: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
-        """Like ``save``, and also give a numeric aggregate of the rows, 0 for none, without a second pass."""
+    def accumulate(self, frame: DataFrame) -> tuple[DataFrame, int]:
+        """Add the rows to one table that only grows. Returns all its rows, and how many were added."""
+        observation, path = Observation(), self._folder.url("accumulated")
+        frame.observe(observation, F.count("*").alias("rows")).write.mode("append").parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get["rows"]
+
+    def save_and_observe(self, frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """Like ``save``, and also give a small aggregate of the rows without a second pass."""
         observation = Observation()
-        saved = self.save(frame.observe(observation, F.zeroifnull(aggregate).alias("value")))
+        saved = self.save(frame.observe(observation, aggregate.alias("value")))
         return saved, observation.get["value"]
+
+    def save_and_measure(self, frame: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+        """``save_and_observe`` for a number, which is 0 without rows."""
+        return self.save_and_observe(frame, F.zeroifnull(aggregate))

@@ -4,10 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import audits, run_state, run_trends, runs, saved_queries, tool_calls
+from runlens.jobs import searches
+from runlens.operators import audits, run_state, run_trends, runs, tool_calls
 from runlens.operators.run_query import Filter, RunQuery
 from runlens.plans.ordered import SortKey, descending
 from runlens.queries import CLOCK
+from runlens.session import scratch_folder
 from runlens.sources.tables import read_table, read_tables
 
 _SUMMARY = ("run_id", "pipeline_name", "status", "run_start", "duration_ms", "last_updated")
@@ -59,8 +61,9 @@ def runs_updated_between(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_run_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered answer to every saved run query, or one rejected row; the reasons are logged."""
-    return saved_queries.answer(*read_tables(spark, data_dir, "run_queries", "run_history")).drop("reason")
+    """The numbered answer to every saved run query, or one rejected row; the stored answers give the reason."""
+    tables = read_tables(spark, data_dir, "run_queries", "run_history")
+    return searches.answer_saved_queries(*tables, scratch_folder(spark, "answers")).drop("reason")
 
 
 def get_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Run queries, saved queries and paging."""
 
 import json
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 
@@ -40,7 +40,7 @@ def answer_by_hand(text: str, history: list[dict]) -> list[str]:
     for bound, wanted in (("lastUpdatedAfter", True), ("lastUpdatedBefore", False)):
         if bound in request:
             time = datetime.fromisoformat(request[bound])
-            assert time.tzinfo
+            time = time if time.tzinfo else time.replace(tzinfo=UTC)
             found = [row for row in found if row["last_updated"] and (row["last_updated"] >= time) == wanted]
     for part in reversed(request.get("orderBy", [])):
         column, reverse = SORT_FIELDS[part["orderBy"]], {"ASC": False, "DESC": True}[part["order"]]
@@ -68,13 +68,58 @@ def test_saved_queries_on_an_export(spark, data_root):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_messy_saved_queries_over_several_scans(spark, messy_dir):
+def test_messy_saved_queries(spark, messy_dir):
     tables = read_tables(spark, messy_dir, "run_queries", "run_history")
-    answers = saved_queries.answer(*tables, queries_per_scan=20)
+    answers = saved_queries.answer(*tables)
     assert rows(answers.drop("reason")) == expected_answers(*tables)
     assert answers.where("rejected != (reason IS NOT NULL)").isEmpty()
 
 
+def test_ten_thousand_selective_requests_meet_only_their_own_runs(spark, as_on_a_cluster):
+    def request(number: int) -> dict:
+        if number % 2:
+            return {"filters": [{"operand": "runId", "operator": "In", "values": [f"r{number}", f"r{number}", "none"]}]}
+        return {"lastUpdatedAfter": at(1, number).isoformat(), "lastUpdatedBefore": at(1, number + 1).isoformat()}
+
+    # Comparing every request with every run would take 2,000 million steps.
+    requests = frame(spark, "run_queries", [(number, json.dumps(request(number))) for number in range(10_000)])
+    history = frame(spark, "run_history", [run(f"r{hour}", last_updated=at(1, hour)) for hour in range(200_000)])
+    answers = saved_queries.answer(requests, history)
+    assert rows(answers) == [(number, f"r{number}", 1, False, None) for number in range(10_000)]
+
+
+def test_saved_queries_are_rejected_with_their_first_fault(spark):
+    reasons = {
+        "{": "invalid JSON",
+        "[]": "not an object",
+        '{"filters": {}}': "filters is not a list",
+        '{"filters": [{"operand": "colour"}], "orderBy": 7}': "unknown field: colour",
+        '{"filters": [{"operand": "status", "operator": "In", "values": [1]}]}': "values is not a list of strings",
+        '{"filters": [{"operand": "status", "operator": "Like", "values": []}]}': "unknown operator: Like",
+        '{"filters": [{"operand": "status", "operator": "Equals", "values": []}]}': "Equals takes one value",
+        '{"lastUpdatedBefore": "last week"}': 'unreadable time: "last week"',
+        '{"orderBy": [{"orderBy": "status", "order": "UP"}]}': "unknown direction: UP",
+    }
+    requests = frame(spark, "run_queries", enumerate(reasons))
+    answers = saved_queries.answer(requests, frame(spark, "run_history", [run("a")]))
+    assert rows(answers, "query_id", "reason") == list(enumerate(reasons.values()))
+
+
+def test_filter_values_fill_64_bits_and_times_default_to_utc():
+    limits = [2**63 - 1, -(2**63)]
+    request = {"filters": [{"operand": "durationInMs", "operator": "In", "values": list(map(str, limits))}]}
+    query = RunQuery.from_request(request | {"lastUpdatedAfter": "2024-01-30"})
+    assert (query.filters[0].values, query.updated_after) == (limits, at(30))
+
+
+def test_a_cursor_without_a_zone_is_refused(spark):
+    history = frame(spark, "run_history", [run("a", last_updated=at(1)), run("b", last_updated=at(1, 0.25))])
+    [last] = runs.next_page(history, page_size=1).collect()
+    with pytest.raises(ValueError, match="zone"):
+        runs.next_page(history, runs.Cursor(last.last_updated, last.run_id))
+    assert rows(runs.next_page(history, runs.Cursor(last.last_updated.astimezone(), last.run_id)), "run_id") == [("b",)]
+
+
 @pytest.mark.parametrize(
     ("request_", "reason"),
     [
@@ -87,7 +132,9 @@ def test_messy_saved_queries_over_several_scans(spark, messy_dir):
         ({"filters": [{"operand": "isLatest", "operator": "Equals", "values": ["yes"]}]}, "not a boolean"),
         ({"filters": [{"operand": "durationInMs", "operator": "In", "values": ["1.5"]}]}, "not an integer"),
         ({"orderBy": [{"orderBy": "runStart", "order": "UP"}]}, "unknown direction"),
+        ({"filters": [{"operand": "durationInMs", "operator": "In", "values": [str(2**63)]}]}, "not an integer"),
         ({"lastUpdatedAfter": "last week"}, "unreadable time"),
+        ({"lastUpdatedAfter": "2024-01-30x00:00:00Z"}, "unreadable time"),
     ],
 )
 def test_invalid_requests_are_refused_with_a_reason(request_, reason):
