@@ -118,12 +118,16 @@ def pool_usage_by_hour(attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
         "activity_run_start",
         "activity_run_end",
     )
-    hours = F.sequence(*(period_number(time, MICROS_PER_HOUR) for time in ("activity_run_start", "activity_run_end")))
+    # Days first and then their hours, so that an end in a far-off year does not fill one row with all its hours.
+    first, last = (period_number(time, MICROS_PER_HOUR) for time in ("activity_run_start", "activity_run_end"))
+    days = F.sequence(first, last, F.lit(24).cast("long"))
+    hours = F.sequence("from_hour", F.least(F.col("from_hour") + 23, last))
     hour_start = F.col("hour") * MICROS_PER_HOUR
     busy_from = F.greatest(F.unix_micros("activity_run_start"), hour_start)
     busy_until = F.least(F.unix_micros("activity_run_end"), hour_start + MICROS_PER_HOUR)
     return (
         sessions.join(notebooks, "notebook", "left")
+        .withColumn("from_hour", F.explode(days))
         .withColumn("hour", F.explode(hours))
         .withColumn("busy_micros", (busy_until - busy_from).cast("double"))
         .where("busy_micros > 0")

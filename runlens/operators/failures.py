@@ -13,6 +13,7 @@ from runlens.operators.definitions import activity_definitions, definitions
 from runlens.operators.resources import with_state
 from runlens.operators.runs import active, matching_runs, recent_failures
 from runlens.plans.joins import lookup
+from runlens.plans.materialize import Stages
 from runlens.vocabulary import FAILED, IN_PROGRESS, LINKED_SERVICES, RUNTIMES, SUCCEEDED
 
 INCIDENT_GAP = timedelta(minutes=30)
@@ -29,10 +30,11 @@ _ATTEMPT_SUMMARY = (
 def failed_runs_with_attempts(runs: DataFrame, attempts: DataFrame, clock: datetime, hours: float = 24) -> DataFrame:
     """Each recently failed run with all its attempts; a run without any keeps one row. No payload is included."""
     failed_runs = matching_runs(runs, recent_failures(clock, hours)).selectExpr(*_RUN_SUMMARY)
-    steps = attempts.selectExpr(*_ATTEMPT_SUMMARY)
-    # Not one outer join, because Spark cannot split a hot key on the side of it that may be missing.
-    with_attempts = failed_runs.join(steps, "run_id").distinct()
-    without_attempts = failed_runs.join(steps.select("run_id").distinct(), "run_id", "left_anti")
+    # Not one outer join, because Spark cannot split a hot key on the side of it that may be missing. The matches are
+    # saved, so that finding the runs without any does not read all attempts again.
+    matches = failed_runs.join(attempts.selectExpr(*_ATTEMPT_SUMMARY), "run_id").distinct()
+    with_attempts = Stages(runs.sparkSession, "failed-runs").save(matches)
+    without_attempts = failed_runs.join(with_attempts.select("run_id").distinct(), "run_id", "left_anti")
     return with_attempts.unionByName(without_attempts, allowMissingColumns=True)
 
 

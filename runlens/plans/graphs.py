@@ -1,16 +1,21 @@
 """Walks over graphs that are too large for one task, as loops of joins.
 
 No walk has a depth limit, and all of them end on cyclic input. Except in the breadth-first search, a step also takes
-over the distance that its target has already covered, so a chain of n nodes needs about log2(n) steps.
+over the distance that its target has already covered, so a chain of n nodes needs about log2(n) steps. A node is
+written for the last time in the step that finishes it, and the finished parts are put together once, at the end.
 """
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.plans.materialize import Stages
 
+# Beyond so many visited nodes, it pays to save a search's candidates and look only those up among the visited.
+_MANY_VISITED = 1_000_000
+
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, one per node, until a node has no parent.
@@ -21,9 +26,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
     unrooted = F.count_if(~F.col("rooted"))
     start = parents.selectExpr("node", "parent", "parent AS ancestor", "1L AS depth", "false AS rooted")
     paths, remaining = stages.save_and_measure(start, unrooted)
-    previously = None
+    finished, previously = [], None
     while remaining not in (0, previously):
-        onward = paths.selectExpr("node AS ancestor", "struct(ancestor, depth, rooted) AS onward")
+        onward = _together(*finished, paths).selectExpr("node AS ancestor", "struct(ancestor, depth, rooted) AS onward")
         advanced = (
             paths.where("NOT rooted")
             .join(onward, "ancestor", "left")
@@ -35,9 +40,11 @@ def find_roots(parents: DataFrame) -> DataFrame:
                 "coalesce(onward.rooted, true) AS rooted",
             )
         )
-        previously = remaining
-        paths, remaining = stages.save_and_measure(paths.where("rooted").unionByName(advanced), unrooted)
-    return paths.selectExpr("node", "parent", "if(rooted, ancestor, NULL) AS root", "if(rooted, depth, NULL) AS depth")
+        finished, previously = [*finished, paths.where("rooted")], remaining
+        paths, remaining = stages.save_and_measure(advanced, unrooted)
+    return _together(*finished, paths).selectExpr(
+        "node", "parent", "if(rooted, ancestor, NULL) AS root", "if(rooted, depth, NULL) AS depth"
+    )
 
 
 def walk_chains(links: DataFrame) -> DataFrame:
@@ -75,12 +82,11 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     stages = Stages(edges.sparkSession, "paths")
     still_open = F.sum(F.size("open"))
     nodes, remaining = stages.save_and_measure(_by_node(edges.selectExpr("*", "1L AS length")), still_open)
-    previously = None
+    finished, previously = [], None
     while remaining not in (0, previously):
-        previously = remaining
-        extended = _by_node(_extend_paths(nodes)).unionByName(nodes.where("size(open) = 0"))
-        nodes, remaining = stages.save_and_measure(extended, still_open)
-    return nodes.selectExpr("node", "if(size(open) = 0, longest, NULL) AS length")
+        finished, previously = [*finished, nodes.where("size(open) = 0")], remaining
+        nodes, remaining = stages.save_and_measure(_by_node(_extend_paths(nodes)), still_open)
+    return _together(*finished, nodes).selectExpr("node", "if(size(open) = 0, longest, NULL) AS length")
 
 
 def _by_node(paths: DataFrame) -> DataFrame:
@@ -90,14 +96,23 @@ def _by_node(paths: DataFrame) -> DataFrame:
 
 
 def _extend_paths(nodes: DataFrame) -> DataFrame:
-    """Lead each open path through its target, unless that has several open paths; so paths never multiply."""
+    """Lead each open path through its target, unless that has several open paths; so paths never multiply.
+
+    A path that lands on a finished node is closed at once, because that node is not there in the next step.
+    """
     targets = nodes.selectExpr("node AS target", "longest AS beyond", "size(open) AS ways", "get(open, 0) AS way")
     paths = nodes.selectExpr("node", "longest", "inline(open)").join(targets, "target", "left")
     # Lengths around a cycle double with every step and may overflow; they are never reported.
-    return paths.selectExpr(
+    moved = paths.selectExpr(
+        "node",
+        "greatest(longest, try_add(length, beyond)) AS longest",
+        "if(ways > 1 OR way IS NULL, target, way.target) AS target",
+        "if(ways > 1 OR way IS NULL, length, try_add(length, way.length)) AS length",
+    )
+    return moved.join(targets, "target", "left").selectExpr(
         "node",
         """inline(array(
-            if(ways > 1, struct(target, length), struct(way.target, try_add(length, way.length) AS length)),
+            struct(if(ways > 0, target, NULL) AS target, length),
             struct(NULL AS target, greatest(longest, try_add(length, beyond)) AS length)
         ))""",
     )
@@ -109,13 +124,20 @@ def nodes_reaching(goals: DataFrame, edges: DataFrame) -> DataFrame:
     ``goals`` has the column ``goal``. Returns ``goal, node, hops`` for each other node with a path to a goal, hops
     being the length of the shortest.
     """
-    stages = Stages(edges.sparkSession, "search")
+    stages, key = Stages(edges.sparkSession, "search"), ["goal", "node"]
     edges = stages.save(edges)
-    reached = goals.selectExpr("goal", "goal AS node", "0L AS hops")
+    visited, n_visited = stages.accumulate(goals.distinct().selectExpr("goal", "goal AS node", "0L AS hops"))
     for level in itertools.count():
-        frontier = reached.where(F.col("hops") == level).selectExpr("goal", "node AS target", "hops + 1 AS hops")
-        found = reached.unionByName(frontier.join(edges, "target").drop("target"))
-        shortest = found.groupBy("goal", "node").agg(F.min("hops").alias("hops"))
-        reached, deepest = stages.save_and_measure(shortest, F.max("hops"))
-        if deepest == level:
-            return reached.where("hops > 0")
+        frontier = visited.where(F.col("hops") == level).selectExpr("goal", "node AS target", "hops + 1 AS hops")
+        candidates, known = frontier.join(edges, "target").drop("target").distinct(), visited
+        if n_visited > _MANY_VISITED:
+            candidates = stages.save(candidates)
+            known = visited.join(candidates, key, "left_semi")
+        visited, added = stages.accumulate(candidates.join(known, key, "left_anti"))
+        n_visited += added
+        if not added:
+            return visited.where("hops > 0")
+
+
+def _together(*parts: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)

@@ -2,10 +2,12 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from runlens.plans.materialize import Stages
 from runlens.session import CHECKPOINT_DIR, settings
 from tests.helpers import CLUSTER_LIKE
 from tests.messy_workspace import write_messy_workspace
@@ -40,8 +42,24 @@ def as_on_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def saved_stages(monkeypatch):
+    """The ``inputs`` and ``outputs`` of all intermediate tables that the test has saved."""
+    seen, save = SimpleNamespace(inputs=[], outputs=[]), Stages.save
+
+    def save_and_record(stages, rows):
+        seen.inputs.append(rows)
+        seen.outputs.append(save(stages, rows))
+        return seen.outputs[-1]
+
+    monkeypatch.setattr(Stages, "save", save_and_record)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,10 +1,12 @@
 """The skew-safe building blocks, each against a brute-force version."""
 
 import random
+from functools import reduce
 from collections import Counter
 from graphlib import CycleError, TopologicalSorter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.plans import graphs
@@ -150,7 +152,7 @@ def random_edges(seed: int) -> set[tuple[int, int]]:
     return acyclic | {(node + 1, node) for node in range(29, 69)} | {(80, 81), (81, 82), (82, 80), (82, 1), (83, 80)}
 
 
-def test_longest_paths(spark):
+def test_longest_paths(spark, saved_stages):
     edges = random_edges(4)
     targets = {node: {target for other, target in edges if other == node} for node, _ in edges}
     sorter, lengths = TopologicalSorter(targets), {}
@@ -162,9 +164,12 @@ def test_longest_paths(spark):
         sorter.done(*ready)
     found = graphs.longest_paths(frame(spark, "node int, target int", edges))
     assert rows(found) == [(node, lengths.get(node)) for node in sorted(targets)]
+    finished = reduce(DataFrame.union, saved_stages.outputs).where("size(open) = 0")
+    assert finished.count() == len(targets.keys() & lengths.keys())
 
 
-def test_nodes_reaching(spark):
+def test_nodes_reaching(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_MANY_VISITED", 110)
     edges, goals, expected = random_edges(6), (0, 1, 99), []
     for goal in goals:
         seen, frontier, hops = {goal}, {goal}, 0
