@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
-from runlens.functions.times import parse_iso, within
+from runlens.functions.times import instant, parse_iso, within
+from runlens.operators.catalog_changes import last_changes
 from runlens.operators.definitions import definitions
 from runlens.operators.run_query import Filter
 from runlens.plans.ordered import before, running
@@ -50,21 +51,28 @@ def outcomes(firings: DataFrame, runs: DataFrame) -> DataFrame:
     return fired.join(started, "trigger_name", "left").fillna(0)
 
 
-def state_mismatches(firings: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """The triggers whose firings do not fit their definition, with the ``issue``.
+def state_mismatches(firings: DataFrame, artifacts: DataFrame, changes: DataFrame, since: datetime) -> DataFrame:
+    """The triggers whose firings do not fit their present definition, with the ``issue``.
 
     A trigger that fired can be ``undefined`` or ``fired_while_off``; one that is started can have ``never_fired``.
+    Only firings under the present definition count: from the trigger's last change on, or without one from
+    ``since``, the time at which ``artifacts`` was taken.
     """
+    is_trigger = F.col("kind") == TRIGGERS
+    stored = artifacts.where(is_trigger).withColumn("is_delete", F.lit(False))
+    present = last_changes(changes.where(is_trigger).unionByName(stored, allowMissingColumns=True))
     fired = (
-        firings.select("trigger_run_id", "trigger_name", "trigger_run_timestamp")
+        firings.join(present.selectExpr("name AS trigger_name", "changed_at"), "trigger_name", "left")
+        .where(F.col("trigger_run_timestamp") >= F.coalesce("changed_at", instant(since)))
+        .select("trigger_run_id", "trigger_name", "trigger_run_timestamp")
         .distinct()
         .groupBy("trigger_name")
         .agg(F.count("*").alias("firings"), F.max("trigger_run_timestamp").alias("last_fired_at"))
     )
-    defined = definitions(artifacts, TRIGGERS).select(
-        F.col("name").alias("trigger_name"), "id", J.string("definition", "$.runtimeState").alias("runtime_state")
+    defined = definitions(present.where("NOT is_delete")).select(
+        F.col("name").alias("trigger_name"), "kind", J.string("definition", "$.runtimeState").alias("runtime_state")
     )
-    issue = """CASE WHEN id IS NULL THEN 'undefined'
+    issue = """CASE WHEN kind IS NULL THEN 'undefined'
                     WHEN firings > 0 AND runtime_state IN ('Stopped', 'Disabled') THEN 'fired_while_off'
                     WHEN firings = 0 AND runtime_state = 'Started' THEN 'never_fired' END"""
     return (

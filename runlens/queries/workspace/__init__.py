@@ -33,8 +33,9 @@ def trigger_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trigger_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triggers that fired although they are off or undefined, and those that are on but never fired."""
-    return triggers.state_mismatches(*read_tables(spark, data_dir, "trigger_runs", "artifacts"))
+    """The triggers that fired after being stopped or deleted, and those that have not fired since being started."""
+    tables = read_tables(spark, data_dir, "trigger_runs", "artifacts", "artifact_changes")
+    return triggers.state_mismatches(*tables, since=datetime(2024, 1, 1, tzinfo=UTC))
 
 
 def missed_trigger_windows(spark: SparkSession, data_dir: str) -> DataFrame:
