@@ -57,7 +57,7 @@ def _shallow(text: str, stand_in_key: str) -> str | None:
         elif may_close and closers[-1:] == [token]:
             closers.pop()
             if len(closers) == _DEEPEST:
-                parts.append(json.dumps({stand_in_key: quote(text[copied:end])}))
+                parts.append(_stand_in(text[copied:end], stand_in_key))
                 copied = end
             expected = ","
         elif token == expected and closers:
@@ -73,6 +73,11 @@ def _shallow(text: str, stand_in_key: str) -> str | None:
     return "".join([*parts, text[copied:]]) if is_whole else None
 
 
+def _stand_in(source: str, key: str) -> str:
+    """Stand-ins do not nest, so those for numbers inside the source are first resolved."""
+    return json.dumps({key: quote(re.sub(rf'\{{"{key}":"([^"]*)"\}}', r"\1", source))})
+
+
 def _whole_number(digits: str) -> int | float:
     return int(digits) if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else float(digits)
 

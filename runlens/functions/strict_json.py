@@ -66,7 +66,7 @@ def parse_verbatim(frame: DataFrame, **sources: ColumnOrName) -> DataFrame:
     """Like ``parse``, for documents whose parts are written back with ``text``: every number stays as it was written.
 
     A variant would turn ``5.0`` into ``5`` and ``1e400`` into infinity. Such numbers are parsed as stand-ins, which
-    ``type_of`` and ``members`` take for objects.
+    ``type_of`` takes for objects.
     """
     for name, source in sources.items():
         guarded = F.regexp_replace(source, _ALTERED_NUMBER, f'$1{_STAND_IN}$2"}}')
@@ -111,7 +111,8 @@ def elements(document: ColumnOrName, path: str = "$") -> Column:
 
 def members(document: ColumnOrName, path: str = "$") -> Column:
     """The field as a map from key to variant; null if it is not an object."""
-    return F.try_variant_get(document, path, "map<string,variant>")
+    is_real = F.isnull(value(document, f"{path}.{_STAND_IN_KEY}"))
+    return F.when(is_real, F.try_variant_get(document, path, "map<string,variant>"))
 
 
 def text(document: ColumnOrName, path: str = "$") -> Column:
@@ -150,7 +151,7 @@ def _parse_extreme(texts: pa.Array) -> pa.Array:
     variant = to_arrow_type(VariantType())
     if texts.null_count == len(texts):
         return pa.array([None], variant).take(pa.repeat(0, len(texts)))
-    return pa.array([source and extreme_json.to_variant(source, _STAND_IN_KEY) for source in texts.to_pylist()], variant)
+    return pa.array([one and extreme_json.to_variant(one, _STAND_IN_KEY) for one in texts.to_pylist()], variant)
 
 
 def _scalar(document: ColumnOrName, path: str, sql_type: str) -> Column:

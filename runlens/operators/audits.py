@@ -59,7 +59,7 @@ def parameter_issues(runs: DataFrame, artifacts: DataFrame) -> DataFrame:
         .where("specs IS NOT NULL")
         .withColumn("specs", F.transform_values("specs", declaration))
     )
-    passed = J.parse(runs, document="parameters").select(
+    passed = J.parse_verbatim(runs, document="parameters").select(
         "run_id",
         "pipeline_name",
         F.transform_values(J.members("document"), lambda _, value: _kind_of(value)).alias("kinds"),
@@ -81,6 +81,11 @@ def parameter_issues(runs: DataFrame, artifacts: DataFrame) -> DataFrame:
 
 
 def _kind_of(value: Column) -> Column:
-    """The JSON type, with ``blank`` and ``integer`` set apart. Whole numbers beyond 64 bits are parsed as decimals."""
-    is_whole = F.schema_of_variant(value).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))")
-    return F.when(J.is_blank(value), "blank").when(is_whole, "integer").otherwise(J.type_of(value))
+    """The JSON type, with ``blank`` set apart, and ``integer`` for a number written without fraction or exponent."""
+    written = J.written(value)
+    return (
+        F.when(J.is_blank(value), "blank")
+        .when(written.rlike(r"^-?\d+$"), "integer")
+        .when(written.rlike(r"^-?\d"), "number")
+        .otherwise(J.type_of(value))
+    )

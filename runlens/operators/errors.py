@@ -102,15 +102,16 @@ def extract_messages(errors: DataFrame, column: str = "payload") -> DataFrame:
 
 
 def parse_payloads(errors: DataFrame, column: str = "payload", default: str = "{}") -> DataFrame:
-    """Add ``is_valid``, and the ``json_type``, ``member_count`` and compact text (``parsed``) of the payload.
+    """Add ``is_valid``, and the ``json_type``, ``member_count`` and JSON text (``parsed``) of the payload.
 
-    An invalid or missing payload is replaced by ``default``, which must be JSON text.
+    A valid payload is its own text. An invalid or missing one is replaced by ``default``, which must be JSON text.
     """
     parsed = J.parse(errors, _payload=column).withColumn("is_valid", F.isnotnull("_payload"))
     value = F.coalesce("_payload", F.parse_json(F.lit(default)))
     member_count = F.coalesce(F.array_size(J.array(value)), F.array_size(F.map_keys(J.members(value))))
+    text = F.when(F.col("is_valid"), F.col(column)).otherwise(default)
     return parsed.withColumns(
-        {"json_type": J.type_of(value), "member_count": member_count.cast("bigint"), "parsed": F.to_json(value)}
+        {"json_type": J.type_of(value), "member_count": member_count.cast("bigint"), "parsed": text}
     ).drop("_payload")
 
 

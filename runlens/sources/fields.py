@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from runlens.functions import strict_json as J
 from runlens.functions.columns import evaluate_once
 
+_WRITERS = (J.text, J.object_text)
+
 
 class Field(NamedTuple):
     """A column, the record's key that fills it (None for the whole record), and the accessor that fixes its type."""
@@ -19,6 +21,11 @@ class Field(NamedTuple):
     required: bool = False
 
 
+def parse_for(frame: DataFrame, fields: Sequence[Field], **sources: str) -> DataFrame:
+    """Parse the texts that these fields are read from, taking care of written numbers only if a field keeps JSON."""
+    return (J.parse_verbatim if any(field.read in _WRITERS for field in fields) else J.parse)(frame, **sources)
+
+
 def with_fields(frame: DataFrame, record: str, fields: Sequence[Field]) -> DataFrame:
     """Add the declared columns of a parsed record. An absent or wrongly typed field is null.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
 from runlens.functions.columns import evaluate_once, non_empty
-from runlens.sources.fields import Field, with_fields
+from runlens.sources.fields import Field, parse_for, with_fields
 from runlens.sources.tables import read_text_files
 from runlens.vocabulary import LISTED_KINDS
 
@@ -53,7 +53,7 @@ def _undeclared(record: str, path: str) -> Column:
 
 
 def _undeclared_as_json(record: str, path: str) -> Column:
-    return F.nullif(F.to_json(_undeclared(record, path)), F.lit("{}"))
+    return F.nullif(J.written(_undeclared(record, path)), F.lit("{}"))
 
 
 def _undeclared_keys(record: str, path: str) -> Column:
@@ -77,24 +77,45 @@ ARTIFACT_FIELDS = (
 
 FIELDS_BY_ENTITIES = {(RUN_ENTITY,): RUN_FIELDS, (ACTIVITY_ENTITY,): ACTIVITY_FIELDS, LISTED_KINDS: ARTIFACT_FIELDS}
 
+_FILE_KEY = ["entity", "first_page", "page_id"]
+
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read response bodies, laid out as ``<folder>/<entity>/<name>.json``, as pages.
+    """Read response bodies, laid out as ``<folder>/<entity>/<first page>/<name>.json``, as pages.
 
-    The last number in a file's name is its ``page_id``, which must rise with fetch order. A file without a number
-    gets its modification time.
+    The last number in a file's name is its ``page_id``, which must rise with fetch order, and by one within a listing.
+    A listing's folder is named after the number of its first page; files that lie directly in an entity's folder are
+    one listing from page 1. A page's ``link`` is the one that the page before it gave. Where that page is lost, the
+    link is the file's own path, to which no page leads. A file without a number gets its modification time.
     """
     number = F.regexp_extract("file.file_name", r"(\d+)\D*$", 1).try_cast("bigint")
-    return read_text_files(spark, folder, "*.json", whole=True).select(
+    first_page = F.col("parent").try_cast("bigint")
+    files = read_text_files(spark, folder, "*.json", whole=True).select(
         F.coalesce(number, F.unix_micros("file.file_modification_time")).alias("page_id"),
-        F.col("parent").alias("entity"),
+        F.nvl2(first_page, "grandparent", "parent").alias("entity"),
+        F.coalesce(first_page, F.lit(1)).alias("first_page"),
         F.col("text").alias("body"),
+        "file",
+    )
+    links = open_pages(files).groupBy("entity", "first_page", (F.col("page_id") + 1).alias("page_id"))
+    return files.join(links.agg(F.max(next_link()).alias("given")), _FILE_KEY, "left").selectExpr(
+        "page_id",
+        "xxhash64(entity, first_page) AS listing_id",
+        "entity",
+        "file.file_modification_time AS fetched_at",
+        "if(page_id = first_page, NULL, coalesce(given, file.file_path)) AS link",
+        "body",
     )
 
 
-def open_pages(pages: DataFrame) -> DataFrame:
+def open_pages(pages: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """Add the parsed ``page`` and its ``records``, which are null unless the body is an object with a value array."""
-    return J.parse(pages, page="body").withColumn("records", J.array("page", "$.value"))
+    return parse_for(pages, fields, page="body").withColumn("records", J.array("page", "$.value"))
+
+
+def next_link() -> Column:
+    """Where an opened page says that its listing goes on; null on the last page."""
+    return non_empty(J.string("page", "$.nextLink"))
 
 
 def unpack(pages: DataFrame, entities: Sequence[str], fields: Sequence[Field]) -> DataFrame:
@@ -103,7 +124,7 @@ def unpack(pages: DataFrame, entities: Sequence[str], fields: Sequence[Field]) -
     Rows have ``entity``, ``page_id``, ``position`` in the page (null for an unreadable page) and the declared fields.
     ``problem`` is null for a good record and otherwise says what is wrong, with the offending text in ``content``.
     """
-    opened = open_pages(pages.where(F.col("entity").isin(*entities)))
+    opened = open_pages(pages.where(F.col("entity").isin(*entities)), fields)
     page_problem = (
         F.when(F.isnull(F.regexp_substr("body", F.lit(r"\S"))), "empty body")
         .when(F.isnull("page"), "invalid JSON")
@@ -117,7 +138,7 @@ def unpack(pages: DataFrame, entities: Sequence[str], fields: Sequence[Field]) -
     )
     problem = F.coalesce("fault.problem", _missing_fields(fields))
     rows = evaluate_once(with_fields(rows, "record", fields), problem=problem)
-    content = F.when(F.isnotnull("problem"), F.coalesce("fault.body", F.to_json("record")))
+    content = F.when(F.isnotnull("problem"), F.coalesce("fault.body", J.written("record")))
     return rows.withColumn("content", content).drop("fault", "record")
 
 

@@ -56,10 +56,10 @@ def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str, whole: bool = False) -> DataFrame:
-    """The lines, or whole texts, of the matching files below a folder, each with its ``file`` and ``parent`` folder."""
+    """The lines, or whole texts, of the matching files below a folder, each with its ``file`` and two folder names."""
     texts = spark.read.text(str(folder), wholetext=whole, pathGlobFilter=pattern, recursiveFileLookup=True)
-    parent = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"
-    return texts.selectExpr("value AS text", "_metadata AS file", f"{parent} AS parent")
+    name = "url_decode(replace(split_part(_metadata.file_path, '/', {}), '+', '%2B')) AS {}".format
+    return texts.selectExpr("value AS text", "_metadata AS file", name(-2, "parent"), name(-3, "grandparent"))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -32,6 +32,18 @@ def test_validity_agrees_with_the_standard_library(spark):
     assert evaluate(spark, texts, F.isnotnull("doc")) == [is_json(text) for text in texts]
 
 
+def test_texts_beyond_the_limits_of_the_jvm_parser_are_judged_exactly(spark):
+    pieces = ["{", "}", "[", "]", ",", ":", '"a"', '"a":', "1", "-", "0", ".5", "null", " ", "\\"]
+    generator = random.Random(3)
+    cores = ["".join(generator.choices(pieces, k=generator.randint(0, 5))) for _ in range(400)]
+    texts = ['{"k":' * 1001 + core + "}" * 1001 for core in cores]
+    assert evaluate(spark, texts, F.isnotnull("doc")) == [is_json('{"k":' * 9 + core + "}" * 9) for core in cores]
+
+    extreme = f'{{"é": "a", "n": 7, "n": -8, "deep": {"[" * 5000}{"]" * 5000}, "😀": true, "z": [1.5, null]}}'
+    fields = F.struct(J.string("doc", "$.é"), J.integer("doc", "$.n"), J.boolean("doc", "$.😀"), J.text("doc", "$.z"))
+    assert [list(row.values()) for row in evaluate(spark, [extreme], fields)] == [["a", -8, True, "[1.5,null]"]]
+
+
 def test_the_last_of_repeated_keys_wins_at_every_depth(spark):
     generator = random.Random(11)
 
