@@ -14,23 +14,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from runlens.jobs import catalog, history, ingest, reports, scoring, searches
+from runlens.jobs import catalog, history, ingest, lookups, reports, scoring, searches
 from runlens.models import activity_load, failure_types, run_outcomes
 from runlens.queries import all_queries
 from runlens.session import build_session
 from runlens.sources.locations import open_export
 from runlens.sources.store import publish
 from runlens.sources.tables import SCHEMAS
-from runlens.streaming import api_errors, incidents, runs
+from runlens.streaming import api_errors, incidents, log, runs
 from runlens.streaming.catalog import start_catalog_sync
 from runlens.streaming.feeds import follow
 
 
 class Command(NamedTuple):
-    """A job, and which of its inputs are folders to follow as streams."""
+    """A job, which of its inputs are folders to follow as streams, and which sensitive columns it is meant to show."""
 
     job: Callable
     streams: tuple[str, ...] = ()
+    reveals: tuple[str, ...] = ()
 
 
 def run_named_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
@@ -43,6 +44,12 @@ def run_named_query(spark: SparkSession, name: str, data: str, output: str | Non
 
 
 COMMANDS = {
+    "list-workflows": Command(lookups.list_workflows),
+    "show-workflow": Command(lookups.show_workflow),
+    "show-run": Command(lookups.show_run),
+    "show-attempts": Command(lookups.show_attempts),
+    "show-artifact": Command(lookups.show_artifact, reveals=("properties",)),
+    "list-artifacts": Command(lookups.list_artifacts),
     "ingest-runs": Command(ingest.ingest_runs),
     "ingest-attempts": Command(ingest.ingest_attempts),
     "ingest-catalog": Command(ingest.ingest_catalog),
@@ -50,10 +57,13 @@ COMMANDS = {
     "merge-snapshots": Command(history.merge_snapshots),
     "refresh-daily-metrics": Command(history.refresh_daily_metrics),
     "update-catalog": Command(catalog.update_catalog),
+    "sync-catalog": Command(catalog.sync_catalog),
+    "check-listings": Command(catalog.check_listings),
     "artifact-versions": Command(catalog.publish_versions),
     "artifact-references": Command(catalog.publish_references),
     "health-report": Command(reports.health_report),
     "monitoring-digest": Command(reports.monitoring_digest),
+    "plan-restarts": Command(reports.plan_restarts),
     "error-report": Command(reports.error_report),
     "check-payloads": Command(reports.check_payloads),
     "gate-tool-calls": Command(reports.gate_tool_calls),
@@ -78,6 +88,7 @@ COMMANDS = {
     "stream-incidents": Command(incidents.start_incidents, ("activity_runs",)),
     "stream-catalog-sync": Command(start_catalog_sync, ("artifact_changes",)),
     "stream-api-error-rate": Command(api_errors.start_api_error_rate, ("log_lines",)),
+    "stream-log": Command(log.start_log_append, ("log_lines",)),
     "query": Command(run_named_query),
 }
 
@@ -93,7 +104,14 @@ OPTIONS = {
     "days": {"type": int, "help": "how many days to cover (default: %(default)s)"},
     "training_days": {"type": int, "help": "how many days to learn from (default: %(default)s)"},
     "hours": {"type": float, "help": "how many hours to cover (default: %(default)s)"},
-    "name": {"help": "the name of the workflow or query"},
+    "name": {"help": "the name of the workflow, artifact or query"},
+    "kind": {"help": "the kind of artifact, such as notebooks"},
+    "run_id": {"help": "the id of the run"},
+    "start": {"type": datetime.fromisoformat, "help": "the start of the time range"},
+    "end": {"type": datetime.fromisoformat, "help": "the end of the time range"},
+    "skip": {"type": int, "help": "how many to leave out at the beginning (default: %(default)s)"},
+    "top": {"type": int, "help": "how many to list; 0 means all (default: %(default)s)"},
+    "limit": {"type": int, "help": "how many runs to list (default: %(default)s)"},
     "request": {"help": "a run query as JSON text"},
     "pattern": {"help": "a Java regular expression"},
     "kinds": {"nargs": "*", "help": "the artifact kinds to search"},
@@ -110,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
-    name = arguments.pop("command")
+    name, rows = arguments.pop("command"), arguments.pop("rows")
     command = COMMANDS[name]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("runlens").setLevel(logging.INFO)
@@ -130,8 +148,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(2, f"runlens {name}: {error}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif isinstance(result, DataFrame):
-        result.drop(*_SENSITIVE_COLUMNS).show()
+    for table in result if isinstance(result, tuple) else [result]:
+        if isinstance(table, DataFrame):
+            shown = table.drop(*(column for column in _SENSITIVE_COLUMNS if column not in command.reveals))
+            (shown.orderBy("row_no") if "row_no" in shown.columns else shown).show(rows, 0 if command.reveals else 60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -140,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command.job).replace("``", "")
         options = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        options.add_argument("--rows", type=int, default=20, help="how many result rows to show (default: %(default)s)")
         for parameter in inspect.signature(command.job).parameters.values():
             settings = OPTIONS.get(parameter.name)
             if parameter.name in SCHEMAS:

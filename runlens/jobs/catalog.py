@@ -1,9 +1,19 @@
-"""Maintaining the catalog and the tables derived from it. Each job returns its table as stored."""
+"""Maintaining the catalog and the tables derived from it. Each job returns a table as stored."""
+
+import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from runlens.jobs.ingest import quarantining
 from runlens.operators import catalog_changes, references
+from runlens.operators.ingest import listing_completeness, synced_artifacts
+from runlens.plans.materialize import cached
+from runlens.sources.pages import ARTIFACT_FIELDS
 from runlens.sources.store import publish
+from runlens.vocabulary import LISTED_KINDS
+
+log = logging.getLogger(__name__)
 
 
 def update_catalog(artifacts: DataFrame, artifact_changes: DataFrame, output: str) -> DataFrame:
@@ -11,6 +21,33 @@ def update_catalog(artifacts: DataFrame, artifact_changes: DataFrame, output: st
     return publish(catalog_changes.apply_changes(artifacts, artifact_changes), output, "kind")
 
 
+def sync_catalog(artifacts: DataFrame, list_pages: DataFrame, output: str) -> DataFrame:
+    """Bring a catalog up to date from the next export, deleting only where the listings are proven whole.
+
+    Under ``output`` it keeps the new ``catalog``, which may be the one that was given, the ``quarantine``, the
+    ``listings`` with the link at which each breaks, and the ``actions`` taken on each artifact, which it returns.
+    """
+    pages = list_pages.where(F.col("entity").isin(*LISTED_KINDS))
+    listings = check_listings(pages, f"{output}/listings")
+    with (
+        quarantining(pages, LISTED_KINDS, ARTIFACT_FIELDS, output) as unpacked,
+        cached(synced_artifacts(artifacts, unpacked, listings)) as synced,
+    ):
+        actions = publish(synced.drop("type", "properties"), f"{output}/actions")
+        remaining = synced.where("action != 'deleted'").select(*catalog_changes.RECORD_COLUMNS)
+        publish(remaining, f"{output}/catalog", "kind")
+    return actions
+
+
+def check_listings(list_pages: DataFrame, output: str) -> DataFrame:
+    """Report whether each listing of an export is whole, and if not, at which link it breaks or loops."""
+    entities = list_pages.select("listing_id", "entity").distinct()
+    listings = publish(entities.join(listing_completeness(list_pages), "listing_id"), output)
+    if broken := listings.where("outcome != 'complete'").count():
+        log.warning("%d listings are not whole; %s says where they break", broken, output)
+    return listings
+
+
 def publish_versions(artifacts: DataFrame, artifact_changes: DataFrame, output: str) -> DataFrame:
     """Write the version history of every artifact, definitions included, partitioned by kind."""
     return publish(catalog_changes.versions(artifacts, artifact_changes), output, "kind")

@@ -1,27 +1,37 @@
 """Keeping the stored run history, and the daily measures derived from it, up to date with new polls.
 
 Both tables are partitioned by the day of a run's last update. A batch of polls rewrites only the days that its runs
-leave or enter.
+leave or enter. The daily table notes which version of the runs it was computed from, so whenever a job stops, the
+next one knows which days are behind.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from runlens.functions.times import utc_day
 from runlens.operators import metrics
-from runlens.operators.run_state import apply_run_changes, run_changes
-from runlens.plans.materialize import checkpointed
+from runlens.operators.run_state import newest_snapshots, recency, with_poll_id
 from runlens.sources.store import Table
+from runlens.sources.updates import upsert_by_day
+
+# What the daily measures need to know of a run.
+_STATE = ("run_id", "pipeline_name", "status", "duration_ms", "last_updated", "poll_id")
 
 
 def refresh_daily_metrics(run_history: DataFrame, run_snapshots: DataFrame, output: str) -> DataFrame:
-    """Bring the five health measures per day and workflow up to date with polls that ``run_history`` lacks.
+    """Bring the five health measures per day and workflow up to date with a history and a batch of polls.
 
-    If there is no table at ``output`` yet, it is first computed from the history.
+    Each run counts by the newest report that this or any earlier refresh has seen. Those reports are kept beside the
+    table, so it does not matter whether the polls are, or ever will be, merged into the history.
     """
-    return _refresh_days(run_history, _changes(run_history, run_snapshots), output).read()
+    spark = run_snapshots.sparkSession
+    daily, states = Table(spark, output, "day"), Table(spark, f"{output}/run_states", "day")
+    history, reports = with_poll_id(run_history).select(*_STATE), run_snapshots.select(*_STATE)
+    if states.exists:
+        reports = reports.unionByName(history)
+    else:
+        _catch_up(daily, states.replace(_dated(history)))
+    _merge(states, reports)
+    return _catch_up(daily, states).read()
 
 
 def merge_snapshots(
@@ -33,43 +43,25 @@ def merge_snapshots(
     with the ``action`` that this batch took on each run: inserted, updated or kept.
     """
     table = Table(run_snapshots.sparkSession, output, "day")
-    history = table.read() if table.exists or run_history is None else run_history
-    changes = _changes(history, run_snapshots)
-    # The history goes last: until it is published, a rerun finds the same changes and repeats the refresh.
+    actions = _merge(table, run_snapshots.drop("received_at"), None if run_history is None else _dated(run_history))
     if daily_output:
-        _refresh_days(history, changes, daily_output)
-    if not table.exists:
-        table.replace(_dated(apply_run_changes(history.drop("day"), changes)))
-    elif days := _affected_days(changes):
-        table.replace_days(_dated(apply_run_changes(_on_days(history, days), changes)), days)
-    return table.read().join(changes.select("run_id", "action"), "run_id", "left").fillna({"action": "kept"})
-
-
-def _refresh_days(history: DataFrame, changes: DataFrame, output: str) -> Table:
-    table = Table(history.sparkSession, output, "day")
-    if not table.exists:
-        table.replace(metrics.daily(history))
-    if days := [day for day in _affected_days(changes) if day is not None]:
-        table.replace_days(metrics.daily(apply_run_changes(_on_days(history, days), changes)), days)
-    return table
-
-
-def _changes(history: DataFrame, snapshots: DataFrame) -> DataFrame:
-    return checkpointed(run_changes(history.drop("day"), snapshots))
+        _catch_up(Table(table.spark, daily_output, "day"), table)
+    return table.read().join(actions, "run_id", "left").fillna({"action": "kept"})
 
 
-def _affected_days(changes: DataFrame) -> list[date | None]:
-    """The days that runs leave or enter, None for no update time. Their number is bounded by the calendar."""
-    left = F.when(F.col("action") == "updated", F.col("previously_updated")).otherwise(F.col("last_updated"))
-    days = changes.select(F.explode(F.array(utc_day(left), utc_day("last_updated"))).alias("day"))
-    return [row.day for row in days.distinct().collect()]
+def _merge(runs: Table, reports: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    return upsert_by_day(runs, _dated(newest_snapshots(reports)), "run_id", recency("poll_id"), initial)
 
 
-def _on_days(history: DataFrame, days: list[date | None]) -> DataFrame:
-    """The runs of these days. A history that is partitioned by ``day`` has its other days skipped unread."""
-    day = F.col("day") if "day" in history.columns else utc_day("last_updated")
-    wanted = day.isin([each for each in days if each is not None])
-    return history.where(wanted | day.isNull() if None in days else wanted).drop("day")
+def _catch_up(daily: Table, runs: Table) -> Table:
+    """Compute anew the days on which the runs have changed since the daily table last saw them."""
+    seen, now = daily.version.notes, {"source": runs.folder.qualified, "source_version": runs.version.number}
+    if seen.get("source") != now["source"]:
+        return daily.replace(metrics.daily(runs.read()), **now)
+    if seen != now:
+        days = runs.days(written_after=seen["source_version"]) | (daily.days() - runs.days())
+        daily.replace_days(metrics.daily(runs.read_stored(days=days)), days, **now)
+    return daily
 
 
 def _dated(runs: DataFrame) -> DataFrame:

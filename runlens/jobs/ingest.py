@@ -1,59 +1,85 @@
 """Loading raw pages and log lines into typed tables.
 
-Each job parses its input once and publishes two tables under ``output``: the loaded one, which it returns, and
-``quarantine``, with whatever could not be loaded and why.
+Each job parses its input once and keeps two tables under ``output``: the loaded one, which it returns, and
+``quarantine``, with whatever could not be loaded and why. A further export is added to what is there, in any order,
+and loading one again changes nothing. The catalog is the exception: its next export goes to ``sync_catalog``.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from runlens.functions.times import utc_day
-from runlens.operators.ingest import listed_artifacts, listed_attempts, listed_runs
+from runlens.operators.ingest import FETCH_ORDER, listed_artifacts, listed_attempts, listed_runs
+from runlens.operators.run_state import recency
 from runlens.plans.materialize import cached
 from runlens.sources import logs, pages
-from runlens.sources.store import publish
+from runlens.sources.fields import Field
+from runlens.sources.store import Table, publish
+from runlens.sources.updates import add_new_rows, upsert_by_day
 from runlens.vocabulary import LISTED_KINDS
 
 
 def ingest_runs(list_pages: DataFrame, output: str) -> DataFrame:
     """Load run pages into ``runs``: one row per run, partitioned by the day of its last update."""
+    table = Table(list_pages.sparkSession, f"{output}/runs", "day")
+    with quarantining(list_pages, [pages.RUN_ENTITY], pages.RUN_FIELDS, output) as unpacked:
+        runs = listed_runs(unpacked).withColumn("day", utc_day("last_updated"))
+        upsert_by_day(table, runs, "run_id", recency(*FETCH_ORDER))
+    return table.read()
 
-    def load(unpacked: DataFrame) -> DataFrame:
-        return publish(listed_runs(unpacked).withColumn("day", utc_day("last_updated")), f"{output}/runs", "day")
 
-    return _with_quarantine(pages.unpack(list_pages, [pages.RUN_ENTITY], pages.RUN_FIELDS), output, load)
+def ingest_attempts(list_pages: DataFrame, output: str, activity_runs: DataFrame | None = None) -> DataFrame:
+    """Load activity pages into ``attempts``: one row per attempt, undeclared keys kept, partitioned by start day.
 
-
-def ingest_attempts(list_pages: DataFrame, output: str) -> DataFrame:
-    """Load activity pages into ``attempts``: one row per attempt, undeclared keys kept, partitioned by start day."""
-
-    def load(unpacked: DataFrame) -> DataFrame:
-        attempts = listed_attempts(unpacked).withColumn("day", utc_day("activity_run_start"))
-        return publish(attempts, f"{output}/attempts", "day")
-
-    return _with_quarantine(pages.unpack(list_pages, [pages.ACTIVITY_ENTITY], pages.ACTIVITY_FIELDS), output, load)
+    The last fetched record of an attempt replaces its stored row whole. ``activity_runs`` is what the table starts
+    from, and is read only the first time.
+    """
+    table, day = Table(list_pages.sparkSession, f"{output}/attempts", "day"), utc_day("activity_run_start")
+    initial = None if activity_runs is None else activity_runs.distinct().withColumn("day", day)
+    with quarantining(list_pages, [pages.ACTIVITY_ENTITY], pages.ACTIVITY_FIELDS, output) as unpacked:
+        upsert_by_day(table, listed_attempts(unpacked).withColumn("day", day), "activity_run_id", FETCH_ORDER, initial)
+    return table.read()
 
 
 def ingest_catalog(list_pages: DataFrame, output: str) -> DataFrame:
-    """Load the listings of all artifact kinds into ``catalog``: one row per artifact, partitioned by kind."""
-
-    def load(unpacked: DataFrame) -> DataFrame:
-        return publish(listed_artifacts(unpacked), f"{output}/catalog", "kind")
-
-    return _with_quarantine(pages.unpack(list_pages, LISTED_KINDS, pages.ARTIFACT_FIELDS), output, load)
+    """Build ``catalog`` from the listings of all artifact kinds: one row per artifact, partitioned by kind."""
+    with quarantining(list_pages, LISTED_KINDS, pages.ARTIFACT_FIELDS, output) as unpacked:
+        return publish(listed_artifacts(unpacked).drop(*FETCH_ORDER), f"{output}/catalog", "kind")
 
 
 def ingest_log(log_lines: DataFrame, output: str) -> DataFrame:
     """Load log lines into ``log``: one typed row per host and line number, partitioned by day."""
-    with cached(logs.parse_lines(log_lines)) as parsed:
-        bad = parsed.where("bad_line IS NOT NULL")
-        publish(bad.selectExpr(*logs.LINE_KEY, "'not a JSON object' problem", "bad_line line"), f"{output}/quarantine")
-        records = parsed.where("bad_line IS NULL").drop("bad_line")
-        return publish(records.withColumn("day", utc_day("logged_at")), f"{output}/log", "day")
-
-
-def _with_quarantine(unpacked: DataFrame, output: str, load: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    with cached(unpacked):
-        publish(pages.rejects(unpacked), f"{output}/quarantine")
-        return load(unpacked)
+    stored = StoredLog(log_lines.sparkSession, output)
+    stored.add(log_lines)
+    return stored.records.read()
+
+
+class StoredLog:
+    """The typed log and its quarantine."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.records = Table(spark, f"{output}/log", "day")
+        self.quarantine = Table(spark, f"{output}/quarantine")
+
+    def add(self, log_lines: DataFrame) -> None:
+        """Parse the lines, and store those that neither table has yet."""
+        with cached(logs.parse_lines(log_lines)) as parsed:
+            bad = parsed.where("bad_line IS NOT NULL")
+            rejects = bad.selectExpr(*logs.LINE_KEY, "'not a JSON object' AS problem", "bad_line AS line")
+            records = parsed.where("bad_line IS NULL").drop("bad_line").withColumn("day", utc_day("logged_at"))
+            for table, rows in ((self.quarantine, rejects), (self.records, records)):
+                add_new_rows(table, rows, logs.LINE_KEY)
+                table.expire()
+
+
+@contextmanager
+def quarantining(
+    list_pages: DataFrame, entities: Sequence[str], fields: Sequence[Field], output: str
+) -> Iterator[DataFrame]:
+    """Unpack pages once for the length of a block, and add their bad pages and records to the quarantine."""
+    with cached(pages.unpack(list_pages, entities, fields)) as unpacked:
+        quarantine = Table(list_pages.sparkSession, f"{output}/quarantine")
+        add_new_rows(quarantine, pages.rejects(unpacked), ["entity", *FETCH_ORDER])
+        yield unpacked

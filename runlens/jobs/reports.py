@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import ColumnOrName, total
-from runlens.operators import activities, errors, failures, metrics
+from runlens.operators import activities, activity_graphs, errors, failures, metrics
 from runlens.operators.tool_calls import validate
 from runlens.plans.materialize import cached
 from runlens.sources.store import publish
@@ -30,6 +30,11 @@ def monitoring_digest(
     return publish(failures.digest(run_history, activity_runs, clock, hours), output, "section")
 
 
+def plan_restarts(run_history: DataFrame, activity_runs: DataFrame, artifacts: DataFrame, output: str) -> DataFrame:
+    """Say for every failed run which activities must run again, which results stand, and how much time that saves."""
+    return publish(activity_graphs.restart_plans(run_history, activity_runs, artifacts), output)
+
+
 def error_report(call_errors: DataFrame, output: str) -> DataFrame:
     """Write the long and the short text of every error, without its payload."""
     return publish(errors.describe(call_errors), output)

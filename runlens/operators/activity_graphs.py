@@ -11,7 +11,7 @@ from runlens.functions import small_graphs
 from runlens.functions import strict_json as J
 from runlens.functions.columns import evaluate_once, positive, total
 from runlens.operators.attempts import once
-from runlens.operators.definitions import workflow_definitions
+from runlens.operators.definitions import one_per_name, workflow_definitions
 from runlens.vocabulary import FAILED, SKIPPED, SUCCEEDED
 
 RUN_KEY = ("pipeline_run_id", "pipeline_name")
@@ -111,6 +111,52 @@ def skip_causes(attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
     )
 
 
+def restart_plans(runs: DataFrame, attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """For each failed run that no rerun has replaced, the ``action`` on every defined activity if it is restarted.
+
+    An activity that failed and never succeeded must ``restart``, and whatever depends on one is ``downstream``. Of the
+    others, one that succeeded can ``reuse`` its result, which saves the time that it took, and the rest have
+    ``no_result``. A run without defined activities gives one row that says ``no_definition``.
+    """
+    status = F.col("status")
+    failed_runs = runs.where((status == FAILED) & F.expr("is_latest IS NOT FALSE")).select("run_id", "pipeline_name")
+    workflows = _dependencies(one_per_name(artifacts))
+    defined = workflows.select("pipeline_name", F.explode("names").alias("activity_name"))
+    graph = small_graphs.to_positions(F.col("names"), F.col("dependencies"))
+
+    finished = attempts.where(status.isin(FAILED, SUCCEEDED)).drop("pipeline_name")
+    own = finished.withColumnRenamed("pipeline_run_id", "run_id").join(failed_runs, "run_id")
+    result = F.struct(
+        F.bool_or(status == SUCCEEDED).alias("succeeded"),
+        total(F.when(status == SUCCEEDED, positive("duration_ms"))).alias("duration_ms"),
+    )
+    results = (
+        once(own, *failed_runs.columns, "activity_name", "status", "duration_ms")
+        .join(defined, ["pipeline_name", "activity_name"], "left_semi")
+        .groupBy("run_id", "activity_name")
+        .agg(result.alias("result"))
+        .groupBy("run_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("activity_name", "result"))).alias("by_name"))
+    )
+    graphs = workflows.select("pipeline_name", "names", graph.alias("graph"))
+    traced = evaluate_once(
+        failed_runs.join(results, "run_id", "left").join(graphs, "pipeline_name", "left"),
+        result=F.transform("names", lambda name: F.col("by_name")[name]),
+        cause=small_graphs.nearest_sources(F.col("graph"), F.expr("transform(result, r -> if(!r.succeeded, 0, NULL))")),
+    )
+    action = """CASE WHEN names IS NULL THEN 'no_definition'
+                     WHEN cause.step = 0 THEN 'restart'
+                     WHEN cause.step > 0 THEN 'downstream'
+                     WHEN result.succeeded THEN 'reuse'
+                     ELSE 'no_result' END"""
+    return traced.select(*failed_runs.columns, F.inline_outer(F.arrays_zip("names", "result", "cause"))).selectExpr(
+        *failed_runs.columns,
+        "names AS activity_name",
+        f"{action} AS action",
+        "if(action = 'reuse', result.duration_ms, 0) AS saved_ms",
+    )
+
+
 def _dependencies(artifacts: DataFrame) -> DataFrame:
     """Per workflow, its distinct activity ``names`` and, in step with them, the names that each depends on."""
 

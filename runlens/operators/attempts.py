@@ -1,10 +1,14 @@
 """Shared first steps for the operators over activity attempts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
 from runlens.functions.columns import ColumnOrName, non_empty
+from runlens.functions.times import on_days_of, within
+from runlens.plans.latest import distinct_rows
 from runlens.vocabulary import FAILED
 
 
@@ -13,7 +17,13 @@ def once(attempts: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
     Exports repeat whole rows. Choosing the columns first keeps the large payloads out of the shuffle.
     """
-    return attempts.select("activity_run_id", *columns).distinct()
+    return distinct_rows(attempts.select("activity_run_id", *columns))
+
+
+def of_run(attempts: DataFrame, run_id: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """The attempts of one run that started in ``[start, end)``, each once. Other days' partitions are not read."""
+    started = on_days_of(attempts, start, end).where(within("activity_run_start", start, end))
+    return started.where(F.col("pipeline_run_id") == run_id).distinct()
 
 
 def failed(attempts: DataFrame) -> DataFrame:

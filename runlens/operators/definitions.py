@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
-from runlens.vocabulary import PIPELINES
+from runlens.vocabulary import ARTIFACT_KEY, PIPELINES
+
+
+def one_per_name(artifacts: DataFrame) -> DataFrame:
+    """Of several artifacts with the same kind and name, the one with the smallest id; a null id is smallest."""
+    first = F.min_by(F.struct("*"), F.struct("id")).alias("first")
+    return artifacts.groupBy(*ARTIFACT_KEY).agg(first).select("first.*")
 
 
 def definitions(artifacts: DataFrame, *kinds: str) -> DataFrame:

@@ -8,15 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions import strict_json as J
-from runlens.functions.columns import non_empty, total
+from runlens.functions.columns import total
+from runlens.operators.definitions import one_per_name
 from runlens.operators.run_state import recency
 from runlens.plans.graphs import walk_chains
 from runlens.plans.joins import lookup
 from runlens.plans.latest import latest
 from runlens.plans.materialize import Stages
 from runlens.sources.fields import only
-from runlens.sources.pages import FIELDS_BY_ENTITIES, good_records, open_pages, unpack
+from runlens.sources.pages import FIELDS_BY_ENTITIES, good_records, next_link, open_pages, unpack
 from runlens.vocabulary import ARTIFACT_KEY
 
 # Later pages were fetched later, and a page's later records were written later.
@@ -25,18 +25,42 @@ FETCH_ORDER = ("page_id", "position")
 
 def listed_runs(unpacked: DataFrame) -> DataFrame:
     """Each run's most recently updated record."""
-    return latest(good_records(unpacked).drop("entity"), ["run_id"], recency(*FETCH_ORDER)).drop(*FETCH_ORDER)
+    return latest(good_records(unpacked).drop("entity"), ["run_id"], recency(*FETCH_ORDER))
 
 
 def listed_attempts(unpacked: DataFrame) -> DataFrame:
     """Each activity attempt's last fetched record."""
-    return latest(good_records(unpacked).drop("entity"), ["activity_run_id"], FETCH_ORDER).drop(*FETCH_ORDER)
+    return latest(good_records(unpacked).drop("entity"), ["activity_run_id"], FETCH_ORDER)
 
 
 def listed_artifacts(unpacked: DataFrame) -> DataFrame:
     """Each artifact's last fetched record; its ``kind`` is the entity of its page."""
     records = good_records(unpacked).withColumnRenamed("entity", "kind")
-    return latest(records, ARTIFACT_KEY, FETCH_ORDER).drop(*FETCH_ORDER)
+    return latest(records, ARTIFACT_KEY, FETCH_ORDER)
+
+
+def synced_artifacts(artifacts: DataFrame, unpacked: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each stored or listed artifact as it is after an export, with the ``action`` that the export calls for.
+
+    A listed one is ``inserted`` or ``replaced``. One that is not listed is ``deleted`` only if the export proves it
+    gone: all ``listings`` of its kind are complete, and no record in them, not even a nameless one, has its id.
+    Otherwise it is ``kept``. Unlisted artifacts have a null ``page_id``.
+    """
+    record = "struct(id, type, etag, properties)"
+    listed = listed_artifacts(unpacked).selectExpr(*ARTIFACT_KEY, f"{record} AS listed", "page_id")
+    stored = one_per_name(artifacts).selectExpr(*ARTIFACT_KEY, f"{record} AS stored", "id")
+    proven = listings.groupBy(F.col("entity").alias("kind")).agg(F.expr("every(outcome = 'complete') AS is_whole"))
+    seen = unpacked.selectExpr("entity AS kind", "id", "true AS id_is_listed").distinct()
+    action = """CASE WHEN stored IS NULL THEN 'inserted'
+                     WHEN listed IS NOT NULL THEN 'replaced'
+                     WHEN is_whole AND id_is_listed IS NULL THEN 'deleted'
+                     ELSE 'kept' END"""
+    return (
+        lookup(stored.join(seen, ["kind", "id"], "left"), proven, "kind", "left")
+        .join(listed, ARTIFACT_KEY, "full")
+        .selectExpr(*ARTIFACT_KEY, f"{action} AS action", "coalesce(listed, stored) AS record", "page_id")
+        .select(*ARTIFACT_KEY, "action", "record.*", "page_id")
+    )
 
 
 def page_quality(pages: DataFrame) -> DataFrame:
@@ -55,22 +79,22 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
     fetches = open_pages(pages).select(
         "listing_id",
         "link",
-        "page_id",
+        F.struct("listing_id", "page_id").alias("node"),
         F.array_size("records").alias("records"),
-        non_empty(J.string("page", "$.nextLink")).alias("next_link"),
+        next_link().alias("next_link"),
     )
-    best_fetches = latest(fetches, ["listing_id", "link"], [F.isnotnull("records"), "page_id"])
+    best_fetches = latest(fetches, ["listing_id", "link"], [F.isnotnull("records"), "node"])
     best_fetches = Stages(pages.sparkSession, "pages").save(best_fetches)
 
     readable = best_fetches.where("records IS NOT NULL")
-    targets = readable.selectExpr("listing_id", "link AS next_link", "page_id AS successor")
+    targets = readable.selectExpr("listing_id", "link AS next_link", "node AS successor")
     linked = best_fetches.join(targets, ["listing_id", "next_link"], "left")
     sizes = readable.groupBy("listing_id").agg(F.count("*").alias("bound"))
     links = lookup(linked.where("records IS NOT NULL"), sizes, "listing_id")
-    visits = walk_chains(links.selectExpr("page_id AS node", "successor", "link IS NULL AS is_start", "bound"))
+    visits = walk_chains(links.selectExpr("node", "successor", "link IS NULL AS is_start", "bound"))
 
     walks = (
-        linked.join(visits.withColumnRenamed("node", "page_id"), "page_id", "left")
+        linked.join(visits, "node", "left")
         .groupBy("listing_id")
         .agg(
             F.count("step").alias("pages"),

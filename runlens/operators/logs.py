@@ -9,7 +9,7 @@ from runlens.functions.columns import percentage
 from runlens.functions.times import micros
 from runlens.plans.ordered import after, running
 from runlens.sources.fields import Field, only
-from runlens.sources.logs import LOG_FIELDS, records_of_type
+from runlens.sources.logs import LINE_KEY, LOG_FIELDS, records_of_type
 
 API_TYPES = ("api_call", "api_error")
 TOOL_TYPES = ("tool_call", "tool_result", "tool_error")
@@ -98,3 +98,16 @@ def auth_failure_episodes(lines: DataFrame) -> DataFrame:
         .withColumns({"recovered": F.isnotnull("recovery"), "recovered_at": F.col("recovery.logged_at")})
         .drop("recovery")
     )
+
+
+def line_account(records: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per host: its loaded and bad lines, how many numbers up to the last have never arrived, and its latest time."""
+    loaded = records.selectExpr(*LINE_KEY, "logged_at", "true AS is_loaded")
+    lines = loaded.unionByName(quarantined.selectExpr(*LINE_KEY, "false AS is_loaded"), allowMissingColumns=True)
+    return lines.groupBy("host_name").agg(
+        F.expr("count_if(is_loaded) AS loaded_lines"),
+        F.expr("count_if(NOT is_loaded) AS bad_lines"),
+        F.expr("max(line_no) AS last_line_no"),
+        F.expr("greatest(max(line_no), 0) - count_if(line_no >= 1) AS missing_lines"),
+        F.expr("max(logged_at) AS last_logged_at"),
+    )

@@ -7,15 +7,13 @@ from runlens.plans.latest import latest
 from runlens.plans.ordered import after, before, running, through
 from runlens.vocabulary import FINISHED_STATUSES, STATUS_PROGRESSION
 
-
-def status_rank() -> Column:
-    """How advanced a run's status is, from 1; 0 for a status that is not known."""
-    return F.array_position(F.lit(list(STATUS_PROGRESSION)), F.col("status"))
+# How advanced a run's status is, from 1; 0 for a status that is not known.
+STATUS_RANK = f"array_position(array{STATUS_PROGRESSION}, status)"
 
 
 def recency(*tie_breakers: str) -> list[Column | str]:
     """The order in which reports on one run supersede each other: update time, status, then the given columns."""
-    return ["last_updated", status_rank(), *tie_breakers]
+    return ["last_updated", F.expr(STATUS_RANK), *tie_breakers]
 
 
 def newest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -28,34 +26,6 @@ def with_poll_id(history: DataFrame) -> DataFrame:
     return history if "poll_id" in history.columns else history.withColumn("poll_id", F.lit(None).cast("bigint"))
 
 
-def run_changes(history: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The polls that supersede a stored run or add a new one, at most one per run.
-
-    Rows have the history's columns, ``poll_id``, the ``action`` (inserted or updated) and ``previously_updated``,
-    the update time of the row that they replace. Of the history, only the columns that decide recency are read.
-    """
-    history = with_poll_id(history)
-    version = F.struct(*recency("poll_id"))
-    stored = history.select("run_id", version.alias("stored"))
-    return (
-        newest_snapshots(snapshots.select(*history.columns))
-        .join(stored, "run_id", "left")
-        .where(F.isnull("stored") | (version > F.col("stored")))
-        .selectExpr(
-            *history.columns,
-            "if(stored IS NULL, 'inserted', 'updated') AS action",
-            "stored.last_updated AS previously_updated",
-        )
-    )
-
-
-def apply_run_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The history with the rows of ``run_changes`` in the place of those that they supersede."""
-    history = with_poll_id(history)
-    untouched = history.join(changes.select("run_id"), "run_id", "left_anti")
-    return changes.select(*history.columns).unionByName(untouched)
-
-
 def status_periods(snapshots: DataFrame) -> DataFrame:
     """One row per unbroken series of polls that show a run in the same status.
 
@@ -64,7 +34,7 @@ def status_periods(snapshots: DataFrame) -> DataFrame:
     """
     polls = (
         snapshots.where("last_updated IS NOT NULL")
-        .select("run_id", "last_updated", status_rank().alias("rank"), "poll_id", "status")
+        .select("run_id", "last_updated", F.expr(STATUS_RANK).alias("rank"), "poll_id", "status")
         .distinct()
     )
     order = ["last_updated", "rank", "poll_id"]

@@ -1,7 +1,8 @@
 """One row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +18,18 @@ def latest(frame: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName])
     rest = [column for column in frame.columns if column not in key]
     winners = frame.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_latest"))
     return winners.selectExpr(*(column if column in key else f"_latest.{column}" for column in frame.columns))
+
+
+def distinct_rows(frame: DataFrame) -> DataFrame:
+    """Each row once, with copies merged before the shuffle.
+
+    Spark does that itself for a table. On a stream it would send every copy of a hot row to the task that keeps its
+    state, so each task first thins out its own.
+    """
+    return (frame.mapInArrow(_merge_copies, frame.schema) if frame.isStreaming else frame).distinct()
+
+
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        merged = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from merged.cast(batch.schema).to_batches()

@@ -115,5 +115,10 @@ def skipped_activity_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_graphs.skip_causes(*read_tables(spark, data_dir, "activity_runs", "artifacts"))
 
 
+def restart_from_failure_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every failed run, which activities must run again, which results stand, and the time that this saves."""
+    return activity_graphs.restart_plans(*read_tables(spark, data_dir, "run_history", "activity_runs", "artifacts"))
+
+
 def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_runs")

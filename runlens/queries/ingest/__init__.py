@@ -1,8 +1,12 @@
 """Loading raw pages, polls and log lines into typed tables."""
 
+from datetime import UTC, datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.jobs import history, ingest
+from runlens.functions.times import within
+from runlens.jobs import catalog, history, ingest
 from runlens.operators import ingest as listings
 from runlens.session import scratch_folder
 from runlens.sources.tables import read_table, read_tables
@@ -19,6 +23,19 @@ _RUN_COLUMNS = (
     "last_updated",
     "is_latest",
 )
+_ATTEMPT_COLUMNS = (
+    "activity_run_id",
+    "pipeline_run_id",
+    "pipeline_name",
+    "activity_name",
+    "activity_type",
+    "status",
+    "linked_service_name",
+    "activity_run_start",
+    "activity_run_end",
+    "duration_ms",
+)
+_EXPORT_TIMES = (datetime(2024, 1, 11, tzinfo=UTC), datetime(2024, 1, 21, tzinfo=UTC))
 
 
 def ingest_run_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +47,16 @@ def ingest_run_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_activity_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempt table loaded from the exported activity pages, with the names of each record's undeclared keys."""
     attempts = ingest.ingest_attempts(read_table(spark, data_dir, "list_pages"), scratch_folder(spark, "attempts"))
-    return attempts.drop("input", "output", "error", "raw", "day")
+    return attempts.select(*_ATTEMPT_COLUMNS, "extra_keys")
+
+
+def merge_activity_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored attempts after the month's activity pages have been loaded into them, ten days' pages at a time."""
+    attempts, pages = read_tables(spark, data_dir, "activity_runs", "list_pages")
+    output = scratch_folder(spark, "attempts")
+    for period in pairwise([None, *_EXPORT_TIMES, None]):
+        merged = ingest.ingest_attempts(pages.where(within("fetched_at", *period)), output, attempts)
+    return merged.select(*_ATTEMPT_COLUMNS, "page_id")
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +64,12 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_catalog(read_table(spark, data_dir, "list_pages"), scratch_folder(spark, "catalog"))
 
 
+def sync_catalog_from_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the exported listings do to each artifact of the stored catalog: insert, replace, delete or keep it."""
+    artifacts, pages = read_tables(spark, data_dir, "artifacts", "list_pages")
+    return catalog.sync_catalog(artifacts, pages, scratch_folder(spark, "catalog"))
+
+
 def ingest_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log table loaded from the client's log lines."""
     log = ingest.ingest_log(read_table(spark, data_dir, "log_lines"), scratch_folder(spark, "log"))

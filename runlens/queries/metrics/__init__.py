@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.functions.health import MEASURES
-from runlens.jobs import history, reports
+from runlens.jobs import history, lookups, reports
 from runlens.operators import metrics
 from runlens.queries import CLOCK
 from runlens.session import scratch_folder
@@ -26,6 +26,11 @@ def metrics_by_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.by_workflow(read_table(spark, data_dir, "run_history"), CLOCK)
 
 
+def workflow_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workflow with its health over the last seven days, its latest run and its last success."""
+    return lookups.list_workflows(*read_tables(spark, data_dir, "artifacts", "run_history", "activity_runs"), CLOCK)
+
+
 def answer_metrics_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged request for health measures, each with its own workflow and look-back."""
     return metrics.answer_calls(*read_tables(spark, data_dir, "tool_calls", "run_history"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runlens.session import scratch_folder
 from runlens.sources.tables import read_table
-from runlens.streaming import api_errors, catalog, incidents, runs
+from runlens.streaming import api_errors, catalog, incidents, log, runs
 from runlens.streaming.feeds import backfill
 
 
@@ -61,6 +61,11 @@ def stream_api_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_errors.read_api_error_rate(spark, output)
 
 
+def stream_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's loaded, bad and missing lines, after all lines have streamed into the stored log."""
+    return log.read_log_account(spark, _backfilled(spark, data_dir, log.start_log_append, "log_lines"))
+
+
 def _backfilled(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: str) -> str:
     output = scratch_folder(spark, "backfill")
     backfill(spark, data_dir, tables, start, output)

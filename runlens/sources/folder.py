@@ -68,6 +68,10 @@ class Folder:
         self._files.deleteOnExit(self._path(""))
         return self
 
+    def remove(self, relative: str) -> None:
+        """Remove a file or folder inside this one, which the caller has made."""
+        self._files.delete(self._path(relative), True)
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path(pattern)) or []
 

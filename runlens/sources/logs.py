@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
 from runlens.functions.times import parse_log_time
+from runlens.plans.latest import distinct_rows
 from runlens.plans.ordered import number_rows
 from runlens.sources.fields import Field, only, with_fields
 from runlens.sources.tables import read_text_files
@@ -55,7 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line of the main log once, with its typed fields. ``bad_line`` is the text of one that is no JSON object."""
     once = lines.where(F.col("file_name") == MAIN_LOG).select(*LINE_KEY, "line").distinct()
     is_object = F.isnotnull("record") & F.col("line").rlike(r"^\s*\{")
-    parsed = with_fields(J.parse(once, record="line"), "record", LOG_FIELDS)
+    parsed = with_fields(J.parse_verbatim(once, record="line"), "record", LOG_FIELDS)
     return parsed.withColumn("bad_line", F.when(~is_object, F.col("line"))).drop("line", "record")
 
 
@@ -71,4 +72,4 @@ def records_of_type(lines: DataFrame, types: Sequence[str], fields: Sequence[Fie
     candidates = lines.where((F.col("file_name") == MAIN_LOG) & may_match)
     parsed = J.parse(candidates, record="line").select(*LINE_KEY, "record")
     typed = with_fields(parsed, "record", [*only(LOG_FIELDS, "type"), *fields])
-    return typed.where(F.col("type").isin(*types)).drop("record").distinct()
+    return distinct_rows(typed.where(F.col("type").isin(*types)).drop("record"))

@@ -8,26 +8,49 @@ write goes to a new folder, and a small version file, created last, lists the fo
     <location>/write=0000000002-03ab77e1/day=2024-01-30/part-....parquet
 
 Readers follow the newest version file, so a stopped job leaves the previous version in force. Nothing is ever
-overwritten or deleted. A table has one writer at a time.
+overwritten, and a writer removes only what it has itself written and long since superseded. A table has one writer at
+a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from runlens.plans.latest import latest
 from runlens.session import configure
 from runlens.sources.folder import Folder
 
+# For so many versions after its own, a reader of a table that a stream keeps can count on finding its files.
+KEPT_VERSIONS = 100
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_PARTITION = "(empty)"
 
 
+class CurrentRows(NamedTuple):
+    """Of a key's stored rows, the greatest by the SQL expressions in ``order`` counts, unless it marks a delete."""
+
+    key: list[str]
+    order: list[str]
+    delete_marker: str | None = None
+
+    def winners(self, stored: DataFrame) -> DataFrame:
+        """The greatest row of each key, deletes included."""
+        return latest(stored, self.key, [F.expr(part) for part in self.order])
+
+    def of(self, stored: DataFrame) -> DataFrame:
+        """The rows that count."""
+        rows = self.winners(stored)
+        return rows.where(~F.col(self.delete_marker)).drop(self.delete_marker) if self.delete_marker else rows
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. ``notes`` is for the writer's own bookkeeping, saved atomically with the data."""
@@ -37,6 +60,8 @@ class Version:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    # The fields of CurrentRows, if the table stores superseded rows too.
+    current_rows: Sequence | None = None
 
     @property
     def writes(self) -> list[str]:
@@ -47,24 +72,43 @@ class Version:
 class Table:
     """A versioned Parquet table. The object sees the version that was newest when it was made, and its own writes."""
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_by: str | None = None,
+        current_rows: CurrentRows | None = None,
+    ):
         self.spark = configure(spark)
         self.folder = Folder(spark, location)
         newest = self.folder.last_name("_versions/*.json")
         self.version = Version(**json.loads(self.folder.read_text(f"_versions/{newest}"))) if newest else Version()
         self.partition_by = partition_by or self.version.partition_by
+        self.current_rows = current_rows
+        self._own_versions: list[Version] = []
+        self._own_writes: set[str] = set()
 
     @property
     def exists(self) -> bool:
         """Whether any version has been published."""
         return self.version.number > 0
 
-    def read(self, writes: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some of its writes. Filters on the partition column skip folders."""
+    def read(self) -> DataFrame:
+        """The table's current rows. Filters on the partition column skip folders."""
+        rule = self.version.current_rows
+        return CurrentRows(*rule).of(self.read_stored()) if rule else self.read_stored()
+
+    def read_stored(
+        self, writes: Collection[str] | None = None, days: Iterable[date | None] | None = None
+    ) -> DataFrame:
+        """The rows as they are stored: all, or those of some writes or date partitions."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.folder.location}")
         schema = StructType.fromJson(self.version.schema)
         folders = [folder for folder in self.version.folders if writes is None or _write_of(folder) in writes]
+        if days is not None:
+            wanted = self._partitions(days)
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
         reader = self.spark.read.schema(schema).option("basePath", self.folder.location)
         rows = reader.parquet(*map(self.folder.url, folders)).select(*schema.names)
         column = self.version.partition_by
@@ -72,14 +116,24 @@ class Table:
             rows = rows.withColumn(column, F.url_decode(F.replace(column, F.lit(_EMPTY_PARTITION))))
         return rows
 
+    def days(self, written_after: int = 0) -> set[date | None]:
+        """The date partitions that have rows, or those that have been written since the version of this number."""
+        later = _write_prefix(written_after + 1)
+        values = {folder.rpartition("=")[2] for folder in self.version.folders if folder >= later}
+        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+
+    def append(self, rows: DataFrame, **notes) -> "Table":
+        """Add ``rows`` to the table."""
+        return self._publish(rows, self.version.folders, notes)
+
     def replace(self, rows: DataFrame, **notes) -> "Table":
         """Make ``rows`` the whole content of the table."""
         return self._publish(rows, [], notes)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date | None], **notes) -> "Table":
         """Make ``rows`` the content of these date partitions. A day without rows disappears; others stay untouched."""
-        replaced = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in days}
-        kept = [folder for folder in self.version.folders if folder.partition("/")[2] not in replaced]
+        replaced = self._partitions(days)
+        kept = [folder for folder in self.version.folders if _partition_of(folder) not in replaced]
         return self._publish(rows, kept, notes)
 
     def replace_writes(self, rows: DataFrame, writes: Sequence[str], **notes) -> "Table":
@@ -87,19 +141,37 @@ class Table:
         kept = [folder for folder in self.version.folders if _write_of(folder) not in writes]
         return self._publish(rows, kept, notes)
 
+    def expire(self, keep: int | None = None) -> None:
+        """Remove this object's own versions but the last ``keep``, and whatever it wrote that only they used.
+
+        That keeps a long-running stream from filling the store. What earlier runs left is named by ``unused_writes``.
+        """
+        while len(self._own_versions) > max(KEPT_VERSIONS if keep is None else keep, 1):
+            old, following = self._own_versions.pop(0), self._own_versions[0]
+            self.folder.remove(_version_file(old.number))
+            for unused in {*old.folders, *old.writes} - {*following.folders, *following.writes}:
+                if _write_of(unused) in self._own_writes:
+                    self.folder.remove(unused)
+
     def unused_writes(self) -> list[str]:
         """The folders of superseded and unfinished writes, which may be removed once nobody reads old versions."""
         live, future = set(self.version.writes), _write_prefix(self.version.number + 1)
         return [self.folder.url(name) for name in self.folder.names("write=*") if name not in live and name < future]
 
+    def _partitions(self, days: Iterable[date | None]) -> set[str]:
+        return {f"{self.partition_by}={day or _NULL_PARTITION}" for day in days}
+
     def _publish(self, rows: DataFrame, kept: list[str], notes: dict) -> "Table":
         if kept and self.partition_by != self.version.partition_by:
             raise ValueError(f"{self.folder.location} is partitioned by {self.version.partition_by}")
         number = self.version.number + 1
-        written = self._write(rows, _write_prefix(number) + uuid.uuid4().hex[:8])
-        version = Version(number, rows.schema.jsonValue(), self.partition_by, kept + written, notes)
-        self.folder.create_text(f"_versions/{number:010d}.json", json.dumps(asdict(version)))
+        write = _write_prefix(number) + uuid.uuid4().hex[:8]
+        folders = kept + self._write(rows, write)
+        version = Version(number, rows.schema.jsonValue(), self.partition_by, folders, notes, self.current_rows)
+        self.folder.create_text(_version_file(number), json.dumps(asdict(version)))
         self.version = version
+        self._own_versions.append(version)
+        self._own_writes.add(write)
         return self
 
     def _write(self, rows: DataFrame, write: str) -> list[str]:
@@ -121,6 +193,10 @@ def publish(rows: DataFrame, location: str, partition_by: str | None = None) ->
     return Table(rows.sparkSession, location, partition_by).replace(rows).read()
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
 def _write_prefix(number: int) -> str:
     return f"write={number:010d}-"
 
@@ -129,5 +205,9 @@ def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 def _is_text(schema: StructType, column: str | None) -> bool:
     return column is not None and isinstance(schema[column].dataType, StringType)

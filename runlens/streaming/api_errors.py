@@ -4,21 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens.operators.logs import api_error_rate
+from runlens.sources.store import Table
 from runlens.streaming.feeds import for_each_batch
 from runlens.streaming.keyed_table import KeyedTable
 
 
 def start_api_error_rate(log_lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep requests, failures and the error rate per window; a late line reopens the windows that it falls in."""
-    windows = _windows(log_lines.sparkSession, output)
+    # A window only ever gains requests, so the row with the most is the newest.
+    windows = KeyedTable(log_lines.sparkSession, f"{output}/windows", ["window_start"], ["requests"])
     return for_each_batch(api_error_rate(log_lines), lambda changed, _: windows.upsert(changed), output, every)
 
 
 def read_api_error_rate(spark: SparkSession, output: str) -> DataFrame:
     """One row per window that has requests."""
-    return _windows(spark, output).read()
-
-
-def _windows(spark: SparkSession, output: str) -> KeyedTable:
-    # A window only ever gains requests, so the row with the most is the newest.
-    return KeyedTable(spark, f"{output}/windows", ["window_start"], ["requests"])
+    return Table(spark, f"{output}/windows").read()

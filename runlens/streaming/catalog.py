@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens.operators.catalog_changes import RECORD_COLUMNS
+from runlens.sources.store import Table
 from runlens.streaming.feeds import for_each_batch
 from runlens.streaming.keyed_table import KeyedTable
 from runlens.vocabulary import ARTIFACT_KEY
@@ -12,21 +13,17 @@ from runlens.vocabulary import ARTIFACT_KEY
 def start_catalog_sync(
     artifacts: DataFrame, artifact_changes: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a catalog, which starts as ``artifacts`` on the first run, in step with a stream of changes.
+    """Keep the table ``catalog``, which starts as ``artifacts`` on the first run, in step with a stream of changes.
 
     Deletes stay in the stored table as markers, so that an older save arriving later cannot bring an artifact back.
     """
-    catalog = _catalog(artifact_changes.sparkSession, output)
-    if not catalog.table.exists:
-        catalog.table.replace(artifacts.selectExpr(*RECORD_COLUMNS, "bigint(NULL) AS change_seq", "false AS is_delete"))
+    catalog = KeyedTable(artifacts.sparkSession, f"{output}/catalog", ARTIFACT_KEY, ["change_seq"], "is_delete", "kind")
+    if not catalog.exists:
+        catalog.replace(artifacts.selectExpr(*RECORD_COLUMNS, "bigint(NULL) AS change_seq", "false AS is_delete"))
     records = artifact_changes.select(*RECORD_COLUMNS, "change_seq", "is_delete")
     return for_each_batch(records, lambda batch, _: catalog.upsert(batch), output, every)
 
 
 def read_catalog(spark: SparkSession, output: str) -> DataFrame:
     """The current catalog; ``change_seq`` is null for artifacts that no change has touched."""
-    return _catalog(spark, output).read().where("NOT is_delete").drop("is_delete")
-
-
-def _catalog(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/catalog", ARTIFACT_KEY, ["change_seq"], partition_by="kind")
+    return Table(spark, f"{output}/catalog").read()

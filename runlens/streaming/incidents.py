@@ -1,19 +1,22 @@
 """Incidents per linked service, fed by a stream of activity attempts.
 
 Spark's session windows close behind a watermark and cannot count distinct runs, but here a failure that is days
-late must still extend an incident, or join two into one. So failures are stored, and each batch groups anew only
-the stretch of time that it touches on each service.
+late must still extend an incident, or join two into one. So failures are stored by day, and each batch groups anew
+only the stretches that it touches on each service and day.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runlens.functions.times import utc_day
 from runlens.operators.failures import INCIDENT_GAP, connection_failures, incidents
 from runlens.plans.joins import lookup
 from runlens.plans.materialize import cached
+from runlens.sources.store import Table
+from runlens.sources.updates import add_new_rows, days_of
 from runlens.streaming.feeds import for_each_batch
 from runlens.streaming.keyed_table import KeyedTable
 
@@ -24,50 +27,53 @@ def start_incidents(
     activity_runs: DataFrame, output: str, every: str | None = None, gap: timedelta = INCIDENT_GAP
 ) -> StreamingQuery:
     """Keep the series of failures per linked service that have no pause longer than ``gap``."""
-    failures = KeyedTable(activity_runs.sparkSession, f"{output}/failures", ["activity_run_id"], ["failed_at"])
-    known = _incidents(activity_runs.sparkSession, output)
+    spark, key = activity_runs.sparkSession, [_SERVICE, "first_failure"]
+    failures = Table(spark, f"{output}/failures", "day")
+    known = KeyedTable(spark, f"{output}/incidents", key, ["batch_id", "NOT withdrawn"], "withdrawn", "last_day")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(connection_failures(batch)) as arrived:
-            failures.upsert(arrived)
-            touched = _within_reach(known, arrived, gap) if known.table.exists else incidents(arrived.limit(0))
-            with cached(touched):
-                regrouped = incidents(_failures_around(failures.table.read(), arrived, touched), gap)
-                # A touched incident is withdrawn, unless a regrouped one with the same start takes its place.
-                rows = regrouped.selectExpr("*", "true AS is_current").union(touched.selectExpr("*", "false"))
-                known.upsert(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        with (
+            cached(connection_failures(batch).withColumn("day", utc_day("failed_at"))) as arrived,
+            cached(_within_reach(known, arrived, gap) if known.exists else incidents(arrived.limit(0))) as touched,
+        ):
+            add_new_rows(failures, arrived, ["activity_run_id"])
+            regrouped = incidents(_failures_around(failures, arrived, touched), gap)
+            # A touched incident is withdrawn, unless a regrouped one with the same start takes its place.
+            rows = regrouped.selectExpr("*", "false AS withdrawn").union(touched.selectExpr("*", "true"))
+            known.upsert(rows.withColumns({"batch_id": F.expr(f"{batch_id}L"), "last_day": utc_day("last_failure")}))
+        failures.expire()
 
     return for_each_batch(activity_runs, handle, output, every)
 
 
 def read_incidents(spark: SparkSession, output: str) -> DataFrame:
     """One row per incident, the still open ones included."""
-    return _current(_incidents(spark, output).read())
+    return Table(spark, f"{output}/incidents").read().drop("batch_id", "last_day")
 
 
-def _incidents(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/incidents", [_SERVICE, "first_failure"], ["batch_id", "is_current"])
+def _within_reach(known: KeyedTable, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The incidents that new failures could extend. An incident only grows, so its older rows reach no further."""
+    reach = _by_day(arrived.select(_SERVICE, F.col("failed_at") - gap, F.col("failed_at") + gap))
+    earliest = min(days_of(reach), default=date.max)
+    stored = known.read_stored(days={day for day in known.days() if day >= earliest})
+    spread = stored.withColumn("day", _each_day("first_failure", "last_failure"))
+    near = lookup(spread, reach, [_SERVICE, "day"]).where("last_failure >= since AND first_failure <= until")
+    return known.current_rows.of(near.select(*stored.columns)).drop("batch_id", "last_day")
 
 
-def _current(rows: DataFrame) -> DataFrame:
-    return rows.where("is_current").drop("is_current", "batch_id")
+def _failures_around(failures: Table, arrived: DataFrame, touched: DataFrame) -> DataFrame:
+    """The stored failures in the stretches that new failures and touched incidents cover on their service."""
+    points = arrived.select(_SERVICE, "failed_at", F.col("failed_at").alias("until"))
+    spans = _by_day(points.union(touched.select(_SERVICE, "first_failure", "last_failure")))
+    stored = failures.read_stored(days=days_of(spans))
+    return lookup(stored, spans, [_SERVICE, "day"]).where("failed_at BETWEEN since AND until").select(*stored.columns)
 
 
-def _within_reach(known: KeyedTable, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """The incidents that new failures could extend. An incident only grows, so its older rows reach no further."""
-    reach = arrived.groupBy(_SERVICE).agg(
-        (F.min("failed_at") - gap).alias("since"), (F.max("failed_at") + gap).alias("until")
-    )
-    overlaps = "last_failure >= since AND first_failure <= until"
-    return _current(known.read(lambda rows: lookup(rows, reach, _SERVICE).where(overlaps).select(*rows.columns)))
-
-
-def _failures_around(stored: DataFrame, arrived: DataFrame, touched: DataFrame) -> DataFrame:
-    """The stored failures, each once, in the span that new failures and touched incidents cover on their service."""
-    spans = (
-        arrived.select(_SERVICE, F.col("failed_at").alias("since"), F.col("failed_at").alias("until"))
-        .union(touched.select(_SERVICE, "first_failure", "last_failure"))
-        .groupBy(_SERVICE)
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-    )
-    return lookup(stored, spans, _SERVICE).where("failed_at BETWEEN since AND until").select(*stored.columns).distinct()
+def _by_day(spans: DataFrame) -> DataFrame:
+    """From rows of service, start and end: per service and ``day``, the stretch that holds all that touch the day."""
+    daily = spans.toDF(_SERVICE, "since", "until").withColumn("day", _each_day("since", "until"))
+    return daily.groupBy(_SERVICE, "day").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+
+
+def _each_day(first: str, last: str) -> Column:
+    return F.explode(F.sequence(utc_day(first), utc_day(last)))

@@ -1,20 +1,18 @@
 """A stored table that takes a stream's upserts without being rewritten for every batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.functions.columns import ColumnOrName
-from runlens.plans.latest import latest
-from runlens.sources.store import Table
+from runlens.sources.store import CurrentRows, Table
 
 
-class KeyedTable:
-    """One row per key: the greatest by ``order`` of all rows ever upserted.
+class KeyedTable(Table):
+    """One row per key: the greatest of all rows ever upserted, by the SQL expressions in ``order``.
 
     That rule does not depend on when or how often a row arrives, so late rows and replayed batches are harmless.
-    An upsert only adds a write, and reading picks each key's winner. Recent writes are folded together whenever
-    they have outgrown the one before them, so their number stays logarithmic in the size of the table.
+    An upsert only adds a write, and every reader of the table picks each key's winner. Recent writes are folded
+    together whenever they have outgrown the one before them, so their number stays logarithmic in the table's size.
     """
 
     def __init__(
@@ -22,34 +20,20 @@ class KeyedTable:
         spark: SparkSession,
         location: str,
         key: Sequence[str],
-        order: Sequence[ColumnOrName],
+        order: Sequence[str],
+        delete_marker: str | None = None,
         partition_by: str | None = None,
     ):
-        self.table = Table(spark, location, partition_by)
-        self.key = list(key)
-        self.order = order
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current row of every key.
-
-        ``narrow`` may drop stored rows before they are grouped; if it keeps any row of a key, it must keep the winner.
-        """
-        return latest(narrow(self.table.read()), self.key, self.order)
-
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``, which has the table's columns."""
-        if not self.table.exists:
-            return wanted.limit(0)
-        return self.read(lambda rows: rows.join(wanted.select(*self.key), self.key, "left_semi"))
+        super().__init__(spark, location, partition_by, CurrentRows(list(key), list(order), delete_marker))
 
     def upsert(self, rows: DataFrame) -> None:
         """Offer rows to the table; each is taken if it is greater than its key's current row."""
         outgrown = self._outgrown_writes()
         if outgrown:
-            rows = rows.unionByName(self.table.read(outgrown))
-        self.table.replace_writes(latest(rows, self.key, self.order), outgrown)
+            rows = rows.unionByName(self.read_stored(writes=outgrown))
+        self.replace_writes(self.current_rows.winners(rows), outgrown).expire()
 
     def _outgrown_writes(self) -> list[str]:
-        writes = self.table.version.writes
-        sizes = [self.table.folder.size(write) for write in writes]
+        writes = self.version.writes
+        sizes = [self.folder.size(write) for write in writes]
         return next((writes[place:] for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), [])

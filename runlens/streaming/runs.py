@@ -11,27 +11,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens.functions import health
-from runlens.functions.times import micros, utc_hour
+from runlens.functions.times import micros, utc_day, utc_hour
 from runlens.operators.attempts import failed, once
-from runlens.operators.run_state import newest_snapshots, recency
+from runlens.operators.run_state import STATUS_RANK, recency
 from runlens.operators.runs import active
-from runlens.plans.latest import latest
+from runlens.plans.latest import distinct_rows, latest
 from runlens.plans.materialize import cached
 from runlens.sources.store import Table
+from runlens.sources.updates import days_of
 from runlens.streaming.feeds import append_to_folder, for_each_batch
 from runlens.streaming.keyed_table import KeyedTable
 from runlens.vocabulary import ACTIVE_STATUSES, FAILED
 
 
 def start_run_state(run_snapshots: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep each run's newest poll."""
-    states = _states(run_snapshots.sparkSession, output)
-    return for_each_batch(run_snapshots, lambda batch, _: states.upsert(batch), output, every)
+    """Keep each run's newest poll in the table ``run_states``."""
+    order = ["last_updated", STATUS_RANK, "poll_id"]
+    states = KeyedTable(run_snapshots.sparkSession, f"{output}/run_states", ["run_id"], order)
+    polls = run_snapshots.withColumn("is_active", F.col("status").isin(*ACTIVE_STATUSES))
+    return for_each_batch(polls, lambda batch, _: states.upsert(batch), output, every)
 
 
 def read_run_state(spark: SparkSession, output: str) -> DataFrame:
     """One row per run: its newest poll, and whether that shows it active."""
-    return _states(spark, output).read().withColumn("is_active", F.col("status").isin(*ACTIVE_STATUSES))
+    return Table(spark, f"{output}/run_states").read()
 
 
 def start_failure_alerts(run_snapshots: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -49,41 +52,44 @@ def start_failure_alerts(run_snapshots: DataFrame, output: str, every: str | Non
         .where("is_new")
         .select("run_id", "poll.*")
     )
-    alerts = _alerts(run_snapshots.sparkSession, output)
+    alerts = KeyedTable(run_snapshots.sparkSession, f"{output}/alerts", ["run_id"], ["poll_id"])
     return for_each_batch(new_alerts, lambda batch, _: alerts.upsert(batch), output, every)
 
 
 def read_failure_alerts(spark: SparkSession, output: str) -> DataFrame:
     """Every alert raised so far, with the poll that raised it."""
-    return _alerts(spark, output).read()
+    return Table(spark, f"{output}/alerts").read()
 
 
 def start_hourly_metrics(run_snapshots: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the five health measures per hour of the last update, counting each run once by its newest poll.
 
-    A batch takes back what the previous states of its runs had added to their hours, and adds their new states.
+    The stream's state knows the days on which each run has ever been counted. So a batch takes its runs out of those
+    days, puts their newest states in, and measures only the hours of those days anew.
     """
-    states = _states(run_snapshots.sparkSession, output)
-    hours = Table(run_snapshots.sparkSession, f"{output}/hours")
+    state = F.max_by(F.struct("status", "duration_ms", "last_updated"), F.struct(*recency("poll_id")))
+    days_counted = F.collect_set(utc_day("last_updated"))
+    timed = run_snapshots.where("last_updated IS NOT NULL")
+    polled_runs = timed.groupBy("run_id").agg(state.alias("state"), days_counted.alias("days"))
+    counted = Table(run_snapshots.sparkSession, f"{output}/counted_runs", "day")
+    hours = Table(run_snapshots.sparkSession, f"{output}/hours", "day")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_snapshots(batch)) as polled:
-            # Corrections must be applied once, and be based on the states from before this batch.
-            if hours.version.notes.get("batch_id") != batch_id:
-                tallies = _corrections(states.read_keys(polled), polled)
-                if hours.exists:
-                    tallies = tallies.unionByName(hours.read())
-                summed = tallies.groupBy("hour_start").agg(*health.summed_tallies())
-                hours.replace(summed.where("total_runs > 0"), batch_id=batch_id)
-            states.upsert(polled)
+    def handle(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            days = days_of(batch, F.explode("days"))
+            runs = batch.select("run_id", "state.*", utc_day("state.last_updated").alias("day"))
+            if counted.exists:
+                runs = runs.unionByName(counted.read_stored(days=days).join(batch, "run_id", "left_anti"))
+            counted.replace_days(runs, days).expire()
+        by_hour = counted.read_stored(days=days).withColumn("hour_start", utc_hour("last_updated"))
+        hours.replace_days(health.measure(by_hour, "day", "hour_start"), days).expire()
 
-    polls = run_snapshots.select("run_id", "last_updated", "status", "poll_id", "duration_ms")
-    return for_each_batch(polls, handle, output, every)
+    return for_each_batch(polled_runs, handle, output, every)
 
 
 def read_hourly_metrics(spark: SparkSession, output: str) -> DataFrame:
     """The five measures of each hour that has runs."""
-    return Table(spark, f"{output}/hours").read().select("hour_start", *health.measures())
+    return Table(spark, f"{output}/hours").read().drop("day")
 
 
 def start_stalled_runs(
@@ -109,6 +115,7 @@ def start_stalled_runs(
             [clock] = current.agg(F.greatest(F.max("last_arrival"), F.lit(watched.version.notes.get("clock")))).first()
             silence = F.lit(clock) - F.unix_micros("last_updated")
             watched.replace(active(current).withColumn("is_stalled", silence > micros(patience)), clock=clock)
+        watched.expire()
 
     return for_each_batch(polled_runs, handle, output, every)
 
@@ -127,7 +134,7 @@ def start_failed_attempts(
     A run's attempts wait under ``spread`` different keys, so one huge run does not fall to a single task. The value
     is part of the stored state and must stay the same across restarts.
     """
-    failed_runs = run_snapshots.where(F.col("status") == FAILED).select("run_id").distinct()
+    failed_runs = distinct_rows(run_snapshots.where(F.col("status") == FAILED).select("run_id"))
     columns = ("run_id", "pipeline_name", "activity_name", "linked_service_name", "activity_run_start", "error_code")
     failed_attempts = once(failed(activity_runs).withColumnRenamed("pipeline_run_id", "run_id"), *columns)
     matches = failed_attempts.withColumn("salt", F.pmod(F.hash("activity_run_id"), F.lit(spread))).join(
@@ -139,21 +146,3 @@ def start_failed_attempts(
 def read_failed_attempts(spark: SparkSession, output: str) -> DataFrame:
     """The failed attempts of failed runs matched so far."""
     return spark.read.parquet(f"{output}/matches")
-
-
-def _states(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/run_states", ["run_id"], recency("poll_id"))
-
-
-def _alerts(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/alerts", ["run_id"], ["poll_id"])
-
-
-def _corrections(previous: DataFrame, polled: DataFrame) -> DataFrame:
-    """Signed tallies: minus each polled run's previous state, plus the newer of that and its poll."""
-    current = newest_snapshots(previous.unionByName(polled))
-    signed = previous.withColumn("sign", F.lit(-1)).unionByName(current.withColumn("sign", F.lit(1)))
-    return signed.where("last_updated IS NOT NULL").select(
-        utc_hour("last_updated").alias("hour_start"),
-        *((F.col("sign") * value).alias(name) for name, value in health.run_tallies().items()),
-    )

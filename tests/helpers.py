@@ -99,3 +99,43 @@ def artifact(kind: str, name: str, properties: dict | str = "{}", **columns) ->
 def page(page_id: int, entity: str, body: dict | str | None, listing_id: int = 1, link: str | None = None) -> dict:
     text = json.dumps(body) if isinstance(body, dict) else body
     return {"page_id": page_id, "listing_id": listing_id, "entity": entity, "link": link, "body": text}
+
+
+def change(change_seq: int, kind: str, name: str, properties: dict | str | None = "{}", **columns) -> dict:
+    """A save, or without properties a delete."""
+    record = {"kind": kind, "name": name} if properties is None else artifact(kind, name, properties)
+    return record | {"change_seq": change_seq, "changed_at": at(1), "is_delete": properties is None} | columns
+
+
+def workflow(name: str = "load", **dependencies: str) -> dict:
+    """A definition whose activities are the keywords, each depending on the letters of its value."""
+    activities = [{"name": key, "dependsOn": [{"activity": one} for one in on]} for key, on in dependencies.items()]
+    return artifact("pipelines", name, {"activities": activities})
+
+
+def call(call_id: int, tool_name: str, arguments: dict | str | None, **columns) -> dict:
+    text = json.dumps(arguments) if isinstance(arguments, dict) else arguments
+    return {"call_id": call_id, "tool_name": tool_name, "arguments": text, "called_at": at(31)} | columns
+
+
+def log_line(line_no: int, record: dict | str, host_name: str = "h", file_name: str = "combined.log") -> dict:
+    line = json.dumps(record) if isinstance(record, dict) else record
+    return {"host_name": host_name, "file_name": file_name, "line_no": line_no, "line": line}
+
+
+def listed_run(run_id: str, status: str = "Succeeded", day: int = 30, **fields) -> dict:
+    return {"runId": run_id, "pipelineName": "load", "status": status, "lastUpdated": at(day).isoformat(), **fields}
+
+
+def listed_attempt(activity_run_id: str, status: str = "Succeeded", day: int = 1, **fields) -> dict:
+    names = {"pipelineRunId": "r1", "pipelineName": "load", "activityName": "step", "activityType": "Copy"}
+    start = at(day).isoformat()
+    return {"activityRunId": activity_run_id, **names, "status": status, "activityRunStart": start, **fields}
+
+
+def corrupt(folder, pattern: str) -> None:
+    """Ruin the matching files, so that a test fails if they are read."""
+    files = list(folder.glob(pattern))
+    assert files
+    for file in files:
+        file.write_text("corrupted on purpose for this test")

@@ -7,7 +7,7 @@ from runlens.session import configure
 from runlens.sources.store import Table
 from runlens.sources.tables import table_path
 from runlens.streaming.runs import read_run_state
-from tests.helpers import rows
+from tests.helpers import artifact, at, attempt, change, frame, rows, run, write_export
 
 
 @pytest.fixture
@@ -47,6 +47,53 @@ def test_a_stream_catches_up_and_stops(spark, runlens, data_root, tmp_path):
     assert read_run_state(spark, tmp_path / "out").count() == polls.select("run_id").distinct().count()
 
 
+def test_other_jobs_see_only_the_current_rows_of_a_stream(spark, runlens, tmp_path):
+    write_export(tmp_path, "artifacts", [artifact("datasets", f"{number:03}") for number in range(500)])
+    batches = [
+        ([change(2, "datasets", "000", None)], [run(f"{n:03}", "Queued", poll_id=n) for n in range(500)]),
+        ([change(1, "datasets", "000"), change(3, "datasets", "001")], [run("000", poll_id=500)]),
+    ]
+    for changes, polls in batches:
+        frame(spark, "artifact_changes", changes).write.mode("append").parquet(f"{tmp_path}/changes")
+        frame(spark, "run_snapshots", polls).write.mode("append").parquet(f"{tmp_path}/polls")
+        stored = ("--artifacts", table_path(tmp_path, "artifacts"))
+        runlens("stream-catalog-sync", *stored, "--artifact-changes", tmp_path / "changes", "--output", tmp_path / "a")
+        runlens("stream-run-state", "--run-snapshots", tmp_path / "polls", "--output", tmp_path / "r")
+    assert all(Table(spark, tmp_path / name).read_stored().count() > 500 for name in ("a/catalog", "r/run_states"))
+
+    runlens("list-artifacts", "--artifacts", tmp_path / "a/catalog", "--kind", "datasets", "--output", tmp_path / "all")
+    assert rows(Table(spark, tmp_path / "all").read(), "name") == [(f"{number:03}",) for number in range(1, 500)]
+    runlens("show-run", "--run-history", tmp_path / "r/run_states", "--run-id", "000", "--output", tmp_path / "one")
+    assert rows(Table(spark, tmp_path / "one").read(), "status") == [("Succeeded",)]
+
+
+def test_everyday_questions_take_plain_values(spark, runlens, tmp_path, capsys):
+    tables = {
+        "artifacts": [artifact("pipelines", name, {"description": f"all about {name}"}) for name in "abc"],
+        "run_history": [run(f"r{n}", pipeline_name="b", run_start=at(n), last_updated=at(n)) for n in (1, 2, 3)],
+        "activity_runs": [attempt(str(day), activity_run_start=at(day)) for day in (1, 1, 2)],
+    }
+    for table, content in tables.items():
+        write_export(tmp_path, table, content)
+    artifacts, history, attempts = ((f"--{table.replace('_', '-')}", table_path(tmp_path, table)) for table in tables)
+
+    def ask(command, *arguments, table=""):
+        runlens(command, *arguments, "--output", tmp_path / command)
+        return Table(spark, tmp_path / command / table).read()
+
+    period = ("--clock", at(3), "--days", 1)
+    listed = ask("list-workflows", *artifacts, *history, *attempts, *period, "--skip", 1, "--top", 1)
+    assert rows(listed, "pipeline_name", "row_no", "total_runs", "latest_run_id") == [("b", 2, 2, "r3")]
+    health = ask("show-workflow", *history, "--name", "b", *period, "--limit", 1, table="health")
+    assert rows(health) == [(2, 2, 0, 0.0, 100.0)]
+    assert rows(Table(spark, tmp_path / "show-workflow/latest_runs").read(), "run_id") == [("r3",)]
+    found = ask("show-attempts", *attempts, "--run-id", "r1", "--start", at(1), "--end", at(2))
+    assert rows(found, "activity_run_id") == [("1",)]
+    assert rows(ask("list-artifacts", *artifacts, "--kind", "pipelines", "--skip", 2), "name") == [("c",)]
+    runlens("show-artifact", *artifacts, "--kind", "pipelines", "--name", "a")
+    assert '{"description": "all about a"}' in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("train", "predict", "table"),
     [

@@ -5,16 +5,25 @@ import json
 import pytest
 
 from runlens.jobs import catalog, history, ingest, reports
-from runlens.operators import metrics
+from runlens.operators import failures, metrics
 from runlens.sources.locations import open_export
 from runlens.sources.store import Table
 from runlens.sources.tables import read_tables
-from tests.helpers import artifact, assert_same_records, at, attempt, frame, page, records, rows, run
-
-
-def listed_run(run_id: str, status: str = "Succeeded", day: int = 30, **fields) -> dict:
-    return {"runId": run_id, "pipelineName": "load", "status": status, "lastUpdated": at(day).isoformat(), **fields}
-
+from tests.helpers import (
+    artifact,
+    assert_same_records,
+    at,
+    attempt,
+    corrupt,
+    frame,
+    listed_attempt,
+    listed_run,
+    log_line,
+    page,
+    records,
+    rows,
+    run,
+)
 
 RUN_PAGES = [
     page(1, "pipelineRuns", {"value": [listed_run("a", durationInMs=1000), None, listed_run("b", "InProgress", 29)]}),
@@ -51,8 +60,7 @@ def test_run_ingestion_quarantines_with_reasons_and_can_be_repeated(spark, tmp_p
 
 def test_a_look_back_reads_only_its_days_of_the_loaded_runs(spark, tmp_path):
     loaded = ingest.ingest_runs(frame(spark, "list_pages", RUN_PAGES), tmp_path)
-    [old_day] = tmp_path.glob("runs/*/day=2024-01-02/*.parquet")
-    old_day.write_text("corrupted on purpose for this test")
+    corrupt(tmp_path, "runs/*/day=2024-01-02/*.parquet")
     assert rows(metrics.overall(loaded, at(31), days=1), "total_runs") == [(2,)]
 
 
@@ -174,3 +182,97 @@ def test_a_run_that_moves_rewrites_only_its_two_days(spark, tmp_path, monkeypatc
         folders = Table(spark, location).version.folders
         assert [folder.split("/")[1] for folder in folders] == ["day=2024-01-01", "day=2024-01-03"]
         assert folders[0].startswith("write=0000000001")
+
+
+@pytest.mark.parametrize("merged_first", [False, True])
+def test_refreshing_batch_by_batch_equals_a_recomputation(spark, tmp_path, merged_first):
+    runs = frame(spark, "run_history", [run("a", "Queued", last_updated=at(1)), run("quiet", last_updated=at(9))])
+    batches = [[], [("a", 2)], [("a", 3)], [("b", 3)], [("c", 3), ("a", 2)], []]
+    expected = [{1: 1}, {2: 1}, {3: 1}, {3: 2}, {3: 3}, {3: 3}]
+    for number, (batch, counts) in enumerate(zip(batches, expected, strict=True)):
+        polls = frame(spark, "run_snapshots", [run(name, last_updated=at(day), poll_id=number) for name, day in batch])
+        if merged_first:
+            runs = history.merge_snapshots(polls, tmp_path / "history", runs)
+        daily = history.refresh_daily_metrics(runs, polls, tmp_path / "daily")
+        assert {day.day: total for day, total in rows(daily, "day", "total_runs")} == counts | {9: 1}
+    version = Table(spark, tmp_path / "daily").version
+    assert (version.number, version.folders[0][:16]) == (5, "write=0000000001")
+
+
+def test_extreme_json_and_written_numbers_survive_loading(spark, tmp_path):
+    values = ["5.0", "1e400", "1" * 45, "2" * 1100, "[" * 1001 + "1.50" + "]" * 1001, f'{{"{"k" * 60_000}":"%+é"}}']
+    parameters = [f'{{"p":{value}}}' for value in values]
+    body = json.dumps({"value": [listed_run("plain ID"), listed_run("ID", parameters="PARAMETERS")]})
+    pages = [
+        page(number, "pipelineRuns", body.replace("ID", str(number)).replace('"PARAMETERS"', text))
+        for number, text in enumerate(parameters)
+    ]
+    loaded = dict(rows(ingest.ingest_runs(frame(spark, "list_pages", pages), tmp_path), "run_id", "parameters"))
+    assert len(loaded) == 2 * len(values)
+    assert [loaded[str(number)] for number in range(len(values))] == parameters
+
+
+def test_a_further_export_adds_to_the_attempts_and_rewrites_only_its_days(spark, tmp_path):
+    def load(page_id, *listed):
+        export = frame(spark, "list_pages", [page(page_id, "activityRuns", {"value": [*listed, None]})])
+        initial = frame(spark, "activity_runs", [attempt("old", activity_run_start=at(9), input="kept")])
+        loaded = ingest.ingest_attempts(export, tmp_path, initial)
+        versions = [Table(spark, tmp_path / name).version for name in ("attempts", "quarantine")]
+        return rows(loaded, "activity_run_id", "activity_run_start", "input"), versions
+
+    load(1, listed_attempt("a", day=1), listed_attempt("b", day=2))
+    second = load(2, listed_attempt("a", day=2, input=5.0))
+    assert second[0] == [("a", at(2), "5.0"), ("b", at(2), None), ("old", at(9), "kept")]
+    assert Table(spark, tmp_path / "attempts").days(written_after=1) == {at(2).date()}
+    assert rows(stored(spark, tmp_path / "quarantine"), "page_id", "position") == [(1, 2), (2, 1)]
+    assert load(1, listed_attempt("a", day=1), listed_attempt("b", day=2)) == second
+
+
+def test_pages_and_polls_can_feed_the_same_run_table(spark, tmp_path):
+    def load(page_id, listed):
+        export = frame(spark, "list_pages", [page(page_id, "pipelineRuns", {"value": listed})])
+        return ingest.ingest_runs(export, tmp_path)
+
+    load(1, [listed_run("a", "Queued", 1), listed_run("b", day=9)])
+    history.merge_snapshots(frame(spark, "run_snapshots", [run("a", last_updated=at(3), poll_id=1)]), tmp_path / "runs")
+    loaded = load(2, [listed_run("a", "InProgress", 2), listed_run("c", day=3)])
+    assert rows(loaded, "run_id", "last_updated") == [("a", at(3)), ("b", at(9)), ("c", at(3))]
+
+
+def test_new_log_lines_are_held_against_their_own_days_only(spark, tmp_path):
+    lines = [log_line(n, {"timestamp": f"2024-01-0{day} 00:00:00"}) for n, day in enumerate((1, 2, 2), 1)]
+    ingest.ingest_log(frame(spark, "log_lines", lines[:2]), tmp_path)
+    corrupt(tmp_path, "log/*/day=2024-01-01/*.parquet")
+    log = ingest.ingest_log(frame(spark, "log_lines", lines[1:]), tmp_path)
+    assert rows(log.where("day = '2024-01-02'"), "line_no") == [(2,), (3,)]
+
+
+def test_a_catalog_syncs_from_page_files_in_place_and_again(spark, tmp_path, caplog):
+    files = {
+        "datasets/page-1.json": {"value": [{"name": "a", "properties": {"n": 1}}], "nextLink": "to 2"},
+        "datasets/page-2.json": {"value": [{}]},
+        "notebooks/page-1.json": {"value": [], "nextLink": "to 2"},
+        "notebooks/page-3.json": {"value": []},
+        "pipelines/40/page-41.json": {"value": []},
+        "sqlScripts/40/page-40.json": {"value": []},
+    }
+    for name, body in files.items():
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_text(json.dumps(body))
+    pages = open_export(spark, str(tmp_path / "raw"), "list_pages")
+    kinds = ("datasets", "notebooks", "pipelines", "sqlScripts")
+    artifacts = frame(spark, "artifacts", [artifact(kind, "unlisted") for kind in kinds])
+    for _ in range(2):
+        catalog.sync_catalog(artifacts, pages, tmp_path)
+        artifacts = stored(spark, tmp_path / "catalog")
+        assert dict(rows(artifacts, "kind", "properties")) == {"datasets": '{"n":1}'} | dict.fromkeys(kinds[1:3], "{}")
+        assert stored(spark, tmp_path / "quarantine").count() == 1
+    broken = stored(spark, tmp_path / "listings").where("outcome != 'complete'")
+    assert rows(broken, "entity", "pages", "stop_link") == [("notebooks", 1, "to 2"), ("pipelines", 0, None)]
+    assert "2 listings are not whole" in caplog.text
+
+
+def test_the_digest_scans_the_attempts_once(spark, data_root, saved_stages):
+    result = failures.digest(*read_tables(spark, data_root / "sf0.001", "run_history", "activity_runs"), at(31))
+    plans = [part._jdf.queryExecution().optimizedPlan().toString() for part in (*saved_stages.inputs, result)]
+    assert "".join(plans).count("Relation [activity_run_id") == 1

@@ -80,7 +80,21 @@ def test_a_keyed_table_keeps_the_greatest_row_in_few_writes(spark, tmp_path):
         keyed.upsert(frame(spark, "key int, version int", data * 2))
         expected |= {key: max(version, expected.get(key, 0)) for key, version in data}
     assert rows(keyed.read()) == in_order(expected.items())
-    assert len(keyed.table.version.writes) <= 5
+    assert len(keyed.version.writes) <= 5
+
+
+def test_a_writer_expires_only_what_it_wrote_itself(spark, tmp_path):
+    def day(value, on):
+        return frame(spark, DAYS, [(on, value)])
+
+    earlier_run = Table(spark, tmp_path, "day").replace(day(0, SECOND)).read()
+    table = Table(spark, tmp_path).replace(day(1, FIRST).union(day(1, SECOND)))
+    for value in (2, 3, 4):
+        table.replace_days(day(value, SECOND), [SECOND]).expire(keep=2)
+    assert rows(Table(spark, tmp_path).read()) == [(FIRST, 1), (SECOND, 4)]
+    assert rows(earlier_run) == [(SECOND, 0)]
+    assert sorted(int(file.stem) for file in tmp_path.glob("_versions/*.json")) == [1, 4, 5]
+    assert sorted(int(folder.parent.name[6:16]) for folder in tmp_path.glob("write=*/day=*")) == [1, 2, 4, 5]
 
 
 def test_the_shared_folder_comes_from_the_session():

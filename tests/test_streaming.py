@@ -4,12 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from runlens.plans.latest import distinct_rows
 from runlens.queries import equivalent_sql, streams
 from runlens.sources.store import Table
 from runlens.sources.tables import read_table
 from runlens.streaming import api_errors, catalog, incidents, runs
-from runlens.streaming.feeds import follow, replay
-from tests.helpers import assert_same_records, at, attempt, duckdb_records, frame, records, rows, run
+from runlens.streaming.feeds import append_to_folder, follow, replay
+from tests.helpers import assert_same_records, at, attempt, corrupt, duckdb_records, frame, records, rows, run
 
 # The query whose SQL states the result, the streamed tables, and how to start the job and read its table.
 JOBS = [
@@ -118,3 +119,36 @@ def test_a_replay_streams_every_row_in_several_batches(spark, data_root, tmp_pat
     writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) == 3
     assert sum(sizes) == read_table(spark, data_root / "sf0.001", "run_snapshots").count()
+
+
+def test_a_batch_of_polls_reads_only_the_days_of_its_runs(spark, tmp_path):
+    def catch_up(*polls: dict) -> None:
+        deliver(frame(spark, "run_snapshots", polls), tmp_path / "in")
+        runs.start_hourly_metrics(follow(spark, tmp_path / "in", "run_snapshots"), tmp_path).awaitTermination()
+
+    catch_up(run("a", "Queued", last_updated=at(1), poll_id=1), run("b", last_updated=at(5), poll_id=2))
+    corrupt(tmp_path, "counted_runs/*/day=2024-01-05/*.parquet")
+    catch_up(run("a", last_updated=at(9), poll_id=3))
+    assert rows(runs.read_hourly_metrics(spark, tmp_path), "hour_start", "total_runs") == [(at(5), 1), (at(9), 1)]
+
+
+def test_a_late_failure_does_not_regroup_the_days_after_it(spark, tmp_path):
+    def catch_up(*times) -> None:
+        failures = [attempt(str(t), status="Failed", linked_service_name="lake", activity_run_end=t) for t in times]
+        deliver(frame(spark, "activity_runs", failures), tmp_path / "in")
+        incidents.start_incidents(follow(spark, tmp_path / "in", "activity_runs"), tmp_path).awaitTermination()
+
+    catch_up(at(1, 12), at(5), at(9, 12))
+    corrupt(tmp_path, "failures/*/day=2024-01-05/*.parquet")
+    catch_up(at(1, 11.5), at(9, 12.5))
+    found = rows(incidents.read_incidents(spark, tmp_path), "first_failure", "failures")
+    assert found == [(at(1, 11.5), 2), (at(5), 1), (at(9, 12), 2)]
+
+
+def test_copies_of_a_hot_row_are_merged_before_they_reach_the_state(spark, tmp_path):
+    spark.range(50_000).selectExpr("'hot' AS run_id").write.parquet(str(tmp_path / "in"))
+    hot = distinct_rows(follow(spark, tmp_path / "in", "run_snapshots").select("run_id"))
+    query = append_to_folder(hot, "once", str(tmp_path), None)
+    query.awaitTermination()
+    assert rows(spark.read.parquet(str(tmp_path / "once"))) == [("hot",)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
