@@ -113,13 +113,11 @@ def host_reputation(outcomes: DataFrame, settings: ReputationSettings = Reputati
     def totals(*keys: str) -> DataFrame:
         return sites.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
 
-    nodes = totals("crawl").withColumn("bad_share", F.expr("(bad + 1) / (labelled + 2)"))
+    nodes = totals("crawl").selectExpr("*", "(bad + 1) / (labelled + 2) AS bad_share", "labelled + 2 AS evidence")
     for depth, parent in enumerate(_LEVELS[:-1], 2):
         children = totals(*_LEVELS[:depth])
-        strength = prior_strength(children, parent)
-        nodes = lookup(children, nodes.select(parent, F.col("bad_share").alias("prior")), parent)
-        nodes = nodes.withColumn("evidence", F.col("labelled") + strength)
-        nodes = nodes.withColumn("bad_share", (F.col("bad") + strength * F.col("prior")) / F.col("evidence"))
+        priors = nodes.select(parent, F.struct("bad_share", "evidence").alias("prior"))
+        nodes = lookup(children, priors, parent).withColumns(_posterior(prior_strength(children, parent)))
     bound = beta_lower_bound(F.col("bad_share"), F.col("evidence"), settings.confidence).alias("bad_share_bound")
     return stages.save(nodes.select("site", "domain", "suffix", "labelled", "bad", "bad_share", bound))
 
@@ -147,10 +145,25 @@ def prior_strength(children: DataFrame, parent: str) -> float:
 
 
 def beta_lower_bound(mean: Column, evidence: Column, confidence: float) -> Column:
-    """Wilson's approximation to the lower quantile of a beta distribution with that mean and alpha + beta."""
+    """The lower quantile of a beta distribution with that mean and alpha + beta, by the Cornish-Fisher expansion."""
     z = NormalDist().inv_cdf(confidence)
-    spread = z * F.sqrt(mean * (1 - mean) * evidence + z * z / 4)
-    return (mean * evidence + z * z / 2 - spread) / (evidence + z * z)
+    deviation = F.sqrt(mean * (1 - mean) / (evidence + 1))
+    skew_term = (z * z - 1) * (1 - 2 * mean) / (3 * (evidence + 2))
+    return F.greatest(F.least(mean - z * deviation + skew_term, mean), F.lit(0.0))
+
+
+def _posterior(strength: float) -> dict[str, Column]:
+    """A child's ``bad_share``, and the pages' worth of ``evidence`` behind it.
+
+    The prior's mean is itself an estimate, and its variance passes to the child as far as the child relies on it.
+    Otherwise a strong prior would make the one labelled page of a new domain look like a thousand.
+    """
+    pages = F.col("labelled") + strength
+    reliance = strength / pages
+    return {
+        "bad_share": (F.col("bad") + strength * F.col("prior.bad_share")) / pages,
+        "evidence": 1 / (1 / pages + reliance * reliance / F.col("prior.evidence")),
+    }
 
 
 def _site(host: Column) -> Column:
@@ -175,8 +188,5 @@ def _ancestors(site: Column, compound_suffixes: Sequence[str]) -> dict[str, Colu
 
 def _best_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
     by_priority = sorted(rules, key=lambda rule: (-len(rule.pattern), rule.verdict != "block", rule.pattern))
-    matches = [
-        F.when(rule.fits(host, path), F.struct(F.lit(rule.pattern).alias("pattern"), F.lit(rule.verdict).alias("verdict")))
-        for rule in by_priority
-    ]
-    return F.coalesce(*matches, F.lit(None).cast("struct<pattern:string,verdict:string>"))
+    hits = [F.when(rule.fits(host, path), F.struct(F.lit(rule.pattern), F.lit(rule.verdict))) for rule in by_priority]
+    return F.coalesce(*hits, F.lit(None)).cast("struct<pattern:string,verdict:string>")
