@@ -17,7 +17,9 @@ HARMLESS_CUES = (
     "sha1", "sha256", "trace", "uuid", "version",
 )
 # How the keys of well-known services begin.
-KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "github_pat_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-")
+KEY_PREFIXES = (
+    "AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "github_pat_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-",
+)
 # Words in a file's path that tell what kind of file it is.
 PATH_KINDS = {
     "sample": {"demo", "doc", "docs", "example", "examples", "fixtures", "md", "readme", "sample", "test", "tests"},
@@ -63,14 +65,16 @@ def find_candidates(text: str, path: str = "") -> Iterator[tuple[int, Finding]]:
         else:
             merged.append([start, end])
     for start, end in merged:
-        yield start, Finding(text[start:end], text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS], path)
+        before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+        yield start, Finding(text[start:end], before, after, path)
 
 
 def _assigned_spans(text: str) -> Iterator[tuple[int, int]]:
     done = 0
     for sign in _ASSIGNMENT.finditer(text):
         at = sign.start()
-        if at >= done and _CUED_NAME.search(text, max(0, at - 24), at) and (value := _ASSIGNED_VALUE.match(text, at + 1)):
+        is_cued = at >= done and _CUED_NAME.search(text, max(0, at - 24), at)
+        if is_cued and (value := _ASSIGNED_VALUE.match(text, at + 1)):
             done = value.end()
             yield value.span(1)
 

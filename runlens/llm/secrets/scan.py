@@ -69,7 +69,8 @@ def _scan(text: str, path: str, features: Features, model: SecretModel, threshol
             for (start, finding), score in zip(some, scores.tolist(), strict=True)
             if score >= threshold
         ]
-    return {"n_candidates": n_candidates, "secrets": secrets, "redacted_text": _redact(text, secrets) if secrets else None}
+    redacted = _redact(text, secrets) if secrets else None
+    return {"n_candidates": n_candidates, "secrets": secrets, "redacted_text": redacted}
 
 
 def _redact(text: str, secrets: list[dict]) -> str:

@@ -100,7 +100,8 @@ class _Examples:
 
     def _serial_number(self) -> str:
         grouped = "-".join(self._characters(string.digits, 4, 4) for _ in range(4))
-        return self._pick(self._characters(string.digits, 16, 24), grouped, str(uuid.UUID(int=self._random.getrandbits(128))))
+        unique = str(uuid.UUID(int=self._random.getrandbits(128)))
+        return self._pick(self._characters(string.digits, 16, 24), grouped, unique)
 
     def _long_word(self) -> str:
         """A compound, at times with a slip of the pen."""

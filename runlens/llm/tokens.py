@@ -5,7 +5,6 @@ number of initial symbols minus the number of merges, and nothing but the ranks
 """
 
 import base64
-import functools
 import heapq
 import os
 import re
@@ -107,8 +106,9 @@ class _WordCounts(dict):
         return count
 
 
-def _sum_over_words(split: Callable[[str], list[str]], counts: _WordCounts, text: str) -> int:
-    return sum(map(counts.__getitem__, split(text)))
+def _word_by_word(split: Callable[[str], list[str]], count_word: Callable[[str], int]) -> Callable[[str], int]:
+    counts = _WordCounts(count_word)
+    return lambda text: sum(map(counts.__getitem__, split(text)))
 
 
 def _piece_counter(model: bytes) -> Callable[[str], int]:
@@ -133,7 +133,7 @@ def _piece_counter(model: bytes) -> Callable[[str], int]:
         return symbols - count_merges(word, ranks)
 
     find_words = re.compile("▁+[^▁]*|[^▁]+").findall
-    return functools.partial(_sum_over_words, lambda text: find_words(processor.normalize(text)), _WordCounts(count_word))
+    return _word_by_word(lambda text: find_words(processor.normalize(text)), count_word)
 
 
 def _byte_counter(rank_file: bytes, word_pattern: str) -> Callable[[str], int]:
@@ -144,4 +144,4 @@ def _byte_counter(rank_file: bytes, word_pattern: str) -> Callable[[str], int]:
         encoded = word.encode()
         return 1 if encoded in ranks else len(encoded) - count_merges(encoded, ranks)
 
-    return functools.partial(_sum_over_words, regex.compile(word_pattern).findall, _WordCounts(count_word))
+    return _word_by_word(regex.compile(word_pattern).findall, count_word)

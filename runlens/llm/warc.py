@@ -68,7 +68,7 @@ def write_archives(pages: DataFrame, location: str, date: str, min_revisit_bytes
     percent-encoded. Repeated rows give repeated records, and a page without an id is never referred to. Other input
     columns are ignored.
     """
-    url = F.replace(F.replace(F.coalesce("url", F.lit("about:blank")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    url = F.expr(r"replace(replace(coalesce(url, 'about:blank'), '\r', '%0D'), '\n', '%0A')")
     rows = pages.select("page_id", url.alias("url"), or_blank("html").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     originals = (
@@ -192,7 +192,7 @@ def _normalise_file(source: str, target: str, level: int) -> dict:
 
 
 def _members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's header fields, and the record compressed on its own. Blocks are copied by length, never searched."""
+    """Each record's header fields, and the record compressed on its own. Blocks are copied by length, unsearched."""
     while header := _read_header(stream):
         fields = _fields(header)
         remaining = _integer(fields.get("content-length"))

@@ -17,7 +17,8 @@ def read_back(spark, turns, **options):
 
 
 def test_turns_are_sorted_merged_and_masked(spark):
-    turns = [(1, 3, "assistant", "Yes."), (1, 0, "user", "Hi 😀"), (1, 1, "user", "There?"), (1, 10, "assistant", "Go on.")]
+    said = [(3, "assistant", "Yes."), (0, "user", "Hi 😀"), (1, "user", "There?"), (10, "assistant", "Go on.")]
+    turns = [(1, *turn) for turn in said]
     [row] = read_back(spark, turns)
     assert row["formatted"] == "<|user|>\nHi 😀<|more|>There?</s>\n<|assistant|>\nYes.<|more|>Go on.</s>\n"
     assert [row["formatted"][span["start"] :][: span["length"]] for span in row["loss_spans"]] == ["Yes.", "Go on."]
@@ -42,7 +43,10 @@ def test_hostile_roles_and_texts_come_back_exactly(spark):
         return "".join(chance.choices(FRAGMENTS, k=chance.randint(0, 8)))
 
     conversations = [
-        [{"role": chance.choice(["user", "assistant", "more", hostile()]), "text": hostile()} for _ in range(size % 7 + 1)]
+        [
+            {"role": chance.choice(["user", "assistant", "more", hostile()]), "text": hostile()}
+            for _ in range(size % 7 + 1)
+        ]
         for size in range(600)
     ]
     turns = [{"conv_id": i, "turn": n, **turn} for i, talk in enumerate(conversations) for n, turn in enumerate(talk)]

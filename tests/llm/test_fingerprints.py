@@ -54,7 +54,8 @@ def test_empty_sketches_are_no_evidence(spark):
 def test_containment_in_merged_groups(spark):
     chapters = [(1, prose(1, 4000), "book"), (2, prose(2, 4000), "book"), (3, prose(3, 4000), None)] * 2
     merged = P.merge_groups(P.fingerprint_documents(frame(spark, "doc_id long, text string, s string", chapters)), "s")
-    probes = P.fingerprint_documents(documents(spark, [f"{prose(1, 2000)} {prose(2, 2000)}", prose(3, 4000), "", "new"]))
+    texts = [f"{prose(1, 2000)} {prose(2, 2000)}", prose(3, 4000), "", "new"]
+    probes = P.fingerprint_documents(documents(spark, texts))
     assert rows(P.containment_in_groups(probes, merged)) == [(0, "book", pytest.approx(1, abs=0.02)), (1, None, 1.0)]
 
 

@@ -58,7 +58,8 @@ def test_batches_are_full_within_budget_and_hold_every_token(spark, as_on_a_clus
 
 def test_nulls_empty_documents_and_repeated_rows(spark):
     packed = pack(spark, [(1, None), (2, 0), (None, 5), (3, 5), (3, 5)])
-    assert rows(packed, "doc_id", "n_tokens", "batch_id") == [(None, 5, 0), (1, 0, None), (2, 0, None), (3, 5, 0), (3, 5, 0)]
+    expected = [(None, 5, 0), (1, 0, None), (2, 0, None), (3, 5, 0), (3, 5, 0)]
+    assert rows(packed, "doc_id", "n_tokens", "batch_id") == expected
     assert rows(packed.dropna(subset="slot"), "slot") == [(0,), (1,), (2,)]
 
 
