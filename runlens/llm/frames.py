@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from runlens.plans.materialize import Stages
 
-# Rows of a few fixed-width columns that may be broadcast: some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# The most that is ever broadcast, and what a row takes in a hash table apart from its values.
+BROADCAST_BYTES = 48 << 20
+_ROW_OVERHEAD_BYTES = 96
 
 
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
@@ -23,12 +24,13 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 
 
 def saved_lookup(stages: Stages, narrow: DataFrame) -> DataFrame:
-    """Save the small side of a join, and mark it for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+    """Save the small side of a join, and mark it for broadcast if it measures at most ``BROADCAST_BYTES``.
 
     That spares the texts on the other side a shuffle. A larger table is joined by shuffling both sides.
     """
-    saved, rows = stages.save_and_measure(narrow, F.count("*"))
-    return F.broadcast(saved) if rows <= BROADCAST_ROWS else saved
+    row_bytes = F.octet_length(F.struct(*narrow.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    saved, size = stages.save_and_measure(narrow, F.sum(row_bytes))
+    return F.broadcast(saved) if size <= BROADCAST_BYTES else saved
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ more, and by the usual prefix argument on k of their d + k fullest. A *key* stan
 2. Equal sets are folded into one representative.
 3. A representative ignores its k - 1 commonest keys, which is where boilerplate lies; a linked pair still shares one.
 4. Each key names a block. Keys that the same documents hold name the same block, so few documents go to more than one.
-
-Keys grow less selective as the threshold falls. The result stays exact, but below about 70% the blocks become large.
+5. A block too large for one task is sifted again with single shingles as keys. That is dearer but far sharper, and it
+   sends away the documents that only quote the same passage, however many they are.
 """
 
 from collections.abc import Iterator
@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from runlens.llm.frames import saved_lookup
 from runlens.llm.jaccard.shingles import Similarity, group_of, scramble
+from runlens.llm.jaccard.tiles import SLICE_SHINGLES, slices_for
 from runlens.plans.joins import lookup
 from runlens.plans.materialize import Stages
 
@@ -38,13 +39,15 @@ class Blocking:
     sizes: DataFrame
     # doc_id, representative: the documents whose set equals that of one with a smaller id.
     copies: DataFrame
-    # block, doc_id, n_shingles, block_members, block_shingles: the representatives in each block of two or more.
+    # block, doc_id, n_shingles, slices: the representatives in each block of two or more, and the tasks that it fills.
     members: DataFrame
     # doc_id, text: the texts of those representatives.
     texts: DataFrame
 
 
-def deal_into_blocks(docs: DataFrame, similarity: Similarity, stages: Stages) -> Blocking:
+def deal_into_blocks(
+    docs: DataFrame, similarity: Similarity, stages: Stages, slice_shingles: int = SLICE_SHINGLES
+) -> Blocking:
     """Block the rows of ``doc_id, text``. Only the texts of documents that may have a partner are ever shuffled."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
@@ -62,13 +65,16 @@ def deal_into_blocks(docs: DataFrame, similarity: Similarity, stages: Stages) ->
     )
     copies = related.join(representatives.select("digest", F.col("doc_id").alias("representative")), "digest")
 
-    members = stages.save(_members(representatives))
+    members, most_slices = stages.save_and_measure(_sized(_members(representatives), slice_shingles), F.max("slices"))
     needed = saved_lookup(stages, members.select("doc_id").distinct())
+    texts = stages.save(texts.join(needed, "doc_id", "left_semi").distinct())
+    if most_slices > 1:
+        members = stages.save(_sized(stages.save(_sift_large_blocks(members, texts, similarity)), slice_shingles))
     return Blocking(
         sizes=summaries.select("doc_id", "n_shingles"),
-        copies=copies.where("doc_id != representative").select("doc_id", "representative"),
+        copies=stages.save(copies.where("doc_id != representative").select("doc_id", "representative")),
         members=members,
-        texts=stages.save(texts.join(needed, "doc_id", "left_semi").distinct()),
+        texts=texts,
     )
 
 
@@ -110,14 +116,16 @@ def _sharing_enough_keys(summaries: DataFrame) -> DataFrame:
 
 
 def _members(representatives: DataFrame) -> DataFrame:
-    held = representatives.select("doc_id", "n_shingles", F.posexplode("scales")).select(
-        "doc_id", "n_shingles", "pos", "col.needed", F.explode("col.keys").alias("key")
+    """A pair meets at the smaller set's own scale, so a key counts only if that is the scale of one of its holders."""
+    held = representatives.select("doc_id", "n_shingles", F.posexplode(F.reverse("scales")).alias("below_own", "scale"))
+    held = held.select("doc_id", "n_shingles", "below_own", "scale.needed", F.explode("scale.keys").alias("key"))
+    shared = held.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("first_holder"), F.min("below_own").alias("nearest")
     )
-    shared = held.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_holder"))
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "key", "first_holder")))
     routes = (
-        lookup(held, shared.where("holders > 1"), "key")
-        .groupBy("doc_id", "n_shingles", "pos", "needed")
+        lookup(held, shared.where("holders > 1 AND nearest = 0"), "key")
+        .groupBy("doc_id", "n_shingles", "below_own", "needed")
         .agg(rarest_first["first_holder"].alias("routes"))
         .where("size(routes) >= needed")
         .selectExpr("doc_id", "n_shingles", "array_distinct(slice(routes, 1, size(routes) - needed + 1)) AS routes")
@@ -126,8 +134,25 @@ def _members(representatives: DataFrame) -> DataFrame:
     # Any block that depends on the key alone is right. This one step gathers a family of near copies in one block,
     # and unlike a full closure it cannot chain unrelated families together.
     homes = routes.groupBy("route").agg(F.min("lowest").alias("block"))
-    members = lookup(routes, homes, "route").groupBy("block", "doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    totals = members.groupBy("block").agg(
-        F.count("*").alias("block_members"), F.sum("n_shingles").alias("block_shingles")
-    )
-    return lookup(members, totals.where("block_members > 1"), "block")
+    return lookup(routes, homes, "route").groupBy("block", "doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+
+
+def _sized(members: DataFrame, slice_shingles: int) -> DataFrame:
+    slices = slices_for(F.count("*"), F.sum("n_shingles"), slice_shingles)
+    blocks = members.groupBy("block").agg(F.count("*").alias("size"), slices.alias("slices"))
+    return lookup(members, blocks.where("size > 1").drop("size"), "block")
+
+
+def _sift_large_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """In blocks of several slices, keep the members that have enough shingles in common with all others together."""
+
+    @F.arrow_udf("array<struct<needed:int,keys:array<long>>>")
+    def shingles_as_keys(batch: pa.Array) -> pa.Array:
+        sets = (similarity.shingles(text.as_py()).view(np.int64) for text in batch)
+        scales = [[{"needed": similarity.smallest_partner(len(one)), "keys": one}] for one in sets]
+        return pa.array(scales, pa.list_(_KEYS))
+
+    crowded = members.where("slices > 1")
+    described = texts.join(crowded, "doc_id", "left_semi").select("doc_id", shingles_as_keys("text").alias("scales"))
+    staying = crowded.join(_sharing_enough_keys(described), "doc_id", "left_semi")
+    return members.where("slices = 1").unionByName(staying).drop("slices")

@@ -36,8 +36,8 @@ def similarity_join(
     docs: DataFrame, similarity: Similarity = Similarity(), slice_shingles: int = SLICE_SHINGLES
 ) -> JoinResult:
     """Find all links. A family of n different near copies has up to n² / 2; ``components`` never lists them."""
-    blocking = deal_into_blocks(docs, similarity, Stages(docs.sparkSession, "jaccard"))
-    placed = pair_slices(_sliced_members(blocking, slice_shingles), F.col("slices"))
+    blocking = deal_into_blocks(docs, similarity, Stages(docs.sparkSession, "jaccard"), slice_shingles)
+    placed = pair_slices(_sliced_members(blocking), F.col("slices"))
     found = search_tiles(placed, blocking.texts, similarity, spanning=False)
     pairs = found.groupBy(F.col("parent").alias("left_id"), F.col("node").alias("right_id"))
     return JoinResult(pairs.agg(F.max(F.col("shared") / F.col("combined")).alias("jaccard")), blocking.copies)
@@ -52,8 +52,8 @@ def components(
     connects a large family at linear cost. A second search then compares what is still apart, so no link is lost.
     """
     stages = Stages(docs.sparkSession, "jaccard")
-    blocking = deal_into_blocks(docs, similarity, stages)
-    members = _sliced_members(blocking, slice_shingles)
+    blocking = deal_into_blocks(docs, similarity, stages, slice_shingles)
+    members = _sliced_members(blocking)
 
     def connect(placed: DataFrame, known: DataFrame) -> DataFrame:
         found = search_tiles(placed, blocking.texts, similarity, spanning=True)
@@ -77,9 +77,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti").unionByName(first)
 
 
-def _sliced_members(blocking: Blocking, slice_shingles: int) -> DataFrame:
-    slices = slices_for(F.col("block_members"), F.col("block_shingles"), slice_shingles)
-    return blocking.members.withColumns({"slices": slices, "slice": slice_of(slices), "node": F.col("doc_id")})
+def _sliced_members(blocking: Blocking) -> DataFrame:
+    return blocking.members.withColumns({"slice": slice_of(F.col("slices")), "node": F.col("doc_id")})
 
 
 def _within_slices(members: DataFrame) -> DataFrame:

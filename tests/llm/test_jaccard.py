@@ -26,7 +26,8 @@ def shingles_of(text, width):
 
 
 def links_of(sets, percent):
-    alike = ((i, j) for i, j in combinations(sorted(sets), 2) if 0 < len(sets[i]) <= 2 * len(sets[j]) <= 4 * len(sets[i]))
+    pairs = combinations(sorted(sets), 2)
+    alike = ((i, j) for i, j in pairs if 0 < len(sets[i]) <= 2 * len(sets[j]) <= 4 * len(sets[i]))
     sizes = ((i, j, shared := len(sets[i] & sets[j]), len(sets[i]) + len(sets[j]) - shared) for i, j in alike)
     return [(i, j, shared / combined) for i, j, shared, combined in sizes if 100 * shared >= percent * combined]
 
@@ -54,7 +55,8 @@ def tangled_corpus():
     """Families around the threshold and around changes of scale, a drifting chain, and a passage that many share."""
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é"]
     for size in (9, 18, 34, 67, 130, 260, 520):
-        texts += [edited(random_words(size, size), (size, copy).__hash__(), copy * size // 400 + copy % 3) for copy in range(25)]
+        original = random_words(size, size)
+        texts += [edited(original, hash((size, copy)), copy * size // 400 + copy % 3) for copy in range(25)]
     chain, passage = random_words("chain", 400), random_words("passage", 80)
     texts += [" ".join(chain[start : start + 150]) for start in range(0, 250, 6)]
     texts += [" ".join(passage + random_words(own, own // 2)) for own in range(60)]
@@ -75,7 +77,8 @@ def test_linked_sets_always_share_enough_keys(percent):
 
 def test_the_tree_finds_exactly_the_points_within_the_bound():
     chance, similarity = np.random.default_rng(1), Similarity()
-    points = (chance.integers(1, 12, (7, 24))[chance.integers(0, 7, 700)] + chance.integers(0, 4, (700, 24))).astype("int32")
+    centres = chance.integers(1, 12, (7, 24))
+    points = (centres[chance.integers(0, 7, 700)] + chance.integers(0, 4, (700, 24))).astype("int32")
     tree = CountTree(points)
     for point in points[::7]:
         within = similarity.is_met(np.minimum(points, point).sum(axis=1), np.maximum(points, point).sum(axis=1))
@@ -85,11 +88,12 @@ def test_the_tree_finds_exactly_the_points_within_the_bound():
 @pytest.mark.parametrize(("similarity", "slice_shingles"), [(Similarity(3, 90), 10**6), (Similarity(), 12_000)])
 def test_components_equal_brute_force(spark, similarity, slice_shingles):
     texts = tangled_corpus()
-    assert rows(components(documents(spark, texts), similarity, slice_shingles)) == components_of(enumerate(texts), similarity)
+    found = components(documents(spark, texts), similarity, slice_shingles)
+    assert rows(found) == components_of(enumerate(texts), similarity)
 
 
 def test_links_equal_brute_force_when_nothing_is_broadcast(spark, as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     texts = tangled_corpus()
     sets = [shingles_of(text, 5) for text in texts]
     first = [sets.index(one) if one else i for i, one in enumerate(sets)]
@@ -114,6 +118,14 @@ def test_a_shared_passage_forms_no_block_and_a_large_family_only_one(spark):
     assert rows(found, "doc_id", "component_id") == [(i, min(i, 1000)) for i in range(2000)]
 
 
+def test_documents_that_are_mostly_one_passage_are_sifted_out_of_its_block(spark):
+    passage = prose("passage", 170)
+    texts = [f"{prose(i, 80)} {passage}" for i in range(600)] + [f"{prose(7, 78)} {passage}"]
+    docs = documents(spark, texts)
+    assert rows(deal_into_blocks(docs, Similarity(), Stages(spark, "test")).members, "doc_id") == [(7,), (600,)]
+    assert rows(components(docs).where("doc_id != component_id"), "doc_id", "component_id") == [(600, 7)]
+
+
 def test_roots_of_long_chains_and_random_graphs(spark):
     chance = random.Random(6)
     path = chance.sample(range(300), 300)
@@ -125,8 +137,10 @@ def test_roots_of_long_chains_and_random_graphs(spark):
 
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark):
     long, short = random_words(1, 200_000), prose(2, 50)
-    table = [(None, short), (-5, short), (-5, short), (3, short), (7, edited(long, 1, 50)), (8, " ".join(long)), (9, None)]
-    docs = frame(spark, "doc_id long, text string", table).selectExpr("1 AS count", "*", "2 AS component_id", "3 AS row")
+    table = [(None, short), (-5, short), (-5, short), (3, short)]
+    table += [(7, edited(long, 1, 50)), (8, " ".join(long)), (9, None)]
+    docs = frame(spark, "doc_id long, text string", table)
+    docs = docs.selectExpr("1 AS count", "*", "2 AS component_id", "3 AS row")
     expected = [(None, None), (-5, -5), (-5, -5), (3, -5), (7, 7), (8, 7), (9, 9)]
     assert rows(components(docs), "doc_id", "component_id") == expected
     kept = drop_near_duplicates(docs)
