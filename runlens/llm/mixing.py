@@ -39,6 +39,7 @@ class MixSettings:
 class Mix:
     """A planned mix. Its tables are computed when they are used."""
 
+    seed: int
     block_tokens: int
     # One row per input row: doc_id, source, size, source_size, target, and the tokens `taken`, repeats counted.
     documents: DataFrame
@@ -46,6 +47,8 @@ class Mix:
     quotas: DataFrame
     # What to read into each block: shard, block, source, doc_id, epoch, token_start, n_tokens.
     pieces: DataFrame
+    # key, epochs, last_draw: how often each source is used whole, and up to which draw it is used once more.
+    cut_offs: DataFrame
 
 
 def measure_documents(docs: DataFrame, size: Column) -> DataFrame:
@@ -65,7 +68,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     of size 0 are never taken, and other columns are ignored. The same seed gives the same plan on any cluster.
     """
     stages = Stages(sizes.sparkSession, "mix")
-    docs = sizes.select(_source_key(), "doc_id", "size", F.xxhash64(F.lit(settings.seed), "doc_id").alias("draw"))
+    docs = sizes.select(_source_key(), "doc_id", "size", _draw(settings.seed))
     targets, budget = stages.save_and_measure(_targets(docs, weights, settings), F.round(F.sum("target")))
     block_tokens = max(1, math.ceil(budget / (settings.shards * settings.blocks_per_shard)))
     blocks = apportion(targets, round(budget / block_tokens), block_tokens, settings.shards)
@@ -79,11 +82,14 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     whole_epochs = F.expr("allowed div source_size")
     in_last_epoch = F.expr("greatest(0, least(size, allowed % source_size - offset))")
     taken = F.when(F.col("size") > 0, whole_epochs * F.col("size") + in_last_epoch).otherwise(0)
+    last_draw = F.max(F.when(2 * in_last_epoch >= F.col("size"), F.col("draw"))).alias("last_draw")
     return Mix(
+        settings.seed,
         block_tokens,
         laid_out.select("doc_id", "key.source", "size", "source_size", "target", taken.alias("taken")),
         blocks.groupBy("shard", "key.source").agg(F.count("*").alias("blocks")),
         _pieces(laid_out, blocks, block_tokens, settings.max_repeats),
+        laid_out.where("size > 0").groupBy("key").agg(F.max(whole_epochs).alias("epochs"), last_draw),
     )
 
 
@@ -106,20 +112,21 @@ def apportion(targets: DataFrame, n_blocks: int, block_tokens: int, shards: int)
     return ranked.where(block < n_blocks).select("key", "source_block", block.alias("block"), shard.alias("shard"))
 
 
-def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as whole documents: each row of ``docs``, as often as the plan takes at least half of it.
+def repeat_documents(docs: DataFrame, mix: Mix, has_tokens: Column) -> DataFrame:
+    """The mix as whole documents: each row of ``docs`` that has tokens, as often as the plan takes half of it or more.
 
-    Rows that share their id and source are all repeated alike, by the mean of what is taken of them.
+    A row's draw follows from its id, so one cut-off per source decides, and the texts need not meet the planned
+    documents in a shuffle. Rows that share their id and source are all repeated alike. Other columns stay as they are.
     """
-    identity = F.struct("doc_id", "source")
-    copies = (
-        mix.documents.groupBy(identity.alias("identity"))
-        .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies"))
-        .where("copies > 0")
-    )
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    chosen = rows.join(saved_lookup(Stages(docs.sparkSession, "copies"), copies), "identity")
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    rows = docs.where(has_tokens).select(_source_key(), _draw(mix.seed), F.struct("*").alias("row"))
+    chosen = rows.join(saved_lookup(Stages(docs.sparkSession, "cut-offs"), mix.cut_offs), "key")
+    copies = F.expr("int(epochs) + if(draw <= last_draw, 1, 0)")
+    return chosen.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+
+
+def _draw(seed: int) -> Column:
+    """A document's place in the seeded order of its source."""
+    return F.xxhash64(F.lit(seed), "doc_id").alias("draw")
 
 
 def _source_key() -> Column:
@@ -136,11 +143,13 @@ def _targets(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> Data
     usable = (F.col("weight") > 0) & (F.col("weight") < float("inf"))
     weighted = weights.where(usable).groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
     sources = docs.groupBy("key").agg(F.sum("size").alias("source_size")).join(weighted, "key", "left")
-    sources = sources.withColumn("capacity", F.col("source_size") * F.nvl2("weight", F.lit(settings.max_repeats), F.lit(0)))
+    repeats = F.when(F.isnotnull("weight"), settings.max_repeats).otherwise(0)
+    sources = sources.withColumn("capacity", F.col("source_size") * repeats)
 
     everything = Window.partitionBy()
     fuller = Window.orderBy(F.col("capacity") / F.col("weight"), "key").rowsBetween(Window.unboundedPreceding, -1)
-    tokens_left = F.sum("source_size").over(everything) * settings.budget_share - F.zeroifnull(F.sum("capacity").over(fuller))
+    budget = F.sum("source_size").over(everything) * settings.budget_share
+    tokens_left = budget - F.zeroifnull(F.sum("capacity").over(fuller))
     weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(fuller))
     rated = sources.withColumn("rate", F.try_divide(tokens_left, weight_left))
     target = F.least(F.max("rate").over(everything) * F.col("weight"), F.col("capacity").cast("double"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runlens.llm import queries
 from runlens.llm.mixing import MixSettings, measure_documents, plan_mix, repeat_documents
 from tests.helpers import frame, in_order, records, rows
-from tests.llm.corpus import assert_runs_in_the_jvm, sample_rows, words_of
+from tests.llm.corpus import assert_runs_in_the_jvm, plan_of, sample_rows, words_of
 
 SIZES = "doc_id long, source string, size long"
 
@@ -45,7 +45,8 @@ def test_quotas_follow_the_highest_quotients_shard_by_shard(spark, as_on_a_clust
 
 
 def test_equal_quotients_go_to_the_first_name(spark):
-    mix = plan(spark, [(1, "b", 10), (2, None, 10), (3, "a", 10)], dict.fromkeys(["a", "b", None], 1), shards=1, blocks_per_shard=2)
+    docs = [(1, "b", 10), (2, None, 10), (3, "a", 10)]
+    mix = plan(spark, docs, dict.fromkeys(["a", "b", None], 1), shards=1, blocks_per_shard=2)
     assert rows(mix.quotas) == [(0, "a", 1), (0, "b", 1)]
 
 
@@ -67,11 +68,17 @@ def test_targets_blocks_and_pieces_agree_with_a_hot_and_a_null_source(spark, as_
     assert all(abs(taken[name] - targets[name]) <= mix.block_tokens for name in weights)
     assert sum(row["taken"] % row["size"] > 0 for row in planned if row["size"]) <= len(weights)
 
-    assert rows(mix.pieces.groupBy("doc_id").sum("n_tokens")) == rows(mix.documents.where("taken > 0"), "doc_id", "taken")
+    used = mix.documents.where("taken > 0")
+    assert rows(mix.pieces.groupBy("doc_id").sum("n_tokens")) == rows(used, "doc_id", "taken")
     filled = [tokens for _, tokens in rows(mix.pieces.groupBy("block").sum("n_tokens"))]
     assert max(filled) == mix.block_tokens and sum(tokens < mix.block_tokens for tokens in filled) <= len(weights)
     assert_runs_in_the_jvm(mix.pieces)
 
+    repeated = repeat_documents(frame(spark, SIZES, docs), mix, F.col("size") > 0)
+    uses = {row["doc_id"]: (2 * row["taken"] + row["size"]) // (2 * row["size"]) for row in planned if row["size"]}
+    assert Counter(doc_id for (doc_id,) in rows(repeated, "doc_id")) == +Counter(uses)
+    assert "hashpartitioning" not in plan_of(repeated)
+
     assert rows(plan(spark, docs[::-1], weights, partitions=7, **settings).documents) == rows(mix.documents)
     assert rows(plan(spark, docs, weights, seed=1, **settings).documents) != rows(mix.documents)
 
@@ -89,7 +96,7 @@ def test_nulls_repeated_rows_and_sources_without_weight(spark):
         [(None, 30.0, 10), (1, 30.0, 10), (1, 30.0, 10), (2, 30.0, 0), (3, 0.0, 0), (4, 0.0, 0), (5, 0.0, 0)]
     )
     clashing = frame(spark, SIZES, docs).withColumns(dict.fromkeys(["copies", "row", "identity", "taken"], F.lit("x")))
-    repeated = repeat_documents(clashing, mix)
+    repeated = repeat_documents(clashing, mix, F.col("size") > 0)
     assert repeated.columns == clashing.columns
     assert rows(repeated, "doc_id", "copies") == [(None, "x")] * 2 + [(1, "x")] * 4
 
@@ -106,5 +113,6 @@ def test_the_mix_of_a_corpus(spark, data_root):
     targets = reshared_targets(sizes, {name: (3, 1, 2)[i % 3] for i, name in enumerate(sorted(sizes))}, 1.5, 2)
     mixed = queries.source_mix(spark, data_root / "sf0.01").groupBy("source", "source_size", "target").sum("taken")
     assert rows(mixed) == [
-        (name, sizes[name], pytest.approx(targets[name]), pytest.approx(targets[name], rel=0.002)) for name in sorted(sizes)
+        (name, sizes[name], pytest.approx(targets[name]), pytest.approx(targets[name], rel=0.002))
+        for name in sorted(sizes)
     ]
