@@ -15,6 +15,7 @@ from runlens.llm.frames import spread
 from runlens.llm.jaccard.join import drop_near_duplicates
 from runlens.llm.secrets.scan import scan_documents
 from runlens.llm.secrets.starter import starter_model
+from runlens.llm.text import WORD
 from runlens.session import build_session, configure, scratch_folder
 from runlens.sources.folder import Folder
 
@@ -38,7 +39,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: a document is left out, or appears once or twice under its own id."""
     configure(spark)
-    return mixing.repeat_documents(docs, queries.rotating_mix(docs))
+    return mixing.repeat_documents(docs, queries.rotating_mix(docs), has_tokens=F.col("text").rlike(WORD))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Each result is written as Parquet under its stage's name and read back. ``output`` must be a new folder; without
     it they go to the session's shared folder until the application ends.
     """
-    folder = Folder(spark, output).create() if output else Folder(spark, scratch_folder(spark, "corpus")).create_temporary()
+    folder = Folder(spark, output or scratch_folder(spark, "corpus"))
+    folder = folder.create() if output else folder.create_temporary()
     docs = queries.read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(folder.url(name))
