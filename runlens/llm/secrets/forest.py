@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runlens.llm.secrets.candidates import Features, Finding
 from runlens.llm.text import or_blank
-from runlens.plans.materialize import cached
+from runlens.plans.materialize import Stages, cached
 from runlens.sources.folder import Folder
 
 
@@ -52,7 +53,12 @@ def frequent_words(docs: DataFrame, size: int = 20_000) -> list[str]:
     """A dictionary of the corpus's own languages: its ``size`` commonest words of 3 to 20 letters from a to z."""
     found = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0)
     counts = docs.select(F.explode(found).alias("word")).where(F.length("word") <= 20).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts = Stages(docs.sparkSession, "words").save(counts)
+    # Every task would send in its own best words. So the lowest count that gets a word in is found first.
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(size)
+    reached = zip(histogram, accumulate(row.words for row in histogram), strict=True)
+    lowest = next((row["count"] for row, words in reached if words >= size), 0)
+    return [row.word for row in counts.where(F.col("count") >= lowest).orderBy(F.desc("count"), "word").take(size)]
 
 
 def train(
