@@ -16,6 +16,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The same goes for cached results, whose small partitions are also merged.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Long texts reach Python tasks in small batches, which bounds the memory needed outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 # For sessions that the library starts itself. Microsecond timestamps let time filters skip Parquet row groups.
