@@ -1,5 +1,6 @@
 """Session settings, and the shared folder that holds intermediate results."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -60,7 +61,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting; it gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -68,7 +69,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="runlens-"))
+    temporary = tempfile.TemporaryDirectory(prefix="runlens-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
