@@ -27,7 +27,8 @@ def upsert_by_day(
     """
     stored = table.read() if table.exists else initial
     if stored is None:
-        return table.replace(rows).read().selectExpr(key, "'inserted' AS action")
+        table.replace(rows)
+        return rows.selectExpr(key, "'inserted' AS action")
 
     version = F.struct(*order)
     versions = stored.unionByName(rows.limit(0), allowMissingColumns=True).select(
