@@ -6,9 +6,17 @@ Look-backs end at ``at(31)``.
 
 import pytest
 
+from runlens.session import settings
 from runlens.sources.tables import SCHEMAS
 from tests.helpers import rows, write_export
 
+# On a handful of rows, compiling code and starting tasks would take nearly all the time.
+FOR_FEW_ROWS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+
 
 @pytest.fixture
 def answer(spark, tmp_path_factory):
@@ -18,6 +26,7 @@ def answer(spark, tmp_path_factory):
         folder = tmp_path_factory.mktemp("export")
         for table in SCHEMAS | tables:
             write_export(folder, table, tables.get(table, []))
-        return rows(query(spark, str(folder)), *columns)
+        with settings(spark, FOR_FEW_ROWS):
+            return rows(query(spark, str(folder)), *columns)
 
     return run_query
