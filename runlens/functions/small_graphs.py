@@ -1,64 +1,124 @@
-"""Expressions over a graph that fits in one row, such as the activities of one workflow definition.
+"""Functions of a graph that fits in one row, such as the activities of one workflow definition.
 
-A graph is an array with one element per node: the positions (from 0) of that node's predecessors. Each row is
-solved where it lies, so a deep graph costs neither shuffles nor extra jobs.
+Each row is solved where it lies, so a deep graph costs neither shuffles nor extra jobs, and the work follows the
+number of nodes and edges. Spark's arrays cannot be updated in place, which makes a search written as expressions
+quadratic; the two searches here therefore run on Arrow batches.
 """
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+_NODE = pa.struct(
+    {"name": pa.string(), "depends_on": pa.list_(pa.string()), "inputs": pa.list_(pa.int32()), "level": pa.int64()}
+)
+_CAUSE = pa.struct({"step": pa.int64(), "source": pa.string()})
+_PAGE_BITS = 6
 
-def to_positions(names: Column, dependencies: Column) -> Column:
-    """The graph of nodes with these names and these lists of names that they depend on. Unknown names are left out."""
 
-    def positions(wanted: Column) -> Column:
-        return F.array_remove(F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1), -1)
+def levelled_nodes(entries: Column) -> Column:
+    """Merge an array of ``name, depends_on`` entries into one node per name, ordered by level and name.
 
-    return F.transform(dependencies, positions)
-
-
-def levels(graph: Column) -> Column:
-    """Per node, the number of edges on the longest path to it; null on a cycle and downstream of one."""
-    start = F.transform(graph, lambda inputs: F.when(F.size(inputs) == 0, F.struct(F.lit(0).alias("step"))))
-
-    def settle(inputs: Column, step: Column) -> Column:
-        return F.when(F.forall(inputs, F.isnotnull), F.struct(step.alias("step")))
-
-    return _sweep(graph, start, settle)["step"]
+    Nodes also have ``inputs``, the positions (from 0) of the known names that they depend on, and a ``level``: the
+    edges on the longest path to them. On a cycle and downstream of one the level is null, and such nodes come last.
+    Entries without a name are left out.
+    """
+    return _per_graph(_level, _NODE, entries)
 
 
-def nearest_sources(graph: Column, sources: Column) -> Column:
-    """Per node, the ``source`` that is fewest edges (``step``) upstream of it; null if there is none.
+def nearest_sources(nodes: Column) -> Column:
+    """Per ``name, depends_on, is_source`` node, the ``source`` that is fewest edges (``step``) upstream, or null.
 
-    ``sources`` holds a label for each node that is a source and null for the others. Ties go to the least label.
+    Ties go to the least name.
     """
+    return _per_graph(_trace, _CAUSE, nodes)
 
-    def reached(step: Column, label: Column) -> Column:
-        return F.when(F.isnotnull(label), F.struct(step.alias("step"), label.alias("source")))
 
-    start = F.transform(sources, lambda label: reached(F.lit(0), label))
-    return _sweep(graph, start, lambda inputs, step: reached(step, F.array_min(inputs["source"])))
+def heaviest_path(inputs: Column, weights: Column) -> Column:
+    """The greatest total weight of any path, given each node's ``inputs`` and weight. Nodes must follow their inputs.
 
+    Appending to an array copies it, so the totals are gathered in short pages.
+    """
+    page_size = 1 << _PAGE_BITS
 
-def heaviest_path(graph: Column, weights: Column) -> Column:
-    """The greatest total weight of any path. Nodes must follow their predecessors; ``weights`` maps positions."""
+    def add_page(pages: Column, first: Column) -> Column:
+        def add_node(page: Column, positions: Column) -> Column:
+            def total_at(position: Column) -> Column:
+                return F.coalesce(F.get(pages, F.shiftright(position, _PAGE_BITS)), page)[position % page_size]
 
-    def add_node(totals: Column, inputs: Column) -> Column:
-        upstream = F.array_max(F.transform(inputs, lambda position: totals[position]))
-        return F.concat(totals, F.array(F.zeroifnull(upstream) + F.zeroifnull(weights[F.size(totals)])))
+            upstream, own = F.array_max(F.transform(positions, total_at)), F.get(weights, first + F.size(page))
+            return F.concat(page, F.array(F.zeroifnull(upstream) + F.zeroifnull(own)))
 
-    return F.array_max(F.aggregate(graph, F.array().cast("array<bigint>"), add_node))
+        totals = F.aggregate(F.slice(inputs, first + 1, page_size), F.array().cast("array<bigint>"), add_node)
+        return F.concat(pages, F.array(totals))
 
+    firsts = F.sequence(F.lit(0), F.size(inputs), F.lit(page_size))
+    return F.array_max(F.flatten(F.aggregate(firsts, F.array().cast("array<array<bigint>>"), add_page)))
 
-def _sweep(graph: Column, start: Column, settle: Callable[[Column, Column], Column]) -> Column:
-    """In steps 1, 2, ..., offer each unsettled (null) node its predecessors' values, until a step settles none."""
 
-    def take_step(values: Column, step: Column) -> Column:
-        def update(value: Column, inputs: Column) -> Column:
-            return F.coalesce(value, settle(F.transform(inputs, lambda position: values[position]), step))
+def by_position(entries: Column) -> Column:
+    """Lay out ``position, value`` entries, with distinct and rising positions, as an array with nulls in the gaps.
 
-        return F.when(F.array_contains(values["step"], step - 1), F.zip_with(values, graph, update)).otherwise(values)
+    Unlike a map, which Spark searches from its start, the array finds a node's value at once.
+    """
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(graph)), start, take_step)
+    def padded(entry: Column, at: Column) -> Column:
+        gap = entry["position"] - F.zeroifnull(F.get(entries, at - 1)["position"] + 1)
+        return F.concat(F.array_repeat(F.lit(None), gap), F.array(entry["value"]))
+
+    return F.flatten(F.transform(entries, padded))
+
+
+def _per_graph(solve: Callable[[list[dict]], list], element: pa.DataType, nodes: Column) -> Column:
+    def solve_batch(graphs: pa.Array) -> pa.Array:
+        return pa.array([graph and solve(graph) for graph in graphs.to_pylist()], pa.list_(element))
+
+    return F.arrow_udf(solve_batch, from_arrow_type(pa.list_(element)))(nodes)
+
+
+def _level(entries: list[dict]) -> list[tuple]:
+    """Kahn's algorithm: a node is settled when the last of its inputs is."""
+    wanted: dict[str, dict] = {}
+    for entry in entries:
+        wanted.setdefault(entry["name"], {}).update(dict.fromkeys(entry["depends_on"]))
+    wanted.pop(None, None)
+    inputs = {name: [other for other in others if other in wanted] for name, others in wanted.items()}
+    dependants = {name: [] for name in inputs}
+    for name, others in inputs.items():
+        for other in others:
+            dependants[other].append(name)
+
+    waiting = {name: len(others) for name, others in inputs.items()}
+    ready, levels = [name for name, count in waiting.items() if not count], {}
+    while ready:
+        name = ready.pop()
+        levels[name] = max((levels[other] + 1 for other in inputs[name]), default=0)
+        for dependant in dependants[name]:
+            waiting[dependant] -= 1
+            if not waiting[dependant]:
+                ready.append(dependant)
+
+    names = sorted(inputs, key=lambda name: (levels.get(name, len(inputs)), name))
+    position = {name: at for at, name in enumerate(names)}
+    return [(name, list(wanted[name]), [position[other] for other in inputs[name]], levels.get(name)) for name in names]
+
+
+def _trace(nodes: list[dict]) -> list[tuple | None]:
+    """A breadth-first search from all sources at once, queued by name so that the least one arrives first."""
+    dependants: dict[str, list[int]] = {}
+    for at, node in enumerate(nodes):
+        for other in node["depends_on"] or ():
+            dependants.setdefault(other, []).append(at)
+
+    causes = [(0, node["name"]) if node["is_source"] and node["name"] is not None else None for node in nodes]
+    queue = sorted((at for at, cause in enumerate(causes) if cause), key=causes.__getitem__)
+    for at in queue:
+        step, source = causes[at]
+        for dependant in dependants.pop(nodes[at]["name"], ()):
+            if causes[dependant] is None:
+                causes[dependant] = (step + 1, source)
+                queue.append(dependant)
+    return causes

@@ -23,15 +23,8 @@ def activity_levels(artifacts: DataFrame) -> DataFrame:
     Level 0 can start at once, and every other activity is one level above its last predecessor. The level is null
     for an activity that can never start because of a cycle.
     """
-    return (
-        _levelled(artifacts)
-        .select("pipeline_name", F.inline(F.arrays_zip("names", "dependencies", "graph", "levels")))
-        .selectExpr(
-            "pipeline_name",
-            "names AS activity_name",
-            "bigint(levels) AS level",
-            "bigint(size(dependencies) - size(graph)) AS unknown_dependencies",
-        )
+    return _defined_activities(_graphs(artifacts)).selectExpr(
+        "pipeline_name", "activity_name", "level", "bigint(size(depends_on) - size(inputs)) AS unknown_dependencies"
     )
 
 
@@ -41,31 +34,25 @@ def critical_paths(attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
     An activity takes as long as all its attempts together. Runs whose definition is unreadable, empty or cyclic are
     left out.
     """
-    acyclic = _levelled(artifacts).where("size(levels) > 0 AND forall(levels, level -> level IS NOT NULL)")
-    ordered = evaluate_once(
-        acyclic,
-        nodes=F.sort_array(F.arrays_zip("levels", "names", "dependencies")),
-        ordered_names=F.col("nodes.names"),
-    )
-    graphs = ordered.select(
-        "pipeline_name", small_graphs.to_positions(F.col("ordered_names"), F.col("nodes.dependencies")).alias("graph")
-    )
-    positions = ordered.select("pipeline_name", F.posexplode("ordered_names").alias("position", "activity_name"))
+    acyclic = _graphs(artifacts).where("size(nodes) > 0 AND forall(nodes.level, level -> level IS NOT NULL)")
+    positions = _defined_activities(acyclic).select("pipeline_name", "activity_name", "position")
 
     is_defined = F.isnotnull("position")
-    return (
+    runs = (
         once(attempts, *RUN_KEY, "activity_name", "duration_ms")
         .join(positions, ["pipeline_name", "activity_name"], "left")
         .groupBy(*RUN_KEY, "position")
-        .agg(total(F.when(is_defined, positive("duration_ms"))).alias("weight"))
+        .agg(total(F.when(is_defined, positive("duration_ms"))).alias("value"))
         .groupBy(*RUN_KEY)
         .agg(
-            F.sum("weight").alias("total_ms"),
-            F.map_from_entries(F.collect_list(F.when(is_defined, F.struct("position", "weight")))).alias("weights"),
+            F.sum("value").alias("total_ms"),
+            F.sort_array(F.collect_list(F.when(is_defined, F.struct("position", "value")))).alias("times"),
         )
-        .join(graphs, "pipeline_name")
-        .select(*RUN_KEY, "total_ms", small_graphs.heaviest_path(F.col("graph"), F.col("weights")).alias("critical_ms"))
+        .join(acyclic.select("pipeline_name", "nodes.inputs"), "pipeline_name")
     )
+    weighted = evaluate_once(runs, weights=small_graphs.by_position(F.col("times")))
+    critical = small_graphs.heaviest_path(F.col("inputs"), F.col("weights"))
+    return weighted.select(*RUN_KEY, "total_ms", critical.alias("critical_ms"))
 
 
 def skip_causes(attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
@@ -84,30 +71,25 @@ def skip_causes(attempts: DataFrame, artifacts: DataFrame) -> DataFrame:
     )
     # A name that is depended on can be a cause even if no entry defines it.
     mentioned = (
-        _dependencies(artifacts)
-        .withColumn("activity_name", F.array_union("names", F.flatten("dependencies")))
-        .select("pipeline_name", F.inline(F.arrays_zip("activity_name", "dependencies")))
-        .selectExpr("pipeline_name", "activity_name", "coalesce(dependencies, array()) AS depends_on")
+        _graphs(artifacts)
+        .selectExpr("pipeline_name", "array_union(nodes.name, flatten(nodes.depends_on)) AS name", "nodes.depends_on")
+        .select("pipeline_name", F.inline(F.arrays_zip("name", "depends_on")))
+        .selectExpr("pipeline_name", "name AS activity_name", "coalesce(depends_on, array()) AS depends_on")
     )
     # Each activity that the definition does not mention forms a graph of its own, which keeps the lists bounded.
     stray = F.expr("if(depends_on IS NULL, activity_name, NULL)")
+    node = F.expr("struct(activity_name AS name, depends_on, failed AS is_source)")
     runs = (
         outcomes.join(mentioned, ["pipeline_name", "activity_name"], "left")
         .groupBy(*RUN_KEY, stray.alias("stray"))
-        .agg(F.collect_list(F.struct("activity_name", "failed", "depends_on")).alias("nodes"))
-        .where("array_contains(nodes.failed, false)")
-    )
-    failures = F.transform("nodes", lambda node: F.when(node.failed, node.activity_name))
-    traced = evaluate_once(
-        runs,
-        names=F.col("nodes.activity_name"),
-        graph=small_graphs.to_positions(F.col("names"), F.col("nodes.depends_on")),
-        causes=small_graphs.nearest_sources(F.col("graph"), failures),
+        .agg(F.collect_list(node).alias("nodes"))
+        .where("array_contains(nodes.is_source, false)")
     )
     return (
-        traced.select(*RUN_KEY, F.inline(F.arrays_zip("nodes", "causes")))
-        .where("NOT nodes.failed")
-        .selectExpr(*RUN_KEY, "nodes.activity_name", "causes.source AS cause_activity", "bigint(causes.step) AS hops")
+        runs.withColumn("causes", small_graphs.nearest_sources(F.col("nodes")))
+        .select(*RUN_KEY, F.inline(F.arrays_zip("nodes", "causes")))
+        .where("NOT nodes.is_source")
+        .selectExpr(*RUN_KEY, "nodes.name AS activity_name", "causes.source AS cause_activity", "causes.step AS hops")
     )
 
 
@@ -120,9 +102,7 @@ def restart_plans(runs: DataFrame, attempts: DataFrame, artifacts: DataFrame) ->
     """
     status = F.col("status")
     failed_runs = runs.where((status == FAILED) & F.expr("is_latest IS NOT FALSE")).select("run_id", "pipeline_name")
-    workflows = _dependencies(one_per_name(artifacts))
-    defined = workflows.select("pipeline_name", F.explode("names").alias("activity_name"))
-    graph = small_graphs.to_positions(F.col("names"), F.col("dependencies"))
+    workflows = _graphs(one_per_name(artifacts))
 
     finished = attempts.where(status.isin(FAILED, SUCCEEDED)).drop("pipeline_name")
     own = finished.withColumnRenamed("pipeline_run_id", "run_id").join(failed_runs, "run_id")
@@ -132,17 +112,18 @@ def restart_plans(runs: DataFrame, attempts: DataFrame, artifacts: DataFrame) ->
     )
     results = (
         once(own, *failed_runs.columns, "activity_name", "status", "duration_ms")
-        .join(defined, ["pipeline_name", "activity_name"], "left_semi")
-        .groupBy("run_id", "activity_name")
-        .agg(result.alias("result"))
-        .groupBy("run_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("activity_name", "result"))).alias("by_name"))
+        .join(_defined_activities(workflows), ["pipeline_name", "activity_name"])
+        .groupBy("run_id", "pipeline_name", "position")
+        .agg(result.alias("value"))
+        .groupBy("run_id", "pipeline_name")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("results"))
     )
-    graphs = workflows.select("pipeline_name", "names", graph.alias("graph"))
+    marked = "zip_with(nodes, result, (n, r) -> struct(n.name, n.depends_on, NOT r.succeeded AS is_source))"
     traced = evaluate_once(
-        failed_runs.join(results, "run_id", "left").join(graphs, "pipeline_name", "left"),
-        result=F.transform("names", lambda name: F.col("by_name")[name]),
-        cause=small_graphs.nearest_sources(F.col("graph"), F.expr("transform(result, r -> if(!r.succeeded, 0, NULL))")),
+        failed_runs.join(results, ["run_id", "pipeline_name"], "left").join(workflows, "pipeline_name", "left"),
+        names=F.col("nodes.name"),
+        result=small_graphs.by_position(F.col("results")),
+        cause=small_graphs.nearest_sources(F.expr(marked)),
     )
     action = """CASE WHEN names IS NULL THEN 'no_definition'
                      WHEN cause.step = 0 THEN 'restart'
@@ -157,27 +138,17 @@ def restart_plans(runs: DataFrame, attempts: DataFrame, artifacts: DataFrame) ->
     )
 
 
-def _dependencies(artifacts: DataFrame) -> DataFrame:
-    """Per workflow, its distinct activity ``names`` and, in step with them, the names that each depends on."""
+def _graphs(artifacts: DataFrame) -> DataFrame:
+    """Per workflow, its distinct activities as ``nodes``."""
 
     def entry(activity: Column) -> Column:
         wanted = F.transform(J.elements(activity, "$.dependsOn"), lambda link: J.string(link, "$.activity"))
-        return F.struct(J.string(activity, "$.name").alias("name"), F.array_compact(wanted).alias("wanted"))
+        return F.struct(J.string(activity, "$.name").alias("name"), F.array_compact(wanted).alias("depends_on"))
 
-    def merged(name: Column) -> Column:
-        return F.array_distinct(F.flatten(F.filter("entries", lambda other: other["name"] == name)["wanted"]))
+    nodes = small_graphs.levelled_nodes(F.transform(J.elements("definition", "$.activities"), entry))
+    return evaluate_once(workflow_definitions(artifacts), nodes=nodes).select("pipeline_name", "nodes")
 
-    return evaluate_once(
-        workflow_definitions(artifacts),
-        entries=F.transform(J.elements("definition", "$.activities"), entry),
-        names=F.array_distinct(F.array_compact("entries.name")),
-        dependencies=F.transform("names", merged),
-    )
 
-
-def _levelled(artifacts: DataFrame) -> DataFrame:
-    return evaluate_once(
-        _dependencies(artifacts),
-        graph=small_graphs.to_positions(F.col("names"), F.col("dependencies")),
-        levels=small_graphs.levels(F.col("graph")),
-    )
+def _defined_activities(graphs: DataFrame) -> DataFrame:
+    nodes = graphs.select("pipeline_name", F.posexplode("nodes").alias("position", "node"))
+    return nodes.select("pipeline_name", "position", "node.*").withColumnRenamed("name", "activity_name")

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import defaultdict
 from datetime import timedelta
 
@@ -60,17 +61,37 @@ def test_estimates_on_groups_large_enough_to_be_approximated(spark):
     assert_estimates_in_bounds(activities.runs_per_connection(attempts), attempts)
 
 
-def test_a_chain_of_500_activities(spark):
-    steps = [{"name": f"s{number}", "dependsOn": [{"activity": f"s{number - 1}"}]} for number in reversed(range(500))]
+@pytest.mark.parametrize("size", [500, 30_000])
+def test_a_long_chain_of_activities(spark, size):
+    steps = [{"name": f"s{at}", "dependsOn": [{"activity": f"s{at - 1}"}]} for at in reversed(range(size))]
     artifacts = frame(spark, "artifacts", [artifact("pipelines", "load", {"activities": steps})])
-    skipped = [attempt(str(number), f"s{number}", "Skipped", duration_ms=2) for number in range(1, 500)]
+    skipped = [attempt(str(number), f"s{number}", "Skipped", duration_ms=2) for number in range(1, size)]
     attempts = frame(spark, "activity_runs", [attempt("0", "s0", "Failed", duration_ms=2), *skipped])
 
     levels = activity_graphs.activity_levels(artifacts)
-    assert rows(levels, "level", "activity_name") == [(number, f"s{number}") for number in range(500)]
-    assert rows(activity_graphs.critical_paths(attempts, artifacts)) == [("r1", "load", 1000, 1000)]
+    assert rows(levels, "level", "activity_name") == [(number, f"s{number}") for number in range(size)]
+    assert rows(activity_graphs.critical_paths(attempts, artifacts)) == [("r1", "load", 2 * size, 2 * size)]
     causes = activity_graphs.skip_causes(attempts, artifacts)
-    assert rows(causes, "hops", "cause_activity") == [(hops, "s0") for hops in range(1, 500)]
+    assert rows(causes, "hops", "cause_activity") == [(hops, "s0") for hops in range(1, size)]
+    plan = activity_graphs.restart_plans(frame(spark, "run_history", [run("r1", "Failed")]), attempts, artifacts)
+    assert rows(plan.groupBy("action").count()) == [("downstream", size - 1), ("restart", 1)]
+
+
+def test_critical_paths_of_random_graphs_in_which_some_activities_never_ran(spark):
+    chance, artifacts, attempts, expected = random.Random(5), [], [], []
+    for size in (1, 63, 64, 65, 128, 300):
+        name, steps, times, ends = f"w{size:03}", [], [], []
+        for at in range(size):
+            inputs = chance.sample(range(at), min(at, chance.randint(0, 3)))
+            steps.append({"name": f"s{at}", "dependsOn": [{"activity": f"s{other}"} for other in inputs]})
+            times.append(chance.randint(1, 99) if at == 0 or chance.random() < 0.7 else 0)
+            ends.append(times[at] + max((ends[other] for other in inputs), default=0))
+            if times[at]:
+                attempts.append(attempt(f"{name}-{at}", f"s{at}", pipeline_name=name, duration_ms=times[at]))
+        artifacts.append(artifact("pipelines", name, {"activities": chance.sample(steps, size)}))
+        expected.append(("r1", name, sum(times), max(ends)))
+    tables = frame(spark, "activity_runs", attempts), frame(spark, "artifacts", artifacts)
+    assert rows(activity_graphs.critical_paths(*tables)) == expected
 
 
 # The messages are made up for the tests.
