@@ -35,11 +35,20 @@ def ascii_lower(text: ColumnOrName) -> Column:
 def window_hashes(word_array: Column, width: int) -> Column:
     """A 64-bit hash of each run of ``width`` words, in order; none if there are fewer words.
 
-    ``word_array`` is read once per window, so it should come from ``let``.
+    Each word is hashed once. Two runs that touch or overlap then give the hash of a run up to twice as long, so the
+    cost grows only with the logarithm of the width.
     """
-    windows = F.size(word_array) - (width - 1)
-    hashes = F.transform(F.sequence(F.lit(1), windows), lambda start: F.xxhash64(F.slice(word_array, start, width)))
-    return F.when(windows > 0, hashes).otherwise(F.array())
+
+    def lengthen(hashes: Column, step: int) -> Column:
+        def pair_up(runs: Column) -> Column:
+            return F.transform(F.slice(runs, step + 1, F.size(runs)), lambda later, at: F.xxhash64(runs[at], later))
+
+        return let(hashes, pair_up)
+
+    hashes, length = F.transform(word_array, lambda word: F.xxhash64(word)), 1
+    while (step := min(length, width - length)) > 0:
+        hashes, length = lengthen(hashes, step), length + step
+    return hashes
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
