@@ -4,7 +4,7 @@ Every rule is a Spark expression over one document, so the operator is a single
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -91,8 +91,9 @@ def _is_navigation(line: Column, rules: QualityRules) -> Column:
 
 
 def _is_boilerplate(line: Column, rules: QualityRules) -> Column:
-    phrases = _any_of(phrase.lower() for phrase in rules.boilerplate_phrases)
-    return (F.length(line) <= rules.max_boilerplate_chars) & F.lower(line).rlike(phrases)
+    phrases = F.lit([phrase.lower() for phrase in rules.boilerplate_phrases if phrase]).cast("array<string>")
+    has_phrase = let(F.lower(line), lambda lower: F.exists(phrases, lambda phrase: lower.contains(phrase)))
+    return (F.length(line) <= rules.max_boilerplate_chars) & has_phrase
 
 
 def _is_badly_punctuated(line: Column, rules: QualityRules) -> Column:
@@ -102,7 +103,7 @@ def _is_badly_punctuated(line: Column, rules: QualityRules) -> Column:
     symbols = _count_characters(line, SYMBOLS)
     marks = _count_characters(line, "!?") - rules.free_marks
     return (
-        (in_sentences * 2 < F.length(F.rtrim(line)))
+        (~line.endswith(".") & (in_sentences * 2 < F.length(F.rtrim(line))))
         | (symbols > F.greatest(F.length(line) * rules.max_symbol_share, F.lit(2)))
         | let(marks, lambda extra: (extra > 0) & (extra > F.size(words(line)) * rules.max_marks_per_word))
     )
@@ -178,6 +179,10 @@ def _count_characters(text: Column, characters: str) -> Column:
     return F.regexp_count(text, F.lit(f"[{re.escape(characters)}]"))
 
 
-def _any_of(phrases: Iterable[str]) -> str:
-    """A pattern for any of the literal phrases; with none, it never matches."""
-    return f"(?:{'|'.join(map(re.escape, phrases)) or '(?!)'})"
+def _any_of(phrases: Sequence[str]) -> str:
+    """A pattern for any of the literal phrases; with none, it never matches.
+
+    Java tries every alternative at every position, unless one look at the first letter has ruled them all out.
+    """
+    initials = re.escape("".join(sorted({phrase[:1] for phrase in phrases})))
+    return f"(?=[{initials}])(?:{'|'.join(map(re.escape, filter(None, phrases)))})" if initials else "(?!)"
