@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,9 +24,11 @@ from runlens.llm.text import or_blank
 
 # How byte-level vocabularies commonly cut a text into words before merging.
 BYTE_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# In a SentencePiece model, a word begins at the first of a run of spaces.
+_FIRST_SPACE = re.compile("▁(?<!▁▁)")
 
 # A task remembers the counts of so many words, of at most so many characters each.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 500_000, 64
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1_300_000, 64
 
 
 @dataclass(frozen=True)
@@ -106,11 +109,6 @@ class _WordCounts(dict):
         return count
 
 
-def _word_by_word(split: Callable[[str], list[str]], count_word: Callable[[str], int]) -> Callable[[str], int]:
-    counts = _WordCounts(count_word)
-    return lambda text: sum(map(counts.__getitem__, split(text)))
-
-
 def _piece_counter(model: bytes) -> Callable[[str], int]:
     """The library only opens the file and normalises text, which writes spaces as ▁."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -124,16 +122,31 @@ def _piece_counter(model: bytes) -> Callable[[str], int]:
         raise ValueError("only BPE models with byte fallback are supported")
     if any(re.search("[^▁]▁", piece) or not alphabet.issuperset(piece) for piece in ranks):
         raise ValueError("pieces must lie within one word and consist of the model's own characters")
+    joinable = {pair for piece in ranks for pair in pairwise(piece)}
 
-    def count_word(word: str) -> int:
-        symbols = len(word)
-        if not alphabet.issuperset(word):
-            # A character that the model lacks is spelt as its bytes, which never merge.
-            symbols = sum(1 if character in alphabet else len(character.encode()) for character in word)
-        return symbols - count_merges(word, ranks)
+    def runs_of(word: str) -> list[str]:
+        """No merge spans two characters that are neighbours in no piece, so ``end.`` is ``end`` and a full stop."""
+        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in joinable]
+        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
+
+    def count_run(run: str) -> int:
+        # A character that the model lacks is a run of its own, and is spelt as its bytes.
+        return len(run) - count_merges(run, ranks) if run[:1] in alphabet else len(run.encode())
+
+    def count_word(after_space: str) -> int:
+        word = f"▁{after_space}"
+        if joinable.issuperset(pairwise(word)):
+            return count_run(word)
+        first, *others = runs_of(word)
+        return words[first[1:]] + sum(map(runs.__getitem__, others))
+
+    def count_text(text: str) -> int:
+        spaced = processor.normalize(text)
+        opening, *found = _FIRST_SPACE.split(spaced) if "▁▁" in spaced else spaced.split("▁")
+        return sum(map(count_run, runs_of(opening))) + sum(map(words.__getitem__, found))
 
-    find_words = re.compile("▁+[^▁]*|[^▁]+").findall
-    return _word_by_word(lambda text: find_words(processor.normalize(text)), count_word)
+    words, runs = _WordCounts(count_word), _WordCounts(count_run)
+    return count_text
 
 
 def _byte_counter(rank_file: bytes, word_pattern: str) -> Callable[[str], int]:
@@ -144,4 +157,5 @@ def _byte_counter(rank_file: bytes, word_pattern: str) -> Callable[[str], int]:
         encoded = word.encode()
         return 1 if encoded in ranks else len(encoded) - count_merges(encoded, ranks)
 
-    return _word_by_word(regex.compile(word_pattern).findall, count_word)
+    find_words, words = regex.compile(word_pattern).findall, _WordCounts(count_word)
+    return lambda text: sum(map(words.__getitem__, find_words(text)))
