@@ -16,15 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import ColumnOrName, floor_divide
-from runlens.llm.frames import with_fields
+from runlens.llm.frames import saved_lookup, with_fields
 from runlens.llm.text import let, or_blank
+from runlens.plans import ordered
+from runlens.plans.materialize import Stages
 
 ROLE_OPEN, ROLE_CLOSE, NEXT_TURN, MESSAGE_END = "<|", "|>\n", "<|more|>", "</s>\n"
 
 # The control strings <| <s> </s> |> [INST] [/INST], as patterns for their first character and for the rest.
 _CONTROL_STRINGS = (("<", r"\||/?s>"), (r"\|", ">"), (r"\[", r"/?INST\]"))
 
-TURNS_PER_ROW = 1024
+# The turns that one row may hold, and the bytes for which a long turn counts once more towards that limit.
+TURNS_PER_ROW, BYTES_PER_TURN = 1024, 16 << 10
 
 
 def escape(text: ColumnOrName) -> Column:
@@ -42,21 +45,22 @@ def unescape(text: ColumnOrName) -> Column:
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_row: int = TURNS_PER_ROW
 ) -> DataFrame:
-    """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, segment, formatted, loss_spans, n_messages``.
+    """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, segment, is_long, formatted, loss_spans, n_messages``.
 
     ``loss_spans`` has the ``start`` (from 0) and ``length``, in code points of ``formatted``, of each turn of the
     trained role; markers are never inside a span.
 
-    A conversation is one row, with segment 0, while its turn numbers stay below ``turns_per_row``. An endless one
-    continues in further segments, so that no task has to hold all of it. Turns with equal numbers are ordered by role
-    and text, and repeated rows are all written. A null turn number comes first in segment 0, a null role or text is
-    empty, and the rows without a ``conv_id`` form one conversation. Other input columns are ignored.
+    A conversation is one row, with segment 0, however its turns are numbered. One that ``is_long``, with more than
+    ``turns_per_row`` turns, continues in further segments, so that no task has to hold all of it; no turn is ever cut.
+    Turns with equal numbers are ordered by role and text within a segment, and shared among segments by a hash.
+    Repeated rows are all written. A null turn number comes first, a null role or text is empty, and the rows without a
+    ``conv_id`` form one conversation. Other input columns are ignored, and an empty table gives no rows.
     """
     if turns_per_row < 1:
         raise ValueError("turns_per_row must be at least 1")
-    segment = F.coalesce(floor_divide(F.col("turn"), turns_per_row), F.lit(0))
-    turn = F.struct("turn", or_blank("role").alias("role"), or_blank("text").alias("text"))
-    collected = turns.groupBy("conv_id", segment.alias("segment")).agg(F.collect_list(turn).alias("turns"))
+    filled = turns.select("conv_id", "turn", or_blank("role").alias("role"), or_blank("text").alias("text"))
+    segments = _in_segments(filled, turns_per_row).groupBy("conv_id", "segment", "is_long")
+    collected = segments.agg(F.collect_list(F.struct("turn", "role", "text")).alias("turns"))
     messages = let(F.sort_array("turns"), _merge_adjacent_turns)
     return with_fields(collected, let(messages, lambda merged: _render(merged, trained_role))).drop("turns")
 
@@ -79,6 +83,26 @@ def loss_texts(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
     return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
 
 
+def _in_segments(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add ``segment`` and ``is_long``. Conversations are weighed first, and only long ones are sorted across tasks."""
+    size = F.octet_length("role") + F.octet_length("text")
+    weight = F.least(floor_divide(size, BYTES_PER_TURN) + 1, F.lit(turns_per_row))
+    weighed = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(weight).alias("weight"))
+    too_heavy = weighed.where(F.col("weight") > turns_per_row).select("long_id")
+    long_ids = saved_lookup(Stages(turns.sparkSession, "conversations"), too_heavy)
+    undivided = turns.withColumns({"segment": F.lit(0).cast("long"), "is_long": F.lit(False)})
+    if long_ids.isEmpty():
+        return undivided
+
+    is_listed = F.expr("conv_id <=> long_id")
+    # Copies of one row are told apart by the partition they came from, so that they too are shared among tasks.
+    place = F.struct("turn", F.xxhash64("role", "text"), F.spark_partition_id())
+    long = turns.withColumn("place", place).join(long_ids, is_listed, "left_semi")
+    long = ordered.running(long, ["conv_id"], ["place"], earlier=ordered.before(F.sum, weight))
+    divided = long.select(*turns.columns, floor_divide(F.zeroifnull("earlier"), turns_per_row), F.lit(True))
+    return undivided.join(long_ids, is_listed, "left_anti").union(divided)
+
+
 def _merge_adjacent_turns(turns: Column) -> Column:
     """``role, texts`` per run of one role. The fold carries only positions, so no text is copied more than once."""
 

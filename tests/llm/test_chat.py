@@ -1,6 +1,7 @@
 """Chat formatting. Every turn here is made up for the test."""
 
 import random
+from collections import Counter
 
 from runlens.llm import chat
 from tests.helpers import frame, records, rows
@@ -71,6 +72,30 @@ def test_an_endless_conversation_continues_in_segments(spark):
     assert [text for row in segments for text in row["loss"]] == [str(n) for n in range(1, 2500, 2)]
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    numbers = [-(2**63), -1, 0, 5000, 1_700_000_000_000, 2**63 - 1]
+    [row] = read_back(spark, [(1, number, "user", str(number)) for number in numbers])
+    assert [turn["text"] for turn in row["turns"]] == list(map(str, numbers))
+    assert (row["segment"], row["is_long"], row["n_messages"]) == (0, False, 1)
+
+
+def test_tied_and_repeated_turns_of_a_hot_conversation_are_divided_too(spark, as_on_a_cluster):
+    hot = [(None, 0, "user", "again")] * 130 + [(None, 1, "assistant", str(n)) for n in range(99)]
+    hot.append((None, None, "system", "first"))
+    *segments, other = read_back(spark, [*hot, (1, 0, "user", "alone")], turns_per_row=50)
+    assert [(row["segment"], len(row["turns"])) for row in segments] == list(enumerate([50, 50, 50, 50, 30]))
+    said = [turn for row in segments for turn in row["turns"]]
+    assert [turn["role"] for turn in said] == ["system"] + ["user"] * 130 + ["assistant"] * 99
+    assert Counter(turn["text"] for turn in said) == Counter(text for *_, text in hot)
+    assert all(row["is_long"] for row in segments) and not other["is_long"]
+
+
+def test_long_turns_fill_a_row_sooner(spark):
+    texts = [str(n) * 3 * chat.BYTES_PER_TURN for n in range(5)]
+    segments = read_back(spark, [(1, n, "assistant", text) for n, text in enumerate(texts)], turns_per_row=8)
+    assert [row["loss"] for row in segments] == [texts[:2], texts[2:4], texts[4:]]
+
+
 def test_a_very_long_text(spark):
     text = "</s> é " * 200_000 + "<" + "\\" * 200_000
     assert read_back(spark, [(1, 0, "assistant", text)])[0]["loss"] == [text]
@@ -78,6 +103,6 @@ def test_a_very_long_text(spark):
 
 def test_clashing_columns_and_no_rows(spark):
     turns = frame(spark, f"{TURNS}, segment int, turns int, formatted int", [(1, 0, "user", "a", 7, 7, 7)])
-    assert rows(chat.format_conversations(turns)) == [(1, 0, "<|user|>\na</s>\n", [], 1)]
+    assert rows(chat.format_conversations(turns)) == [(1, 0, False, "<|user|>\na</s>\n", [], 1)]
     assert rows(chat.format_conversations(turns.limit(0))) == []
     assert_runs_in_the_jvm(chat.format_conversations(turns))
