@@ -6,6 +6,7 @@ number of initial symbols minus the number of merges, and nothing but the ranks
 
 import base64
 import heapq
+import json
 import os
 import re
 from collections.abc import Callable, Iterator, Mapping
@@ -16,6 +17,7 @@ from pathlib import Path
 import pyarrow as pa
 import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from runlens.llm.text import or_blank
 BYTE_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # In a SentencePiece model, a word begins at the first of a run of spaces.
 _FIRST_SPACE = re.compile("▁(?<!▁▁)")
+# Where a vocabulary marks the ends of words, the character of a last byte is moved up by so many code points.
+_WORD_END_SHIFT = 0x1000
 
 # A task remembers the counts of so many words, of at most so many characters each.
 _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1_300_000, 64
@@ -33,22 +37,31 @@ _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1_300_000, 64
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a vocabulary file, and for rank files the pattern that finds words."""
+    """The content and suffix of a vocabulary file, and for rank files the pattern that finds words."""
 
     content: bytes
-    word_pattern: str | None = None
+    suffix: str
+    word_pattern: str = BYTE_WORD_PATTERN
 
     @classmethod
     def load(cls, name: str, folder: str | None = None, word_pattern: str = BYTE_WORD_PATTERN) -> "Vocabulary":
-        """Read a SentencePiece BPE ``.model`` or a ``.tiktoken`` rank file, by default from ``$TOKENIZER_DIR``."""
+        """Read a SentencePiece ``.model``, a byte-level ``.json`` or a ``.tiktoken`` rank file.
+
+        The folder is ``$TOKENIZER_DIR`` unless another is given.
+        """
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        if path.suffix not in (".model", ".tiktoken"):
+        if path.suffix not in (".model", ".json", ".tiktoken"):
             raise ValueError(f"unsupported kind of vocabulary: {name}")
-        return cls(path.read_bytes(), word_pattern if path.suffix == ".tiktoken" else None)
+        return cls(path.read_bytes(), path.suffix, word_pattern)
 
     def counter(self) -> Callable[[str], int]:
-        """A function from a text to its number of tokens. Special strings in a text are ordinary characters."""
-        return _byte_counter(self.content, self.word_pattern) if self.word_pattern else _piece_counter(self.content)
+        """A function from a text to its number of tokens.
+
+        A special string in a text is one token under a ``.json`` vocabulary, and ordinary characters under the others.
+        """
+        if self.suffix == ".tiktoken":
+            return _byte_counter(self.content, self.word_pattern)
+        return _piece_counter(self.content) if self.suffix == ".model" else _merge_list_counter(self.content)
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: ColumnOrName = "text") -> DataFrame:
@@ -68,9 +81,12 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: ColumnOrName = "
     return docs.withColumn("n_tokens", n_tokens(or_blank(text)))
 
 
-def count_merges(word: str | bytes, ranks: Mapping) -> int:
+def count_merges(word: str | bytes, ranks: Mapping, pair_ranks: Mapping | None = None) -> int:
     """How often the adjacent pair of lowest rank, the leftmost of equals, can be merged.
 
+    ``ranks`` count from 1 and go by what a pair would merge into. If it also matters where the two halves meet,
+    ``pair_ranks`` lists the pairs that may merge, and ``ranks`` holds the lowest rank of each result.
+
     Symbols are slices of the word, linked through their start positions. The heap is never searched: an entry whose
     symbols have changed since it was pushed is recognised, and skipped, when it comes up.
     """
@@ -80,10 +96,14 @@ def count_merges(word: str | bytes, ranks: Mapping) -> int:
     heapq.heapify(heap)
     merges = 0
     while heap:
-        _, start, end = heapq.heappop(heap)
+        rank, start, end = heapq.heappop(heap)
         middle = following[start]
         if middle == size or following[middle] != end:
             continue
+        if pair_ranks and (own_rank := pair_ranks.get((word[start:middle], word[middle:end]))) != rank:
+            if own_rank:
+                heapq.heappush(heap, (own_rank, start, end))
+            continue
         merges += 1
         following[start], following[middle], preceding[end] = end, size, start
         if start and (rank := rank_of(word[preceding[start] : end])):
@@ -149,6 +169,51 @@ def _piece_counter(model: bytes) -> Callable[[str], int]:
     return count_text
 
 
+def _merge_list_counter(description: bytes) -> Callable[[str], int]:
+    """The library only normalises text and cuts it into words, in which each character stands for one byte."""
+    declared = json.loads(description)
+    _require_byte_level_bpe(declared)
+    model, tokenizer = declared["model"], tokenizers.Tokenizer.from_buffer(description)
+    word_end = model.get("end_of_word_suffix") or ""
+    unmerged_words = model["vocab"] if model.get("ignore_merges") else ()
+    specials = sorted((token["content"] for token in declared["added_tokens"]), key=len, reverse=True)
+    special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+    normalise = tokenizer.normalizer.normalize_str if declared["normalizer"] else str
+    find_words = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def symbols(piece: str) -> str:
+        stem = piece.removesuffix(word_end)
+        return piece if stem == piece else stem[:-1] + chr(ord(stem[-1]) + _WORD_END_SHIFT)
+
+    merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    pair_ranks = {(left, symbols(right)): rank for rank, (left, right) in enumerate(merges, 1)}
+    ranks = {"".join(pair): pair_ranks[pair] for pair in sorted(pair_ranks, key=pair_ranks.get, reverse=True)}
+
+    def count_word(word: str) -> int:
+        return 1 if word in unmerged_words else len(word) - count_merges(symbols(word + word_end), ranks, pair_ranks)
+
+    def count_text(text: str) -> int:
+        parts = special.split(text)
+        return len(parts) - 1 + sum(words[word] for part in parts if part for word, _ in find_words(normalise(part)))
+
+    words = _WordCounts(count_word)
+    return count_text
+
+
+def _require_byte_level_bpe(declared: dict) -> None:
+    model = declared["model"]
+    ends = ("", model.get("end_of_word_suffix") or "")
+    all_bytes = {byte + end for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet() for end in ends}
+    cuts_bytes = '"ByteLevel"' in json.dumps(declared["pre_tokenizer"])
+    if "merges" not in model or not cuts_bytes or not all_bytes.issubset(model["vocab"]):
+        raise ValueError("only byte-level BPE with a token for every byte is supported")
+    if model.get("dropout") or model.get("continuing_subword_prefix"):
+        raise ValueError("dropout and prefixes for the later pieces of a word are not supported")
+    loose = ["single_word", "lstrip", "rstrip", *(["normalized"] if declared["normalizer"] else [])]
+    if any(token[option] for token in declared["added_tokens"] for option in loose):
+        raise ValueError("special tokens must match exactly as they are written")
+
+
 def _byte_counter(rank_file: bytes, word_pattern: str) -> Callable[[str], int]:
     lines = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(piece): int(rank) + 1 for piece, rank in filter(None, lines)}
