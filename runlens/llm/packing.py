@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import floor_divide, translate
+from runlens.llm.text import let
 from runlens.plans import ordered
 from runlens.plans.materialize import Stages
 
@@ -43,27 +44,24 @@ def pack_batches(docs: DataFrame, length: Column, settings: PackingSettings = Pa
     a row with 0 tokens and no bucket or batch. Repeated rows are each packed, a null id is an id like any other, and
     other input columns are ignored.
     """
-    sequences = Stages(docs.sparkSession, "sequences").save(_cut_sequences(docs, length, settings.max_length))
-    filled = sequences.where("n_tokens > 0")
-    # The histogram has at most max_length rows, however large the corpus is.
-    histogram = dict(filled.groupBy("n_tokens").count().collect())
-    boundaries = optimal_boundaries(histogram, settings.buckets) or [settings.max_length]
+    return _place(_cut_sequences(docs, length, settings.max_length), settings)
 
-    fitting = F.filter(F.lit(boundaries), lambda boundary: boundary >= F.col("n_tokens"))
-    draw = F.xxhash64(F.lit(settings.seed), "doc_id", "token_start")
-    bucketed = filled.withColumns({"bucket_length": F.array_min(fitting).cast("long"), "draw": draw})
-    numbered = ordered.number_rows(bucketed, ["bucket_length", "draw", "doc_id", "token_start", "n_tokens"])
 
-    layout = translate(F.col("bucket_length"), _bucket_layouts(histogram, boundaries, settings.batch_tokens))
-    place = F.col("row_no") - 1 - layout["first_row"]
-    placed = numbered.select(
-        *sequences.columns,
-        "bucket_length",
-        (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
-        (layout["first_batch"] + F.call_function("div", place, layout["slots"])).alias("batch_id"),
-        (place % layout["slots"]).alias("slot"),
-    )
-    return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
+def pack_tokens(
+    docs: DataFrame, tokens: Column, pad: int | str, settings: PackingSettings = PackingSettings()
+) -> DataFrame:
+    """The batches of ``pack_batches`` with their content. ``tokens`` is a document's array of identifiers or words.
+
+    Returns one row per batch: ``batch_id, bucket_length`` and, with one element per slot, ``doc_id, token_start,
+    n_tokens`` and the ``tokens``, filled up with ``pad`` to the bucket's length. A row is bounded by the token budget.
+    A document without tokens is in no batch; other odd rows are treated as in ``pack_batches``.
+    """
+    placed = _place(_cut_tokens(docs, tokens, settings.max_length), settings)
+    padded = F.concat("tokens", F.array_repeat(F.lit(pad), F.col("padding").cast("int"))).alias("tokens")
+    slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "token_start", "n_tokens", padded)))
+    batches = placed.groupBy("batch_id", "bucket_length").agg(slots.alias("slots"))
+    per_slot = (f"slots.{name}" for name in ("doc_id", "token_start", "n_tokens", "tokens"))
+    return batches.select("batch_id", "bucket_length", *per_slot)
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -100,6 +98,45 @@ def _cut_sequences(docs: DataFrame, length: Column, max_length: int) -> DataFram
     return chunks.select("doc_id", start.alias("token_start"), n_tokens.alias("n_tokens"))
 
 
+def _cut_tokens(docs: DataFrame, tokens: Column, max_length: int) -> DataFrame:
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.nullifzero(F.array_size(whole)), F.lit(max_length))
+        return F.transform(starts, lambda start: F.slice(whole, start, max_length))
+
+    return docs.select("doc_id", F.posexplode(let(tokens, cut)).alias("chunk", "tokens")).select(
+        "doc_id",
+        (F.col("chunk").cast("long") * max_length).alias("token_start"),
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.xxhash64("tokens").alias("digest"),
+        "tokens",
+    )
+
+
+def _place(sequences: DataFrame, settings: PackingSettings) -> DataFrame:
+    """Add each sequence's bucket, padding, batch and slot. All its columns but ``tokens`` break ties in the draw."""
+    sequences = Stages(sequences.sparkSession, "sequences").save(sequences)
+    filled = sequences.where("n_tokens > 0")
+    # The histogram has at most max_length rows, however large the corpus is.
+    histogram = dict(filled.groupBy("n_tokens").count().collect())
+    boundaries = optimal_boundaries(histogram, settings.buckets) or [settings.max_length]
+
+    fitting = F.filter(F.lit(boundaries), lambda boundary: boundary >= F.col("n_tokens"))
+    draw = F.xxhash64(F.lit(settings.seed), "doc_id", "token_start")
+    bucketed = filled.withColumns({"bucket_length": F.array_min(fitting).cast("long"), "draw": draw})
+    numbered = ordered.number_rows(bucketed, ["bucket_length", "draw", *sequences.drop("tokens").columns])
+
+    layout = translate(F.col("bucket_length"), _bucket_layouts(histogram, boundaries, settings.batch_tokens))
+    place = F.col("row_no") - 1 - layout["first_row"]
+    placed = numbered.select(
+        *sequences.columns,
+        "bucket_length",
+        (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
+        (layout["first_batch"] + F.call_function("div", place, layout["slots"])).alias("batch_id"),
+        (place % layout["slots"]).alias("slot"),
+    )
+    return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
+
+
 def _bucket_layouts(histogram: Mapping[int, int], boundaries: list[int], batch_tokens: int) -> dict[int, Column]:
     """For each boundary: the sequences and batches of all shorter buckets, and the slots in one of its own batches."""
     members = Counter()

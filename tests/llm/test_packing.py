@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runlens.llm import queries
-from runlens.llm.packing import PackingSettings, optimal_boundaries, pack_batches
+from runlens.llm.packing import PackingSettings, optimal_boundaries, pack_batches, pack_tokens
 from tests.helpers import frame, records, rows
 from tests.llm.corpus import sample_rows, words_of
 
@@ -82,3 +82,25 @@ def test_a_corpus_is_packed_whole_with_little_padding(spark, data_root):
     [(tokens, padded)] = rows(queries.length_batches(spark, data_root / "sf0.01").groupBy().sum("n_tokens", "padding"))
     assert tokens == sum(len(words_of(doc["text"])) for doc in sample_rows(data_root, "documents"))
     assert padded < 0.2 * tokens
+
+
+def test_batches_hold_the_planned_tokens_and_their_padding(spark, as_on_a_cluster):
+    content = {i: list(range(100 * i + 1, 100 * i + 1 + i * 7 % 23)) for i in range(60)} | {None: [5], 60: None}
+    docs = frame(spark, "doc_id long, ids array<int>", content.items())
+    settings = PackingSettings(max_length=10, buckets=3, batch_tokens=30)
+    plan = pack_batches(docs, F.array_size("ids"), settings).where("n_tokens > 0")
+    found = []
+    for batch in records(pack_tokens(docs, F.col("ids"), 0, settings)):
+        slots = zip(batch["doc_id"], batch["token_start"], batch["n_tokens"], batch["tokens"], strict=True)
+        for slot, (doc_id, start, count, tokens) in enumerate(slots):
+            assert tokens == content[doc_id][start : start + count] + [0] * (batch["bucket_length"] - count)
+            found.append((batch["batch_id"], slot, doc_id, start, count))
+    assert sorted(found) == rows(plan, "batch_id", "slot", "doc_id", "token_start", "n_tokens")
+
+
+def test_tokens_of_rows_that_share_an_id_are_each_packed_once(spark):
+    shared_id = [(1, ["a"], 7), (1, ["a"], 7), (1, ["b"], 7), (1, ["c", "d"], 7)]
+    docs = frame(spark, "doc_id long, tokens array<string>, slot int", shared_id)
+    [batch] = records(pack_tokens(docs, F.col("tokens"), "", PackingSettings(buckets=1)))
+    assert sorted(batch["tokens"]) == [["a", ""], ["a", ""], ["b", ""], ["c", "d"]]
+    assert rows(pack_tokens(docs.limit(0), F.col("tokens"), "")) == []
