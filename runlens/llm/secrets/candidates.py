@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+import ahocorasick
+
 # Words that announce a credential, and words that announce a harmless random-looking string.
 SECRET_CUES = (
     "apikey", "auth", "authorization", "bearer", "credential", "credentials", "key", "pass", "passphrase", "passwd",
@@ -90,8 +92,12 @@ class Features:
     )
 
     def __init__(self, dictionary: Iterable[str]):
-        self._words = frozenset(dictionary)
-        self._pairs = {pair for word in self._words for pair in pairwise(word)}
+        self._pairs, self._word_lengths = set(), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for word in dictionary:
+            self._pairs.update(pairwise(word))
+            if _SHORTEST_WORD <= len(word) <= _LONGEST_WORD:
+                self._word_lengths.add_word(word)
+        self._word_lengths.make_automaton()
 
     def of(self, finding: Finding) -> list[float]:
         """The values of ``NAMES``."""
@@ -122,11 +128,10 @@ class Features:
 
     def _coverage(self, value: str) -> float:
         """The greatest share of the value that dictionary words can cover without overlapping."""
-        best = [0] * (len(value) + 1)
-        for end in range(1, len(value) + 1):
-            starts = range(max(0, end - _LONGEST_WORD), end - _SHORTEST_WORD + 1)
-            with_word = (best[start] + end - start for start in starts if value[start:end] in self._words)
-            best[end] = max(best[end - 1], max(with_word, default=0))
+        best = [0]
+        for last, length in self._word_lengths.iter(value) if self._word_lengths else ():
+            best += best[-1:] * (last + 2 - len(best))
+            best[-1] = max(best[-1], best[-1 - length] + length)
         return best[-1] / max(len(value), 1)
 
 

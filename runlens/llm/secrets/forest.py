@@ -16,6 +16,9 @@ from runlens.llm.text import or_blank
 from runlens.plans.materialize import Stages, cached
 from runlens.sources.folder import Folder
 
+# Each partition draws its own bootstrap samples, so only a fixed number of them gives the same forest on any cluster.
+_TRAINING_PARTITIONS = 6
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -77,7 +80,9 @@ def train(
 
     finding = F.struct(*(or_blank(name).alias(name) for name in Finding._fields))
     labelled = findings.select(finding.alias("finding"), F.col("is_secret").cast("double").alias("label")).dropna()
-    sample = labelled.orderBy(F.xxhash64(F.lit(settings.seed), "finding", "label")).limit(settings.max_findings)
+    draw = F.xxhash64(F.lit(settings.seed), "finding", "label")
+    sample = labelled.orderBy(draw).limit(settings.max_findings)
+    sample = sample.repartition(_TRAINING_PARTITIONS, draw).sortWithinPartitions(draw)
     with cached(sample.select(array_to_vector(describe("finding")).alias("features"), "label")) as examples:
         if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
             raise ValueError("training needs findings of both kinds: true secrets and false positives")
