@@ -1,23 +1,28 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The token budget is cut into equal blocks, which are handed to the sources like seats in a parliament: each goes to the
-source with the highest quotient ``target / (2 * blocks so far + 1)``. Consecutive blocks make up a shard, so every
-shard has whole-number quotas, and training may stop after any shard with the mix still in proportion.
+Blocks of a fixed number of tokens are handed to the sources like seats in a parliament: each goes to the source with
+the highest quotient ``target / (2 * blocks so far + 1)``, until every source has its target. A source's last block may
+be partial. Consecutive blocks make up a shard, so every shard has whole-number quotas, and training may stop after any
+shard with the mix still in proportion. A larger corpus has more blocks and more shards.
 
 A source fills its blocks from its documents, laid end to end in a seeded order and started again when they run out.
 """
 
-import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import floor_divide
-from runlens.llm.frames import saved_lookup
+from runlens.llm.frames import saved_lookup, shuffle_partitions
 from runlens.plans import ordered
 from runlens.plans.materialize import Stages
 
+_DOCUMENT_COLUMNS = ("doc_id", "key.source", "size", "source_size", "target", "taken")
+# A source's blocks are listed in runs of this length, so that a large source is shared among tasks.
+_BLOCKS_PER_RUN = 256
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -26,30 +31,58 @@ class MixSettings:
     # The budget as a multiple of all tokens, and how often one document may be used.
     budget_share: float = 1.0
     max_repeats: int = 2
-    shards: int = 64
+    block_tokens: int = 1024
     blocks_per_shard: int = 1024
     seed: int = 0
 
     def __post_init__(self):
-        if self.budget_share < 0 or min(self.max_repeats, self.shards, self.blocks_per_shard) < 1:
-            raise ValueError("the budget must not be negative, and repeats, shards and blocks must be at least 1")
+        if self.budget_share < 0 or min(self.max_repeats, self.block_tokens, self.blocks_per_shard) < 1:
+            raise ValueError("the budget must not be negative, and repeats, block and shard sizes must be at least 1")
 
 
 @dataclass(frozen=True)
 class Mix:
     """A planned mix. Its tables are computed when they are used."""
 
-    seed: int
-    block_tokens: int
-    # One row per input row: doc_id, source, size, source_size, target, and the tokens `taken`, repeats counted.
-    documents: DataFrame
-    # shard, source, blocks.
-    quotas: DataFrame
-    # What to read into each block: shard, block, source, doc_id, epoch, token_start, n_tokens.
-    pieces: DataFrame
+    settings: MixSettings
+    # The rows of `documents`, with their draw, their offset in the source, and the tokens `allowed` to the source.
+    laid_out: DataFrame
+    # key, target, allowed.
+    sources: DataFrame
     # key, epochs, last_draw: how often each source is used whole, and up to which draw it is used once more.
     cut_offs: DataFrame
 
+    @property
+    def block_tokens(self) -> int:
+        """The tokens in a full block."""
+        return self.settings.block_tokens
+
+    @property
+    def documents(self) -> DataFrame:
+        """Per input row: ``doc_id, source, size, source_size, target``, and the tokens ``taken``, repeats counted."""
+        return self.laid_out.select(*_DOCUMENT_COLUMNS)
+
+    @property
+    def scheduled_documents(self) -> DataFrame:
+        """``documents`` with the ``first_shard`` that reads each, which is null if nothing of it is taken."""
+        starts = self.laid_out.withColumn("source_block", floor_divide(F.col("offset"), self.block_tokens))
+        first_shard = F.when(F.col("taken") > 0, F.col("shard")).alias("first_shard")
+        return starts.join(self._blocks, ["key", "source_block"], "left").select(*_DOCUMENT_COLUMNS, first_shard)
+
+    @property
+    def quotas(self) -> DataFrame:
+        """``shard, source, blocks``. A partial block counts as one."""
+        return self._blocks.groupBy("shard", "key.source").agg(F.count("*").alias("blocks"))
+
+    @property
+    def pieces(self) -> DataFrame:
+        """What to read into each block: ``shard, block, source, doc_id, epoch, token_start, n_tokens``."""
+        return _pieces(self.laid_out, self._blocks, self.block_tokens, self.settings.max_repeats)
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        return apportion(self.sources, self.block_tokens, self.settings.blocks_per_shard)
+
 
 def measure_documents(docs: DataFrame, size: Column) -> DataFrame:
     """Save ``doc_id, source, size``, which is all that planning needs. A null or negative size is 0."""
@@ -61,7 +94,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     """Plan a mix of the rows of ``measure_documents``, given a ``weight`` per ``source``.
 
     The budget is shared by weight. No target exceeds ``max_repeats`` times its source; the excess is shared again
-    among the others. A source gets within about one block of its target, and at most one of its documents is cut.
+    among the others. Every source gets its target, rounded to a whole token, and at most one of its documents is cut.
 
     Null is a source like any other. A source without a positive weight gets nothing, and of several weights the
     greatest counts. Equal quotients go to the first source by name. Repeated rows are separate documents, documents
@@ -69,47 +102,40 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     """
     stages = Stages(sizes.sparkSession, "mix")
     docs = sizes.select(_source_key(), "doc_id", "size", _draw(settings.seed))
-    targets, budget = stages.save_and_measure(_targets(docs, weights, settings), F.round(F.sum("target")))
-    block_tokens = max(1, math.ceil(budget / (settings.shards * settings.blocks_per_shard)))
-    blocks = apportion(targets, round(budget / block_tokens), block_tokens, settings.shards)
-
-    won = blocks.groupBy("key").agg((F.count("*") * block_tokens).alias("won"))
-    allowed = F.least(F.coalesce("won", F.lit(0)), "capacity").alias("allowed")
-    sources = saved_lookup(stages, targets.join(won, "key", "left").select("key", "source_size", "target", allowed))
+    allowed = F.least(F.round("target").cast("long"), "capacity").alias("allowed")
+    sources = stages.save(_targets(docs, weights, settings).select("key", "source_size", "target", allowed))
     laid_out = ordered.running(docs, ["key"], ["draw", "doc_id", "size"], offset=ordered.before(F.sum, "size"))
-    laid_out = laid_out.fillna({"offset": 0}).join(sources, "key")
+    laid_out = laid_out.fillna({"offset": 0}).join(saved_lookup(stages, sources), "key")
 
     whole_epochs = F.expr("allowed div source_size")
     in_last_epoch = F.expr("greatest(0, least(size, allowed % source_size - offset))")
     taken = F.when(F.col("size") > 0, whole_epochs * F.col("size") + in_last_epoch).otherwise(0)
     last_draw = F.max(F.when(2 * in_last_epoch >= F.col("size"), F.col("draw"))).alias("last_draw")
     return Mix(
-        settings.seed,
-        block_tokens,
-        laid_out.select("doc_id", "key.source", "size", "source_size", "target", taken.alias("taken")),
-        blocks.groupBy("shard", "key.source").agg(F.count("*").alias("blocks")),
-        _pieces(laid_out, blocks, block_tokens, settings.max_repeats),
+        settings,
+        laid_out.withColumn("taken", taken),
+        sources,
         laid_out.where("size > 0").groupBy("key").agg(F.max(whole_epochs).alias("epochs"), last_draw),
     )
 
 
-def apportion(targets: DataFrame, n_blocks: int, block_tokens: int, shards: int) -> DataFrame:
-    """Hand out ``n_blocks`` by highest quotients, given each ``key``'s ``target`` and ``capacity`` in tokens.
+def apportion(sources: DataFrame, block_tokens: int, blocks_per_shard: int) -> DataFrame:
+    """Hand out blocks by highest quotients of ``target``, until each ``key`` has room for its ``allowed`` tokens.
 
     Returns ``key, source_block, block, shard``: a block's number within its source and within the mix, from 0.
     """
-    # With half a block as the divisor, the sources' rounded shares and one more each exceed the blocks on offer, so
-    # no later quotient can win.
-    bids = F.least(F.floor(2 * F.col("target") / block_tokens) + 2, F.ceil(F.col("capacity") / block_tokens))
+    last, first = floor_divide(F.col("allowed") - 1, block_tokens), F.col("first_of_run")
     quotients = (
-        targets.where("target > 0")
-        .select("key", "target", F.explode(F.sequence(F.lit(0), bids - 1)).alias("source_block"))
-        .withColumn("quotient", F.col("target") / (2 * F.col("source_block") + 1))
+        sources.where("allowed > 0")
+        .withColumn("first_of_run", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_PER_RUN))))
+        .repartition(shuffle_partitions(sources), "key", "first_of_run")
+        .withColumn("source_block", F.explode(F.sequence(first, F.least(first + _BLOCKS_PER_RUN - 1, last))))
+        .select("key", "source_block", (F.col("target") / (2 * F.col("source_block") + 1)).alias("quotient"))
     )
     ranked = ordered.number_rows(quotients, [ordered.descending("quotient"), "key.source"])
     block = F.col("row_no") - 1
-    shard = floor_divide(block * shards, max(n_blocks, 1))
-    return ranked.where(block < n_blocks).select("key", "source_block", block.alias("block"), shard.alias("shard"))
+    shard = floor_divide(block, blocks_per_shard)
+    return ranked.select("key", "source_block", block.alias("block"), shard.alias("shard"))
 
 
 def repeat_documents(docs: DataFrame, mix: Mix, has_tokens: Column) -> DataFrame:
@@ -118,7 +144,7 @@ def repeat_documents(docs: DataFrame, mix: Mix, has_tokens: Column) -> DataFrame
     A row's draw follows from its id, so one cut-off per source decides, and the texts need not meet the planned
     documents in a shuffle. Rows that share their id and source are all repeated alike. Other columns stay as they are.
     """
-    rows = docs.where(has_tokens).select(_source_key(), _draw(mix.seed), F.struct("*").alias("row"))
+    rows = docs.where(has_tokens).select(_source_key(), _draw(mix.settings.seed), F.struct("*").alias("row"))
     chosen = rows.join(saved_lookup(Stages(docs.sparkSession, "cut-offs"), mix.cut_offs), "key")
     copies = F.expr("int(epochs) + if(draw <= last_draw, 1, 0)")
     return chosen.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

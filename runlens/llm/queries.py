@@ -49,9 +49,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of one and a half times the corpus takes."""
+    """How many words of each document a mix of one and a half times the corpus takes, and from which shard on."""
     mix = rotating_mix(read_corpus(spark, data_dir, "documents"))
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.scheduled_documents.select("doc_id", "size", "source_size", "target", "taken", "source", "first_shard")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Source mixing."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -33,12 +34,14 @@ def reshared_targets(sizes, weights, share, repeats):
 def test_quotas_follow_the_highest_quotients_shard_by_shard(spark, as_on_a_cluster):
     weights = {"a": 53, "b": 24, "c": 23}
     docs = [(i, "abc"[i % 3], 100) for i in range(30)]
-    mix = plan(spark, docs, weights, budget_share=0.7, shards=3, blocks_per_shard=7)
+    mix = plan(spark, docs, weights, budget_share=0.7, block_tokens=100, blocks_per_shard=7)
     won, expected = Counter(), Counter()
     for block in range(21):
         winner = max(weights, key=lambda name: Fraction(weights[name], 2 * won[name] + 1))
         won[winner] += 1
         expected[block // 7, winner] += 1
+    # Of the targets 1113, 504 and 483, the first two end in a further, partial block.
+    expected.update([(3, "a"), (3, "b")])
     assert mix.block_tokens == 100
     assert rows(mix.quotas) == sorted((*key, blocks) for key, blocks in expected.items())
     assert rows(mix.quotas.where("shard = 0"), "source", "blocks") == [("a", 3), ("b", 2), ("c", 2)]
@@ -46,8 +49,8 @@ def test_quotas_follow_the_highest_quotients_shard_by_shard(spark, as_on_a_clust
 
 def test_equal_quotients_go_to_the_first_name(spark):
     docs = [(1, "b", 10), (2, None, 10), (3, "a", 10)]
-    mix = plan(spark, docs, dict.fromkeys(["a", "b", None], 1), shards=1, blocks_per_shard=2)
-    assert rows(mix.quotas) == [(0, "a", 1), (0, "b", 1)]
+    mix = plan(spark, docs, dict.fromkeys(["a", "b", None], 1), block_tokens=15, blocks_per_shard=2)
+    assert rows(mix.quotas) == [(0, "a", 1), (0, "b", 1), (1, None, 1)]
 
 
 def test_targets_blocks_and_pieces_agree_with_a_hot_and_a_null_source(spark, as_on_a_cluster):
@@ -56,7 +59,7 @@ def test_targets_blocks_and_pieces_agree_with_a_hot_and_a_null_source(spark, as_
     docs = [(i, *chance.choices(list(weights), [60, 2, 15, 23]), chance.randint(0, 900)) for i in range(1500)]
     sizes = {name: sum(size for _, source, size in docs if source == name) for name in weights}
     targets = reshared_targets(sizes, weights, 1.1, 2)
-    settings = {"budget_share": 1.1, "shards": 4, "blocks_per_shard": 100}
+    settings = {"budget_share": 1.1, "block_tokens": math.ceil(sum(targets.values()) / 400), "blocks_per_shard": 100}
     mix = plan(spark, docs, weights, **settings)
 
     taken = Counter()
@@ -65,7 +68,7 @@ def test_targets_blocks_and_pieces_agree_with_a_hot_and_a_null_source(spark, as_
         assert 0 <= row["taken"] <= 2 * row["size"]
         taken[row["source"]] += row["taken"]
     assert len(planned) == len(docs) and targets["small"] == 2 * sizes["small"]
-    assert all(abs(taken[name] - targets[name]) <= mix.block_tokens for name in weights)
+    assert all(abs(taken[name] - targets[name]) <= 0.5 for name in weights)
     assert sum(row["taken"] % row["size"] > 0 for row in planned if row["size"]) <= len(weights)
 
     used = mix.documents.where("taken > 0")
@@ -73,6 +76,8 @@ def test_targets_blocks_and_pieces_agree_with_a_hot_and_a_null_source(spark, as_
     filled = [tokens for _, tokens in rows(mix.pieces.groupBy("block").sum("n_tokens"))]
     assert max(filled) == mix.block_tokens and sum(tokens < mix.block_tokens for tokens in filled) <= len(weights)
     assert_runs_in_the_jvm(mix.pieces)
+    first_shards = dict(rows(mix.pieces.groupBy("doc_id").min("shard")))
+    assert rows(mix.scheduled_documents, "doc_id", "first_shard") == [(i, first_shards.get(i)) for i, *_ in docs]
 
     repeated = repeat_documents(frame(spark, SIZES, docs), mix, F.col("size") > 0)
     uses = {row["doc_id"]: (2 * row["taken"] + row["size"]) // (2 * row["size"]) for row in planned if row["size"]}
@@ -86,7 +91,21 @@ def test_targets_blocks_and_pieces_agree_with_a_hot_and_a_null_source(spark, as_
 def test_a_budget_beyond_all_capacity_takes_every_repeat(spark):
     mix = plan(spark, [(1, "a", 7), (2, "b", 10**12)], {"a": 1, "b": 1}, budget_share=5, max_repeats=3)
     assert rows(mix.documents, "doc_id", "target") == [(1, 21.0), (2, 3e12)]
-    assert rows(mix.documents.where("doc_id = 2"), "taken") == [(pytest.approx(3e12, abs=mix.block_tokens),)]
+    assert rows(mix.documents, "doc_id", "taken") == [(1, 21), (2, 3 * 10**12)]
+
+
+def test_small_sources_beside_a_huge_one_get_their_whole_target(spark):
+    docs = [(1, "tiny", 3), (2, None, 5241), (3, "small", 80_000), (4, "huge", 5 * 10**9)]
+    mix = plan(spark, docs, {source: 1 for _, source, _ in docs}, budget_share=1.5)
+    assert rows(mix.documents, "doc_id", "taken")[:3] == [(1, 6), (2, 10_482), (3, 160_000)]
+    repeated = repeat_documents(frame(spark, SIZES, docs), mix, F.col("size") > 0)
+    assert [i for (i,) in rows(repeated, "doc_id")] == [1, 1, 2, 2, 3, 3, 4]
+
+
+def test_a_large_corpus_has_more_blocks_and_not_larger_ones(spark):
+    mix = plan(spark, [(1, "a", 100 * 1024 * 1024), (2, "b", 7)], {"a": 1, "b": 1}, max_repeats=1)
+    assert rows(mix.pieces.groupBy("source", "n_tokens").count()) == [("a", 1024, 102_400), ("b", 7, 1)]
+    assert rows(mix.quotas) == [*((shard, "a", 1024) for shard in range(100)), (100, "b", 1)]
 
 
 def test_nulls_repeated_rows_and_sources_without_weight(spark):
