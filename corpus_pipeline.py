@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence, with its place in a batch. A repeated document is packed each time."""
-    return queries.word_batches(docs)
+    """One row per batch, with the padded words of its sequences. A repeated document is packed each time."""
+    return queries.filled_word_batches(docs)
 
 
 STAGES = [

@@ -48,20 +48,36 @@ def pack_batches(docs: DataFrame, length: Column, settings: PackingSettings = Pa
 
 
 def pack_tokens(
-    docs: DataFrame, tokens: Column, pad: int | str, settings: PackingSettings = PackingSettings()
+    docs: DataFrame,
+    tokens: Column,
+    pad: int | str,
+    settings: PackingSettings = PackingSettings(),
+    are_words: bool = False,
 ) -> DataFrame:
     """The batches of ``pack_batches`` with their content. ``tokens`` is a document's array of identifiers or words.
 
     Returns one row per batch: ``batch_id, bucket_length`` and, with one element per slot, ``doc_id, token_start,
     n_tokens`` and the ``tokens``, filled up with ``pad`` to the bucket's length. A row is bounded by the token budget.
     A document without tokens is in no batch; other odd rows are treated as in ``pack_batches``.
+
+    The places are planned without the tokens, which are read again to fill them, so ``docs`` and ``tokens`` must give
+    the same result each time. Tokens that ``are_words``, never null and without spaces, are shuffled as one string per
+    sequence, which takes much less disk than an array.
     """
-    placed = _place(_cut_tokens(docs, tokens, settings.max_length), settings)
-    padded = F.concat("tokens", F.array_repeat(F.lit(pad), F.col("padding").cast("int"))).alias("tokens")
-    slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "token_start", "n_tokens", padded)))
-    batches = placed.groupBy("batch_id", "bucket_length").agg(slots.alias("slots"))
-    per_slot = (f"slots.{name}" for name in ("doc_id", "token_start", "n_tokens", "tokens"))
-    return batches.select("batch_id", "bucket_length", *per_slot)
+    sequences = _cut_tokens(docs, tokens, settings.max_length, are_words)
+    # As text, the key also matches where the id is null. Copies of a sequence share one row of content.
+    key = F.struct("doc_id", "token_start", "n_tokens", "digest").cast("string").alias("key")
+    contents = sequences.select(key, "tokens").dropDuplicates(["key"])
+    placed = _place(sequences.drop("tokens"), settings).select("*", key).join(contents.hint("merge"), "key")
+    slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "token_start", "n_tokens", "padding", "tokens")))
+    batches = placed.repartition("batch_id").groupBy("batch_id", "bucket_length").agg(slots.alias("slots"))
+
+    def padded(slot: Column) -> Column:
+        content = F.split(slot["tokens"], " ") if are_words else slot["tokens"]
+        return F.concat(content, F.array_repeat(F.lit(pad), slot["padding"].cast("int")))
+
+    per_slot = (f"slots.{name}" for name in ("doc_id", "token_start", "n_tokens"))
+    return batches.select("batch_id", "bucket_length", *per_slot, F.transform("slots", padded).alias("tokens"))
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -98,22 +114,24 @@ def _cut_sequences(docs: DataFrame, length: Column, max_length: int) -> DataFram
     return chunks.select("doc_id", start.alias("token_start"), n_tokens.alias("n_tokens"))
 
 
-def _cut_tokens(docs: DataFrame, tokens: Column, max_length: int) -> DataFrame:
+def _cut_tokens(docs: DataFrame, tokens: Column, max_length: int, are_words: bool) -> DataFrame:
     def cut(whole: Column) -> Column:
         starts = F.sequence(F.lit(1), F.nullifzero(F.array_size(whole)), F.lit(max_length))
         return F.transform(starts, lambda start: F.slice(whole, start, max_length))
 
+    content = F.array_join("tokens", " ") if are_words else F.col("tokens")
     return docs.select("doc_id", F.posexplode(let(tokens, cut)).alias("chunk", "tokens")).select(
         "doc_id",
         (F.col("chunk").cast("long") * max_length).alias("token_start"),
         F.size("tokens").cast("long").alias("n_tokens"),
-        F.xxhash64("tokens").alias("digest"),
-        "tokens",
+        # The hash of an array passes over nulls, but its text shows where they are.
+        F.xxhash64("tokens", content.cast("string")).alias("digest"),
+        content.alias("tokens"),
     )
 
 
 def _place(sequences: DataFrame, settings: PackingSettings) -> DataFrame:
-    """Add each sequence's bucket, padding, batch and slot. All its columns but ``tokens`` break ties in the draw."""
+    """Add each sequence's bucket, padding, batch and slot. All its columns break ties in the draw."""
     sequences = Stages(sequences.sparkSession, "sequences").save(sequences)
     filled = sequences.where("n_tokens > 0")
     # The histogram has at most max_length rows, however large the corpus is.
@@ -123,7 +141,7 @@ def _place(sequences: DataFrame, settings: PackingSettings) -> DataFrame:
     fitting = F.filter(F.lit(boundaries), lambda boundary: boundary >= F.col("n_tokens"))
     draw = F.xxhash64(F.lit(settings.seed), "doc_id", "token_start")
     bucketed = filled.withColumns({"bucket_length": F.array_min(fitting).cast("long"), "draw": draw})
-    numbered = ordered.number_rows(bucketed, ["bucket_length", "draw", *sequences.drop("tokens").columns])
+    numbered = ordered.number_rows(bucketed, ["bucket_length", "draw", *sequences.columns])
 
     layout = translate(F.col("bucket_length"), _bucket_layouts(histogram, boundaries, settings.batch_tokens))
     place = F.col("row_no") - 1 - layout["first_row"]

@@ -13,7 +13,7 @@ from runlens.llm.jaccard.join import components
 from runlens.llm.jaccard.shingles import Similarity
 from runlens.llm.secrets.scan import scan_documents
 from runlens.llm.secrets.starter import starter_model
-from runlens.llm.text import count_words, or_blank
+from runlens.llm.text import count_words, or_blank, words
 from runlens.session import configure, scratch_folder
 from runlens.sources.folder import Folder
 from runlens.sources.tables import table_path
@@ -110,6 +110,12 @@ def word_batches(docs: DataFrame) -> DataFrame:
     return packing.pack_batches(docs, count_words("text"), packing.PackingSettings(max_length=CONTEXT_TOKENS))
 
 
+def filled_word_batches(docs: DataFrame) -> DataFrame:
+    """The batches of ``word_batches`` with their words, padded with the empty string, which is never a word."""
+    settings = packing.PackingSettings(max_length=CONTEXT_TOKENS)
+    return packing.pack_tokens(docs, words("text"), "", settings, are_words=True)
+
+
 def _page_text() -> Column:
     """Roughly what a reader sees of ``html`` outside the page's frame, with a line per paragraph."""
     framing = r"(?is)<(head|script|style|nav|footer|h[1-6])\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"

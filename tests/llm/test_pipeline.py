@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from tests.helpers import frame, records, rows
-from tests.llm.corpus import DOCUMENTS, prose, words_of
+from tests.llm.corpus import DOCUMENTS, documents, prose, words_of
 
 CLASHING = ("kept", "clean_text", "component_id", "secrets", "size", "row", "n_tokens")
 
@@ -41,7 +41,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [i for (i,) in rows(mixed, "doc_id")] == [None, None, 1, 1, 4, 4, 8]
     assert all(row["text"] == final[row["doc_id"]] and row["n_chars"] == len(row["text"]) for row in chosen)
     assert all(row[name] == "mine" for row in chosen for name in CLASHING)
-    assert sum(row["n_tokens"] for row in records(packed)) == sum(len(words_of(row["text"])) for row in chosen)
+    assert sum(sum(row["n_tokens"]) for row in records(packed)) == sum(len(words_of(row["text"])) for row in chosen)
+
+
+def test_the_last_stage_holds_every_word_of_every_copy(spark):
+    long = prose(6, 5000)
+    docs = documents(spark, [long, "two words", None])
+    batches = records(corpus_pipeline.STAGES[-1][1](spark, docs.union(docs), ""))
+    found = [slot for row in batches for slot in zip(row["doc_id"], row["token_start"], row["tokens"], strict=True)]
+    expected = [(0, 0, words_of(long)[:4096]), (0, 4096, words_of(long)[4096:]), (1, 0, ["two", "words"])]
+    assert sorted(found) == sorted(2 * expected)
 
 
 def test_no_documents(spark, tmp_path):
