@@ -28,6 +28,8 @@ _CONTROL_STRINGS = (("<", r"\||/?s>"), (r"\|", ">"), (r"\[", r"/?INST\]"))
 
 # The turns that one row may hold, and the bytes for which a long turn counts once more towards that limit.
 TURNS_PER_ROW, BYTES_PER_TURN = 1024, 16 << 10
+# Whether a segment starts, and whether it ends, in the middle of a message.
+_EDGES = ("starts_inside", "ends_inside")
 
 
 def escape(text: ColumnOrName) -> Column:
@@ -52,7 +54,8 @@ def format_conversations(
 
     A conversation is one row, with segment 0, however its turns are numbered. One that ``is_long``, with more than
     ``turns_per_row`` turns, continues in further segments, so that no task has to hold all of it; no turn is ever cut.
-    Turns with equal numbers are ordered by role and text within a segment, and shared among segments by a hash.
+    Joined in order, the segments are exactly the undivided text: a message that crosses an edge is divided after a
+    ``<|more|>``, and is counted where it begins. Turns with equal numbers are ordered by role and text.
     Repeated rows are all written. A null turn number comes first, a null role or text is empty, and the rows without a
     ``conv_id`` form one conversation. Other input columns are ignored, and an empty table gives no rows.
     """
@@ -60,13 +63,19 @@ def format_conversations(
         raise ValueError("turns_per_row must be at least 1")
     filled = turns.select("conv_id", "turn", or_blank("role").alias("role"), or_blank("text").alias("text"))
     segments = _in_segments(filled, turns_per_row).groupBy("conv_id", "segment", "is_long")
-    collected = segments.agg(F.collect_list(F.struct("turn", "role", "text")).alias("turns"))
+    collected = segments.agg(
+        F.collect_list(F.struct("turn", "role", "text")).alias("turns"), *(F.max(edge).alias(edge) for edge in _EDGES)
+    )
     messages = let(F.sort_array("turns"), _merge_adjacent_turns)
-    return with_fields(collected, let(messages, lambda merged: _render(merged, trained_role))).drop("turns")
+    rendered = let(messages, lambda merged: _render(merged, trained_role, *map(F.col, _EDGES)))
+    return with_fields(collected, rendered).drop("turns", *_EDGES)
 
 
 def parse_turns(formatted: ColumnOrName) -> Column:
-    """The ``role, text`` of every turn of a formatted conversation, as they were before formatting."""
+    """The ``role, text`` of every turn of a formatted conversation, as they were before formatting.
+
+    Join the segments of a long conversation first: a message names its role only where it begins.
+    """
 
     def turns_of(message: Column) -> Column:
         header = F.substring_index(F.substr(message, F.lit(len(ROLE_OPEN) + 1)), ROLE_CLOSE, 1)
@@ -90,16 +99,25 @@ def _in_segments(turns: DataFrame, turns_per_row: int) -> DataFrame:
     weighed = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(weight).alias("weight"))
     too_heavy = weighed.where(F.col("weight") > turns_per_row).select("long_id")
     long_ids = saved_lookup(Stages(turns.sparkSession, "conversations"), too_heavy)
-    undivided = turns.withColumns({"segment": F.lit(0).cast("long"), "is_long": F.lit(False)})
+    flags = dict.fromkeys(("is_long", *_EDGES), F.lit(False))
+    undivided = turns.withColumns({"segment": F.lit(0).cast("long"), **flags})
     if long_ids.isEmpty():
         return undivided
 
     is_listed = F.expr("conv_id <=> long_id")
     # Copies of one row are told apart by the partition they came from, so that they too are shared among tasks.
-    place = F.struct("turn", F.xxhash64("role", "text"), F.spark_partition_id())
-    long = turns.withColumn("place", place).join(long_ids, is_listed, "left_semi")
-    long = ordered.running(long, ["conv_id"], ["place"], earlier=ordered.before(F.sum, weight))
-    divided = long.select(*turns.columns, floor_divide(F.zeroifnull("earlier"), turns_per_row), F.lit(True))
+    # Inside a struct, a null turn number comes first.
+    keys = {"number": F.struct("turn"), "origin": F.spark_partition_id()}
+    long = turns.withColumns(keys).join(long_ids, is_listed, "left_semi")
+    order = ["number", "role", "text", "origin"]
+    long = ordered.running(long, ["conv_id"], order, earlier=ordered.before(F.sum, weight)).fillna({"earlier": 0})
+    long = long.drop(*keys).withColumn("segment", floor_divide(F.col("earlier"), turns_per_row))
+
+    speaker = F.struct("earlier", "segment", "role")
+    neighbours = {"previous": ordered.before(F.max, speaker), "next": ordered.after(F.min, speaker)}
+    long = ordered.running(long, ["conv_id"], ["earlier"], **neighbours)
+    edges = (F.expr(f"{other}.role <=> role AND {other}.segment != segment") for other in neighbours)
+    divided = long.select(*turns.columns, "segment", F.lit(True), *edges)
     return undivided.join(long_ids, is_listed, "left_anti").union(divided)
 
 
@@ -121,16 +139,18 @@ def _merge_adjacent_turns(turns: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), F.array(F.lit(0)), note_change, cut)
 
 
-def _render(messages: Column, trained_role: str) -> Column:
-    def pieces_of(message: Column) -> Column:
+def _render(messages: Column, trained_role: str, starts_inside: Column, ends_inside: Column) -> Column:
+    def pieces_of(message: Column, number: Column) -> Column:
         """Each turn's text, with the markers before and after it."""
         header = F.concat(F.lit(ROLE_OPEN), escape(message["role"]), F.lit(ROLE_CLOSE))
+        opening = F.when(starts_inside & (number == 0), "").otherwise(header)
+        closing = F.when(ends_inside & (number == F.size(messages) - 1), NEXT_TURN).otherwise(MESSAGE_END)
         return F.transform(
             message["texts"],
             lambda text, place: F.struct(
-                F.when(place == 0, header).otherwise(NEXT_TURN).alias("before"),
+                F.when(place == 0, opening).otherwise(NEXT_TURN).alias("before"),
                 escape(text).alias("text"),
-                F.when(place == F.size(message["texts"]) - 1, MESSAGE_END).otherwise("").alias("after"),
+                F.when(place == F.size(message["texts"]) - 1, closing).otherwise("").alias("after"),
                 (message["role"] == trained_role).alias("trained"),
             ),
         )
@@ -149,7 +169,7 @@ def _render(messages: Column, trained_role: str) -> Column:
         return F.struct(
             F.array_join(written, "").alias("formatted"),
             F.aggregate(pieces, nothing, advance)["spans"].alias("loss_spans"),
-            F.size(messages).cast("long").alias("n_messages"),
+            (F.size(messages) - starts_inside.cast("long")).alias("n_messages"),
         )
 
     return let(F.flatten(F.transform(messages, pieces_of)), assemble)

@@ -17,6 +17,11 @@ def read_back(spark, turns, **options):
     return records(formatted.withColumns(parsed).orderBy("conv_id", "segment"))
 
 
+def joined_turns(spark, segments):
+    whole = frame(spark, "formatted string", [("".join(row["formatted"] for row in segments),)])
+    return records(whole.select(chat.parse_turns("formatted").alias("turns")))[0]["turns"]
+
+
 def test_turns_are_sorted_merged_and_masked(spark):
     said = [(3, "assistant", "Yes."), (0, "user", "Hi 😀"), (1, "user", "There?"), (10, "assistant", "Go on.")]
     turns = [(1, *turn) for turn in said]
@@ -83,13 +88,26 @@ def test_tied_and_repeated_turns_of_a_hot_conversation_are_divided_too(spark, as
     hot = [(None, 0, "user", "again")] * 130 + [(None, 1, "assistant", str(n)) for n in range(99)]
     hot.append((None, None, "system", "first"))
     *segments, other = read_back(spark, [*hot, (1, 0, "user", "alone")], turns_per_row=50)
-    assert [(row["segment"], len(row["turns"])) for row in segments] == list(enumerate([50, 50, 50, 50, 30]))
-    said = [turn for row in segments for turn in row["turns"]]
+    ends = [(row["segment"], sum(map(row["formatted"].count, (chat.NEXT_TURN, chat.MESSAGE_END)))) for row in segments]
+    assert ends == list(enumerate([50, 50, 50, 50, 30]))
+    said = joined_turns(spark, segments)
     assert [turn["role"] for turn in said] == ["system"] + ["user"] * 130 + ["assistant"] * 99
     assert Counter(turn["text"] for turn in said) == Counter(text for *_, text in hot)
     assert all(row["is_long"] for row in segments) and not other["is_long"]
 
 
+def test_segments_join_to_the_undivided_text_under_ties_and_long_runs(spark, as_on_a_cluster):
+    chance = random.Random(6)
+    roles, texts = ["user", "assistant", "more", None], [*FRAGMENTS, "", None]
+    turns = [(i, chance.choice([None, 0, 1]), chance.choice(roles), chance.choice(texts)) for i in [None, 1] * 120]
+    divided = read_back(spark, turns, turns_per_row=7)
+    for whole in read_back(spark, turns):
+        segments = [row for row in divided if row["conv_id"] == whole["conv_id"]]
+        assert len(segments) == 18 and "".join(row["formatted"] for row in segments) == whole["formatted"]
+        assert sum(row["n_messages"] for row in segments) == whole["n_messages"]
+        assert [text for row in segments for text in row["loss"]] == whole["loss"]
+
+
 def test_long_turns_fill_a_row_sooner(spark):
     texts = [str(n) * 3 * chat.BYTES_PER_TURN for n in range(5)]
     segments = read_back(spark, [(1, n, "assistant", text) for n, text in enumerate(texts)], turns_per_row=8)
