@@ -1,6 +1,6 @@
 """General column helpers."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body and its lambdas mention it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null where it is the empty string."""
     return F.nullif(text, F.lit(""))

@@ -3,27 +3,39 @@
 Exports hold cut-off, mistyped and malformed JSON. ``parse`` accepts exactly RFC 8259, and the accessors give null
 for a field of the wrong type instead of converting it, so ``"7"`` is never read as 7, nor 7 as ``"7"``.
 Paths look like ``$.folder.name``; ``$`` is the value itself.
+
+The first pass refuses *extreme* texts: those with a number of 1,000 digits, a key of 50,000 characters, or so many
+levels that Spark's recursive variant functions could overflow the stack. Such a text, and no other, is checked as
+source text and parsed again with stand-ins for what is extreme in it. That second pass is a branch of the same
+expression, so no row is read twice or leaves the JVM.
 """
 
 import uuid
+from functools import cache
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import VariantType
 
-from runlens.functions import extreme_json
-from runlens.functions.columns import ColumnOrName, evaluate_once, or_empty
+from runlens.functions import json_source
+from runlens.functions.columns import ColumnOrName, evaluate_once, let, or_empty
 from runlens.functions.times import parse_iso
 from runlens.session import configure
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_PARSER_OPTIONS = json_source.STRICT | {"maxNestingDepth": "128"}
+# No text or token shorter than this is extreme, and no key of fewer code points than that.
+_SHORTEST_EXTREME = 250
+_SHORTEST_LONG_KEY = 25_000
+# How many levels of an extreme text are parsed, unless the caller says otherwise.
+_PARSED_LEVELS = 100
 
 # Source text that a variant cannot hold exactly travels in it as a stand-in: an object with only this key, which no
 # input can guess. `text` puts the source back.
 _STAND_IN_KEY = uuid.uuid4().hex
 _STAND_IN = f'{{"{_STAND_IN_KEY}":"'
+# A long key becomes three members whose names begin like this: a flag, the key under its hash, and the key's value.
+_LONG_KEY = f"~{_STAND_IN_KEY}"
+_LONG_KEY_MEMBERS = f'"{_LONG_KEY}":0,"{_LONG_KEY}%1$s":%2$s,"{_LONG_KEY}%1$s=":'
+_LONG_KEY_TRACES = rf'"{_LONG_KEY}":0,|"{_LONG_KEY}\w++":|,"{_LONG_KEY}\w++="'
 # Passes over strings and over numbers that come back as written, up to the next number that would not.
 _ALTERED_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?:\.\d{1,18}+(?<!0))?+(?![\d.eE]))*+)'
@@ -43,35 +55,43 @@ _JSON_TYPES = {
 }
 
 
-def parse(frame: DataFrame, **sources: ColumnOrName) -> DataFrame:
-    """Add one variant column per ``name=text`` pair; it is null where the text is not exactly one JSON value.
-
-    Spark's parser stops after the first value and ignores what follows. To catch that with a single parse, the
-    text is parsed as ``[text, hash of text]``: the hash is the second element only if the text was one whole value.
-    Only the long texts that it refuses leave the JVM, for a parser without limits on depth and length.
-    """
+def parse(frame: DataFrame, **sources: str) -> DataFrame:
+    """Add one variant column per ``name=text column`` pair; it is null where the text is not exactly one JSON value."""
     configure(frame.sparkSession)
-    for name, source in sources.items():
-        seal = F.xxhash64(source)
-        sealed = F.from_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")), "array<variant>", _STRICT)
-        is_whole = F.equal_null(F.try_variant_get(F.get("_sealed", 1), "$", "bigint"), seal)
-        frame = evaluate_once(frame.withColumn("_sealed", sealed), _sealed=F.when(is_whole, F.get("_sealed", 0)))
-        may_be_extreme = F.isnull("_sealed") & (F.octet_length(source) >= extreme_json.SHORTEST_EXTREME)
-        second_pass = F.arrow_udf(_parse_extreme, VariantType())(F.when(may_be_extreme, F.concat(source)))
-        frame = frame.withColumn(name, F.coalesce("_sealed", second_pass)).drop("_sealed")
-    return frame
-
-
-def parse_verbatim(frame: DataFrame, **sources: ColumnOrName) -> DataFrame:
+    return evaluate_once(frame, **{name: to_variant(source) for name, source in sources.items()})
+
+
+def parse_verbatim(frame: DataFrame, **sources: str) -> DataFrame:
     """Like ``parse``, for documents whose parts are written back with ``text``: every number stays as it was written.
 
     A variant would turn ``5.0`` into ``5`` and ``1e400`` into infinity. Such numbers are parsed as stand-ins, which
     ``type_of`` takes for objects.
     """
-    for name, source in sources.items():
-        guarded = F.regexp_replace(source, _ALTERED_NUMBER, f'$1{_STAND_IN}$2"}}')
-        frame = parse(evaluate_once(frame, _guarded=guarded), **{name: "_guarded"}).drop("_guarded")
-    return frame
+    configure(frame.sparkSession)
+    return evaluate_once(frame, **{name: to_variant(source, verbatim=True) for name, source in sources.items()})
+
+
+@cache
+def to_variant(column: str, verbatim: bool = False, levels: int = _PARSED_LEVELS) -> Column:
+    """The expression behind ``parse`` and ``parse_verbatim``. It needs a session that has been through ``configure``.
+
+    Of an extreme text only the outer ``levels`` are parsed. The objects and arrays below them stay as they were
+    written; ``unparsed`` and ``written`` give their source.
+    """
+
+    def guarded(source: Column) -> Column:
+        return F.regexp_replace(source, _ALTERED_NUMBER, f'$1{_STAND_IN}$2"}}') if verbatim else source
+
+    source = F.col(column)
+    is_extreme = (F.octet_length(source) >= _SHORTEST_EXTREME) & json_source.is_valid(source)
+    shallow = json_source.replace_at_depth(source, levels, _stand_in)
+    second_pass = _whole_value(json_source.replace_tokens(guarded(shallow), _within_limits))
+    return F.coalesce(_whole_value(guarded(source)), F.when(is_extreme, second_pass))
+
+
+def unparsed(variant: ColumnOrName) -> Column:
+    """The source text of a value that is a stand-in; null for any other value."""
+    return _decoded(F.try_variant_get(variant, f"$.{_STAND_IN_KEY}", "string"))
 
 
 def value(document: ColumnOrName, path: Column | str) -> Column:
@@ -111,8 +131,9 @@ def elements(document: ColumnOrName, path: str = "$") -> Column:
 
 def members(document: ColumnOrName, path: str = "$") -> Column:
     """The field as a map from key to variant; null if it is not an object."""
-    is_real = F.isnull(value(document, f"{path}.{_STAND_IN_KEY}"))
-    return F.when(is_real, F.try_variant_get(document, path, "map<string,variant>"))
+    is_real, has_no_long_key = (F.isnull(value(document, f"{path}.{key}")) for key in (_STAND_IN_KEY, _LONG_KEY))
+    entries = F.try_variant_get(document, path, "map<string,variant>")
+    return F.when(is_real & has_no_long_key, entries).when(is_real, let(entries, _with_long_keys))
 
 
 def text(document: ColumnOrName, path: str = "$") -> Column:
@@ -130,10 +151,13 @@ def written(values: ColumnOrName) -> Column:
 
     def resolve(piece: Column, place: Column) -> Column:
         source, rest = (F.get(F.split(piece, '"}', 2), part) for part in (0, 1))
-        decoded = F.url_decode(F.replace(source, F.lit("+"), F.lit("%2B")))
-        return F.when(place == 0, piece).otherwise(F.concat(decoded, rest))
+        return F.when(place == 0, piece).otherwise(F.concat(_decoded(source), rest))
 
-    return F.array_join(F.transform(F.split(F.to_json(values), f"\\{_STAND_IN}"), resolve), "")
+    def restore(plain: Column) -> Column:
+        pieces = F.split(F.regexp_replace(plain, _LONG_KEY_TRACES, ""), f"\\{_STAND_IN}")
+        return F.when(plain.contains(_STAND_IN_KEY), F.array_join(F.transform(pieces, resolve), "")).otherwise(plain)
+
+    return let(F.to_json(values), restore)
 
 
 def type_of(variant: ColumnOrName) -> Column:
@@ -147,11 +171,51 @@ def is_blank(variant: Column) -> Column:
     return F.coalesce(F.try_variant_get(variant, "$", "string"), F.lit("")) == ""
 
 
-def _parse_extreme(texts: pa.Array) -> pa.Array:
-    variant = to_arrow_type(VariantType())
-    if texts.null_count == len(texts):
-        return pa.array([None], variant).take(pa.repeat(0, len(texts)))
-    return pa.array([one and extreme_json.to_variant(one, _STAND_IN_KEY) for one in texts.to_pylist()], variant)
+def _whole_value(source: Column) -> Column:
+    """Spark's parser stops after the first value and ignores what follows.
+
+    To catch that with a single parse, the text is parsed as ``[text, hash of text]``: the hash is the second element
+    only if the text was one whole value.
+    """
+
+    def sealed(whole: Column) -> Column:
+        seal = F.xxhash64(whole)
+        framed = F.concat(F.lit("["), whole, F.lit(","), seal, F.lit("]"))
+        return let(
+            F.from_json(framed, "array<variant>", _PARSER_OPTIONS),
+            lambda both: F.when(F.try_variant_get(F.get(both, 1), "$", "bigint") == seal, F.get(both, 0)),
+        )
+
+    return let(source, sealed)
+
+
+def _stand_in(source: Column) -> Column:
+    return F.concat(F.lit(_STAND_IN), F.replace(F.url_encode(source), F.lit("+"), F.lit("%20")), F.lit('"}'))
+
+
+def _decoded(encoded: Column) -> Column:
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def _within_limits(token: Column) -> Column:
+    """A long number becomes the nearest double, as any number does that has more digits than a variant holds."""
+    literal = F.regexp_extract(token, json_source.STRING, 0)
+    key = F.get(F.from_json(F.format_string("[%s]", literal), "array<string>", json_source.STRICT), 0)
+    is_long_key = token.endswith(":") & (F.length(key) >= _SHORTEST_LONG_KEY)
+    return (
+        F.when(F.octet_length(token) < _SHORTEST_EXTREME, token)
+        .when(token.rlike(r"^[\d-]"), F.replace(token.cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999")))
+        .when(is_long_key, F.format_string(_LONG_KEY_MEMBERS, F.sha2(key, 256), literal))
+        .otherwise(token)
+    )
+
+
+def _with_long_keys(entries: Column) -> Column:
+    def real_key(key: Column, _: Column) -> Column:
+        return F.when(key.startswith(_LONG_KEY), entries[F.btrim(key, F.lit("="))].cast("string")).otherwise(key)
+
+    real_entries = F.map_filter(entries, lambda key, _: ~key.startswith(_LONG_KEY) | key.endswith("="))
+    return F.transform_keys(real_entries, real_key)
 
 
 def _scalar(document: ColumnOrName, path: str, sql_type: str) -> Column:

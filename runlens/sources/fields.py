@@ -21,9 +21,9 @@ class Field(NamedTuple):
     required: bool = False
 
 
-def parse_for(frame: DataFrame, fields: Sequence[Field], **sources: str) -> DataFrame:
-    """Parse the texts that these fields are read from, taking care of written numbers only if a field keeps JSON."""
-    return (J.parse_verbatim if any(field.read in _WRITERS for field in fields) else J.parse)(frame, **sources)
+def keep_json(fields: Sequence[Field]) -> bool:
+    """Whether any of the fields is stored as JSON text, so that its numbers must be parsed as they were written."""
+    return any(field.read in _WRITERS for field in fields)
 
 
 def with_fields(frame: DataFrame, record: str, fields: Sequence[Field]) -> DataFrame:

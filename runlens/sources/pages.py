@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
 from runlens.functions.columns import evaluate_once, non_empty
-from runlens.sources.fields import Field, parse_for, with_fields
+from runlens.session import configure
+from runlens.sources.fields import Field, keep_json, with_fields
 from runlens.sources.tables import read_text_files
 from runlens.vocabulary import LISTED_KINDS
 
@@ -78,6 +79,8 @@ ARTIFACT_FIELDS = (
 FIELDS_BY_ENTITIES = {(RUN_ENTITY,): RUN_FIELDS, (ACTIVITY_ENTITY,): ACTIVITY_FIELDS, LISTED_KINDS: ARTIFACT_FIELDS}
 
 _FILE_KEY = ["entity", "first_page", "page_id"]
+# The page's object and its value array lie around each record.
+_LEVELS_AROUND_A_RECORD = 2
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,9 +111,14 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def open_pages(pages: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
-    """Add the parsed ``page`` and its ``records``, which are null unless the body is an object with a value array."""
-    return parse_for(pages, fields, page="body").withColumn("records", J.array("page", "$.value"))
+def open_pages(pages: DataFrame, verbatim: bool = False) -> DataFrame:
+    """Add the parsed ``page`` and its ``records``, which are null unless the body is an object with a value array.
+
+    A valid page that Spark's parser refuses is cut apart instead: its records come as their unparsed source texts.
+    """
+    configure(pages.sparkSession)
+    opened = evaluate_once(pages, page=J.to_variant("body", verbatim, _LEVELS_AROUND_A_RECORD))
+    return opened.withColumn("records", J.array("page", "$.value"))
 
 
 def next_link() -> Column:
@@ -123,8 +131,10 @@ def unpack(pages: DataFrame, entities: Sequence[str], fields: Sequence[Field]) -
 
     Rows have ``entity``, ``page_id``, ``position`` in the page (null for an unreadable page) and the declared fields.
     ``problem`` is null for a good record and otherwise says what is wrong, with the offending text in ``content``.
+    What becomes of a record never depends on its neighbours: beside an extreme one, each is parsed on its own.
     """
-    opened = open_pages(pages.where(F.col("entity").isin(*entities)), fields)
+    verbatim = keep_json(fields)
+    opened = open_pages(pages.where(F.col("entity").isin(*entities)), verbatim)
     page_problem = (
         F.when(F.isnull(F.regexp_substr("body", F.lit(r"\S"))), "empty body")
         .when(F.isnull("page"), "invalid JSON")
@@ -135,7 +145,9 @@ def unpack(pages: DataFrame, entities: Sequence[str], fields: Sequence[Field]) -
         evaluate_once(opened, fault=fault)
         .select("entity", "page_id", "fault", F.posexplode_outer("records").alias("position", "record"))
         .where("fault IS NOT NULL OR position IS NOT NULL")
+        .withColumn("source", J.unparsed("record"))
     )
+    rows = evaluate_once(rows, record=F.nvl2("source", J.to_variant("source", verbatim), "record")).drop("source")
     problem = F.coalesce("fault.problem", _missing_fields(fields))
     rows = evaluate_once(with_fields(rows, "record", fields), problem=problem)
     content = F.when(F.isnotnull("problem"), F.coalesce("fault.body", J.written("record")))

@@ -212,6 +212,31 @@ def test_extreme_json_and_written_numbers_survive_loading(spark, tmp_path):
     assert [loaded[str(number)] for number in range(len(values))] == parameters
 
 
+@pytest.mark.parametrize(
+    ("load", "entity", "record", "field"),
+    [
+        (ingest.ingest_runs, "pipelineRuns", listed_run("ID"), "parameters"),
+        (ingest.ingest_attempts, "activityRuns", listed_attempt("ID"), "output"),
+        (ingest.ingest_catalog, "datasets", {"name": "ID"}, "properties"),
+    ],
+)
+def test_a_stored_record_does_not_depend_on_its_neighbours(spark, tmp_path, load, entity, record, field):
+    def listed(name: str, value: str) -> str:
+        return json.dumps(record | {field: "VALUE"}).replace("ID", name).replace('"VALUE"', f'{{"p": {value}}}')
+
+    numbers = "1234567890123456.123, 9999999999999999999, 0.123456789012345678, 5.0, 1E+2"
+    value = f'[{numbers}, {"[ " * 110}{{"z": 0, "a": "]", "z": 1}}{"]" * 110}]'
+    neighbours = ["0", "[" * 1001 + "]" * 1001, "3" * 1001, f'{{"{"k" * 60_000}": 0}}']
+    bodies = [
+        f'{{"value": [{{}}], "\\u0076alue": [{listed(f"odd {n}", odd)}, 5.0, [ 1 ], {listed(f"plain {n}", value)}]}}'
+        for n, odd in enumerate(neighbours)
+    ]
+    loaded = load(frame(spark, "list_pages", [page(n, entity, body) for n, body in enumerate(bodies)]), tmp_path)
+    values = [*neighbours, *[value.replace('"z": 0, ', "")] * len(bodies)]
+    assert rows(loaded, field) == sorted((f'{{"p":{one.replace(" ", "")}}}',) for one in values)
+    assert rows(stored(spark, tmp_path / "quarantine"), "position", "content") == sorted([(1, "5.0"), (2, "[1]")] * 4)
+
+
 def test_a_further_export_adds_to_the_attempts_and_rewrites_only_its_days(spark, tmp_path):
     def load(page_id, *listed):
         export = frame(spark, "list_pages", [page(page_id, "activityRuns", {"value": [*listed, None]})])

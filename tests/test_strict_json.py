@@ -2,10 +2,12 @@
 
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from runlens.functions import json_source
 from runlens.functions import strict_json as J
 from runlens.functions.times import parse_iso, parse_log_time, parse_span_ms, utc_day, utc_hour
 from tests.helpers import at, frame, records
@@ -29,7 +31,9 @@ def test_validity_agrees_with_the_standard_library(spark):
     generator = random.Random(7)
     texts = ["".join(generator.choices(pieces, k=generator.randint(0, 5))) for _ in range(5000)]
     texts += ['{"a":1} x', "1] x", "1,2", '{"a":1}{"a":2}', '{"a":1,"a":2}', '"\t"', "﻿1", "/**/1"]
+    texts += ['1,"a":2', '1],"b":[2', '1],"is_whole":true}', '{"\\x":1}', '{"\t":1}', '{"a"\f:1}', '["a":1]']
     assert evaluate(spark, texts, F.isnotnull("doc")) == [is_json(text) for text in texts]
+    assert evaluate(spark, [*texts, None], json_source.is_valid(F.col("text"))) == [*map(is_json, texts), False]
 
 
 def test_texts_beyond_the_limits_of_the_jvm_parser_are_judged_exactly(spark):
@@ -44,6 +48,37 @@ def test_texts_beyond_the_limits_of_the_jvm_parser_are_judged_exactly(spark):
     assert [list(row.values()) for row in evaluate(spark, [extreme], fields)] == [["a", -8, True, "[1.5,null]"]]
 
 
+def test_source_text_is_cut_around_the_containers_of_one_depth(spark):
+    text = r' {"a]": [ {"b": "}\"{"} ,7, [[ ]],{}], "c": {"d": [1]}} '
+    parts = [' {"a]": [ ', r'{"b": "}\"{"}', " ,7, ", "[[ ]]", ",", "{}", '], "c": {"d": ', "[1]", "}} "]
+    cut = json_source.cut_at_depth(F.col("text"), 2)
+    assert evaluate(spark, [text, "[[1]]", '"[[["', None], cut) == [parts, ["[[1]]"], ['"[[["'], None]
+
+
+def test_long_keys_are_members_like_any_other(spark):
+    one, other = "k" * 60_000, "😀" * 25_001
+    text = f'{{"{one}" : 1, "a": {{"{other}": [2]}}, "{other}": 3, {json.dumps(other)}: 4, "\\u006b{one[1:]}": 5}}'
+    [found] = evaluate(spark, [text], F.array(J.written("doc"), J.written(J.members("doc"))))
+    assert [sorted(json.loads(one, object_pairs_hook=list)) for one in found] == 2 * [
+        [("a", [(other, [2])]), (one, 5), (other, 4)]
+    ]
+
+
+def test_an_extreme_value_changes_nothing_beside_it(spark):
+    plain = '"n": [1234567890123456.123, 9999999999999999999, 0.123456789012345678, -7, "\\ud83d\\ude00 +%"]'
+    texts = [f'{{{plain}, "x": {value}}}' for value in ("0", "[" * 1001 + "]" * 1001, "-0." + "1" * 1001 + "e-2")]
+    expected = '[1234567890123456.123,9999999999999999999,0.123456789012345678,-7,"😀 +%"]'
+    assert evaluate(spark, texts, J.text("doc", "$.n")) == [expected] * 3
+
+
+@pytest.mark.parametrize("depth", [127, 128, 997, 20_000])
+def test_nesting_on_either_side_of_the_limit_is_written_back(spark, depth):
+    texts = ["[" * depth + "]" * depth, '{"k":' * depth + '"a b+%"' + "}" * depth]
+    assert evaluate(spark, texts, J.written("doc") == F.col("text")) == [True, True]
+    assert evaluate(spark, texts, J.type_of("doc")) == ["array", "object"]
+    assert evaluate(spark, texts, J.string("doc", "$.k")) == [None, None]
+
+
 def test_the_last_of_repeated_keys_wins_at_every_depth(spark):
     generator = random.Random(11)
 
@@ -71,11 +106,12 @@ def test_only_absent_null_and_empty_are_blank(spark):
     assert evaluate(spark, texts, J.is_blank(J.value("doc", "$.a"))) == [True] * 3 + [False] * 4
 
 
-def test_text_is_parsed_once_however_often_it_is_used(spark, data_root):
+def test_text_is_read_and_parsed_once_in_the_jvm_however_often_it_is_used(spark, data_root):
     errors = spark.read.parquet(str(data_root / "sf0.001" / "call_errors.parquet"))
     fields = J.parse(errors, doc="payload").select(*(J.string("doc", f"$.{key}").alias(key) for key in "abc"))
     plan = fields.where("a = b AND c != ''")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert sum("from_json" in step for step in plan.splitlines()) == plan.count("Relation") == 1
+    assert not re.search("Python|Arrow", plan)
 
 
 @pytest.mark.parametrize(
