@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions import small_graphs
 from runlens.functions import strict_json as J
-from runlens.functions.columns import evaluate_once, positive, total
+from runlens.functions.columns import evaluate_once, or_empty, positive, total
 from runlens.operators.attempts import once
 from runlens.operators.definitions import one_per_name, workflow_definitions
 from runlens.vocabulary import FAILED, SKIPPED, SUCCEEDED
@@ -122,7 +122,7 @@ def restart_plans(runs: DataFrame, attempts: DataFrame, artifacts: DataFrame) ->
     traced = evaluate_once(
         failed_runs.join(results, ["run_id", "pipeline_name"], "left").join(workflows, "pipeline_name", "left"),
         names=F.col("nodes.name"),
-        result=small_graphs.by_position(F.col("results")),
+        result=or_empty(small_graphs.by_position(F.col("results"))),
         cause=small_graphs.nearest_sources(F.expr(marked)),
     )
     action = """CASE WHEN names IS NULL THEN 'no_definition'

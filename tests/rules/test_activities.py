@@ -220,3 +220,11 @@ def test_a_restart_repeats_what_failed_and_all_that_depends_on_it(answer):
         ("r1", "load", "e", "no_result", 0),
         ("r2", "other", None, "no_definition", 0),
     ]
+
+
+def test_a_defined_run_without_finished_attempts_has_no_result_for_any_activity(answer):
+    tables = {"run_history": [run("r1", "Failed")], "artifacts": [workflow(a="", b="a")]}
+    assert answer(Q.restart_from_failure_plan, "activity_name", "action", **tables) == [
+        ("a", "no_result"),
+        ("b", "no_result"),
+    ]
