@@ -44,6 +44,11 @@ def exact(number: Column) -> Column:
     return number.cast("decimal(28,0)")
 
 
+def sortable_digits(number: Column) -> Column:
+    """A 64-bit integer as 16 hexadecimal digits that sort as the numbers do."""
+    return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
+
+
 def floor_divide(number: Column, divisor: int) -> Column:
     """Integer division that rounds down, also below zero."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -42,7 +42,7 @@ def merge_snapshots(
     ``run_history`` is what the table starts from, and is needed only the first time. Returns the stored history
     with the ``action`` that this batch took on each run: inserted, updated or kept.
     """
-    table = Table(run_snapshots.sparkSession, output, "day")
+    table = Table(run_snapshots.sparkSession, output, "day", sort_by=["run_id"])
     actions = _merge(table, run_snapshots.drop("received_at"), None if run_history is None else _dated(run_history))
     if daily_output:
         _catch_up(Table(table.spark, daily_output, "day"), table)
@@ -60,7 +60,7 @@ def _catch_up(daily: Table, runs: Table) -> Table:
         return daily.replace(metrics.daily(runs.read()), **now)
     if seen != now:
         days = runs.days(written_after=seen["source_version"]) | (daily.days() - runs.days())
-        daily.replace_days(metrics.daily(runs.read_stored(days=days)), days, **now)
+        daily.replace_days(metrics.daily(runs.read_stored(partitions=days)), days, **now)
     return daily
 
 

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.functions.times import utc_day
 from runlens.operators.ingest import FETCH_ORDER, listed_artifacts, listed_attempts, listed_runs
@@ -17,13 +18,13 @@ from runlens.plans.materialize import cached
 from runlens.sources import logs, pages
 from runlens.sources.fields import Field
 from runlens.sources.store import Table, publish
-from runlens.sources.updates import add_new_rows, upsert_by_day
+from runlens.sources.updates import KNOWN_NEW, add_new_rows, upsert_by_day
 from runlens.vocabulary import LISTED_KINDS
 
 
 def ingest_runs(list_pages: DataFrame, output: str) -> DataFrame:
     """Load run pages into ``runs``: one row per run, partitioned by the day of its last update."""
-    table = Table(list_pages.sparkSession, f"{output}/runs", "day")
+    table = Table(list_pages.sparkSession, f"{output}/runs", "day", sort_by=["run_id"])
     with quarantining(list_pages, [pages.RUN_ENTITY], pages.RUN_FIELDS, output) as unpacked:
         runs = listed_runs(unpacked).withColumn("day", utc_day("last_updated"))
         upsert_by_day(table, runs, "run_id", recency(*FETCH_ORDER))
@@ -36,7 +37,8 @@ def ingest_attempts(list_pages: DataFrame, output: str, activity_runs: DataFrame
     The last fetched record of an attempt replaces its stored row whole. ``activity_runs`` is what the table starts
     from, and is read only the first time.
     """
-    table, day = Table(list_pages.sparkSession, f"{output}/attempts", "day"), utc_day("activity_run_start")
+    table = Table(list_pages.sparkSession, f"{output}/attempts", "day", sort_by=["pipeline_run_id"])
+    day = utc_day("activity_run_start")
     initial = None if activity_runs is None else activity_runs.distinct().withColumn("day", day)
     with quarantining(list_pages, [pages.ACTIVITY_ENTITY], pages.ACTIVITY_FIELDS, output) as unpacked:
         upsert_by_day(table, listed_attempts(unpacked).withColumn("day", day), "activity_run_id", FETCH_ORDER, initial)
@@ -52,27 +54,50 @@ def ingest_catalog(list_pages: DataFrame, output: str) -> DataFrame:
 def ingest_log(log_lines: DataFrame, output: str) -> DataFrame:
     """Load log lines into ``log``: one typed row per host and line number, partitioned by day."""
     stored = StoredLog(log_lines.sparkSession, output)
-    stored.add(log_lines)
+    stored.add(logs.main_lines(log_lines))
     return stored.records.read()
 
 
 class StoredLog:
-    """The typed log and its quarantine."""
+    """The typed log and its quarantine.
+
+    A third table has the highest line number that each host has reached. Lines beyond it are new for certain, so a
+    batch that only continues its files reads nothing that is stored, however much that is.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self.records = Table(spark, f"{output}/log", "day")
         self.quarantine = Table(spark, f"{output}/quarantine")
-
-    def add(self, log_lines: DataFrame) -> None:
-        """Parse the lines, and store those that neither table has yet."""
-        with cached(logs.parse_lines(log_lines)) as parsed:
+        self._reached = Table(spark, f"{output}/reached")
+
+    def add(self, lines: DataFrame) -> None:
+        """Parse distinct lines, given with their ``LINE_PLACE``, and store those that neither table has yet."""
+        reached = self._reached_so_far()
+        is_beyond = F.lit(False) if reached is None else F.expr("reached IS NULL OR line_no > reached")
+        marked = lines if reached is None else lines.join(reached, "host_name", "left")
+        with cached(logs.parse_lines(marked.withColumn(KNOWN_NEW, is_beyond).drop("reached"))) as parsed:
+            if reached is not None:
+                # This comes first, so that a job that stops leaves the numbers too high and never too low.
+                self._note_highest(reached, parsed.select(*logs.LINE_KEY))
             bad = parsed.where("bad_line IS NOT NULL")
-            rejects = bad.selectExpr(*logs.LINE_KEY, "'not a JSON object' AS problem", "bad_line AS line")
+            rejects = bad.selectExpr(*logs.LINE_PLACE, "'not a JSON object' AS problem", "bad_line AS line", KNOWN_NEW)
             records = parsed.where("bad_line IS NULL").drop("bad_line").withColumn("day", utc_day("logged_at"))
             for table, rows in ((self.quarantine, rejects), (self.records, records)):
                 add_new_rows(table, rows, logs.LINE_KEY)
                 table.expire()
 
+    def _reached_so_far(self) -> DataFrame | None:
+        """``host_name, reached``; None before the first load. The second load derives it from what the first stored."""
+        if not self.records.exists:
+            return None
+        if not self._reached.exists:
+            self._note_highest(*(table.read().select(*logs.LINE_KEY) for table in (self.records, self.quarantine)))
+        return self._reached.read()
+
+    def _note_highest(self, some: DataFrame, others: DataFrame) -> None:
+        numbers = some.union(others).toDF("host_name", "reached")
+        self._reached.replace(numbers.groupBy("host_name").agg(F.max("reached").alias("reached"))).expire()
+
 
 @contextmanager
 def quarantining(

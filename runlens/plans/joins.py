@@ -6,11 +6,48 @@ splits any oversized partition among several tasks.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import evaluate_once
+from runlens.functions.columns import evaluate_once, total
+
+# The most that is ever broadcast, and what a row takes in a hash table apart from its values.
+BROADCAST_BYTES = 48 << 20
+_ROW_OVERHEAD_BYTES = 96
+
+# A Bloom filter has at most 2 ** 20 words of 64 bits, and a key sets so many bits in one of them.
+_WORD_NUMBER_BITS = 20
+_BITS_PER_KEY = 5
+
+
+def joined_bytes(side: DataFrame) -> Column:
+    """Aggregate: about how many bytes the rows take as the hashed side of a join."""
+    return total(F.octet_length(F.struct(*side.columns).cast("string")) + _ROW_OVERHEAD_BYTES)
+
+
+def by_size(side: DataFrame, size: int) -> DataFrame:
+    """Have a side of a join broadcast if its ``joined_bytes`` allow it, and otherwise shuffled.
+
+    That overrules Spark's own estimate, which takes an exploded table for as small as the rows that it came from.
+    """
+    return side.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+
+
+def may_match(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All the rows whose key occurs in a batch, and a few others, found without a shuffle. Null equals null.
+
+    The batch's keys are summed up in a Bloom filter, as a table of the words that have bits set. Its size is bounded
+    whatever the batch: with up to four million keys less than 1% of the other rows pass, and with more keys more do.
+    """
+    hashed = F.xxhash64(*key)
+    word = hashed.bitwiseAND(2**_WORD_NUMBER_BITS - 1)
+    places = (F.shiftright(hashed, _WORD_NUMBER_BITS + 6 * part).bitwiseAND(63) for part in range(_BITS_PER_KEY))
+    mask = reduce(lambda bits, place: bits.bitwiseOR(_bit(place)), places, F.lit(0))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def lookup(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,3 +86,7 @@ def points_in_ranges(points: DataFrame, ranges: DataFrame, key: str, time: str,
 
 def _cell(time: str) -> Column:
     return F.call_function("shiftright", F.unix_micros(time), F.col("_scale"))
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))

@@ -33,13 +33,20 @@ class Stages:
     """The intermediate tables of an iterative computation, written to a folder of their own in the shared folder.
 
     A written table, unlike a checkpoint, tells the optimizer its true size. Estimates would be multiplied by every
-    self-join of a loop until they are useless and slow to compute.
+    self-join of a loop until they are useless and slow to compute. The tables last until the application ends, or
+    until the end of a ``with`` block.
     """
 
     def __init__(self, spark: SparkSession, label: str):
         self._folder = Folder(spark, scratch_folder(spark, label)).create_temporary()
         self._saved = 0
 
+    def __enter__(self) -> "Stages":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove_temporary()
+
     def save(self, frame: DataFrame) -> DataFrame:
         """Write the rows and return them without their lineage."""
         self._saved += 1

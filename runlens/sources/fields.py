@@ -1,6 +1,7 @@
 """Declared schemas for JSON records: which key of a record becomes which typed column."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,16 +35,18 @@ def with_fields(frame: DataFrame, record: str, fields: Sequence[Field]) -> DataF
     keys = dict.fromkeys(field.key.partition(".")[0] for field in fields if field.key)
     schema = ", ".join(f"{key}: variant" for key in keys)
     declared = evaluate_once(frame, _declared=F.try_variant_get(record, "$", f"struct<{schema}>"))
-
-    def column(field: Field) -> Column:
-        if field.key is None:
-            return field.read(record, "$")
-        key, dot, below = field.key.partition(".")
-        return field.read(f"_declared.{key}", f"${dot}{below}")
-
-    return declared.withColumns({field.column: column(field) for field in fields}).drop("_declared")
+    return declared.withColumns({field.column: _column(field, record) for field in fields}).drop("_declared")
 
 
 def only(fields: Sequence[Field], *columns: str) -> list[Field]:
     """The named fields, and all required ones, so that the same records are valid as under the whole schema."""
     return [field for field in fields if field.required or field.column in columns]
+
+
+@cache
+def _column(field: Field, record: str) -> Column:
+    """Building an expression takes many calls into the JVM, which a stream would repeat for every batch."""
+    if field.key is None:
+        return field.read(record, "$")
+    key, dot, below = field.key.partition(".")
+    return field.read(f"_declared.{key}", f"${dot}{below}")

@@ -68,6 +68,11 @@ class Folder:
         self._files.deleteOnExit(self._path(""))
         return self
 
+    def remove_temporary(self) -> None:
+        """Remove this folder, which the caller has made with ``create_temporary``, ahead of time."""
+        if self._files.cancelDeleteOnExit(self._path("")):
+            self.remove("")
+
     def remove(self, relative: str) -> None:
         """Remove a file or folder inside this one, which the caller has made."""
         self._files.delete(self._path(relative), True)

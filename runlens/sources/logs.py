@@ -15,6 +15,8 @@ from runlens.sources.tables import read_text_files
 # The file that holds every line. The client's other file only repeats the error lines.
 MAIN_LOG = "combined.log"
 LINE_KEY = ["host_name", "line_no"]
+# Where a line lies in its file. The bytes are known only if the raw file was followed.
+LINE_PLACE = [*LINE_KEY, "start_byte", "line_bytes"]
 
 
 def _log_time(record: str, path: str) -> Column:
@@ -52,11 +54,16 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.selectExpr("host_name", "file_name", "row_no AS line_no", "text AS line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line of the main log once, with its typed fields. ``bad_line`` is the text of one that is no JSON object."""
+def main_lines(lines: DataFrame) -> DataFrame:
+    """``LINE_PLACE`` and ``line`` of each line of the main log, once."""
     once = lines.where(F.col("file_name") == MAIN_LOG).select(*LINE_KEY, "line").distinct()
+    return once.selectExpr(*LINE_KEY, "bigint(NULL) AS start_byte", "bigint(NULL) AS line_bytes", "line")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Turn each ``line`` into its typed fields. ``bad_line`` is the text of one that is no JSON object."""
     is_object = F.isnotnull("record") & F.col("line").rlike(r"^\s*\{")
-    parsed = with_fields(J.parse_verbatim(once, record="line"), "record", LOG_FIELDS)
+    parsed = with_fields(J.parse_verbatim(lines, record="line"), "record", LOG_FIELDS)
     return parsed.withColumn("bad_line", F.when(~is_object, F.col("line"))).drop("line", "record")
 
 

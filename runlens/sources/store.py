@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -62,6 +62,7 @@ class Version:
     notes: dict = field(default_factory=dict)
     # The fields of CurrentRows, if the table stores superseded rows too.
     current_rows: Sequence | None = None
+    sort_by: Sequence[str] = ()
 
     @property
     def writes(self) -> list[str]:
@@ -70,7 +71,11 @@ class Version:
 
 
 class Table:
-    """A versioned Parquet table. The object sees the version that was newest when it was made, and its own writes."""
+    """A versioned Parquet table. The object sees the version that was newest when it was made, and its own writes.
+
+    Each file is sorted by the columns in ``sort_by``. If the first of them is text, such as an id, it also gets a
+    Parquet Bloom filter, so a search for one value skips the row groups and pages that lack it.
+    """
 
     def __init__(
         self,
@@ -78,6 +83,7 @@ class Table:
         location: str,
         partition_by: str | None = None,
         current_rows: CurrentRows | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = configure(spark)
         self.folder = Folder(spark, location)
@@ -85,6 +91,7 @@ class Table:
         self.version = Version(**json.loads(self.folder.read_text(f"_versions/{newest}"))) if newest else Version()
         self.partition_by = partition_by or self.version.partition_by
         self.current_rows = current_rows
+        self.sort_by = list(sort_by or self.version.sort_by)
         self._own_versions: list[Version] = []
         self._own_writes: set[str] = set()
 
@@ -99,15 +106,15 @@ class Table:
         return CurrentRows(*rule).of(self.read_stored()) if rule else self.read_stored()
 
     def read_stored(
-        self, writes: Collection[str] | None = None, days: Iterable[date | None] | None = None
+        self, writes: Collection[str] | None = None, partitions: Iterable[date | int | None] | None = None
     ) -> DataFrame:
-        """The rows as they are stored: all, or those of some writes or date partitions."""
+        """The rows as they are stored: all, or those of some writes or partitions. Other folders are not listed."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.folder.location}")
         schema = StructType.fromJson(self.version.schema)
         folders = [folder for folder in self.version.folders if writes is None or _write_of(folder) in writes]
-        if days is not None:
-            wanted = self._partitions(days)
+        if partitions is not None:
+            wanted = self._partitions(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         reader = self.spark.read.schema(schema).option("basePath", self.folder.location)
         rows = reader.parquet(*map(self.folder.url, folders)).select(*schema.names)
@@ -158,8 +165,8 @@ class Table:
         live, future = set(self.version.writes), _write_prefix(self.version.number + 1)
         return [self.folder.url(name) for name in self.folder.names("write=*") if name not in live and name < future]
 
-    def _partitions(self, days: Iterable[date | None]) -> set[str]:
-        return {f"{self.partition_by}={day or _NULL_PARTITION}" for day in days}
+    def _partitions(self, values: Iterable[date | int | None]) -> set[str]:
+        return {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values}
 
     def _publish(self, rows: DataFrame, kept: list[str], notes: dict) -> "Table":
         if kept and self.partition_by != self.version.partition_by:
@@ -167,7 +174,8 @@ class Table:
         number = self.version.number + 1
         write = _write_prefix(number) + uuid.uuid4().hex[:8]
         folders = kept + self._write(rows, write)
-        version = Version(number, rows.schema.jsonValue(), self.partition_by, folders, notes, self.current_rows)
+        schema = rows.schema.jsonValue()
+        version = Version(number, schema, self.partition_by, folders, notes, self.current_rows, self.sort_by)
         self.folder.create_text(_version_file(number), json.dumps(asdict(version)))
         self.version = version
         self._own_versions.append(version)
@@ -177,22 +185,39 @@ class Table:
     def _write(self, rows: DataFrame, write: str) -> list[str]:
         column = self.partition_by
         if column is None:
-            rows.write.parquet(self.folder.url(write))
+            self._writer(rows).parquet(self.folder.url(write))
             return [write]
         if _is_text(rows.schema, column):
             # Spark reads an empty partition value back as null, and not every file system takes non-ASCII names.
             encoded = F.when(F.col(column) == "", _EMPTY_PARTITION).otherwise(F.url_encode(column))
             rows = rows.withColumn(column, encoded)
         # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(self.folder.url(write))
+        self._writer(rows.hint("rebalance", column), column).partitionBy(column).parquet(self.folder.url(write))
         return [f"{write}/{name}" for name in self.folder.names(f"{write}/{column}=*")]
 
+    def _writer(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+        if not self.sort_by:
+            return rows.write
+        writer, key = rows.sortWithinPartitions(*partition_by, *self.sort_by).write, self.sort_by[0]
+        # Parquet fills filters of several sizes, from 1 MB down, and keeps the smallest that suits the row group.
+        bloom_filter = {
+            f"parquet.bloom.filter.enabled#{key}": "true",
+            f"parquet.bloom.filter.candidates.number#{key}": "10",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+        }
+        return writer.options(**bloom_filter) if _is_text(rows.schema, key) else writer
+
 
 def publish(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the content of the table at ``location``, and return the table as stored."""
     return Table(rows.sparkSession, location, partition_by).replace(rows).read()
 
 
+def answered(rows: DataFrame, output: str | None) -> DataFrame:
+    """The answer to a question, which is also published if there is an ``output``."""
+    return publish(rows, output) if output else rows
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 

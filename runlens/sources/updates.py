@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import ColumnOrName
-from runlens.plans.materialize import cached, checkpointed
+from runlens.plans.joins import may_match
+from runlens.plans.materialize import Stages, cached
 from runlens.sources.store import Table
 
+KNOWN_NEW = "_known_new"
+
+# Once so many appends in a row are smaller than this, the next one takes their rows along.
+_SMALL_WRITES = 8
+_SMALL_WRITE_BYTES = 64 << 20
+
 
 def days_of(rows: DataFrame, day: ColumnOrName = "day") -> set[date | None]:
     """The days that occur in the rows. Their number is bounded by the calendar."""
@@ -21,9 +28,10 @@ def upsert_by_day(
 ) -> DataFrame:
     """Store the rows, one per key, that are new or greater by ``order`` than the stored row of their key.
 
-    The table is partitioned by ``day``, and only the days that rows leave or enter are rewritten. If there is no table
-    yet, it starts from ``initial``. Columns that one side lacks are null. Returns the key and the ``action``
-    (inserted or updated) of each row that was taken.
+    The table is partitioned by ``day``, and only the days that rows leave or enter are rewritten. Of the other days
+    only the key and the order are read, and a Bloom filter of the batch's keys keeps them out of the shuffle. If there
+    is no table yet, it starts from ``initial``. Columns that one side lacks are null. Returns the key and the
+    ``action`` (inserted or updated) of each row that was taken.
     """
     stored = table.read() if table.exists else initial
     if stored is None:
@@ -35,7 +43,11 @@ def upsert_by_day(
         key, F.struct(version.alias("version"), "day").alias("stored")
     )
     is_newer = F.isnull("stored") | (version > F.col("stored.version"))
-    changes = checkpointed(rows.join(versions, key, "left").where(is_newer))
+    # As structs, the null day counts too. The calendar bounds the number of days that rows enter and leave.
+    moves = (F.collect_set(F.struct(day.alias("day"))) for day in (F.col("day"), F.nvl2("stored", "stored.day", "day")))
+    changes, touched = Stages(table.spark, "changes").save_and_observe(
+        rows.join(may_match(versions, rows, [key]), key, "left").where(is_newer), F.concat(*moves)["day"]
+    )
 
     def applied_to(some: DataFrame) -> DataFrame:
         untouched = some.join(changes.select(key), key, "left_anti")
@@ -43,21 +55,35 @@ def upsert_by_day(
 
     if not table.exists:
         table.replace(applied_to(stored))
-    elif days := days_of(changes, F.expr("explode(array(day, if(stored IS NULL, day, stored.day)))")):
-        table.replace_days(applied_to(table.read_stored(days=days)), days)
+    elif days := set(touched):
+        table.replace_days(applied_to(table.read_stored(partitions=days)), days)
     return changes.selectExpr(key, "if(stored IS NULL, 'inserted', 'updated') AS action")
 
 
 def add_new_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows, one per key, whose key the table lacks. Null equals null in a key.
 
-    If the table is partitioned by ``day``, the key must decide the day, and only the days of the rows are read.
+    If the table is partitioned by ``day``, the key must decide the day, and only the days of the rows are read. Nothing
+    is read for the rows that the caller marks in a column ``KNOWN_NEW``. Small appends are merged from time to time.
     """
+    is_doubtful = ~F.col(KNOWN_NEW) if KNOWN_NEW in rows.columns else F.lit(True)
     if not table.exists:
-        table.replace(rows)
+        table.replace(rows.drop(KNOWN_NEW))
         return
-    stored = table.read_stored(days=days_of(rows) if table.partition_by else None)
-    is_stored = F.struct(*key) == F.col("stored_key")
-    with cached(rows.join(stored.select(F.struct(*key).alias("stored_key")), is_stored, "left_anti")) as new:
-        if new.count():
-            table.append(new)
+    doubts = dict(rows.groupBy("day" if table.partition_by else F.lit("all")).agg(F.bool_or(is_doubtful)).collect())
+    if days := [day for day, has_doubts in doubts.items() if has_doubts]:
+        stored = may_match(table.read_stored(partitions=days if table.partition_by else None), rows, key)
+        is_stored = F.struct(*key) == F.col("stored_key")
+        with cached(rows.join(stored.select(F.struct(*key).alias("stored_key")), is_stored, "left_anti")) as new:
+            if new.count():
+                _append(table, new.drop(KNOWN_NEW))
+    elif doubts:
+        _append(table, rows.drop(KNOWN_NEW))
+
+
+def _append(table: Table, rows: DataFrame) -> None:
+    last = table.version.writes[-_SMALL_WRITES:]
+    if len(last) == _SMALL_WRITES and all(table.folder.size(write) < _SMALL_WRITE_BYTES for write in last):
+        table.replace_writes(rows.unionByName(table.read_stored(last), allowMissingColumns=True), last)
+    else:
+        table.append(rows)

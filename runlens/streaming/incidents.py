@@ -55,7 +55,7 @@ def _within_reach(known: KeyedTable, arrived: DataFrame, gap: timedelta) -> Data
     """The incidents that new failures could extend. An incident only grows, so its older rows reach no further."""
     reach = _by_day(arrived.select(_SERVICE, F.col("failed_at") - gap, F.col("failed_at") + gap))
     earliest = min(days_of(reach), default=date.max)
-    stored = known.read_stored(days={day for day in known.days() if day >= earliest})
+    stored = known.read_stored(partitions={day for day in known.days() if day >= earliest})
     spread = stored.withColumn("day", _each_day("first_failure", "last_failure"))
     near = lookup(spread, reach, [_SERVICE, "day"]).where("last_failure >= since AND first_failure <= until")
     return known.current_rows.of(near.select(*stored.columns)).drop("batch_id", "last_day")
@@ -65,7 +65,7 @@ def _failures_around(failures: Table, arrived: DataFrame, touched: DataFrame) ->
     """The stored failures in the stretches that new failures and touched incidents cover on their service."""
     points = arrived.select(_SERVICE, "failed_at", F.col("failed_at").alias("until"))
     spans = _by_day(points.union(touched.select(_SERVICE, "first_failure", "last_failure")))
-    stored = failures.read_stored(days=days_of(spans))
+    stored = failures.read_stored(partitions=days_of(spans))
     return lookup(stored, spans, [_SERVICE, "day"]).where("failed_at BETWEEN since AND until").select(*stored.columns)
 
 

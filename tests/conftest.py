@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from runlens.plans.materialize import Stages
 from runlens.session import CHECKPOINT_DIR, settings
-from tests.helpers import CLUSTER_LIKE
+from tests.helpers import CLUSTER_LIKE, FOR_FEW_ROWS
 from tests.messy_workspace import write_messy_workspace
 
 
@@ -42,6 +42,12 @@ def as_on_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def for_few_rows(spark):
+    with settings(spark, FOR_FEW_ROWS):
+        yield
+
+
 @pytest.fixture
 def saved_stages(monkeypatch):
     """The ``inputs`` and ``outputs`` of all intermediate tables that the test has saved."""

@@ -16,6 +16,12 @@ from runlens.sources.tables import SCHEMAS, table_path
 
 # Plan small inputs like large ones: nothing is broadcast by size, and no partitions are merged.
 CLUSTER_LIKE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# On a handful of rows, compiling code and starting tasks would take nearly all the time.
+FOR_FEW_ROWS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
 
 
 def at(day: int, hour: float = 0) -> datetime:
@@ -53,6 +59,26 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_metric(result: DataFrame, step: str, metric: str) -> int:
+    """Compute the rows, and sum a metric over the steps of the executed plan whose name begins like this."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(step) else 0
+        return own + sum(total(node.children().apply(place)) for place in range(node.children().size()))
+
+    fresh = result.select("*")
+    fresh.collect()
+    return total(fresh._jdf.queryExecution().executedPlan())
+
+
 def duckdb_records(data_dir, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

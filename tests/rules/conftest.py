@@ -8,14 +8,7 @@ import pytest
 
 from runlens.session import settings
 from runlens.sources.tables import SCHEMAS
-from tests.helpers import rows, write_export
-
-# On a handful of rows, compiling code and starting tasks would take nearly all the time.
-FOR_FEW_ROWS = {
-    "spark.sql.shuffle.partitions": "2",
-    "spark.sql.codegen.wholeStage": "false",
-    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
-}
+from tests.helpers import FOR_FEW_ROWS, rows, write_export
 
 
 @pytest.fixture
