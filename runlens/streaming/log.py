@@ -1,23 +1,73 @@
-"""The stored log, kept up to date by a stream of log lines."""
+"""The stored log, kept up to date by a stream of log lines or by following the client's raw files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens.jobs.ingest import StoredLog
 from runlens.operators.logs import line_account
+from runlens.plans.materialize import Stages, cached
+from runlens.sources import growing_files, logs
+from runlens.sources.store import Table
 from runlens.streaming.feeds import for_each_batch
 
 
 def start_log_append(log_lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Add arriving lines to the stored log at ``output``, or to its quarantine; the log may have been loaded before.
 
-    The stream has no state: a batch is held against the stored lines of its own days, so no copy or replay is added.
+    The stream has no state: the stored log itself refuses copies and replays.
     """
     stored = StoredLog(log_lines.sparkSession, output)
-    return for_each_batch(log_lines, lambda batch, _: stored.add(batch), output, every)
+    return for_each_batch(log_lines, lambda batch, _: stored.add(logs.main_lines(batch)), output, every)
 
 
 def read_log_account(spark: SparkSession, output: str) -> DataFrame:
     """Per host, how many lines are stored, quarantined and still missing."""
     stored = StoredLog(spark, output)
     return line_account(stored.records.read(), stored.quarantine.read())
+
+
+def start_log_tail(
+    spark: SparkSession,
+    raw_logs: str,
+    output: str,
+    every: str | None = None,
+    range_bytes: int = growing_files.RANGE_BYTES,
+) -> StreamingQuery:
+    """Follow each ``<raw_logs>/<host>/combined.log`` as it grows, and add its lines to the stored log at ``output``.
+
+    Only new bytes are read, in tasks of ``range_bytes``. Only a line feed ends a line; until it arrives, the line
+    waits in the table ``open_lines``. That table is written last in each batch, so a restart neither loses nor doubles
+    a line, even with a new checkpoint. Bytes that are not UTF-8 become replacement characters.
+
+    A file that shrinks counts as replaced. That ends its open line, even an empty one, and the line numbers go on.
+    """
+    stored, open_lines = StoredLog(spark, output), Table(spark, f"{output}/open_lines")
+
+    def handle(pieces: DataFrame, _: int) -> None:
+        with cached(pieces), Stages(spark, "log-edges") as stages:
+            edges = stages.save(growing_files.join_edges(pieces, open_lines.read() if open_lines.exists else None))
+            line = F.make_valid_utf8(F.col("content").cast("string")).alias("line")
+            stored.add(_placed(growing_files.ended_lines(pieces, edges), line))
+            open_lines.replace(edges.where("NOT is_ended").select(*growing_files.LINE_COLUMNS)).expire()
+
+    # One size per file, as in each of the stream's offsets.
+    sizes = dict(open_lines.read().select("host_name", "file_size").collect()) if open_lines.exists else {}
+    stream = growing_files.follow_files(spark, raw_logs, logs.MAIN_LOG, sizes, range_bytes)
+    return for_each_batch(stream, handle, output, every)
+
+
+def read_line_outcomes(spark: SparkSession, output: str) -> DataFrame:
+    """Every line that has been read, with its place in its file and its ``outcome``: loaded, quarantined or waiting.
+
+    Loaded lines have their typed fields. With their line feeds, the lines of a file account for all its bytes.
+    """
+    stored, open_lines = StoredLog(spark, output), Table(spark, f"{output}/open_lines")
+    loaded = stored.records.read().withColumn("outcome", F.lit("loaded"))
+    quarantined = stored.quarantine.read().select(*logs.LINE_PLACE, F.lit("quarantined").alias("outcome"))
+    waiting = _placed(open_lines.read(), F.lit("waiting")).where("line_bytes > 0")
+    return loaded.unionByName(quarantined.union(waiting), allowMissingColumns=True)
+
+
+def _placed(lines: DataFrame, *columns: Column) -> DataFrame:
+    return lines.withColumn("line_bytes", F.length("content").cast("bigint")).select(*logs.LINE_PLACE, *columns)
