@@ -3,16 +3,22 @@
 Each valid request takes a *route* to the runs that it can match: the values of its most selective ``Equals`` or ``In``
 filter, and the cells of time that its range touches. A run is offered once on every route that is in use, and the
 pairs that meet there are put to the remaining filters. Only a request with neither values nor range meets every run.
+
+Cells are as wide as a power of two, chosen per request so that its range touches at most nine, however long the
+history is. If the history is partitioned by day, only the days that some request reaches are read.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from runlens.functions import strict_json as J
-from runlens.functions.columns import evaluate_once, translate
-from runlens.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, parse_requested_time, period_number
+from runlens.functions.columns import evaluate_once, floor_divide, sortable_digits, translate
+from runlens.functions.times import MICROS_PER_DAY, parse_requested_time
 from runlens.operators.run_query import OPERATORS, RUN_FIELDS
+from runlens.plans.joins import by_size, joined_bytes
 from runlens.plans.materialize import Stages
 from runlens.plans.ordered import number_rows
 
@@ -22,8 +28,11 @@ SORT_FIELDS = (*OPERANDS, "runStart", "runEnd", "lastUpdated", "durationInMs")
 
 # These operands select so few runs that time need not narrow the join.
 _IDENTIFIERS = OPERANDS[:2]
-# A range up to this long is cut into hours, and a longer or open one into days.
-_SHORT_RANGE = 2 * MICROS_PER_DAY
+# A cell spans 2 ** scale microseconds: from 72 minutes up in steps of eight, or else all time.
+_FINEST_SCALE, _SCALE_STEP, _ALL_TIME = 32, 3, 63
+_MEETING_POINT = {"field": "string", "scale": "int", "value": "string", "cell": "bigint"}
+# Further from 1970, in days, than any time can be.
+_ENDLESS = 2**30
 
 
 def answer(requests: DataFrame, runs: DataFrame) -> DataFrame:
@@ -32,12 +41,10 @@ def answer(requests: DataFrame, runs: DataFrame) -> DataFrame:
     A valid request gets one row per matching run, numbered in its own order; an invalid one gets a single rejected
     row with the reason. A time without an offset is in UTC, and a part that is JSON null counts as absent.
     """
-    is_valid = F.isnull("reason")
-    # There are at most three routes per operand, and three without one.
-    checked, routes = Stages(requests.sparkSession, "requests").save_and_observe(
-        _routed(validate(requests)), F.collect_set(F.when(is_valid, F.col("route")))
-    )
-    hits = _matches(checked.where(is_valid), runs, sorted(map(tuple, routes)))
+    stages, is_valid = Stages(requests.sparkSession, "requests"), F.isnull("reason")
+    checked = stages.save(_with_join_values(validate(requests)))
+    answerable = checked.where(is_valid).where("coalesce(after < before, true) AND size(join_values) > 0")
+    hits = _matches(answerable, _on_days_reached(runs, answerable), stages)
     keyed = hits.select("query_id", "run_id", _sort_key(runs).alias("sort_key"))
     answers = number_rows(keyed, ["sort_key", "run_id"], by=["query_id"])
     rejections = checked.where(~is_valid).selectExpr("query_id", "true AS rejected", "reason")
@@ -46,14 +53,17 @@ def answer(requests: DataFrame, runs: DataFrame) -> DataFrame:
 
 def validate(requests: DataFrame) -> DataFrame:
     """``query_id, filters, sorting, after, before`` of each request, and the ``reason`` why it is invalid, if it is."""
+    parts, reason = _parts_and_reason()
+    return evaluate_once(J.parse(requests, document="request"), parts=parts).select("query_id", "parts.*", reason)
+
+
+@cache
+def _parts_and_reason() -> tuple[Column, Column]:
     bounds = {"after": "lastUpdatedAfter", "before": "lastUpdatedBefore"}
-    parsed = evaluate_once(
-        J.parse(requests, document="request"),
-        parts=F.struct(
-            F.transform(J.elements("document", "$.filters"), _filter).alias("filters"),
-            F.transform(J.elements("document", "$.orderBy"), _sort_entry).alias("sorting"),
-            *(parse_requested_time(J.string("document", f"$.{key}")).alias(name) for name, key in bounds.items()),
-        ),
+    parts = F.struct(
+        F.transform(J.elements("document", "$.filters"), _filter).alias("filters"),
+        F.transform(J.elements("document", "$.orderBy"), _sort_entry).alias("sorting"),
+        *(parse_requested_time(J.string("document", f"$.{key}")).alias(name) for name, key in bounds.items()),
     )
 
     def list_problem(name: str, key: str) -> Column:
@@ -69,7 +79,7 @@ def validate(requests: DataFrame) -> DataFrame:
         *(time_problem(name, key) for name, key in bounds.items()),
         list_problem("sorting", "orderBy"),
     )
-    return parsed.select("query_id", "parts.*", reason.alias("reason"))
+    return parts, reason.alias("reason")
 
 
 def _filter(entry: Column) -> Column:
@@ -95,8 +105,8 @@ def _unknown(what: str, name: Column, known: tuple[str, ...]) -> Column:
     return F.when(F.isnull(name) | ~name.isin(*known), F.concat_ws(": ", F.lit(f"unknown {what}"), name))
 
 
-def _routed(checked: DataFrame) -> DataFrame:
-    """Add the ``route`` (an operand or "", and a cell width or 0), and move its filter into ``join_values``."""
+def _with_join_values(checked: DataFrame) -> DataFrame:
+    """Move the most selective positive filter into ``field`` and ``join_values``; without one, both hold ""."""
 
     def rank(part: Column, place: Column) -> Column:
         selectivity = F.array_position(F.lit(list(OPERANDS)), part["field"])
@@ -104,61 +114,86 @@ def _routed(checked: DataFrame) -> DataFrame:
 
     chosen = evaluate_once(checked, place=F.array_min(F.transform("filters", rank))["place"])
     leading = F.get("filters", "place")
-    width = (
-        F.when(leading["field"].isin(*_IDENTIFIERS) | F.isnull(F.coalesce("after", "before")), 0)
-        .when(F.unix_micros("before") - F.unix_micros("after") <= _SHORT_RANGE, MICROS_PER_HOUR)
-        .otherwise(MICROS_PER_DAY)
-    )
     return chosen.withColumns(
         {
-            "route": F.struct(F.coalesce(leading["field"], F.lit("")).alias("field"), width.alias("width")),
+            "field": F.coalesce(leading["field"], F.lit("")),
             "join_values": F.coalesce(F.array_distinct(leading["values"]), F.array(F.lit(""))),
             "filters": F.filter("filters", lambda _, place: ~F.equal_null(place, "place")),
         }
     )
 
 
-def _matches(requests: DataFrame, runs: DataFrame, routes: list[tuple[str, int]]) -> DataFrame:
+def _on_days_reached(runs: DataFrame, requests: DataFrame) -> DataFrame:
+    """If the runs are partitioned by ``day``, skip the days that lie outside the range of every request."""
+    if "day" not in runs.columns:
+        return runs
+    first, last = (floor_divide(bound, MICROS_PER_DAY) for bound in _inclusive_bounds())
+    by_first_day = requests.groupBy(F.coalesce(first, F.lit(-_ENDLESS)))
+    # One row per day on which a range starts, so the calendar bounds their number.
+    ranges = by_first_day.agg(F.max(F.coalesce(last, F.lit(_ENDLESS))), F.bool_or(_is_unbounded())).collect()
+    if any(is_unbounded for *_, is_unbounded in ranges):
+        return runs
+    spans: list[list[int]] = []
+    for start, end, _ in sorted(ranges):
+        if spans and start <= spans[-1][1] + 1:
+            spans[-1][1] = max(spans[-1][1], end)
+        else:
+            spans.append([start, end])
+    return runs.where(" OR ".join(f"unix_date(day) BETWEEN {start} AND {end}" for start, end in spans) or "false")
+
+
+def _matches(requests: DataFrame, runs: DataFrame, stages: Stages) -> DataFrame:
     """Each request with each run that it matches."""
-    columns = {name: F.col(RUN_FIELDS[name][0]) for name in OPERANDS}
+    columns, updated = {name: F.col(RUN_FIELDS[name][0]) for name in OPERANDS}, F.unix_micros("last_updated")
+    earliest, latest = runs.agg(F.zeroifnull(F.min(updated)), F.zeroifnull(F.max(updated))).first()
+    probes = _probes(requests, earliest, latest)
+    # There are at most a dozen routes per operand.
+    measures = F.struct(joined_bytes(probes), F.collect_set(F.struct("field", "scale")))
+    probes, (size, routes) = stages.save_and_observe(probes, measures)
 
-    def offer(field: str, width: int) -> Column:
-        cell = period_number("last_updated", width) if width else F.lit(0)
-        return F.struct(F.lit(field), F.lit(width), columns.get(field, F.lit("")), cell).cast(meeting_point)
+    def offer(field: str, scale: int) -> Column:
+        cell = F.lit(0) if scale == _ALL_TIME else F.shiftright(updated - earliest, scale)
+        return F.struct(F.lit(field), F.lit(scale), columns.get(field, F.lit("")), cell).cast(point)
 
     def holds(part: Column) -> Column:
         listed = F.array_contains(part["values"], translate(part["field"], columns))
         return F.coalesce(listed, F.lit(False)) == part["wanted"]
 
-    meeting_point = "struct<field:string,width:long,value:string,cell:long>"
-    offers = F.array(*(offer(*route) for route in routes)).cast(f"array<{meeting_point}>")
+    point = f"struct<{', '.join(map(' '.join, _MEETING_POINT.items()))}>"
+    offers = F.array(*(offer(*route) for route in sorted(routes))).cast(f"array<{point}>")
     offered = runs.select(*(RUN_FIELDS[name][0] for name in SORT_FIELDS), F.inline(offers))
     in_range = "(after IS NULL OR last_updated >= after) AND (before IS NULL OR last_updated < before)"
-    pairs = offered.join(_probes(requests, runs), ["field", "width", "value", "cell"])
-    return pairs.where(in_range).where(F.forall("filters", holds))
-
+    return offered.join(by_size(probes, size), list(_MEETING_POINT)).where(in_range).where(F.forall("filters", holds))
 
-def _probes(requests: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per request, join value and cell. Only days that have runs are cells, so an open range stays finite."""
 
-    def is_touched(day: Column) -> Column:
-        first, last = (period_number(bound, MICROS_PER_DAY) for bound in ("after", "before"))
-        return day.between(F.coalesce(first, day), F.coalesce(last, day))
-
-    days = runs.agg(F.collect_set(period_number("last_updated", MICROS_PER_DAY))).scalar()
-    cells = {
-        0: F.array(F.lit(0).cast("long")),
-        MICROS_PER_HOUR: F.sequence(*(period_number(bound, MICROS_PER_HOUR) for bound in ("after", "before"))),
-        MICROS_PER_DAY: F.filter("days", is_touched),
-    }
+def _probes(requests: DataFrame, earliest: int, latest: int) -> DataFrame:
+    """One row per request, join value and cell. Ranges are cut to the history's own, so an open one is finite too."""
+    start, end = _inclusive_bounds()
+    cut = requests.withColumns(
+        {"first": F.greatest(start, F.lit(earliest)) - earliest, "last": F.least(end, F.lit(latest)) - earliest}
+    )
+    length = F.col("last") - F.col("first") + 1
+    steps = F.greatest(F.floor((F.log2(length) - _FINEST_SCALE) / _SCALE_STEP), F.lit(0)).cast("int")
+    needs_no_cells = F.col("field").isin(*_IDENTIFIERS) | _is_unbounded()
     return (
-        evaluate_once(requests.where("coalesce(after < before, true)"), days=days)
-        .withColumn("cell", F.explode(translate(F.col("route.width"), cells)))
+        cut.where("first <= last")
+        .withColumn("scale", F.when(needs_no_cells, _ALL_TIME).otherwise(_FINEST_SCALE + _SCALE_STEP * steps))
+        .withColumn("cell", F.expr("explode(sequence(shiftright(first, scale), shiftright(last, scale)))"))
         .withColumn("value", F.explode("join_values"))
-        .select("query_id", "filters", "sorting", "after", "before", "route.*", "value", "cell")
+        .select("query_id", "filters", "sorting", "after", "before", *_MEETING_POINT)
     )
 
 
+def _inclusive_bounds() -> tuple[Column, Column]:
+    """The first and the last microsecond of a request's range; null where it is open."""
+    return F.unix_micros("after"), F.unix_micros("before") - 1
+
+
+def _is_unbounded() -> Column:
+    """Only such a request matches the runs without an update time."""
+    return F.isnull("after") & F.isnull("before")
+
+
 def _sort_key(runs: DataFrame) -> Column:
     """A text that sorts as the row's own request asks, so that one sort serves all requests.
 
@@ -170,8 +205,7 @@ def _sort_key(runs: DataFrame) -> Column:
         data_type = runs.schema[column].dataType
         if isinstance(data_type, StringType):
             return F.hex(column)
-        number = F.unix_micros(column) if isinstance(data_type, TimestampType) else F.col(column)
-        return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
+        return sortable_digits(F.unix_micros(column) if isinstance(data_type, TimestampType) else F.col(column))
 
     def piece(entry: Column) -> Column:
         value = translate(entry["field"], {name: digits(RUN_FIELDS[name][0]) for name in SORT_FIELDS})
