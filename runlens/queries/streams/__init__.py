@@ -31,6 +31,12 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.read_hourly_metrics(spark, output)
 
 
+def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs of each workflow are in each status, kept current by the changes that polls bring."""
+    output = _backfilled(spark, data_dir, runs.start_status_counts, "run_snapshots")
+    return runs.read_status_counts(spark, output)
+
+
 def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch list of active runs that have been silent for over an hour."""
     output = _backfilled(spark, data_dir, runs.start_stalled_runs, "run_snapshots")

@@ -60,10 +60,10 @@ def backfill(
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None, mode: str = "update"
 ) -> StreamingQuery:
     """Start a query that gives each batch of new or updated rows to ``handle``, which must tolerate a replay."""
-    return _start(stream, stream.writeStream.outputMode("update").foreachBatch(handle), output, every)
+    return _start(stream, stream.writeStream.outputMode(mode).foreachBatch(handle), output, every)
 
 
 def append_to_folder(stream: DataFrame, name: str, output: str, every: str | None) -> StreamingQuery:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens.functions import health
-from runlens.functions.times import micros, utc_day, utc_hour
+from runlens.functions.times import micros, utc_hour
 from runlens.operators.attempts import failed, once
 from runlens.operators.run_state import STATUS_RANK, recency
 from runlens.operators.runs import active
 from runlens.plans.latest import distinct_rows, latest
 from runlens.plans.materialize import cached
 from runlens.sources.store import Table
-from runlens.sources.updates import days_of
+from runlens.streaming.changes import run_changes, start_tallies
 from runlens.streaming.feeds import append_to_folder, for_each_batch
 from runlens.streaming.keyed_table import KeyedTable
 from runlens.vocabulary import ACTIVE_STATUSES, FAILED
@@ -61,35 +61,39 @@ def read_failure_alerts(spark: SparkSession, output: str) -> DataFrame:
     return Table(spark, f"{output}/alerts").read()
 
 
+def start_run_changes(run_snapshots: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Append each change of a run's newest poll, with the state before and after it, to the folder ``changes``."""
+    return append_to_folder(run_changes(run_snapshots), "changes", output, every)
+
+
+def read_run_changes(spark: SparkSession, output: str) -> DataFrame:
+    """Every change so far. Those of one run form a chain, from no state to its newest one."""
+    return spark.read.parquet(f"{output}/changes")
+
+
 def start_hourly_metrics(run_snapshots: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the five health measures per hour of the last update, counting each run once by its newest poll.
 
-    The stream's state knows the days on which each run has ever been counted. So a batch takes its runs out of those
-    days, puts their newest states in, and measures only the hours of those days anew.
+    A run that changes is taken out of its old hour and added to its new one. No other run is read.
     """
-    state = F.max_by(F.struct("status", "duration_ms", "last_updated"), F.struct(*recency("poll_id")))
-    days_counted = F.collect_set(utc_day("last_updated"))
     timed = run_snapshots.where("last_updated IS NOT NULL")
-    polled_runs = timed.groupBy("run_id").agg(state.alias("state"), days_counted.alias("days"))
-    counted = Table(run_snapshots.sparkSession, f"{output}/counted_runs", "day")
-    hours = Table(run_snapshots.sparkSession, f"{output}/hours", "day")
-
-    def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            days = days_of(batch, F.explode("days"))
-            runs = batch.select("run_id", "state.*", utc_day("state.last_updated").alias("day"))
-            if counted.exists:
-                runs = runs.unionByName(counted.read_stored(days=days).join(batch, "run_id", "left_anti"))
-            counted.replace_days(runs, days).expire()
-        by_hour = counted.read_stored(days=days).withColumn("hour_start", utc_hour("last_updated"))
-        hours.replace_days(health.measure(by_hour, "day", "hour_start"), days).expire()
-
-    return for_each_batch(polled_runs, handle, output, every)
+    return start_tallies(timed, {"hour_start": utc_hour("last_updated")}, "hours", output, every)
 
 
 def read_hourly_metrics(spark: SparkSession, output: str) -> DataFrame:
     """The five measures of each hour that has runs."""
-    return Table(spark, f"{output}/hours").read().drop("day")
+    return Table(spark, f"{output}/hours").read().select("hour_start", *health.measures())
+
+
+def start_status_counts(run_snapshots: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Keep count of each workflow's runs in each status, moving a run on as soon as a newer poll of it arrives."""
+    groups = {name: F.col(name) for name in ("pipeline_name", "status")}
+    return start_tallies(run_snapshots, groups, "statuses", output, every)
+
+
+def read_status_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The number of ``runs`` of each workflow and status that has any."""
+    return Table(spark, f"{output}/statuses").read().selectExpr("pipeline_name", "status", "total_runs AS runs")
 
 
 def start_stalled_runs(

@@ -1,5 +1,7 @@
 """Streaming jobs must give the batch answer whatever the arrival order, and across crashes and restarts."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tests.helpers import assert_same_records, at, attempt, corrupt, duckdb_reco
 JOBS = [
     (streams.stream_run_state, ["run_snapshots"], runs.start_run_state, runs.read_run_state),
     (streams.stream_hourly_metrics, ["run_snapshots"], runs.start_hourly_metrics, runs.read_hourly_metrics),
+    (streams.stream_status_counts, ["run_snapshots"], runs.start_status_counts, runs.read_status_counts),
     (streams.stream_stalled_runs, ["run_snapshots"], runs.start_stalled_runs, runs.read_stalled_runs),
     (streams.stream_connection_incidents, ["activity_runs"], incidents.start_incidents, incidents.read_incidents),
     (streams.stream_catalog_sync, ["artifact_changes"], catalog.start_catalog_sync, catalog.read_catalog),
@@ -121,15 +124,35 @@ def test_a_replay_streams_every_row_in_several_batches(spark, data_root, tmp_pat
     assert sum(sizes) == read_table(spark, data_root / "sf0.001", "run_snapshots").count()
 
 
-def test_a_batch_of_polls_reads_only_the_days_of_its_runs(spark, tmp_path):
+def test_a_run_moves_to_another_hour_although_no_table_holds_the_runs(spark, tmp_path):
     def catch_up(*polls: dict) -> None:
         deliver(frame(spark, "run_snapshots", polls), tmp_path / "in")
         runs.start_hourly_metrics(follow(spark, tmp_path / "in", "run_snapshots"), tmp_path).awaitTermination()
 
     catch_up(run("a", "Queued", last_updated=at(1), poll_id=1), run("b", last_updated=at(5), poll_id=2))
-    corrupt(tmp_path, "counted_runs/*/day=2024-01-05/*.parquet")
     catch_up(run("a", last_updated=at(9), poll_id=3))
     assert rows(runs.read_hourly_metrics(spark, tmp_path), "hour_start", "total_runs") == [(at(5), 1), (at(9), 1)]
+    assert {folder.name for folder in tmp_path.iterdir()} == {"in", "hours", "_checkpoint"}
+
+
+def test_only_a_newer_poll_makes_a_change_which_has_the_state_before_and_after(spark, tmp_path):
+    def catch_up(polls: list[dict]):
+        deliver(frame(spark, "run_snapshots", polls), tmp_path / "in")
+        query = runs.start_run_changes(follow(spark, tmp_path / "in", "run_snapshots"), str(tmp_path))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    precise = at(2) + timedelta(microseconds=1)
+    early = run("b", "{odd}", last_updated=at(-30_000), poll_id=2)
+    catch_up([run("a", "Queued", poll_id=1), early])
+    hot = [run("a", last_updated=precise, duration_ms=2**62 + 1, poll_id=number) for number in range(3, 30_000)]
+    assert catch_up([*hot, run("b", poll_id=9), early]).numRowsUpdated == 1
+    columns = ("run_id", "before.status", "after.status", "after.last_updated", "after.duration_ms", "after.poll_id")
+    assert rows(runs.read_run_changes(spark, tmp_path).select(*columns).toDF(*"abcdef")) == [
+        ("a", None, "Queued", None, None, 1),
+        ("a", "Queued", "Succeeded", precise, 2**62 + 1, 29_999),
+        ("b", None, "{odd}", at(-30_000), None, 2),
+    ]
 
 
 def test_a_late_failure_does_not_regroup_the_days_after_it(spark, tmp_path):
