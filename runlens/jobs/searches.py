@@ -5,9 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from runlens.jobs.paging import seek_page
 from runlens.operators import catalog, code, runs, saved_queries
 from runlens.operators.run_query import RunQuery
-from runlens.sources.store import publish
+from runlens.sources.store import Table, publish
 
 
 def find_runs(run_history: DataFrame, output: str, request: str = "{}") -> DataFrame:
@@ -16,15 +17,19 @@ def find_runs(run_history: DataFrame, output: str, request: str = "{}") -> DataF
 
 
 def next_page(
-    run_history: DataFrame,
+    run_history: DataFrame | Table,
     output: str,
     cursor_updated: datetime | None = None,
     cursor_run_id: str | None = None,
     page_size: int = 100,
 ) -> DataFrame:
-    """Fetch the page of runs that follows a cursor, or the first page."""
-    cursor = None if cursor_run_id is None else runs.Cursor(cursor_updated, cursor_run_id)
-    return publish(runs.next_page(run_history, cursor, page_size), output)
+    """Fetch the page of runs that follows a cursor, or the first page.
+
+    Of a published history, only the days that fill the page are read.
+    """
+    cursor = runs.Cursor.of(cursor_updated, cursor_run_id)
+    fetch = seek_page if isinstance(run_history, Table) else runs.next_page
+    return publish(fetch(run_history, cursor, page_size), output)
 
 
 def answer_saved_queries(run_queries: DataFrame, run_history: DataFrame, output: str) -> DataFrame:

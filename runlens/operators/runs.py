@@ -24,6 +24,13 @@ class Cursor(NamedTuple):
     last_updated: datetime | None
     run_id: str
 
+    @classmethod
+    def of(cls, last_updated: datetime | None, run_id: str | None) -> "Cursor | None":
+        """The cursor with these parts, or None for the first page if both are missing."""
+        if run_id is None and last_updated is not None:
+            raise ValueError("a cursor needs the id of its run")
+        return None if run_id is None else cls(last_updated, run_id)
+
 
 def matching_runs(runs: DataFrame, query: RunQuery) -> DataFrame:
     """The runs that a query matches, in no particular order.

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.jobs import searches
+from runlens.jobs import details, searches
 from runlens.operators import audits, run_state, run_trends, runs, tool_calls
 from runlens.operators.run_query import Filter, RunQuery
 from runlens.plans.ordered import SortKey, descending
@@ -103,6 +103,14 @@ def page_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.page_index(_history(spark, data_dir))
 
 
+def publish_run_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What started each run and how far it got, as published in a store for lookups by id and for paging."""
+    tables = read_tables(spark, data_dir, "run_history", "activity_runs", "trigger_runs")
+    published = details.publish_run_details(*tables, scratch_folder(spark, "details"))
+    added = [column for column in published.columns if column not in tables[0].columns]
+    return published.select("run_id", "pipeline_name", "status", "last_updated", *added)
+
+
 def current_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polled run as its newest poll shows it."""
     return run_state.newest_snapshots(read_table(spark, data_dir, "run_snapshots").select(*_SUMMARY, "poll_id"))
