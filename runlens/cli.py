@@ -14,12 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from runlens.jobs import catalog, history, ingest, lookups, reports, scoring, searches
+from runlens.jobs import catalog, details, history, ingest, lookups, reports, scoring, searches
 from runlens.models import activity_load, failure_types, run_outcomes
 from runlens.queries import all_queries
 from runlens.session import build_session
 from runlens.sources.locations import open_export
-from runlens.sources.store import publish
+from runlens.sources.store import Table, answered
 from runlens.sources.tables import SCHEMAS
 from runlens.streaming import api_errors, incidents, log, runs
 from runlens.streaming.catalog import start_catalog_sync
@@ -27,20 +27,29 @@ from runlens.streaming.feeds import follow
 
 
 class Command(NamedTuple):
-    """A job, which of its inputs are folders to follow as streams, and which sensitive columns it is meant to show."""
+    """A job, and how the command line treats its inputs and its result."""
 
     job: Callable
+    # The inputs that are folders to follow as streams.
     streams: tuple[str, ...] = ()
+    # The inputs that the job gets as a Table if they are stored by day, so that it can choose the days to open.
+    seeks: tuple[str, ...] = ()
+    # The sensitive columns that the job is meant to show.
     reveals: tuple[str, ...] = ()
 
+    def open(self, spark: SparkSession, location: str, table: str) -> DataFrame | Table:
+        """One of the job's inputs."""
+        if table in self.seeks and (published := Table(spark, location)).partition_by == "day":
+            return published
+        return (follow if table in self.streams else open_export)(spark, location, table)
+
 
 def run_named_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
     """Run one of the ready-made queries on a folder of exports, and publish its result if an output is given."""
     queries = all_queries()
     if name not in queries:
         raise ValueError(f"unknown query {name!r}; choose from {', '.join(sorted(queries))}")
-    result = queries[name](spark, data)
-    return publish(result, output) if output else result
+    return answered(queries[name](spark, data), output)
 
 
 COMMANDS = {
@@ -50,6 +59,12 @@ COMMANDS = {
     "show-attempts": Command(lookups.show_attempts),
     "show-artifact": Command(lookups.show_artifact, reveals=("properties",)),
     "list-artifacts": Command(lookups.list_artifacts),
+    "list-operations": Command(lookups.list_operations),
+    "show-resource": Command(lookups.show_resource, reveals=("properties",)),
+    "list-firings": Command(lookups.list_firings),
+    "publish-run-details": Command(details.publish_run_details),
+    "show-run-details": Command(details.show_run_details),
+    "page-run-details": Command(details.page_run_details),
     "ingest-runs": Command(ingest.ingest_runs),
     "ingest-attempts": Command(ingest.ingest_attempts),
     "ingest-catalog": Command(ingest.ingest_catalog),
@@ -69,7 +84,7 @@ COMMANDS = {
     "gate-tool-calls": Command(reports.gate_tool_calls),
     "export-masked-attempts": Command(reports.export_masked_attempts),
     "find-runs": Command(searches.find_runs),
-    "next-page": Command(searches.next_page),
+    "next-page": Command(searches.next_page, seeks=("run_history",)),
     "answer-saved-queries": Command(searches.answer_saved_queries),
     "search-artifacts": Command(searches.search_artifacts),
     "search-code": Command(searches.search_code),
@@ -83,12 +98,15 @@ COMMANDS = {
     "stream-run-state": Command(runs.start_run_state, ("run_snapshots",)),
     "stream-failure-alerts": Command(runs.start_failure_alerts, ("run_snapshots",)),
     "stream-hourly-metrics": Command(runs.start_hourly_metrics, ("run_snapshots",)),
+    "stream-run-changes": Command(runs.start_run_changes, ("run_snapshots",)),
+    "stream-status-counts": Command(runs.start_status_counts, ("run_snapshots",)),
     "stream-stalled-runs": Command(runs.start_stalled_runs, ("run_snapshots",)),
     "stream-failed-attempts": Command(runs.start_failed_attempts, ("run_snapshots", "activity_runs")),
     "stream-incidents": Command(incidents.start_incidents, ("activity_runs",)),
     "stream-catalog-sync": Command(start_catalog_sync, ("artifact_changes",)),
     "stream-api-error-rate": Command(api_errors.start_api_error_rate, ("log_lines",)),
     "stream-log": Command(log.start_log_append, ("log_lines",)),
+    "tail-log": Command(log.start_log_tail),
     "query": Command(run_named_query),
 }
 
@@ -97,6 +115,8 @@ OPTIONS = {
     "output": {"help": "where to publish the result"},
     "daily_output": {"help": "where the daily health table is kept"},
     "data": {"help": "the folder that holds the exports, each as <table>.parquet"},
+    "store": {"help": "where the run details have been published"},
+    "raw_logs": {"help": "the folder that holds each host's log as <host>/combined.log"},
     "model": {"help": "where the trained model is kept"},
     "clock": {"type": datetime.fromisoformat, "required": False, "help": "the end of the look-back (default: now)"},
     "split": {"type": datetime.fromisoformat, "help": "train on what started before this time, and score the rest"},
@@ -104,8 +124,9 @@ OPTIONS = {
     "days": {"type": int, "help": "how many days to cover (default: %(default)s)"},
     "training_days": {"type": int, "help": "how many days to learn from (default: %(default)s)"},
     "hours": {"type": float, "help": "how many hours to cover (default: %(default)s)"},
-    "name": {"help": "the name of the workflow, artifact or query"},
-    "kind": {"help": "the kind of artifact, such as notebooks"},
+    "name": {"help": "the name of the workflow, artifact, trigger, resource or query"},
+    "kind": {"help": "the kind of artifact or resource, such as notebooks or sparkPools"},
+    "status": {"help": "the status to list, such as Failed"},
     "run_id": {"help": "the id of the run"},
     "start": {"type": datetime.fromisoformat, "help": "the start of the time range"},
     "end": {"type": datetime.fromisoformat, "help": "the end of the time range"},
@@ -136,7 +157,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"runlens {name}")
     for table in SCHEMAS:
         if arguments.get(table):
-            arguments[table] = (follow if table in command.streams else open_export)(spark, arguments[table], table)
+            arguments[table] = command.open(spark, arguments[table], table)
     if "clock" in arguments:
         arguments["clock"] = arguments["clock"] or datetime.now(UTC)
     if "spark" in inspect.signature(command.job).parameters:

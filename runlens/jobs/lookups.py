@@ -5,8 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.operators import attempts, catalog, metrics, overview, runs
-from runlens.sources.store import publish
+from runlens.operators import attempts, catalog, metrics, operations, overview, resources, runs, triggers
+from runlens.operators.definitions import one_per_name
+from runlens.operators.run_query import Filter
+from runlens.sources.store import answered
+from runlens.vocabulary import ARTIFACT_KEY
 
 
 def list_workflows(
@@ -20,7 +23,7 @@ def list_workflows(
     output: str | None = None,
 ) -> DataFrame:
     """List the workflows by name, each with its health, its latest run and its last success."""
-    return _answer(overview.workflows(artifacts, run_history, activity_runs, clock, days, skip, top), output)
+    return answered(overview.workflows(artifacts, run_history, activity_runs, clock, days, skip, top), output)
 
 
 def show_workflow(
@@ -34,14 +37,17 @@ def show_workflow(
     """Show the five health measures of one workflow, and its most recently started runs."""
     own = run_history.where(F.col("pipeline_name") == name)
     return (
-        _answer(metrics.overall(own, clock, days), output and f"{output}/health"),
-        _answer(runs.latest_per_workflow(own, limit), output and f"{output}/latest_runs"),
+        answered(metrics.overall(own, clock, days), output and f"{output}/health"),
+        answered(runs.latest_per_workflow(own, limit), output and f"{output}/latest_runs"),
     )
 
 
 def show_run(run_history: DataFrame, run_id: str, output: str | None = None) -> DataFrame:
-    """Show the run with this id. An unknown id gives no row."""
-    return _answer(run_history.where(F.col("run_id") == run_id), output)
+    """Show the run with this id. An unknown id gives no row.
+
+    A history that a job has stored has Bloom filters on the id, so the row groups without the run are skipped.
+    """
+    return answered(run_history.where(F.col("run_id") == run_id), output)
 
 
 def show_attempts(
@@ -52,20 +58,52 @@ def show_attempts(
     output: str | None = None,
 ) -> DataFrame:
     """Show the activity attempts of one run that started from ``start`` inclusive to ``end`` exclusive."""
-    return _answer(attempts.of_run(activity_runs, run_id, start, end), output)
+    return answered(attempts.of_run(activity_runs, run_id, start, end), output)
 
 
 def show_artifact(artifacts: DataFrame, kind: str, name: str, output: str | None = None) -> DataFrame:
     """Show the artifact of this kind and name, with its definition. An unknown one gives no row."""
-    return _answer(artifacts.where((F.col("kind") == kind) & (F.col("name") == name)), output)
+    return answered(artifacts.where((F.col("kind") == kind) & (F.col("name") == name)), output)
 
 
 def list_artifacts(
     artifacts: DataFrame, kind: str, skip: int = 0, top: int = 0, output: str | None = None
 ) -> DataFrame:
     """List the artifacts of one kind by name."""
-    return _answer(catalog.list_by_name(artifacts, kind, skip, top), output)
+    return answered(catalog.list_by_name(artifacts, kind, skip, top), output)
+
 
+def list_operations(
+    compute_resources: DataFrame,
+    artifacts: DataFrame,
+    trigger_runs: DataFrame,
+    activity_runs: DataFrame,
+    clock: datetime,
+    days: float = metrics.DEFAULT_DAYS,
+    kind: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """List the triggers, pools and runtimes, or those of one kind, with their state, recent use and failures."""
+    listed = operations.overview(compute_resources, artifacts, trigger_runs, activity_runs, clock, days, kind)
+    return answered(listed, output)
 
-def _answer(rows: DataFrame, output: str | None) -> DataFrame:
-    return publish(rows, output) if output else rows
+
+def show_resource(compute_resources: DataFrame, kind: str, name: str, output: str | None = None) -> DataFrame:
+    """Show the pool or runtime of this kind and name, with its settings. An unknown one gives no row."""
+    resource = one_per_name(compute_resources.where((F.col("kind") == kind) & (F.col("name") == name)))
+    settings = resource.select(*ARTIFACT_KEY, "sku", "properties")
+    return answered(resources.inventory(resource, kind, name).join(settings, ARTIFACT_KEY), output)
+
+
+def list_firings(
+    trigger_runs: DataFrame,
+    name: str | None = None,
+    status: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """List the firings of a trigger or of all, in a status or in any, from ``start`` inclusive to ``end`` exclusive."""
+    wanted = {"trigger_name": name, "status": status}
+    filters = [Filter(column, "Equals", [value]) for column, value in wanted.items() if value is not None]
+    return answered(triggers.find_firings(trigger_runs, filters, start, end), output)

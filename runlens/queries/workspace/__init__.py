@@ -4,8 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens.jobs import lookups
 from runlens.operators import resources, triggers
 from runlens.operators.run_query import Filter
+from runlens.queries import CLOCK
 from runlens.sources.tables import read_table, read_tables
 
 
@@ -15,6 +17,12 @@ def workspace_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return resources.workspace_status(*tables)
 
 
+def operations_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trigger, pool and runtime with its state, and its uses and failures of the last seven days."""
+    tables = read_tables(spark, data_dir, "compute_resources", "artifacts", "trigger_runs", "activity_runs")
+    return lookups.list_operations(*tables, CLOCK)
+
+
 def query_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All Spark pools, SQL pools and integration runtimes as one typed inventory."""
     return resources.inventory(read_table(spark, data_dir, "compute_resources"))

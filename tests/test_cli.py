@@ -7,7 +7,7 @@ from runlens.session import configure
 from runlens.sources.store import Table
 from runlens.sources.tables import table_path
 from runlens.streaming.runs import read_run_state
-from tests.helpers import artifact, at, attempt, change, frame, rows, run, write_export
+from tests.helpers import artifact, at, attempt, change, corrupt, frame, rows, run, write_export
 
 
 @pytest.fixture
@@ -94,6 +94,43 @@ def test_everyday_questions_take_plain_values(spark, runlens, tmp_path, capsys):
     assert '{"description": "all about a"}' in capsys.readouterr().out
 
 
+def test_operations_and_run_details_take_plain_values(spark, runlens, tmp_path, capsys, for_few_rows):
+    def firing(number, name, status):
+        started = {"triggered_pipelines": [("load", f"r{number}")], "trigger_run_timestamp": at(number)}
+        return {"trigger_run_id": f"f{number}", "trigger_name": name, "status": status} | started
+
+    tables = {
+        "compute_resources": [artifact(kind, "main", {"nodeSize": kind}) for kind in ("sparkPools", "sqlPools")],
+        "artifacts": [artifact("triggers", "idle", {"runtimeState": "Stopped"})],
+        "trigger_runs": [firing(1, "hourly", "Failed"), firing(2, "hourly", "Failed"), firing(3, "other", "Failed")],
+        "activity_runs": [attempt("1")],
+        "run_history": [run(f"r{number}", last_updated=at(number)) for number in (1, 2, 3)],
+    }
+    for table, content in tables.items():
+        write_export(tmp_path, table, content)
+    options = ((f"--{table.replace('_', '-')}", table_path(tmp_path, table)) for table in tables)
+    pools, artifacts, firings, attempts, history = options
+
+    def ask(command, *arguments, table=""):
+        runlens(command, *arguments, "--output", tmp_path / command)
+        return Table(spark, tmp_path / command / table).read()
+
+    listed = ask("list-operations", *pools, *artifacts, *firings, *attempts, "--clock", at(9), "--kind", "triggers")
+    assert rows(listed, "name", "recent_failures") == [("hourly", 1), ("idle", 0), ("other", 1)]
+    found = ask("list-firings", *firings, "--name", "hourly", "--status", "Failed", "--start", at(2))
+    assert rows(found, "trigger_run_id") == [("f2",)]
+    runlens("show-resource", *pools, "--kind", "sparkPools", "--name", "main")
+    assert '{"nodeSize": "sparkPools"}' in capsys.readouterr().out
+
+    store, cursor = tmp_path / "store", ("--cursor-updated", at(1), "--cursor-run-id", "r1", "--page-size", 1)
+    runlens("publish-run-details", *history, *attempts, *firings, "--output", store)
+    shown = ask("show-run-details", "--store", store, "--run-id", "r1", table="details")
+    assert rows(shown, "trigger_name", "attempts") == [("hourly", 1)]
+    assert rows(ask("page-run-details", "--store", store, *cursor), "run_id") == [("r2",)]
+    corrupt(store, "timeline/*/day=2024-01-03/*.parquet")
+    assert rows(ask("next-page", "--run-history", store / "timeline", *cursor), "run_id") == [("r2",)]
+
+
 @pytest.mark.parametrize(
     ("train", "predict", "table"),
     [
