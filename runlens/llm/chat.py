@@ -15,9 +15,9 @@ all other text stays as it is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import ColumnOrName, floor_divide
+from runlens.functions.columns import ColumnOrName, floor_divide, let
 from runlens.llm.frames import saved_lookup, with_fields
-from runlens.llm.text import let, or_blank
+from runlens.llm.text import or_blank
 from runlens.plans import ordered
 from runlens.plans.materialize import Stages
 
@@ -50,7 +50,8 @@ def format_conversations(
     """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, segment, is_long, formatted, loss_spans, n_messages``.
 
     ``loss_spans`` has the ``start`` (from 0) and ``length``, in code points of ``formatted``, of each turn of the
-    trained role; markers are never inside a span.
+    trained role; markers are never inside a span. A last column, ``open_role``, is null unless the row continues a
+    message, and then names its role.
 
     A conversation is one row, with segment 0, however its turns are numbered. One that ``is_long``, with more than
     ``turns_per_row`` turns, continues in further segments, so that no task has to hold all of it; no turn is ever cut.
@@ -74,7 +75,7 @@ def format_conversations(
 def parse_turns(formatted: ColumnOrName) -> Column:
     """The ``role, text`` of every turn of a formatted conversation, as they were before formatting.
 
-    Join the segments of a long conversation first: a message names its role only where it begins.
+    Join the segments of a long conversation first, or use ``parse_segment``.
     """
 
     def turns_of(message: Column) -> Column:
@@ -87,6 +88,13 @@ def parse_turns(formatted: ColumnOrName) -> Column:
     return F.flatten(F.transform(F.array_remove(_split(formatted, MESSAGE_END), ""), turns_of))
 
 
+def parse_segment(formatted: str, open_role: str) -> Column:
+    """``parse_turns`` for one row of ``format_conversations``, which may begin and end in the middle of a message."""
+    text, header = F.col(formatted), F.concat(F.lit(ROLE_OPEN), escape(open_role), F.lit(ROLE_CLOSE))
+    closed = F.when(text.endswith(NEXT_TURN), F.left(text, F.length(text) - len(NEXT_TURN))).otherwise(text)
+    return parse_turns(F.concat_ws("", header, closed))
+
+
 def loss_texts(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
     """The unescaped text under each span of the loss mask."""
     return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
@@ -170,6 +178,7 @@ def _render(messages: Column, trained_role: str, starts_inside: Column, ends_ins
             F.array_join(written, "").alias("formatted"),
             F.aggregate(pieces, nothing, advance)["spans"].alias("loss_spans"),
             (F.size(messages) - starts_inside.cast("long")).alias("n_messages"),
+            F.when(starts_inside, messages[0]["role"]).alias("open_role"),
         )
 
     return let(F.flatten(F.transform(messages, pieces_of)), assemble)

@@ -9,9 +9,9 @@ Sketches of fixed size lose that last property when the two lengths are far apar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import ColumnOrName, or_empty
+from runlens.functions.columns import ColumnOrName, evaluate_once, let, or_empty
 from runlens.llm.frames import with_fields
-from runlens.llm.text import let, window_hashes, words
+from runlens.llm.text import or_blank, window_hashes, words
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
@@ -36,10 +36,52 @@ def sketch(text: ColumnOrName, fraction: float = FRACTION, shingle_words: int =
 def fingerprint_documents(
     docs: DataFrame, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS, text: ColumnOrName = "text"
 ) -> DataFrame:
-    """Add each row's ``sketch``, replacing a column of that name. Repeated rows and null ids stay as they are."""
+    """Add each row's ``sketch``, replacing a column of that name. Repeated rows and null ids stay as they are.
+
+    A text of any length is sketched whole, and its sketch grows with it. An empty table gives an empty result.
+    """
     return with_fields(docs, F.struct(sketch(text, fraction, shingle_words).alias("sketch")))
 
 
+def fingerprint(text: ColumnOrName, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A text's ``sketch``, and its ``digest``, which tells apart even the texts that keep no hash. Null is empty."""
+    return F.struct(sketch(text, fraction, shingle_words).alias("sketch"), F.sha2(or_blank(text), 256).alias("digest"))
+
+
+def likeness(left: Column, right: Column) -> Column:
+    """How alike two fingerprints are: 1 if equal, else the resemblance of their sketches, and 0 if both are empty."""
+    resembles = F.zeroifnull(resemblance(left["sketch"], right["sketch"]))
+    return F.when(left["digest"] == right["digest"], 1.0).otherwise(resembles)
+
+
+def compare_edits(versions: DataFrame) -> DataFrame:
+    """Measure how fingerprints bear an edit, on rows of ``doc_id, text, edited_text, next_text``.
+
+    The next text is another document's, from which the edit may have borrowed. Returns the length of the text, the
+    digest of the edited one, both their fingerprints as text (the sketch, a colon and the digest), the likeness of
+    the text to the other two, and two estimates of containment.
+    """
+    sources = {"own": "text", "edited": "edited_text", "other": "next_text"}
+    all_three = F.struct(*(fingerprint(text).alias(name) for name, text in sources.items()))
+    own, edited, other = (F.col("prints")[name] for name in sources)
+
+    def as_text(one: Column) -> Column:
+        return F.concat(to_text(one["sketch"]), F.lit(":"), one["digest"])
+
+    return evaluate_once(versions, prints=all_three).select(
+        "doc_id",
+        F.length(or_blank("text")).cast("long").alias("n_chars"),
+        edited["digest"].alias("edited_sha256"),
+        as_text(own).alias("fingerprint"),
+        as_text(edited).alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"),
+        likeness(own, other).alias("near_next"),
+        F.size(own["sketch"]).cast("long").alias("n_hashes"),
+        containment(own["sketch"], edited["sketch"]).alias("contained_in_edited"),
+        containment(edited["sketch"], merge(own["sketch"], other["sketch"])).alias("edited_contained_in_both"),
+    )
+
+
 def scale_down(hashes: ColumnOrName, fraction: float) -> Column:
     """What a sketch would be at a smaller fraction. Sketches compare only at the same fraction."""
     if not 0 < fraction <= 1:

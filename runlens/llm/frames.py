@@ -5,12 +5,9 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.plans.joins import BROADCAST_BYTES, joined_bytes
 from runlens.plans.materialize import Stages
 
-# The most that is ever broadcast, and what a row takes in a hash table apart from its values.
-BROADCAST_BYTES = 48 << 20
-_ROW_OVERHEAD_BYTES = 96
-
 
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, computing it once per row.
@@ -28,8 +25,7 @@ def saved_lookup(stages: Stages, narrow: DataFrame) -> DataFrame:
 
     That spares the texts on the other side a shuffle. A larger table is joined by shuffling both sides.
     """
-    row_bytes = F.octet_length(F.struct(*narrow.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    saved, size = stages.save_and_measure(narrow, F.sum(row_bytes))
+    saved, size = stages.save_and_observe(narrow, joined_bytes(narrow))
     return F.broadcast(saved) if size <= BROADCAST_BYTES else saved
 
 

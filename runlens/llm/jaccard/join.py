@@ -2,7 +2,8 @@
 
 All of them read ``doc_id`` (an integer) and ``text``, and treat odd rows alike. A null or wordless text links with
 nothing, and neither does a row without an id. Rows that share an id are one document, linked to whatever any of its
-texts is linked to. Shingles are compared by their 64-bit hashes.
+texts is linked to. Shingles are compared by their 64-bit hashes. A text of any length is compared whole, other
+columns cannot clash with the operators' own, and an empty table gives an empty result.
 """
 
 from dataclasses import dataclass

@@ -13,8 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import floor_divide, translate
-from runlens.llm.text import let
+from runlens.functions.columns import floor_divide, let, translate
 from runlens.plans import ordered
 from runlens.plans.materialize import Stages
 
@@ -42,7 +41,7 @@ def pack_batches(docs: DataFrame, length: Column, settings: PackingSettings = Pa
 
     A document longer than ``max_length`` becomes several sequences. One whose length is null, zero or negative keeps
     a row with 0 tokens and no bucket or batch. Repeated rows are each packed, a null id is an id like any other, and
-    other input columns are ignored.
+    other input columns are ignored. An empty table gives no rows.
     """
     return _place(_cut_sequences(docs, length, settings.max_length), settings)
 

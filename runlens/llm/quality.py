@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import ColumnOrName
+from runlens.functions.columns import ColumnOrName, let
 from runlens.llm.frames import with_fields
-from runlens.llm.text import WORD, array_sum, let, or_blank, window_hashes, words
+from runlens.llm.text import WORD, array_sum, or_blank, window_hashes, words
 
 # Characters that are rare in prose, that end a sentence, and that stand between the items of a menu.
 SYMBOLS = "#*$%&|<>"
@@ -65,7 +65,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
 
     Each row is judged alone, so repeated rows and null ids stay. Null text counts as empty: all measures are 0 and
     it is not kept. Blank lines are never removed, and a text without a failing line comes back unchanged. Input
-    columns that share a name with the added ones are replaced.
+    columns that share a name with the added ones are replaced. A text of any length is judged whole, and an empty
+    table gives an empty result.
     """
     measured = F.struct(_text_measures(or_blank(text), rules).alias("text"), _judged_lines(text, rules).alias("lines"))
     return with_fields(docs, let(measured, lambda doc: _verdict(doc["text"], doc["lines"], rules)))

@@ -1,12 +1,11 @@
 """Words and shingles as Spark expressions. A word is a run of anything but ASCII white space; null text has none."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import ColumnOrName
+from runlens.functions.columns import ColumnOrName, let
 
 # In Java's patterns, \s is the space and the characters from tab to carriage return.
 WORD = r"\S+"
@@ -51,11 +50,6 @@ def window_hashes(word_array: Column, width: int) -> Column:
     return hashes
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body and its lambdas mention it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def array_sum(numbers: Column) -> Column:
     """The sum of an array of integers, 0 for an empty one."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)

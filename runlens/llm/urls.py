@@ -79,7 +79,8 @@ def filter_urls(
     among equally long ones; without one, ``rule`` is null and the host's reputation decides.
 
     A URL that is null or has no ``://`` has an empty host and path, and such pages share one reputation. Repeated
-    rows stay, and input columns that share a name with the added ones are replaced.
+    rows stay, and input columns that share a name with the added ones are replaced. A URL of any length is judged
+    whole. Without pages the result is empty, and without outcomes only the rules block.
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("is_bad"))
     hosts = host_reputation(outcomes.select("url", "is_bad").unionByName(unlabelled), settings)

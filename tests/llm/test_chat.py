@@ -121,6 +121,6 @@ def test_a_very_long_text(spark):
 
 def test_clashing_columns_and_no_rows(spark):
     turns = frame(spark, f"{TURNS}, segment int, turns int, formatted int", [(1, 0, "user", "a", 7, 7, 7)])
-    assert rows(chat.format_conversations(turns)) == [(1, 0, False, "<|user|>\na</s>\n", [], 1)]
+    assert rows(chat.format_conversations(turns)) == [(1, 0, False, "<|user|>\na</s>\n", [], 1, None)]
     assert rows(chat.format_conversations(turns.limit(0))) == []
     assert_runs_in_the_jvm(chat.format_conversations(turns))

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from runlens.llm import fingerprints as P
-from tests.helpers import frame, rows
-from tests.llm.corpus import ODD_TEXTS, assert_runs_in_the_jvm, documents, prose, random_words, words_of
+from tests.helpers import frame, records, rows
+from tests.llm.corpus import ODD_TEXTS, assert_runs_in_the_jvm, documents, edited, prose, random_words, words_of
 
 
 def compare(spark, left, right, *measures):
@@ -51,6 +51,31 @@ def test_empty_sketches_are_no_evidence(spark):
     assert compare(spark, None, prose(1, 200), *measures) == (None, None, 0.0, 1.0)
 
 
+def test_likeness_follows_from_the_two_fingerprints_and_estimates_the_exact_similarity(spark):
+    def jaccard(left: set, right: set) -> float:
+        return len(left & right) / (len(left | right) or 1)
+
+    def hashes(fingerprint: str) -> set[str]:
+        return {fingerprint[at : at + 16] for at in range(0, fingerprint.index(":"), 16)}
+
+    def shingles(text: str) -> set[tuple]:
+        return set(zip(*(words_of(text)[at:] for at in range(5)), strict=False))
+
+    words = random_words(1, 8000)
+    long = [(" ".join(words), edited(words, edits, edits)) for edits in (0, 30, 300, 1500)]
+    pairs = [*long, *((left, right) for left in ODD_TEXTS for right in ODD_TEXTS)]
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    versions = frame(spark, "doc_id long, text string, edited_text string", numbered)
+    compared = P.compare_edits(versions.withColumn("next_text", F.col("edited_text")))
+    assert_runs_in_the_jvm(compared)
+    for row, pair in zip(records(compared.orderBy("doc_id")), pairs, strict=True):
+        left, right = row["fingerprint"], row["edited_fingerprint"]
+        assert (left == right) == ((pair[0] or "") == (pair[1] or ""))
+        assert row["near_edited"] == row["near_next"] == (1 if left == right else jaccard(hashes(left), hashes(right)))
+        if pair in long:
+            assert row["near_edited"] == pytest.approx(jaccard(*map(shingles, pair)), abs=0.05)
+
+
 def test_containment_in_merged_groups(spark):
     chapters = [(1, prose(1, 4000), "book"), (2, prose(2, 4000), "book"), (3, prose(3, 4000), None)] * 2
     merged = P.merge_groups(P.fingerprint_documents(frame(spark, "doc_id long, text string, s string", chapters)), "s")

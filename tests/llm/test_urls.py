@@ -1,5 +1,9 @@
 """URL rules and host reputation. The hosts and their outcomes are made up."""
 
+import random
+import re
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 from runlens.llm import queries, urls
 from runlens.llm.urls import UrlRule, filter_urls, host_reputation
 from tests.helpers import frame, records, rows
-from tests.llm.corpus import assert_runs_in_the_jvm, prose
+from tests.llm.corpus import assert_runs_in_the_jvm, prose, sample_rows
 
 OUTCOMES = "url string, is_bad boolean"
 
@@ -119,3 +123,50 @@ def test_a_host_of_junk_pages_is_blocked(spark, tmp_path):
     judged = records(queries.url_verdicts(spark, tmp_path))
     assert len(judged) == 80
     assert {(row["host"], row["verdict"]) for row in judged} == {("good.net", "allow"), ("junk.net", "block")}
+
+
+def shares_by_hand(counts):
+    """Each host's posterior mean, shrinking level by level with the prior weight that an analysis of variance gives."""
+    labels = defaultdict(list)
+    for host, (bad, good) in counts.items():
+        for depth in range(4):
+            labels[tuple(host.split(".")[::-1][:depth])] += [1] * bad + [0] * good
+    shares = {(): (sum(labels[()]) + 1) / (len(labels[()]) + 2)}
+    for depth in (1, 2, 3):
+        level = {node: own for node, own in labels.items() if len(node) == depth}
+        freedom = len(level) - len({node[:-1] for node in level})
+        within = sum(np.var(own) * len(own) for own in level.values()) / (len(labels[()]) - len(level))
+        spread = sum(len(own) * (np.mean(own) - np.mean(labels[node[:-1]])) ** 2 for node, own in level.items())
+        weight = sum(len(own) * (1 - len(own) / len(labels[node[:-1]])) for node, own in level.items())
+        between = max((spread - freedom * within) / weight, 1e-12)
+        prior = np.clip(within / between, urls.WEAKEST_PRIOR, urls.STRONGEST_PRIOR)
+        shares |= {node: (sum(own) + prior * shares[node[:-1]]) / (len(own) + prior) for node, own in level.items()}
+    return {".".join(node[::-1]): share for node, share in shares.items() if len(node) == 3}
+
+
+def test_a_whole_hierarchy_equals_a_recomputation(spark):
+    chance, counts = random.Random(6), {}
+    for suffix, usual in {"com": 0.2, "net": 0.35, "biz": 0.6}.items():
+        for domain in range(8):
+            of_domain = usual + chance.uniform(-0.15, 0.15)
+            for host in range(chance.randint(1, 5)):
+                rate, size = of_domain + chance.uniform(-0.2, 0.2), chance.randint(1, 60)
+                bad = sum(chance.random() < rate for _ in range(size))
+                counts[f"h{host}.d{domain}.{suffix}"] = (bad, size - bad)
+    found = dict(rows(host_reputation(outcomes(spark, counts)), "site", "bad_share"))
+    assert found == pytest.approx(shares_by_hand(counts))
+
+
+def test_the_rules_over_a_crawl_with_null_urls_and_html_equal_a_recomputation(spark, data_root, tmp_path):
+    odd = [{"page_id": -1, "url": "http://A.example.ORG/es/"}, {"page_id": -2, "html": "x"}, {"page_id": -3, "url": ""}]
+    crawl = sample_rows(data_root, "pages") + odd
+    frame(spark, "page_id long, url string, html string", crawl).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = {row["page_id"]: row for row in records(queries.url_verdicts(spark, tmp_path))}
+    assert len(judged) == len(crawl)
+    for page in crawl:
+        host, slash, rest = re.split("[?#]", (page.get("url") or "").partition("://")[2])[0].partition("/")
+        endings = [".".join(host.lower().split(".")[first:]) + slash + rest for first in range(host.count(".") + 1)]
+        fitting = [rule for rule in queries.URL_RULES if any(ending.startswith(rule.pattern) for ending in endings)]
+        rule, row = max(fitting, key=lambda one: len(one.pattern), default=None), judged[page["page_id"]]
+        assert (row["host"], row["path"], row["rule"]) == (host.lower(), slash + rest, rule and rule.pattern)
+        assert row["verdict"] == (rule.verdict if rule else "block" if row["bad_share_bound"] > 0.5 else "allow")
