@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 import ahocorasick
 
-# Words that announce a credential, and words that announce a harmless random-looking string.
+# Words that announce a credential, one that a person may have chosen, and a harmless random-looking string.
 SECRET_CUES = (
     "apikey", "auth", "authorization", "bearer", "credential", "credentials", "key", "pass", "passphrase", "passwd",
     "password", "pwd", "secret", "token",
 )
+PASSWORD_CUES = ("pass", "passphrase", "passwd", "password", "pwd", "secret")
 HARMLESS_CUES = (
     "build", "checksum", "commit", "digest", "etag", "guid", "hash", "id", "integrity", "md5", "order", "revision",
     "sha1", "sha256", "trace", "uuid", "version",
@@ -35,13 +36,22 @@ _SHORTEST_WORD, _LONGEST_WORD = 3, 20
 
 _ASSIGNMENT = re.compile("[=:]")
 _CUED_NAME = re.compile(rf"(?:{'|'.join(SECRET_CUES)})[\"']?[ \t]*\Z", re.IGNORECASE)
-_ASSIGNED_VALUE = re.compile(r"[=>]?[ \t]*+[\"']?([^\s\"'`,;]{6,})")
+# A quoted value runs to its closing quote. A bare one runs to white space, or to the next setting of a list.
+_ASSIGNED_VALUE = re.compile(
+    r"""[=>]? [ \t]*+ (?: (?P<quote>["'`]) (?P<quoted> (?: \\. | (?!(?P=quote)) . )*+ ) (?P=quote)
+                       | ["'`]? (?P<bare> (?: (?! [;,&] ["']? [A-Za-z_]{2,30}+ ["']? [=:] ) \S )++ ) )""",
+    re.VERBOSE,
+)
+_CLOSING_PUNCTUATION = ",;.\"'`"
+_TOKEN = r"(?<![{0}À-ɏ-])([{0}-]{{16,}}+(?:\.[{0}-]{{16,}}+)*+={{0,2}})(?![À-ɏ])"
+_URL_OR_TOKEN = re.compile(r"://[^\s\"'<>]*+|" + _TOKEN.format("A-Za-z0-9_+/"))
+_TOKEN_IN_URL = re.compile(_TOKEN.format("A-Za-z0-9_+"))
 _SELF_EVIDENT = (
-    re.compile(r"(?<![A-Za-z0-9_+/À-ɏ-])([A-Za-z0-9_+/-]{16,}+(?:\.[A-Za-z0-9_+/-]{16,}+)*+={0,2})(?![À-ɏ])"),
     re.compile(r"://[^\s/:@]++:([^\s/@]++)@"),
     re.compile(r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]++)-----END"),
 )
 _NEIGHBOUR = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*")
+_WORD_SHAPE = re.compile(r"[A-Z]?[a-z]{3,}|(?<![A-Za-z0-9])[A-Z]{2,10}\d{0,4}(?![A-Za-z0-9])")
 
 
 class Finding(NamedTuple):
@@ -57,11 +67,11 @@ def find_candidates(text: str, path: str = "") -> Iterator[tuple[int, Finding]]:
     """Each candidate with its start, in order. Overlapping matches become one candidate.
 
     Candidates are long unbroken tokens, values assigned to a name like "password", passwords in URLs, and the bodies
-    of private keys.
+    of private keys. An assigned value is taken whole, however short or long. In a URL, a slash ends a token.
     """
     spans = [match.span(1) for pattern in _SELF_EVIDENT for match in pattern.finditer(text)]
     merged: list[list[int]] = []
-    for start, end in sorted([*spans, *_assigned_spans(text)]):
+    for start, end in sorted([*spans, *_token_spans(text), *_assigned_spans(text)]):
         if merged and start < merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
@@ -71,14 +81,21 @@ def find_candidates(text: str, path: str = "") -> Iterator[tuple[int, Finding]]:
         yield start, Finding(text[start:end], before, after, path)
 
 
+def _token_spans(text: str) -> Iterator[tuple[int, int]]:
+    for match in _URL_OR_TOKEN.finditer(text):
+        for token in [match] if match[1] else _TOKEN_IN_URL.finditer(text, *match.span()):
+            yield token.span(1)
+
+
 def _assigned_spans(text: str) -> Iterator[tuple[int, int]]:
     done = 0
     for sign in _ASSIGNMENT.finditer(text):
         at = sign.start()
         is_cued = at >= done and _CUED_NAME.search(text, max(0, at - 24), at)
         if is_cued and (value := _ASSIGNED_VALUE.match(text, at + 1)):
-            done = value.end()
-            yield value.span(1)
+            done, start = value.end(), value.start(value.lastgroup)
+            if content := value["bare"].rstrip(_CLOSING_PUNCTUATION) if value["bare"] else value["quoted"]:
+                yield start, start + len(content)
 
 
 class Features:
@@ -86,9 +103,11 @@ class Features:
 
     NAMES = (
         "length", "entropy", "digit_share", "upper_share", "symbol_share", "is_hexadecimal", "has_key_prefix",
+        "space_share", "separator_share", "word_shape_share", "names_a_secret",
         "class_changes", "predictable_steps", "unfamiliar_pairs", "dictionary_coverage",
         *(f"path_is_{kind}" for kind in PATH_KINDS),
         "secret_cue_before", "harmless_cue_before", "secret_cue_after", "is_assigned", "is_url_password",
+        "password_cue_before", "is_quoted", "follows_a_slash",
     )
 
     def __init__(self, dictionary: Iterable[str]):
@@ -113,6 +132,9 @@ class Features:
             _nearness(after, SECRET_CUES),
             finding.before.rstrip(" \t\"'").endswith(("=", ":", "=>")),
             finding.before.endswith(":") and finding.after.startswith("@"),
+            _nearness(before, PASSWORD_CUES),
+            finding.before.endswith(tuple("\"'`")) and finding.after.startswith(finding.before[-1]),
+            finding.before.endswith("/"),
         )
         return list(map(float, values))
 
@@ -145,6 +167,10 @@ def _composition(value: str) -> tuple[float, ...]:
         1 - sum(map(str.isalnum, value)) / size,
         not value.lower().strip("0123456789abcdef"),
         value.startswith(KEY_PREFIXES),
+        value.count(" ") / size,
+        sum(map(value.count, "_-.")) / size,
+        sum(map(len, _WORD_SHAPE.findall(value))) / size,
+        not set(_neighbours(value)).isdisjoint(SECRET_CUES),
     )
 
 

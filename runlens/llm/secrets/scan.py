@@ -32,7 +32,7 @@ def scan_documents(
     ``secrets`` lists the ``start`` (from 0), ``length`` (both in code points) and ``score`` of each candidate that
     scores at least the threshold; the values themselves appear nowhere in the added columns. A text without secrets
     comes back unchanged, and a null text stays null and has no candidates. A null path is empty. Each row is scanned
-    alone, so repeated rows and null ids stay.
+    alone and to its end, however long it is, so repeated rows and null ids stay and an empty table stays empty.
     """
 
     @F.arrow_udf("n_candidates long, secrets array<struct<start:long,length:long,score:double>>, redacted_text string")

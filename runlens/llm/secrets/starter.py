@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm.secrets import forest
-from runlens.llm.secrets.candidates import CONTEXT_CHARS, HARMLESS_CUES, KEY_PREFIXES, SECRET_CUES, Finding
+from runlens.llm.secrets.candidates import (
+    CONTEXT_CHARS,
+    HARMLESS_CUES,
+    KEY_PREFIXES,
+    PASSWORD_CUES,
+    SECRET_CUES,
+    Finding,
+)
 from runlens.session import scratch_folder
 
 # Words of source code and placeholders, which a corpus of prose may lack.
@@ -25,7 +32,9 @@ CODE_WORDS = (
 )
 
 _HEX, _ALPHANUMERIC = "0123456789abcdef", string.ascii_letters + string.digits
-_ASSIGNMENTS = (("{}=", ""), ('{} = "', '"'), ("{}: ", ""), ('"{}": "', '",'), ("{}='", "'"), ("{} ", ""))
+_CONSONANTS = "bcdfghklmnprstvwxz"
+_BARE_ASSIGNMENTS = (("{}=", ""), ("{}: ", ""), ("{} ", ""))
+_QUOTED_ASSIGNMENTS = (('{} = "', '"'), ('"{}": "', '",'), ("{}='", "'"))
 # Paths, and how often each holds a true secret and a false alarm.
 _PATHS = {
     "": (8, 8), "web": (4, 4), "src/client.py": (3, 3), "deploy/.env": (2, 1), "config/settings.yaml": (2, 1),
@@ -61,19 +70,25 @@ class _Examples:
         # A kind of value, with the settings in which it is, or is not, a secret.
         prose, cued, harmless, url = self._in_prose, self._after_secret_cue, self._after_harmless_cue, self._in_url
         secrets = (
-            (self._service_key, (prose, prose, cued, harmless)),
+            (self._service_key, (prose, prose, cued, harmless, self._in_url_path)),
             (self._hexadecimal, (cued, cued, cued, url)),
             (self._base64, (prose, cued, cued, self._in_key_file)),
             (self._password, (cued, cued, url)),
+            (self._punctuated_password, (cued, self._as_password)),
+            (self._pick(self._short_password, self._passphrase), (self._as_quoted_password,)),
+            (self._pick(self._short_password, self._password), (self._as_password,)),
         )
         false_alarms = (
-            (self._hexadecimal, (prose, harmless)),
-            (self._base64, (harmless,)),
+            (self._hexadecimal, (prose, harmless, self._in_url_path)),
+            (self._base64, (harmless, self._in_url_path)),
             (self._serial_number, (prose, prose, harmless)),
             (self._long_word, (prose,)),
             (self._long_word, (prose, harmless, cued)),
             (self._identifier, (prose, harmless, cued)),
+            (self._pick(self._class_name, self._constant), (prose, prose, cued)),
             (self._placeholder, (cued, cued, cued, url)),
+            (self._pick(self._plain_word, self._expression), (self._bare_after_secret_cue,)),
+            self._pick((self._prompt, (self._as_quoted_password,)), (self._passphrase, (self._as_quoted_key,))),
         )
         value, settings = self._random.choice(secrets if is_secret else false_alarms)
         opening, closing = self._random.choice(settings)()
@@ -98,6 +113,41 @@ class _Examples:
         chosen_by_hand = self._words(1, 1)[0].title() + self._characters(string.digits, 2, 4) + self._pick("", "!", "#")
         return self._pick(chosen_by_hand, *(self._characters(_ALPHANUMERIC + more, 8, 24) for more in ("", "!#$%&*")))
 
+    def _punctuated_password(self) -> str:
+        return self._characters(_ALPHANUMERIC * 2 + "!#$%&*,;:?@^~+=()", 8, 28)
+
+    def _short_password(self) -> str:
+        kinds = (string.digits, string.ascii_uppercase, string.ascii_lowercase, _ALPHANUMERIC + "!#$", _ALPHANUMERIC)
+        mixed = [self._characters(kind, 1, 1) for kind in kinds[: self._random.randint(3, 5)]]
+        return self._pick("".join(self._random.sample(mixed, len(mixed))), self._characters(string.digits, 4, 8))
+
+    def _passphrase(self) -> str:
+        return " ".join(self._plain_word() for _ in range(self._random.randint(2, 6)))
+
+    def _plain_word(self) -> str:
+        """A word of the corpus, or one of another language: syllables that the dictionary does not know."""
+        syllables = (self._characters(_CONSONANTS, 1, 2) + self._pick(*"aeiou") for _ in range(self._pick(2, 3)))
+        return self._pick(self._words(1, 1)[0], "".join(syllables))
+
+    def _class_name(self) -> str:
+        return "".join(self._plain_word().title() for _ in range(self._random.randint(3, 6))) + self._pick("", "", "V2")
+
+    def _constant(self) -> str:
+        def part() -> str:
+            return self._characters(string.ascii_uppercase, 2, 7) + self._pick("", "", self._characters("123456", 1, 3))
+
+        return self._pick("_", "_", "-").join(part() for _ in range(self._random.randint(4, 8)))
+
+    def _expression(self) -> str:
+        """Code that fetches a secret from elsewhere."""
+        name = ".".join(self._pick(self._plain_word(), *CODE_WORDS[:9]) for _ in range(self._random.randint(1, 3)))
+        return name + self._pick("()", ".{}", '["{}"]', "({})").format(self._pick(*SECRET_CUES, *CODE_WORDS))
+
+    def _prompt(self) -> str:
+        """A text of a user interface that speaks of a password."""
+        words = [self._pick(*PASSWORD_CUES), *(self._plain_word() for _ in range(self._random.randint(0, 4)))]
+        return " ".join(self._random.sample(words, len(words))).capitalize()
+
     def _serial_number(self) -> str:
         grouped = "-".join(self._characters(string.digits, 4, 4) for _ in range(4))
         unique = str(uuid.UUID(int=self._random.getrandbits(128)))
@@ -130,14 +180,29 @@ class _Examples:
     def _after_harmless_cue(self) -> tuple[str, str]:
         return self._assigned_to(self._pick("", "", "request_", "file_") + self._pick(*HARMLESS_CUES))
 
+    def _as_password(self) -> tuple[str, str]:
+        return self._assigned_to(self._pick("", "", "db_") + self._pick(*PASSWORD_CUES))
+
+    def _as_quoted_password(self) -> tuple[str, str]:
+        return self._assigned_to(self._pick(*PASSWORD_CUES), _QUOTED_ASSIGNMENTS)
+
+    def _as_quoted_key(self) -> tuple[str, str]:
+        return self._assigned_to("key", _QUOTED_ASSIGNMENTS)
+
+    def _bare_after_secret_cue(self) -> tuple[str, str]:
+        return self._assigned_to(self._pick(*SECRET_CUES), _BARE_ASSIGNMENTS)
+
+    def _in_url_path(self) -> tuple[str, str]:
+        return f"https://example.com/{self._words(1, 1)[0]}/", self._pick("", "/", f"/{self._words(1, 1)[0]}")
+
     def _in_url(self) -> tuple[str, str]:
         return f"https://{self._words(1, 1)[0]}:", "@db.example.com/"
 
     def _in_key_file(self) -> tuple[str, str]:
         return "-----BEGIN PRIVATE KEY-----\n", "-----END PRIVATE KEY-----"
 
-    def _assigned_to(self, name: str) -> tuple[str, str]:
-        opening, closing = self._pick(*_ASSIGNMENTS)
+    def _assigned_to(self, name: str, forms: tuple = _BARE_ASSIGNMENTS + _QUOTED_ASSIGNMENTS) -> tuple[str, str]:
+        opening, closing = self._pick(*forms)
         return opening.format(self._pick(name, name, name.upper())), closing
 
     def _words(self, fewest: int, most: int) -> list[str]:
