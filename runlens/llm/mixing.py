@@ -5,7 +5,9 @@ the highest quotient ``target / (2 * blocks so far + 1)``, until every source ha
 be partial. Consecutive blocks make up a shard, so every shard has whole-number quotas, and training may stop after any
 shard with the mix still in proportion. A larger corpus has more blocks and more shards.
 
-A source fills its blocks from its documents, laid end to end in a seeded order and started again when they run out.
+The seed then selects what is in the blocks: a source's documents are laid end to end in a seeded order, started again
+when they run out, and cut into blocks, and each quota takes the next ones. What the mix takes of a document is the
+sum of its pieces in the blocks that were won.
 """
 
 from dataclasses import dataclass
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from runlens.functions.columns import floor_divide
 from runlens.llm.frames import saved_lookup, shuffle_partitions
 from runlens.plans import ordered
+from runlens.plans.joins import lookup
 from runlens.plans.materialize import Stages
 
 _DOCUMENT_COLUMNS = ("doc_id", "key.source", "size", "source_size", "target", "taken")
@@ -49,8 +52,6 @@ class Mix:
     laid_out: DataFrame
     # key, target, allowed.
     sources: DataFrame
-    # key, epochs, last_draw: how often each source is used whole, and up to which draw it is used once more.
-    cut_offs: DataFrame
 
     @property
     def block_tokens(self) -> int:
@@ -59,15 +60,26 @@ class Mix:
 
     @property
     def documents(self) -> DataFrame:
-        """Per input row: ``doc_id, source, size, source_size, target``, and the tokens ``taken``, repeats counted."""
+        """A forecast of the whole ``selection`` that hands out no blocks, for trying out weights cheaply."""
         return self.laid_out.select(*_DOCUMENT_COLUMNS)
 
-    @property
-    def scheduled_documents(self) -> DataFrame:
-        """``documents`` with the ``first_shard`` that reads each, which is null if nothing of it is taken."""
-        starts = self.laid_out.withColumn("source_block", floor_divide(F.col("offset"), self.block_tokens))
-        first_shard = F.when(F.col("taken") > 0, F.col("shard")).alias("first_shard")
-        return starts.join(self._blocks, ["key", "source_block"], "left").select(*_DOCUMENT_COLUMNS, first_shard)
+    def selection(self, shards: int | None = None) -> DataFrame:
+        """What the blocks of all shards, or of the first so many, take of each input row.
+
+        Rows have ``doc_id, source, size, source_size, target``, the tokens ``taken`` with repeats counted, and the
+        ``first_shard`` that reads any of them.
+        """
+        return self._selected(shards).select(*_DOCUMENT_COLUMNS, "first_shard")
+
+    def cut_offs(self) -> DataFrame:
+        """``key, epochs, last_draw``: how often each source is used whole, and up to which draw it is used once more.
+
+        A use counts if the blocks hold half of the document or more.
+        """
+        uses = F.expr("(2 * taken + size) DIV (2 * size)").alias("uses")
+        by_uses = self._selected().where("size > 0").groupBy("key", uses).agg(F.max("draw").alias("draw"))
+        last_draw = F.when(F.count("*") > 1, F.max_by("draw", "uses")).alias("last_draw")
+        return by_uses.groupBy("key").agg(F.min("uses").alias("epochs"), last_draw)
 
     @property
     def quotas(self) -> DataFrame:
@@ -77,7 +89,17 @@ class Mix:
     @property
     def pieces(self) -> DataFrame:
         """What to read into each block: ``shard, block, source, doc_id, epoch, token_start, n_tokens``."""
-        return _pieces(self.laid_out, self._blocks, self.block_tokens, self.settings.max_repeats)
+        return self._pieces().select("shard", "block", "key.source", "doc_id", "epoch", "token_start", "n_tokens")
+
+    def _selected(self, shards: int | None = None) -> DataFrame:
+        pieces = self._pieces() if shards is None else self._pieces().where(F.col("shard") < shards)
+        # Among the documents that have tokens, no two of a source begin at the same offset.
+        place = ["key", "offset", "size"]
+        taken = pieces.groupBy(*place).agg(F.sum("n_tokens").alias("taken"), F.min("shard").alias("first_shard"))
+        return lookup(self.laid_out.drop("taken"), taken.hint("merge"), place, "left").fillna({"taken": 0})
+
+    def _pieces(self) -> DataFrame:
+        return _cut_into_pieces(self.laid_out, self._blocks, self.block_tokens, self.settings.max_repeats)
 
     @cached_property
     def _blocks(self) -> DataFrame:
@@ -99,6 +121,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     Null is a source like any other. A source without a positive weight gets nothing, and of several weights the
     greatest counts. Equal quotients go to the first source by name. Repeated rows are separate documents, documents
     of size 0 are never taken, and other columns are ignored. The same seed gives the same plan on any cluster.
+    A very long document spans as many blocks as it needs, and without documents every table of the plan is empty.
     """
     stages = Stages(sizes.sparkSession, "mix")
     docs = sizes.select(_source_key(), "doc_id", "size", _draw(settings.seed))
@@ -110,13 +133,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     whole_epochs = F.expr("allowed div source_size")
     in_last_epoch = F.expr("greatest(0, least(size, allowed % source_size - offset))")
     taken = F.when(F.col("size") > 0, whole_epochs * F.col("size") + in_last_epoch).otherwise(0)
-    last_draw = F.max(F.when(2 * in_last_epoch >= F.col("size"), F.col("draw"))).alias("last_draw")
-    return Mix(
-        settings,
-        laid_out.withColumn("taken", taken),
-        sources,
-        laid_out.where("size > 0").groupBy("key").agg(F.max(whole_epochs).alias("epochs"), last_draw),
-    )
+    return Mix(settings, laid_out.withColumn("taken", taken), sources)
 
 
 def apportion(sources: DataFrame, block_tokens: int, blocks_per_shard: int) -> DataFrame:
@@ -145,7 +162,7 @@ def repeat_documents(docs: DataFrame, mix: Mix, has_tokens: Column) -> DataFrame
     documents in a shuffle. Rows that share their id and source are all repeated alike. Other columns stay as they are.
     """
     rows = docs.where(has_tokens).select(_source_key(), _draw(mix.settings.seed), F.struct("*").alias("row"))
-    chosen = rows.join(saved_lookup(Stages(docs.sparkSession, "cut-offs"), mix.cut_offs), "key")
+    chosen = rows.join(saved_lookup(Stages(docs.sparkSession, "cut-offs"), mix.cut_offs()), "key")
     copies = F.expr("int(epochs) + if(draw <= last_draw, 1, 0)")
     return chosen.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
@@ -182,7 +199,7 @@ def _targets(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> Data
     return rated.select("key", "source_size", "capacity", target.alias("target"))
 
 
-def _pieces(laid_out: DataFrame, blocks: DataFrame, block_tokens: int, max_repeats: int) -> DataFrame:
+def _cut_into_pieces(laid_out: DataFrame, blocks: DataFrame, block_tokens: int, max_repeats: int) -> DataFrame:
     """Cut each use of a document at the edges of its source's blocks."""
     uses = (
         laid_out.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
@@ -193,9 +210,9 @@ def _pieces(laid_out: DataFrame, blocks: DataFrame, block_tokens: int, max_repea
     touched = F.sequence(floor_divide(F.col("start"), block_tokens), floor_divide(F.col("end") - 1, block_tokens))
     first = F.greatest("start", F.col("source_block") * block_tokens)
     last = F.least("end", (F.col("source_block") + 1) * block_tokens)
+    # Spark would broadcast the blocks, taking them for as few as the sources that they were exploded from.
     return (
         uses.withColumn("source_block", F.explode(touched))
-        .join(blocks, ["key", "source_block"])
+        .join(blocks.hint("merge"), ["key", "source_block"])
         .withColumns({"token_start": first - F.col("start"), "n_tokens": last - first})
-        .select("shard", "block", "key.source", "doc_id", "epoch", "token_start", "n_tokens")
     )

@@ -1,13 +1,13 @@
 """Ready-made corpus queries: each is a function of ``(spark, data_dir)`` that runs one operator on a whole table.
 
-A data folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``pages.parquet`` (page_id, url, html)
-and ``conversations.parquet`` (conv_id, turn, role, text).
+A folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``pages.parquet`` (page_id, url, html),
+``conversations.parquet`` (conv_id, turn, role, text) and ``embeddings.parquet`` (vec_id, embedding, label).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.llm import mixing, packing, quality, tokens, urls, warc
+from runlens.llm import lines, merkle, mixing, packing, quality, tokens, urls, warc
 from runlens.llm.frames import spread
 from runlens.llm.jaccard.join import components
 from runlens.llm.jaccard.shingles import Similarity
@@ -34,6 +34,23 @@ URL_RULES = (
     urls.UrlRule("block", "com/de/"),
 )
 
+# What `line_dedup` returns, in DuckDB's SQL.
+LINE_DEDUP_SQL = r"""
+    WITH lines AS (
+        SELECT doc_id, place, line,
+            translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+        FROM documents, unnest(string_split(coalesce(text, ''), chr(10))) WITH ORDINALITY AS parts(line, place)
+    ), shared AS (
+        SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 20
+        GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+    )
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id != keeper) AS n_dropped,
+        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (keeper IS NULL OR doc_id = keeper), ''))
+            AS kept_sha256
+    FROM lines LEFT JOIN shared USING (key) GROUP BY doc_id
+"""
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the folder's tables."""
@@ -51,7 +68,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes, and from which shard on."""
     mix = rotating_mix(read_corpus(spark, data_dir, "documents"))
-    return mix.scheduled_documents.select("doc_id", "size", "source_size", "target", "taken", "source", "first_shard")
+    return mix.selection().select("doc_id", "size", "source_size", "target", "taken", "source", "first_shard")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +109,23 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch and slot of every sequence of the corpus."""
+    """The whole corpus as batches of padded words."""
     return word_batches(read_corpus(spark, data_dir, "documents"))
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because three or more documents have them, and a digest of what stays."""
+    cleaned = lines.drop_shared_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(or_blank("kept_text"), 256).alias("kept_sha256"))
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of the documents, and verify every row of a copy against it. Proofs are given as digests."""
+    folder = Folder(docs.sparkSession, scratch_folder(docs.sparkSession, "audit")).create_temporary()
+    verified = merkle.build_manifest(docs, folder.url("manifest")).verify(copy)
+    return verified.withColumn("proof", merkle.proof_digest("proof")).withColumnRenamed("proof", "proof_sha256")
+
+
 def rotating_mix(docs: DataFrame) -> mixing.Mix:
     """Plan ``MIX`` in words, with ``SOURCE_WEIGHTS``. The null source comes last."""
     sizes = mixing.measure_documents(docs, count_words("text"))
@@ -106,12 +136,7 @@ def rotating_mix(docs: DataFrame) -> mixing.Mix:
 
 
 def word_batches(docs: DataFrame) -> DataFrame:
-    """Pack documents into batches, with words as tokens."""
-    return packing.pack_batches(docs, count_words("text"), packing.PackingSettings(max_length=CONTEXT_TOKENS))
-
-
-def filled_word_batches(docs: DataFrame) -> DataFrame:
-    """The batches of ``word_batches`` with their words, padded with the empty string, which is never a word."""
+    """Pack documents into batches, with words as tokens and the empty string, which is never a word, as padding."""
     settings = packing.PackingSettings(max_length=CONTEXT_TOKENS)
     return packing.pack_tokens(docs, words("text"), "", settings, are_words=True)
 

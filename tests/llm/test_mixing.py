@@ -2,13 +2,15 @@
 
 import math
 import random
+import re
 from collections import Counter
 from fractions import Fraction
+from itertools import count, cycle, islice
 
 import pytest
 from pyspark.sql import functions as F
 
-from runlens.llm import queries
+from runlens.llm import mixing, queries
 from runlens.llm.mixing import MixSettings, measure_documents, plan_mix, repeat_documents
 from tests.helpers import frame, in_order, records, rows
 from tests.llm.corpus import assert_runs_in_the_jvm, plan_of, sample_rows, words_of
@@ -31,6 +33,43 @@ def reshared_targets(sizes, weights, share, repeats):
         full |= over
 
 
+def selected_by_hand(spark, docs, targets, settings, shards=None):
+    """``doc_id, taken, first_shard``, from handing out one block after another and filling it token by token."""
+    draws = dict(rows(frame(spark, SIZES, docs).select("doc_id", F.xxhash64(F.lit(settings.seed), "doc_id"))))
+    drawn = sorted(docs, key=lambda doc: draws[doc[0]])
+    tokens = {name: cycle([i for i, source, size in drawn if source == name for _ in range(size)]) for name in targets}
+    left = {name: math.floor(target + 0.5) for name, target in sorted(targets.items())}
+    won, taken, first_shards = Counter(), Counter(), {}
+    for block in count() if shards is None else range(shards * settings.blocks_per_shard):
+        if not (bidders := [name for name in left if left[name] > 0]):
+            break
+        winner = max(bidders, key=lambda name: targets[name] / (2 * won[name] + 1))
+        for doc_id in islice(tokens[winner], min(settings.block_tokens, left[winner])):
+            taken[doc_id] += 1
+            first_shards.setdefault(doc_id, block // settings.blocks_per_shard)
+        won[winner] += 1
+        left[winner] -= settings.block_tokens
+    return sorted((doc_id, taken[doc_id], first_shards.get(doc_id)) for doc_id, *_ in docs)
+
+
+def test_the_selection_equals_handing_out_the_blocks_one_by_one(spark, for_few_rows):
+    chance = random.Random(8)
+    docs = [(i, chance.choice("aaabbc"), chance.randint(0, 40)) for i in range(200)]
+    mix = plan(spark, docs, {"a": 1, "b": 2.3, "c": 5}, budget_share=1.4, block_tokens=32, blocks_per_shard=11, seed=3)
+    targets = dict(rows(mix.sources, "key.source", "target"))
+    for shards in (None, 4):
+        selected = rows(mix.selection(shards), "doc_id", "taken", "first_shard")
+        assert selected == selected_by_hand(spark, docs, targets, mix.settings, shards)
+
+
+def test_only_blocks_that_were_won_are_taken_or_copied(spark, monkeypatch, for_few_rows):
+    apportion, docs = mixing.apportion, [(1, "a", 10), (2, "b", 10)]
+    monkeypatch.setattr(mixing, "apportion", lambda *arguments: apportion(*arguments).where("key.source = 'b'"))
+    mix = plan(spark, docs, {"a": 1, "b": 1})
+    assert rows(mix.selection(), "doc_id", "taken") == [(1, 0), (2, 10)]
+    assert rows(repeat_documents(frame(spark, SIZES, docs), mix, F.col("size") > 0)) == docs[1:]
+
+
 def test_quotas_follow_the_highest_quotients_shard_by_shard(spark, as_on_a_cluster):
     weights = {"a": 53, "b": 24, "c": 23}
     docs = [(i, "abc"[i % 3], 100) for i in range(30)]
@@ -77,7 +116,7 @@ def test_targets_blocks_and_pieces_agree_with_a_hot_and_a_null_source(spark, as_
     assert max(filled) == mix.block_tokens and sum(tokens < mix.block_tokens for tokens in filled) <= len(weights)
     assert_runs_in_the_jvm(mix.pieces)
     first_shards = dict(rows(mix.pieces.groupBy("doc_id").min("shard")))
-    assert rows(mix.scheduled_documents, "doc_id", "first_shard") == [(i, first_shards.get(i)) for i, *_ in docs]
+    assert rows(mix.selection(), "doc_id", "first_shard") == [(i, first_shards.get(i)) for i, *_ in docs]
 
     repeated = repeat_documents(frame(spark, SIZES, docs), mix, F.col("size") > 0)
     uses = {row["doc_id"]: (2 * row["taken"] + row["size"]) // (2 * row["size"]) for row in planned if row["size"]}
@@ -100,6 +139,9 @@ def test_small_sources_beside_a_huge_one_get_their_whole_target(spark):
     assert rows(mix.documents, "doc_id", "taken")[:3] == [(1, 6), (2, 10_482), (3, 160_000)]
     repeated = repeat_documents(frame(spark, SIZES, docs), mix, F.col("size") > 0)
     assert [i for (i,) in rows(repeated, "doc_id")] == [1, 1, 2, 2, 3, 3, 4]
+    # These are over seven million blocks.
+    joins_of_blocks = re.findall(r"(\w+Join) .*source_block", plan_of(mix.selection()))
+    assert joins_of_blocks == ["SortMergeJoin"]
 
 
 def test_a_large_corpus_has_more_blocks_and_not_larger_ones(spark):
@@ -126,11 +168,15 @@ def test_no_rows(spark):
 
 
 def test_the_mix_of_a_corpus(spark, data_root):
+    docs = [(doc["doc_id"], doc["source"], len(words_of(doc["text"]))) for doc in sample_rows(data_root, "documents")]
     sizes = Counter()
-    for doc in sample_rows(data_root, "documents"):
-        sizes[doc["source"]] += len(words_of(doc["text"]))
+    for _, source, size in docs:
+        sizes[source] += size
     targets = reshared_targets(sizes, {name: (3, 1, 2)[i % 3] for i, name in enumerate(sorted(sizes))}, 1.5, 2)
-    mixed = queries.source_mix(spark, data_root / "sf0.01").groupBy("source", "source_size", "target").sum("taken")
+    selected = queries.source_mix(spark, data_root / "sf0.01")
+    by_hand = selected_by_hand(spark, docs, dict(rows(selected, "source", "target")), queries.MIX)
+    assert rows(selected, "doc_id", "taken", "first_shard") == by_hand
+    mixed = selected.groupBy("source", "source_size", "target").sum("taken")
     assert rows(mixed) == [
         (name, sizes[name], pytest.approx(targets[name]), pytest.approx(targets[name], rel=0.002))
         for name in sorted(sizes)

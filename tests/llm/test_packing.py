@@ -79,9 +79,16 @@ def test_a_budget_below_one_sequence_is_refused():
 
 
 def test_a_corpus_is_packed_whole_with_little_padding(spark, data_root):
-    [(tokens, padded)] = rows(queries.length_batches(spark, data_root / "sf0.01").groupBy().sum("n_tokens", "padding"))
-    assert tokens == sum(len(words_of(doc["text"])) for doc in sample_rows(data_root, "documents"))
-    assert padded < 0.2 * tokens
+    batches = records(queries.length_batches(spark, data_root / "sf0.01"))
+    columns = ("doc_id", "token_start", "n_tokens", "tokens")
+    rebuilt, padded = defaultdict(list), 0
+    slots = (slot for row in batches for slot in zip(*map(row.get, columns), strict=True))
+    for doc_id, _, count, tokens in sorted(slots):
+        rebuilt[doc_id] += tokens[:count]
+        padded += len(tokens) - count
+    assert rebuilt == {doc["doc_id"]: words_of(doc["text"]) for doc in sample_rows(data_root, "documents")}
+    assert all(len(tokens) == row["bucket_length"] for row in batches for tokens in row["tokens"])
+    assert padded < 0.2 * sum(map(len, rebuilt.values()))
 
 
 def test_batches_hold_the_planned_tokens_and_their_padding(spark, as_on_a_cluster):

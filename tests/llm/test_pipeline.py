@@ -1,5 +1,7 @@
 """The corpus pipeline from end to end. The documents and the password in them are made up."""
 
+import pytest
+
 import corpus_pipeline
 from tests.helpers import frame, records, rows
 from tests.llm.corpus import DOCUMENTS, documents, prose, words_of
@@ -53,5 +55,15 @@ def test_the_last_stage_holds_every_word_of_every_copy(spark):
     assert sorted(found) == sorted(2 * expected)
 
 
+@pytest.mark.parametrize(
+    ("stage", "staying"),
+    [("near_duplicates", [0, 1, 2, 3, 4]), ("secret_scan", [0, 1, 2, 3, 4]), ("source_mix", [4, 4])],
+)
+def test_a_stage_on_its_own_takes_null_and_wordless_texts(spark, for_few_rows, stage, staying):
+    texts = [None, None, "", " ", "two words"]
+    result = dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, texts, source=None), "")
+    assert rows(result, "doc_id", "text") == [(doc_id, texts[doc_id]) for doc_id in staying]
+
+
 def test_no_documents(spark, tmp_path):
     assert all(result.isEmpty() for result in run(spark, tmp_path, []))
