@@ -26,25 +26,34 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the document with the smallest id of each group that is linked by 80% of its five-word shingles.
+
+    Null and wordless texts link with nothing, so they stay, as do rows without an id. An id stays only once.
+    """
     configure(spark)
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker. Every document stays."""
+    """Replace credentials by a marker. Every document stays, and a null or empty text stays as it is."""
     return _with_new_text(scan_documents(_wrapped(docs), starter_model(docs)), "redacted_text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document is left out, or appears once or twice under its own id."""
+    """Bring the sources to their weights: a document is left out, or appears once or twice under its own id.
+
+    Null and wordless texts have nothing to add, so they go. Null is a source like any other.
+    """
     configure(spark)
     return mixing.repeat_documents(docs, queries.rotating_mix(docs), has_tokens=F.col("text").rlike(WORD))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per batch, with the padded words of its sequences. A repeated document is packed each time."""
-    return queries.filled_word_batches(docs)
+    """One row per batch, with the padded words of its sequences. A repeated document is packed each time.
+
+    A long text becomes several sequences, and a null or wordless one is in no batch.
+    """
+    return queries.word_batches(docs)
 
 
 STAGES = [
