@@ -1,11 +1,49 @@
-"""Which tables the stored SQL scripts read and write."""
+"""Which tables the stored SQL scripts read and write.
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+Scripts are exploded into tokens. Windows over a script give each token its statement, its bracket and the clause that
+it stands in, and so single out the names that follow a keyword such as FROM or INTO. Joins then take out the names of
+subqueries and resolve aliases. That covers queries, DML and DDL in T-SQL and similar dialects without a grammar.
+Statements that a script builds in a string at run time are not seen. A window holds no more than one script.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from runlens.functions.sql_tables import table_accesses
+from runlens.functions.sql_tokens import sql_tokens
 from runlens.operators.code import script_texts
+from runlens.plans.materialize import Stages
+
+READ, WRITE = "read", "write"
+_SUBQUERY = "subquery"
+
+# The words that begin a statement, by what they do to tables.
+_CHANGES = ("delete", "insert", "merge", "update")
+_DEFINITIONS = ("alter", "create", "drop", "truncate")
+_OTHER_VERBS = ("copy", "declare", "deny", "exec", "execute", "fetch", "grant", "print", "restore", "revoke", "use")
+_VERBS = ("select", *_CHANGES, *_DEFINITIONS, *_OTHER_VERBS)
+# Next to these a verb only names an action, as in GRANT SELECT or ON DELETE CASCADE.
+_BEFORE_ACTIONS = (",", "after", "deny", "do", "for", "grant", "key", "of", "or", "revoke", "then")
+_AFTER_ACTIONS = ("cascade", "join", "no", "restrict", "set")
+# The words that may stand between a defining verb and TABLE or VIEW, and between a keyword and its table.
+_MODIFIERS = ("external", "materialized", "replace", "temp", "temporary")
+_FILLERS = ("exists", "from", "if", "into", "lateral", "not", "overwrite", "percent", "recursive", "table")
+# The words that end a list of sources, and the others that can stand where a table or its alias could.
+_SET_OPERATORS = ("except", "intersect", "union")
+_CLAUSES = (
+    *_SET_OPERATORS, "for", "group", "having", "limit", "option", "order", "output", "qualify", "returning", "set",
+    "values", "view", "where", "window",
+)
+_KEYWORDS = (
+    *_VERBS, *_CLAUSES, *_FILLERS, "as", "cross", "full", "inner", "join", "left", "natural", "on", "outer", "right",
+    "statistics", "using", "when", "with",
+)
+# A bracket that begins with one of these holds hints on a table, and not the arguments of a function.
+_TABLE_HINTS = (
+    "holdlock", "noexpand", "nolock", "nowait", "paglock", "readcommitted", "readpast", "readuncommitted",
+    "repeatableread", "rowlock", "serializable", "snapshot", "tablock", "tablockx", "updlock", "xlock",
+)
+
+_STATEMENT = ["script", "section", "statement"]
 
 
 def table_lineage(artifacts: DataFrame) -> DataFrame:
@@ -14,11 +52,133 @@ def table_lineage(artifacts: DataFrame) -> DataFrame:
     Table names are given in lower case and without quoting. Comments, string literals, common table expressions,
     temporary tables, table variables and table-valued functions are not tables.
     """
+    stages = Stages(artifacts.sparkSession, "lineage")
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length("name"), "name", "text"))).alias("script")
+    scripts = stages.save(script_texts(artifacts).select(digest, F.col("name").alias("script_name"), "text"))
+    texts = scripts.select("script", "text").repartition("script").distinct()
+    tokens = texts.select("script", F.posexplode_outer(sql_tokens("text")).alias("place", "token"))
+    marks = stages.save(_marks(_with_roles(_in_statements(_with_verbs(tokens)))))
+
+    mentions = marks.where(F.col("role").isin(READ, WRITE))
+    subqueries = marks.where("role IS NULL").select(F.struct(*_STATEMENT).alias("owner"), "subquery.*")
+    is_meant = (F.struct(*_STATEMENT) == F.col("owner")) & F.expr("name = alias_name AND place BETWEEN start AND end")
+    tables = mentions.join(subqueries, is_meant, "left_anti")
+
+    # The target of an UPDATE or DELETE may be the alias of one of its sources.
+    sources = tables.where(F.col("role") == READ).groupBy(*_STATEMENT, "alias").agg(F.min_by("name", "place"))
+    resolved = tables.join(sources.toDF(*_STATEMENT, "name", "source"), [*_STATEMENT, "name"], "left")
+    table_name = F.coalesce(F.when(F.col("role") == WRITE, F.col("source")), "name").alias("table_name")
+    return (
+        resolved.select(*_STATEMENT, table_name, F.col("role").alias("access"))
+        .where(~F.col("table_name").rlike("^[#@]"))
+        .join(scripts.drop("text"), "script")
+        .groupBy("script_name", "table_name", "access")
+        .agg(F.count_distinct(*_STATEMENT).alias("statements"))
+    )
+
+
+def _with_verbs(tokens: DataFrame) -> DataFrame:
+    """Add each token's neighbours, and as ``verb`` the token itself if it begins a query or a statement."""
+    offsets = {"previous": -1, "next": 1, "second": 2, "third": 3}
+    tokens = tokens.withColumns({name: F.lead("token", by, "").over(_within("script")) for name, by in offsets.items()})
+    token = F.col("token")
+    names_a_subquery = _is_name("next") & F.expr("second = '(' OR second = 'as' AND third = '('")
+    opens_a_cursor = F.expr("previous = 'for' AND token = 'select'")
+    is_action = F.col("previous").isin(*_BEFORE_ACTIONS) & ~opens_a_cursor | F.col("next").isin(*_AFTER_ACTIONS)
+    is_verb = token.isin(*_VERBS) & ~is_action | (token == "with") & (names_a_subquery | F.expr("next = 'recursive'"))
+    return tokens.withColumn("verb", F.when(is_verb, token))
+
+
+def _in_statements(tokens: DataFrame) -> DataFrame:
+    """Add the ``section`` between semicolons, the ``statement`` in it, and the ``depth`` and ``scope`` of brackets.
+
+    Semicolons are optional, so outside brackets a verb begins a statement unless the current one waits for it. A
+    bracket belongs to the scope that it encloses, and one that closes nothing is ignored.
+    """
+    token, verb, section = F.col("token"), F.col("verb"), _within("script", "section")
+    balance = F.count_if(token == "(").over(section) - F.count_if(F.col("previous") == ")").over(section)
+    leading = F.when(F.col("depth") == 0, F.when(token.isin(*_SET_OPERATORS, "values"), token).otherwise(verb))
+    last_leading = F.last(leading, ignorenulls=True).over(section.rowsBetween(Window.unboundedPreceding, -1))
+    is_awaited = (
+        F.when(F.col("leading").isin(*_SET_OPERATORS), verb == "select")
+        .when(F.col("leading") == "with", verb.isin("select", *_CHANGES))
+        .when(F.col("leading").isin("alter", "create", "insert"), verb.isin("select", "with"))
+        .otherwise(False)
+    )
+    opening = F.when(token == "(", F.struct("place", (F.col("previous") == "as").alias("follows_as")))
+    return (
+        tokens.withColumn("section", F.count_if(token == ";").over(_within("script")))
+        .withColumn("balance", balance)
+        .withColumn("depth", F.col("balance") - F.least(F.min("balance").over(section), F.lit(0)))
+        .withColumn("leading", last_leading)
+        .withColumn("statement", F.count_if(F.expr("depth = 0 AND verb IS NOT NULL") & ~is_awaited).over(section))
+        .withColumn("scope", F.max(opening).over(_within(*_STATEMENT, "depth")))
+    )
+
+
+def _with_roles(tokens: DataFrame) -> DataFrame:
+    """Add the ``role`` of each name that a keyword announces: a table to read or write, or the name of a subquery."""
+    token, previous, governing = F.col("token"), F.col("previous"), F.col("governing")
+    scope = _within(*_STATEMENT, "scope")
+    is_from = (token == "from") & governing.isin("select", "update", "delete") & ~previous.isin("distinct", "delete")
+    opens_sources = is_from | (token == "join")
+    clause_edge = F.when(opens_sources, True).when(F.isnotnull("verb") | token.isin(*_CLAUSES), False)
+    in_sources = F.equal_null(F.last(clause_edge, ignorenulls=True).over(scope), F.lit(True))
+    defines = token.isin("table", "view") & governing.isin(*_DEFINITIONS) & previous.isin(*_DEFINITIONS, *_MODIFIERS)
+    drops_more = (token == ",") & (governing == "drop") & F.bool_or(defines).over(scope)
+    is_into = (token == "into") & governing.isin("select", "copy", *_CHANGES)
+    announced = (
+        F.when(F.col("verb").isin(*_CHANGES) | is_into | defines | drops_more, WRITE)
+        .when(opens_sources | (token == ",") & in_sources, READ)
+        .when((token == "using") & governing.isin("merge", "delete") & ~in_sources, READ)
+        .when((F.col("verb") == "with") | (token == ",") & (governing == "with"), _SUBQUERY)
+    )
+
+    # An announcement carries over fillers to the end of its phrase. Only that of a source carries into a bracket.
+    phrase = _within(*_STATEMENT, "phrase")
+    first = F.first("announced", ignorenulls=True).over(phrase)
+    expected = F.when((first == READ) | ~F.bool_or(token == "(").over(phrase), first)
+    return (
+        tokens.withColumn("governing", F.last("verb", ignorenulls=True).over(scope))
+        .withColumn("announced", announced)
+        .withColumn("phrase", F.count_if(~token.isin("(", *_FILLERS)).over(_within(*_STATEMENT)))
+        .withColumn("expected", expected)
+        .withColumn("role", F.when(_is_name("token"), F.lag("expected").over(_within(*_STATEMENT))))
+    )
+
+
+def _marks(tokens: DataFrame) -> DataFrame:
+    """The announced names with their aliases, and rows without a role that say where a ``subquery`` is known by name.
+
+    That is from the end of its definition, or a UNION in it that may be recursive, to the end of the scope around it.
+    """
+    is_call = F.expr(f"role = '{READ}' AND next = '('") & ~F.col("second").isin(*_TABLE_HINTS)
+    ends_definition = F.expr("scope.follows_as AND token IN (')', 'union')")
+    scope_end = F.max("place").over(Window.partitionBy(*_STATEMENT, "scope"))
+    named = F.struct(_plain("token").alias("alias_name"), F.nvl2("scope", "scope_end", F.lit(2**31 - 1)).alias("end"))
+    level = _within(*_STATEMENT, F.col("depth") - F.isnull("role").cast("int"))
+    last_named = F.last(F.when(F.col("role") == _SUBQUERY, named), ignorenulls=True).over(level)
+    return (
+        tokens.withColumns({"scope_end": scope_end, "alias": F.expr("if(next = 'as', second, next)")})
+        .where(F.isnotnull("role") & ~is_call | ends_definition)
+        .select(
+            *_STATEMENT,
+            "place",
+            "role",
+            _plain("token").alias("name"),
+            F.when(_is_name("alias"), _plain("alias")).alias("alias"),
+            last_named.withField("start", F.col("place")).alias("subquery"),
+        )
+    )
+
+
+def _within(*group: str | Column) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("place")
+
+
+def _is_name(token: str) -> Column:
+    return F.col(token).rlike(r'^[\["`#@_\p{L}]') & ~F.col(token).isin(*_KEYWORDS)
 
-    @F.arrow_udf("array<struct<table_name:string,access:string>>")
-    def accesses(scripts: pa.Array) -> pa.Array:
-        found = [list(table_accesses(script.as_py() or "")) for script in scripts]
-        return pa.array(found, pa.list_(pa.struct({"table_name": pa.string(), "access": pa.string()})))
 
-    mentions = script_texts(artifacts).select(F.col("name").alias("script_name"), F.inline(accesses("text")))
-    return mentions.groupBy("script_name", "table_name", "access").agg(F.count("*").alias("statements"))
+def _plain(name: str) -> Column:
+    return F.regexp_replace(name, r'\s*(\.)\s*|[\[\]"`]', "$1")
