@@ -73,12 +73,14 @@ class StoredLog:
     def add(self, lines: DataFrame) -> None:
         """Parse distinct lines, given with their ``LINE_PLACE``, and store those that neither table has yet."""
         reached = self._reached_so_far()
-        is_beyond = F.lit(False) if reached is None else F.expr("reached IS NULL OR line_no > reached")
-        marked = lines if reached is None else lines.join(reached, "host_name", "left")
-        with cached(logs.parse_lines(marked.withColumn(KNOWN_NEW, is_beyond).drop("reached"))) as parsed:
-            if reached is not None:
-                # This comes first, so that a job that stops leaves the numbers too high and never too low.
-                self._note_highest(reached, parsed.select(*logs.LINE_KEY))
+        if reached is not None:
+            is_beyond = F.expr("reached IS NULL OR line_no > reached")
+            lines = lines.join(reached, "host_name", "left").withColumn(KNOWN_NEW, is_beyond).drop("reached")
+        else:
+            lines = lines.withColumn(KNOWN_NEW, F.lit(True))
+        with cached(logs.parse_lines(lines)) as parsed:
+            # This comes first, so that a job that stops leaves the numbers too high and never too low.
+            self._note_highest(parsed.select(*logs.LINE_KEY), reached)
             bad = parsed.where("bad_line IS NOT NULL")
             rejects = bad.selectExpr(*logs.LINE_PLACE, "'not a JSON object' AS problem", "bad_line AS line", KNOWN_NEW)
             records = parsed.where("bad_line IS NULL").drop("bad_line").withColumn("day", utc_day("logged_at"))
@@ -87,15 +89,13 @@ class StoredLog:
                 table.expire()
 
     def _reached_so_far(self) -> DataFrame | None:
-        """``host_name, reached``; None before the first load. The second load derives it from what the first stored."""
-        if not self.records.exists:
-            return None
-        if not self._reached.exists:
+        """``host_name, reached``, or None before the first load. If that table is missing, it is derived anew."""
+        if self.records.exists and not self._reached.exists:
             self._note_highest(*(table.read().select(*logs.LINE_KEY) for table in (self.records, self.quarantine)))
-        return self._reached.read()
+        return self._reached.read() if self._reached.exists else None
 
-    def _note_highest(self, some: DataFrame, others: DataFrame) -> None:
-        numbers = some.union(others).toDF("host_name", "reached")
+    def _note_highest(self, some: DataFrame, others: DataFrame | None) -> None:
+        numbers = (some if others is None else some.union(others)).toDF("host_name", "reached")
         self._reached.replace(numbers.groupBy("host_name").agg(F.max("reached").alias("reached"))).expire()
 
 

@@ -73,7 +73,7 @@ def sync_catalog_from_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log table loaded from the client's log lines."""
     log = ingest.ingest_log(read_table(spark, data_dir, "log_lines"), scratch_folder(spark, "log"))
-    return log.drop("parameters", "stack", "day")
+    return log.drop("start_byte", "line_bytes", "parameters", "stack", "day")
 
 
 def merge_run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
