@@ -118,6 +118,8 @@ class Manifest:
             F.array().cast("array<struct<left:binary,right:binary>>").alias("path"),
         )
         top_levels = [self._level(nodes, self.group_height + level) for level in range(1, top_height + 1)]
+        # Left as constants, the start would be folded into the joins, which would then have no keys.
+        start = stages.save(start)
         subroots = self._descend(start, places.selectExpr("0L AS tree", "tree AS rank"), top_levels, stages)
         subroots = subroots.selectExpr("rank AS tree", "digest", "path", "digest AS subroot")
         starts = stages.save(subroots.join(self._table("groups").select("tree", "height"), "tree"))

@@ -83,11 +83,12 @@ def small(spark, tmp_path_factory):
     return docs, Manifest.load(spark, str(location))
 
 
-def test_only_the_requested_paths_are_followed(spark, small):
+def test_only_the_requested_paths_are_followed(spark, small, saved_stages):
     docs, manifest = small
     proven = manifest.prove(frame(spark, "doc_id long", [(3,), (3,), (99,), (None,)]))
     assert proofs(proven) == [row for row in proofs_by_hand(docs) if row[0] == 3]
-    assert_runs_in_the_jvm(proven)
+    for part in (proven, *saved_stages.inputs):
+        assert_runs_in_the_jvm(part)
 
 
 def test_any_change_to_a_row_fails_its_verification(spark, small):

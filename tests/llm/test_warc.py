@@ -113,3 +113,8 @@ def test_the_pages_of_a_crawl(spark, data_root):
     read = queries.archive_round_trip(spark, data_root / "sf0.01")
     expected = [(page["page_id"], len(page["html"].encode()), sha1(page["html"])) for page in pages]
     assert rows(read, "page_id", "payload_bytes", "payload_digest") == sorted(expected)
+    responses = {digest: page_id for page_id, size, digest in sorted(expected) if size >= 1000}
+    assert rows(read, "page_id", "record_type", "refers_to") == [
+        (i, "response", None) if responses.get(digest, i) == i else (i, "revisit", responses[digest])
+        for i, _, digest in sorted(expected)
+    ]
