@@ -185,3 +185,9 @@ def test_an_older_change_that_arrives_later_has_no_effect(answer):
     stored = [artifact("datasets", name) for name in "ac"]
     found = answer(S.stream_catalog_sync, "name", "change_seq", artifacts=stored, artifact_changes=changes)
     assert found == [("b", 4), ("c", None)]
+
+
+def test_a_run_counts_only_under_its_newest_status(answer):
+    statuses = [("a", "Queued"), ("b", "Failed"), ("a", "Failed"), ("b", "InProgress"), ("c", "odd"), ("a", "Failed")]
+    polls = [run(*poll, poll_id=number) for number, poll in enumerate(statuses)]
+    assert answer(S.stream_status_counts, run_snapshots=polls) == [("load", "Failed", 2), ("load", "odd", 1)]

@@ -176,3 +176,26 @@ def test_windows_that_touch_or_contain_each_other_leave_no_gap(answer):
 
     firings = [window(1, 5), window(2, 3), window(5, 6), window(6, 7, "Failed"), window(7, 7), window(8, 9)]
     assert answer(W.missed_trigger_windows, trigger_runs=firings) == [("t", at(6), at(8))]
+
+
+def test_operations_count_uses_through_the_catalog_and_list_what_is_only_used(answer):
+    resources = [artifact(kind, "x", {"state": "Online", "status": 1}) for kind in ("integrationRuntimes", "sqlPools")]
+    definitions = [
+        artifact("triggers", "t", {"runtimeState": "Started"}),
+        artifact("triggers", "t", {"runtimeState": "ignored"}, id="~larger"),
+        artifact("linkedServices", "lake", {"connectVia": {"referenceName": "x"}}),
+        artifact("linkedServices", "lake", {"connectVia": {"referenceName": "ignored"}}, id="~larger"),
+        artifact("notebooks", "nb", {"bigDataPool": {"referenceName": "x"}}),
+    ]
+    uses = {"linked_service_name": "lake", "input": '{"notebook": "nb"}'}
+    attempts = [attempt("1", status="Failed", activity_run_start=at(24), **uses)] * 2
+    attempts += [attempt("2", activity_type="Notebook", status="Failed", activity_run_start=at(23), **uses)]
+    firings = [firing(1, day=40), firing(1, day=40), firing(2, "undefined", "Failed", day=None)]
+    tables = {"compute_resources": resources, "artifacts": definitions, "trigger_runs": firings}
+    assert answer(W.operations_overview, activity_runs=attempts, **tables) == [
+        ("integrationRuntimes", "x", True, "Online", 1, 1, at(24)),
+        ("sparkPools", "x", False, None, 0, 0, at(23)),
+        ("sqlPools", "x", True, None, None, None, None),
+        ("triggers", "t", True, "Started", 1, 0, at(40)),
+        ("triggers", "undefined", False, None, 0, 0, None),
+    ]

@@ -263,3 +263,30 @@ def test_parameters_are_judged_as_they_are_written(answer):
         ("fraction", "n", "wrong_type"),
         ("quoted", "x", "wrong_type"),
     ]
+
+
+def test_run_details_name_the_first_origin_that_holds_and_the_last_attempt(answer):
+    history = [run(name, run_group_id="g", run_start=at(day)) for day, name in enumerate(["r1", "r2", "r3", "r4"], 1)]
+    history += [run("r5", run_group_id="g"), *(run(f"r{n}", run_group_id="", run_start=at(n)) for n in (6, 7))]
+    firings = [
+        {"trigger_run_id": number, "trigger_name": f"t{number}", "triggered_pipelines": [("a", None), ("b", "r2")]}
+        for number in ("9", "10")
+    ]
+    calls = [("r7", '{"pipelineRunId": "r2"}'), ("r7", '{"pipelineRunId": "r3"}'), ("r6", '{"pipelineRunId": "r3"}')]
+    attempts = [
+        attempt(f"c{number}", "call", activity_type="ExecutePipeline", pipeline_run_id=parent, output=output)
+        for number, (parent, output) in enumerate([*calls, ("gone", '{"pipelineRunId": "r4"} x')])
+    ]
+    attempts += [attempt("1", "undated"), attempt("3", "tied", activity_run_start=at(2))]
+    attempts += [attempt("2", "last", "Failed", activity_run_start=at(2), output='{"pipelineRunId": "r5"}')] * 2
+    columns = ("run_id", "origin", "trigger_name", "parent_run_id", "attempts", "failed_attempts", "last_activity_name")
+    tables = {"run_history": history, "activity_runs": attempts, "trigger_runs": firings}
+    assert answer(Q.publish_run_details, *columns, **tables) == [
+        ("r1", "unknown", None, None, 3, 1, "last"),
+        ("r2", "trigger", "t10", "r7", 0, 0, None),
+        ("r3", "parent", None, "r6", 0, 0, None),
+        ("r4", "rerun", None, None, 0, 0, None),
+        ("r5", "unknown", None, None, 0, 0, None),
+        ("r6", "unknown", None, None, 1, 0, "call"),
+        ("r7", "unknown", None, None, 2, 0, "call"),
+    ]
