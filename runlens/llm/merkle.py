@@ -111,18 +111,17 @@ class Manifest:
         """Descend from the root to the subroots, and from those to the leaves."""
         stages = Stages(self.spark, "proofs")
         places, nodes, root = stages.save(places), self._table("nodes"), F.lit(self.root).cast("string")
+        top_height = self.layout.height(self.n_groups)
         start = self.spark.range(1).select(
             F.col("id").alias("tree"),
-            F.lit(top_height := self.layout.height(self.n_groups)).alias("height"),
+            F.lit(top_height).alias("height"),
             F.unhex(root).alias("digest"),
             F.array().cast("array<struct<left:binary,right:binary>>").alias("path"),
         )
         top_levels = [self._level(nodes, self.group_height + level) for level in range(1, top_height + 1)]
-        # Left as constants, the start would be folded into the joins, which would then have no keys.
-        start = stages.save(start)
         subroots = self._descend(start, places.selectExpr("0L AS tree", "tree AS rank"), top_levels, stages)
         subroots = subroots.selectExpr("rank AS tree", "digest", "path", "digest AS subroot")
-        starts = stages.save(subroots.join(self._table("groups").select("tree", "height"), "tree"))
+        starts = subroots.join(self._table("groups").select("tree", "height"), "tree")
         levels = [self._level(nodes, level) for level in range(1, self.group_height + 1)]
         found = self._descend(starts, places, levels, stages)
 
@@ -140,7 +139,8 @@ class Manifest:
 
     def _descend(self, starts: DataFrame, wanted: DataFrame, levels: list[DataFrame], stages: Stages) -> DataFrame:
         """Take each tree's ``digest`` and ``path`` down to the ``wanted`` ranks. ``levels`` begins above the leaves."""
-        frontier, fan_out = starts.withColumn("rank", F.lit(0).cast("long")), self.layout.fan_out
+        # Unless they are saved, constant starts are folded into the joins, which then have no keys.
+        frontier, fan_out = stages.save(starts.withColumn("rank", F.lit(0).cast("long"))), self.layout.fan_out
         for stride in reversed(self.layout.strides(len(levels))):
             at_top, at_foot = (F.expr(f"rank DIV {fan_out**level}") for level in (stride[-1], stride[0] - 1))
             routes = wanted.groupBy("tree", at_top.alias("rank")).agg(F.collect_set(at_foot).alias("targets"))
