@@ -107,7 +107,7 @@ class Features:
         "class_changes", "predictable_steps", "unfamiliar_pairs", "dictionary_coverage",
         *(f"path_is_{kind}" for kind in PATH_KINDS),
         "secret_cue_before", "harmless_cue_before", "secret_cue_after", "is_assigned", "is_url_password",
-        "password_cue_before", "is_quoted", "follows_a_slash",
+        "password_cue_before", "is_quoted", "follows_a_slash", "follows_an_equals_sign",
     )
 
     def __init__(self, dictionary: Iterable[str]):
@@ -135,6 +135,7 @@ class Features:
             _nearness(before, PASSWORD_CUES),
             finding.before.endswith(tuple("\"'`")) and finding.after.startswith(finding.before[-1]),
             finding.before.endswith("/"),
+            finding.before.endswith("="),
         )
         return list(map(float, values))
 

@@ -77,6 +77,7 @@ class _Examples:
             (self._punctuated_password, (cued, self._as_password)),
             (self._pick(self._short_password, self._passphrase), (self._as_quoted_password,)),
             (self._pick(self._short_password, self._password), (self._as_password,)),
+            (self._weak_password, (self._as_quoted_password, self._as_password_setting)),
         )
         false_alarms = (
             (self._hexadecimal, (prose, harmless, self._in_url_path)),
@@ -87,7 +88,8 @@ class _Examples:
             (self._identifier, (prose, harmless, cued)),
             (self._pick(self._class_name, self._constant), (prose, prose, cued)),
             (self._placeholder, (cued, cued, cued, url)),
-            (self._pick(self._plain_word, self._expression), (self._bare_after_secret_cue,)),
+            (self._plain_word, (self._bare_after_secret_cue,)),
+            (self._expression, (self._bare_after_secret_cue, self._as_password_setting)),
             self._pick((self._prompt, (self._as_quoted_password,)), (self._passphrase, (self._as_quoted_key,))),
         )
         value, settings = self._random.choice(secrets if is_secret else false_alarms)
@@ -121,6 +123,9 @@ class _Examples:
         mixed = [self._characters(kind, 1, 1) for kind in kinds[: self._random.randint(3, 5)]]
         return self._pick("".join(self._random.sample(mixed, len(mixed))), self._characters(string.digits, 4, 8))
 
+    def _weak_password(self) -> str:
+        return self._plain_word() + self._pick("", self._characters(string.digits, 1, 3))
+
     def _passphrase(self) -> str:
         return " ".join(self._plain_word() for _ in range(self._random.randint(2, 6)))
 
@@ -186,11 +191,15 @@ class _Examples:
     def _as_quoted_password(self) -> tuple[str, str]:
         return self._assigned_to(self._pick(*PASSWORD_CUES), _QUOTED_ASSIGNMENTS)
 
+    def _as_password_setting(self) -> tuple[str, str]:
+        return self._assigned_to(self._pick(*PASSWORD_CUES), _BARE_ASSIGNMENTS[:1])
+
     def _as_quoted_key(self) -> tuple[str, str]:
         return self._assigned_to("key", _QUOTED_ASSIGNMENTS)
 
     def _bare_after_secret_cue(self) -> tuple[str, str]:
-        return self._assigned_to(self._pick(*SECRET_CUES), _BARE_ASSIGNMENTS)
+        cue = self._pick(*SECRET_CUES)
+        return self._assigned_to(cue, _BARE_ASSIGNMENTS[cue in PASSWORD_CUES :])
 
     def _in_url_path(self) -> tuple[str, str]:
         return f"https://example.com/{self._words(1, 1)[0]}/", self._pick("", "/", f"/{self._words(1, 1)[0]}")
