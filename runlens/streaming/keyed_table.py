@@ -24,7 +24,8 @@ class KeyedTable(Table):
         delete_marker: str | None = None,
         partition_by: str | None = None,
     ):
-        super().__init__(spark, location, partition_by, CurrentRows(list(key), list(order), delete_marker))
+        sort_by = [column for column in key if column != partition_by]
+        super().__init__(spark, location, partition_by, CurrentRows(list(key), list(order), delete_marker), sort_by)
 
     def upsert(self, rows: DataFrame) -> None:
         """Offer rows to the table; each is taken if it is greater than its key's current row."""
