@@ -5,7 +5,7 @@ import re
 
 import pyarrow.parquet as pq
 
-from tests.helpers import frame
+from tests.helpers import frame, plan_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a\u00a0b\u2003c\x1fd\x85e", "😀 𝒳 é\u0301 \x00 nul", "\n\nx\n\n"]
@@ -42,9 +42,5 @@ def sample_rows(data_root, table, scale="sf0.01"):
     return pq.read_table(data_root / scale / f"{table}.parquet").to_pylist()
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def assert_runs_in_the_jvm(result):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(result))
