@@ -5,5 +5,6 @@ shingles than the sum of their coordinate-wise minima, so an R-tree over the poi
 at once (``rtree``), and only the surviving pairs are compared shingle by shingle (``tiles``).
 
 One tree cannot hold a corpus, and trees over arbitrary parts would all have to meet each other. So documents are first
-dealt into blocks in a way that never separates a similar pair (``blocks``). ``join`` has the operators.
+dealt into blocks in a way that never separates a similar pair (``blocks``), and blocks that stay crowded are split
+further (``splitting``). ``join`` has the operators.
 """

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.frames import saved_lookup
-from runlens.llm.jaccard.blocks import Blocking, deal_into_blocks
+from runlens.llm.jaccard.blocks import deal_into_blocks
 from runlens.llm.jaccard.components import tie_to_roots
 from runlens.llm.jaccard.shingles import Similarity
-from runlens.llm.jaccard.tiles import SLICE_SHINGLES, pair_slices, search_tiles, slice_of, slices_for
-from runlens.plans.joins import lookup
+from runlens.llm.jaccard.splitting import plan_with_splits
+from runlens.llm.jaccard.tiles import SLICE_SHINGLES, pair_slices, search_tiles, slice_of
 from runlens.plans.materialize import Stages
 
 # The documents of a large block that visit all its slices make up about this share of one slice.
@@ -37,8 +37,10 @@ def similarity_join(
     docs: DataFrame, similarity: Similarity = Similarity(), slice_shingles: int = SLICE_SHINGLES
 ) -> JoinResult:
     """Find all links. A family of n different near copies has up to n² / 2; ``components`` never lists them."""
-    blocking = deal_into_blocks(docs, similarity, Stages(docs.sparkSession, "jaccard"), slice_shingles)
-    placed = pair_slices(_sliced_members(blocking), F.col("slices"))
+    stages = Stages(docs.sparkSession, "jaccard")
+    blocking = deal_into_blocks(docs, similarity, stages, slice_shingles)
+    members = blocking.members.selectExpr("block", "doc_id", "n_shingles", "doc_id AS node")
+    placed = pair_slices(plan_with_splits(members, blocking.texts, similarity, slice_shingles, stages))
     found = search_tiles(placed, blocking.texts, similarity, spanning=False)
     pairs = found.groupBy(F.col("parent").alias("left_id"), F.col("node").alias("right_id"))
     return JoinResult(pairs.agg(F.max(F.col("shared") / F.col("combined")).alias("jaccard")), blocking.copies)
@@ -54,16 +56,17 @@ def components(
     """
     stages = Stages(docs.sparkSession, "jaccard")
     blocking = deal_into_blocks(docs, similarity, stages, slice_shingles)
-    members = _sliced_members(blocking)
 
     def connect(placed: DataFrame, known: DataFrame) -> DataFrame:
         found = search_tiles(placed, blocking.texts, similarity, spanning=True)
         return tie_to_roots(found.select("node", "parent").unionByName(known), stages)
 
-    roots = connect(_within_slices(members), blocking.copies.toDF("node", "parent"))
-    divided = members.where("slices > 1")
+    roots = connect(_within_slices(blocking.members), blocking.copies.toDF("node", "parent"))
+    divided = blocking.members.where("slices > 1")
     if not divided.isEmpty():
-        roots = connect(_across_slices(divided, roots, slice_shingles, stages), roots)
+        members = stages.save(_with_roots(divided, roots))
+        planned = plan_with_splits(members, blocking.texts, similarity, slice_shingles, stages)
+        roots = connect(pair_slices(planned), roots)
     rooted = blocking.sizes.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     return rooted.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
@@ -78,36 +81,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti").unionByName(first)
 
 
-def _sliced_members(blocking: Blocking) -> DataFrame:
-    return blocking.members.withColumns({"slice": slice_of(F.col("slices")), "node": F.col("doc_id")})
-
-
 def _within_slices(members: DataFrame) -> DataFrame:
-    is_anchor = F.pmod(F.xxhash64("block", "doc_id"), F.ceil(F.col("slices") / _ANCHOR_SHARE)) == 0
-    visited = F.when(is_anchor, F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array("slice"))
+    slices = F.col("slices")
+    is_anchor = F.pmod(F.xxhash64("block", "doc_id"), F.ceil(slices / _ANCHOR_SHARE)) == 0
+    visited = F.when(is_anchor, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(slice_of(slices)))
     placed = members.withColumn("first", F.explode(visited))
-    return placed.selectExpr("block", "first", "first AS second", "doc_id", "node", "true AS indexed")
-
-
-def _across_slices(members: DataFrame, roots: DataFrame, slice_shingles: int, stages: Stages) -> DataFrame:
-    """Tiles in which every document outside its block's largest component meets all other members of the block."""
-    rooted = members.join(roots, "node", "left")
-    rooted = stages.save(rooted.select("block", "doc_id", "n_shingles", F.coalesce("parent", "node").alias("node")))
-    parts = rooted.groupBy("block", "node").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
-    totals = parts.groupBy("block").agg(
-        F.max(F.struct("size", "shingles", "node")).alias("main"),
-        F.sum("size").alias("size"),
-        F.sum("shingles").alias("shingles"),
-    )
-    plans = totals.where("size > main.size").select(
-        "block",
-        F.col("main.node").alias("main"),
-        slices_for(F.col("main.size"), F.col("main.shingles"), slice_shingles).alias("inner"),
-        slices_for(F.expr("size - main.size"), F.expr("shingles - main.shingles"), slice_shingles).alias("outer"),
-    )
-    # The outer slices are numbered first, and the main component's slices only meet those.
-    inner, outer, in_main = F.col("inner"), F.col("outer"), F.col("node") == F.col("main")
-    sliced = lookup(rooted, plans, "block").withColumn(
-        "slice", F.when(in_main, outer + slice_of(inner)).otherwise(slice_of(outer))
-    )
-    return pair_slices(sliced, F.when(in_main, outer).otherwise(outer + inner))
+    return placed.selectExpr("block", "first", "first AS second", "doc_id", "doc_id AS node", "true AS indexed")
+
+
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each member's ``node`` is the smallest id that it is known to be connected to."""
+    rooted = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    return rooted.select("block", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("node"))

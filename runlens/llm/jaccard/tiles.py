@@ -5,7 +5,7 @@ Rows are placed in tiles as ``block, first, second, doc_id, node, indexed``: the
 and the others, or in a tile of one slice all rows, are looked up in it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,38 @@ def slice_of(slices: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), slices)
 
 
-def pair_slices(rows: DataFrame, partners: Column) -> DataFrame:
-    """Place rows of ``block, doc_id, node, slice`` in the tiles of their slice with each slice below ``partners``."""
-    paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+def plan_tiles(members: DataFrame, slice_shingles: int, by: Sequence[str] = ("block",)) -> DataFrame:
+    """How to slice each block, given that members of one ``party`` need not meet. A block of one party has no plan.
+
+    The largest party, ``main``, gets ``inner`` slices that meet only the ``outer`` slices of all other members. Where
+    that saves nothing, ``inner`` is 0 and everyone is outside. ``tile_rows`` is what the plan puts into tiles.
+    """
+    parties = members.groupBy(*by, "party").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+    totals = parties.groupBy(*by).agg(
+        F.max(F.struct("size", "shingles", "party")).alias("largest"),
+        F.sum("size").alias("size"),
+        F.sum("shingles").alias("shingles"),
+    )
+    size, shingles, others = F.col("size"), F.col("shingles"), F.expr("size - largest.size")
+
+    def plan(inner: Column, outer: Column) -> Column:
+        return F.struct((size * outer + others * inner).alias("tile_rows"), inner.alias("inner"), outer.alias("outer"))
+
+    together = plan(F.lit(0).cast("long"), slices_for(size, shingles, slice_shingles))
+    apart = plan(
+        slices_for(F.col("largest.size"), F.col("largest.shingles"), slice_shingles),
+        slices_for(others, shingles - F.col("largest.shingles"), slice_shingles),
+    )
+    cheapest = totals.where(others > 0).withColumn("plan", F.least(together, apart))
+    return cheapest.select(*by, F.col("largest.party").alias("main"), "plan.*")
+
+
+def pair_slices(planned: DataFrame) -> DataFrame:
+    """Place members, each with its block's plan, in tiles. The outer slices are numbered first."""
+    inner, outer, inside = F.col("inner"), F.col("outer"), F.expr("inner > 0 AND party <=> main")
+    sliced = planned.withColumn("slice", F.when(inside, outer + slice_of(inner)).otherwise(slice_of(outer)))
+    partners = F.when(inside, outer).otherwise(outer + inner)
+    paired = sliced.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     return paired.selectExpr(
         "block",
         "least(slice, partner) AS first",

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from runlens.llm import frames, queries
+from runlens.llm.jaccard import join, splitting
 from runlens.llm.jaccard.blocks import deal_into_blocks, group_keys
 from runlens.llm.jaccard.components import tie_to_roots
 from runlens.llm.jaccard.join import components, drop_near_duplicates, similarity_join
@@ -64,6 +65,32 @@ def tangled_corpus():
     return texts
 
 
+def templated(count, length=200, values=4, seed=0):
+    """Texts from one template, in which every tenth word takes one of a few values."""
+    chance, template = random.Random(seed), random_words(f"template {seed}", length)
+    return [
+        " ".join(word if at % 10 else f"{word}{chance.randrange(values)}" for at, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
+def with_own_words(text, owner, places):
+    return " ".join(f"own{owner}at{at}" if at in places else word for at, word in enumerate(text.split()))
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each search of the test has put into tiles."""
+    counts, search = [], join.search_tiles
+
+    def count_and_search(placed, *arguments, **options):
+        counts.append(placed.count())
+        return search(placed, *arguments, **options)
+
+    monkeypatch.setattr(join, "search_tiles", count_and_search)
+    return counts
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
 def test_linked_sets_always_share_enough_keys(percent):
     chance, similarity = np.random.default_rng(percent), Similarity(percent=percent)
@@ -126,6 +153,39 @@ def test_documents_that_are_mostly_one_passage_are_sifted_out_of_its_block(spark
     assert rows(components(docs).where("doc_id != component_id"), "doc_id", "component_id") == [(600, 7)]
 
 
+def test_the_work_on_texts_from_one_template_grows_about_as_they_do(spark, tile_rows):
+    texts, similarity = templated(8000), Similarity(3, 90)
+    texts[1999] = with_own_words(texts[0], 1999, {15, 55, 95})
+    for count in (2000, 8000):
+        found = components(documents(spark, texts[:count]), similarity)
+        assert (1999, 0) in rows(found.where("doc_id != component_id"), "doc_id", "component_id")
+    assert sum(tile_rows[2:]) <= 6 * sum(tile_rows[:2])
+
+
+def test_copies_that_link_only_with_their_original_do_not_meet_each_other(spark, tile_rows):
+    original = " ".join(random_words("original", 200))
+    texts = [*(with_own_words(original, i, {20, 60, 100}) + f" a{i} b{i}" for i in range(600)), original]
+    found = components(documents(spark, texts), Similarity(3, 90), slice_shingles=40_000)
+    assert rows(found) == components_of(enumerate(texts), Similarity(3, 90))
+    assert sum(tile_rows) < 3 * len(texts)
+
+
+@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity()])
+def test_splits_of_splits_lose_no_link(spark, similarity, monkeypatch):
+    splits, split = [], splitting._parts
+    monkeypatch.setattr(splitting, "_parts", lambda *arguments: splits.append(1) or split(*arguments))
+    texts = templated(900, length=100, values=3)
+    texts += [with_own_words(text, i, {5 + 10 * (i % 9)}) for i, text in enumerate(texts[:60])]
+    texts += [f"{text} and so on" for text in texts[60:120]]
+    # The last texts repeat the ids of the first.
+    table = [(i % 990, text) for i, text in enumerate(dict.fromkeys(texts))]
+    sets = {at: shingles_of(text, similarity.shingle_words) for at, (_, text) in enumerate(table)}
+    pairs = {tuple(sorted((table[i][0], table[j][0]))) for i, j, _ in links_of(sets, similarity.percent)}
+    joined = similarity_join(frame(spark, "doc_id long, text string", table), similarity, slice_shingles=20_000)
+    assert rows(joined.links, "left_id", "right_id") == sorted(pair for pair in pairs if pair[0] != pair[1])
+    assert len(pairs) > 100 and len(splits) > 1
+
+
 def test_roots_of_long_chains_and_random_graphs(spark):
     chance = random.Random(6)
     path = chance.sample(range(300), 300)
