@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: ColumnOrName = "
     """Add ``n_tokens``, replacing a column of that name: the tokens of the whole text, without begin or end marks.
 
     Null and empty texts have 0 tokens. Each row is counted alone, so repeated rows and null ids stay. The cost of a
-    word is n log n in its length, so a long text without any space is no hazard.
+    word is n log n in its length, so a long text without any space is no hazard. An empty table stays empty.
     """
     vocabulary.counter()  # An unsuitable vocabulary fails here rather than in every task.
 

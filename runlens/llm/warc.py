@@ -67,7 +67,7 @@ def write_archives(pages: DataFrame, location: str, date: str, min_revisit_bytes
 
     Null html is an empty payload, and a null URL is written as ``about:blank``. Line breaks in a URL are
     percent-encoded. Repeated rows give repeated records, and a page without an id is never referred to. Other input
-    columns are ignored.
+    columns are ignored. A page of any length is written whole, and an empty table gives no records.
     """
     url = F.expr(r"replace(replace(coalesce(url, 'about:blank'), '\r', '%0D'), '\n', '%0A')")
     rows = pages.select("page_id", url.alias("url"), or_blank("html").alias("payload"))
