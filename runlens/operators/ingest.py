@@ -16,7 +16,7 @@ from runlens.plans.joins import lookup
 from runlens.plans.latest import latest
 from runlens.plans.materialize import Stages
 from runlens.sources.fields import only
-from runlens.sources.pages import FIELDS_BY_ENTITIES, good_records, next_link, open_pages, unpack
+from runlens.sources.pages import FIELDS_BY_ENTITIES, good_records, outlines, unpack
 from runlens.vocabulary import ARTIFACT_KEY
 
 # Later pages were fetched later, and a page's later records were written later.
@@ -76,15 +76,9 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
     The outcome is ``complete`` at a page without a link, ``loop`` at a link to a page already seen, and ``broken``
     where a page is lost or unreadable. Of a page that was fetched more than once, the last readable copy counts.
     """
-    fetches = open_pages(pages).select(
-        "listing_id",
-        "link",
-        F.struct("listing_id", "page_id").alias("node"),
-        F.array_size("records").alias("records"),
-        next_link().alias("next_link"),
-    )
-    best_fetches = latest(fetches, ["listing_id", "link"], [F.isnotnull("records"), "node"])
-    best_fetches = Stages(pages.sparkSession, "pages").save(best_fetches)
+    stages = Stages(pages.sparkSession, "pages")
+    fetches = outlines(pages, stages).withColumn("node", F.struct("listing_id", "page_id")).drop("page_id")
+    best_fetches = stages.save(latest(fetches, ["listing_id", "link"], [F.isnotnull("records"), "node"]))
 
     readable = best_fetches.where("records IS NOT NULL")
     targets = readable.selectExpr("listing_id", "link AS next_link", "node AS successor")

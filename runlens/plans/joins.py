@@ -41,13 +41,18 @@ def may_match(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
     The batch's keys are summed up in a Bloom filter, as a table of the words that have bits set. Its size is bounded
     whatever the batch: with up to four million keys less than 1% of the other rows pass, and with more keys more do.
     """
+    return divide_by_keys(rows, batch, key)[0]
+
+
+def divide_by_keys(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``may_match`` a batch, and all the others."""
     hashed = F.xxhash64(*key)
     word = hashed.bitwiseAND(2**_WORD_NUMBER_BITS - 1)
     places = (F.shiftright(hashed, _WORD_NUMBER_BITS + 6 * part).bitwiseAND(63) for part in range(_BITS_PER_KEY))
     mask = reduce(lambda bits, place: bits.bitwiseOR(_bit(place)), places, F.lit(0))
     words = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, "left_semi"), rows.join(F.broadcast(words), is_set, "left_anti")
 
 
 def lookup(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import ColumnOrName
+from runlens.plans.joins import divide_by_keys
+from runlens.plans.materialize import Stages
+
+# With more keys than this, a Bloom filter passes so many other rows that it is not worth a further scan.
+_MOST_REPEATED_KEYS = 16_000_000
 
 
 def latest(frame: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -29,6 +34,24 @@ def distinct_rows(frame: DataFrame) -> DataFrame:
     return (frame.mapInArrow(_merge_copies, frame.schema) if frame.isStreaming else frame).distinct()
 
 
+def without_copies(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, for a table of wide rows of which few share their narrow ``key``.
+
+    The keys are counted first, and only the rows whose key may repeat are shuffled whole. Rows that do not lie in
+    several files are all shuffled: a stream's batch is dear to read twice, and one file may have only one task.
+    """
+    if len(frame.inputFiles()) < 2:
+        return frame.distinct()
+    counted = frame.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    repeated, keys = Stages(frame.sparkSession, "copies").save_and_measure(counted, F.count("*"))
+    if keys == 0:
+        return frame
+    if keys > _MOST_REPEATED_KEYS:
+        return frame.distinct()
+    doubtful, single = divide_by_keys(frame, repeated, key)
+    return single.unionByName(doubtful.distinct())
+
+
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         merged = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
 from runlens.functions.times import parse_log_time
-from runlens.plans.latest import distinct_rows
-from runlens.plans.ordered import number_rows
+from runlens.plans.joins import by_size, joined_bytes
+from runlens.plans.latest import distinct_rows, without_copies
+from runlens.plans.materialize import Stages
 from runlens.sources.fields import Field, only, with_fields
 from runlens.sources.tables import read_text_files
 
@@ -17,6 +18,8 @@ MAIN_LOG = "combined.log"
 LINE_KEY = ["host_name", "line_no"]
 # Where a line lies in its file. The bytes are known only if the raw file was followed.
 LINE_PLACE = [*LINE_KEY, "start_byte", "line_bytes"]
+# A range of a raw file that one task reads.
+_BLOCK = ["host_name", "file_name", "file_path", "file_block_start"]
 
 
 def _log_time(record: str, path: str) -> Column:
@@ -46,17 +49,24 @@ LOG_FIELDS = (
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read raw log files, laid out as ``<folder>/<host>/<file>.log``, as numbered log lines."""
-    lines = read_text_files(spark, folder, "*.log").selectExpr(
-        "parent AS host_name", "file.file_name", "file.file_block_start", "monotonically_increasing_id() place", "text"
-    )
-    numbered = number_rows(lines, ["file_block_start", "place"], by=["host_name", "file_name"])
-    return numbered.selectExpr("host_name", "file_name", "row_no AS line_no", "text AS line")
+    """Read raw log files, laid out as ``<folder>/<host>/<file>.log``, as numbered log lines.
+
+    No line is sorted or shuffled: its number is its place in its block, plus the lines of the file's earlier blocks.
+    """
+    stages, files = Stages(spark, "log-files"), read_text_files(spark, folder, "*.log")
+    placed = files.selectExpr("parent AS host_name", "file.*", "monotonically_increasing_id() AS place", "text")
+    # Another scan might cut the files elsewhere, so the blocks and places are fixed by saving them.
+    lines = stages.save(placed.select(*_BLOCK, "place", "text"))
+    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    so_far = Window.partitionBy("host_name", "file_name").orderBy("file_path", "file_block_start")
+    shifts = blocks.select(*_BLOCK, (F.sum("lines").over(so_far) - F.col("last_place")).alias("shift"))
+    numbered = lines.join(by_size(*stages.save_and_observe(shifts, joined_bytes(shifts))), _BLOCK)
+    return numbered.selectExpr("host_name", "file_name", "place + shift AS line_no", "text AS line")
 
 
 def main_lines(lines: DataFrame) -> DataFrame:
     """``LINE_PLACE`` and ``line`` of each line of the main log, once."""
-    once = lines.where(F.col("file_name") == MAIN_LOG).select(*LINE_KEY, "line").distinct()
+    once = without_copies(lines.where(F.col("file_name") == MAIN_LOG).select(*LINE_KEY, "line"), LINE_KEY)
     return once.selectExpr(*LINE_KEY, "bigint(NULL) AS start_byte", "bigint(NULL) AS line_bytes", "line")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions import strict_json as J
 from runlens.functions.columns import evaluate_once, non_empty
+from runlens.plans.materialize import Stages
 from runlens.session import configure
 from runlens.sources.fields import Field, keep_json, with_fields
 from runlens.sources.tables import read_text_files
@@ -78,7 +79,8 @@ ARTIFACT_FIELDS = (
 
 FIELDS_BY_ENTITIES = {(RUN_ENTITY,): RUN_FIELDS, (ACTIVITY_ENTITY,): ACTIVITY_FIELDS, LISTED_KINDS: ARTIFACT_FIELDS}
 
-_FILE_KEY = ["entity", "first_page", "page_id"]
+# Pages read from files have this column. A file does not say which link led to it.
+_FROM_FILE = "from_file"
 # The page's object and its value array lie around each record.
 _LEVELS_AROUND_A_RECORD = 2
 
@@ -88,8 +90,8 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The last number in a file's name is its ``page_id``, which must rise with fetch order, and by one within a listing.
     A listing's folder is named after the number of its first page; files that lie directly in an entity's folder are
-    one listing from page 1. A page's ``link`` is the one that the page before it gave. Where that page is lost, the
-    link is the file's own path, to which no page leads. A file without a number gets its modification time.
+    one listing from page 1. On later pages the file's path stands in for the ``link``, which ``outlines`` finds. A file
+    without a number gets its modification time.
     """
     number = F.regexp_extract("file.file_name", r"(\d+)\D*$", 1).try_cast("bigint")
     first_page = F.col("parent").try_cast("bigint")
@@ -100,17 +102,35 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("text").alias("body"),
         "file",
     )
-    links = open_pages(files).groupBy("entity", "first_page", (F.col("page_id") + 1).alias("page_id"))
-    return files.join(links.agg(F.max(next_link()).alias("given")), _FILE_KEY, "left").selectExpr(
+    return files.selectExpr(
         "page_id",
         "xxhash64(entity, first_page) AS listing_id",
         "entity",
         "file.file_modification_time AS fetched_at",
-        "if(page_id = first_page, NULL, coalesce(given, file.file_path)) AS link",
+        "if(page_id = first_page, NULL, file.file_path) AS link",
         "body",
+        f"true AS {_FROM_FILE}",
     )
 
 
+def outlines(pages: DataFrame, stages: Stages) -> DataFrame:
+    """``listing_id, page_id, link, next_link`` of each page and its number of ``records``, null if it is unreadable.
+
+    A page from a file gets the link that the page before it gave. Where that page is lost, it keeps the file's own
+    path, to which no page leads. Each body is parsed once and none is shuffled.
+    """
+    key = ["listing_id", "page_id"]
+    found = open_pages(pages).select(
+        *key, "link", next_link().alias("next_link"), F.array_size("records").alias("records")
+    )
+    if _FROM_FILE not in pages.columns:
+        return found
+    found = stages.save(found)
+    links = found.groupBy("listing_id", (F.col("page_id") + 1).alias("page_id")).agg(F.max("next_link").alias("given"))
+    linked = found.join(links, key, "left")
+    return linked.withColumn("link", F.when(F.isnotnull("link"), F.coalesce("given", "link"))).drop("given")
+
+
 def open_pages(pages: DataFrame, verbatim: bool = False) -> DataFrame:
     """Add the parsed ``page`` and its ``records``, which are null unless the body is an object with a value array.
 
