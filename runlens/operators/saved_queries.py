@@ -1,36 +1,46 @@
 """Answering a table of saved run queries with one join, however many there are.
 
-Each valid request takes a *route* to the runs that it can match: the values of its most selective ``Equals`` or ``In``
-filter, and the cells of time that its range touches. A run is offered once on every route that is in use, and the
+Each valid request takes a *route* to the runs that it can match: the values that it allows for its most selective
+operand, and the cells of time that its range touches. A run is offered once on every route that is in use, and the
 pairs that meet there are put to the remaining filters. Only a request with neither values nor range meets every run.
 
 Cells are as wide as a power of two, chosen per request so that its range touches at most nine, however long the
 history is. If the history is partitioned by day, only the days that some request reaches are read.
+
+Lambdas run once per request. What runs per run or per pair has none, so the whole join is generated code.
 """
 
 from functools import cache
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
 
 from runlens.functions import strict_json as J
-from runlens.functions.columns import evaluate_once, floor_divide, sortable_digits, translate
+from runlens.functions.columns import evaluate_once, floor_divide, sortable_digits, total
 from runlens.functions.times import MICROS_PER_DAY, parse_requested_time
 from runlens.operators.run_query import OPERATORS, RUN_FIELDS
-from runlens.plans.joins import by_size, joined_bytes
+from runlens.plans.joins import by_size, joined_row_bytes
 from runlens.plans.materialize import Stages
-from runlens.plans.ordered import number_rows
+from runlens.plans.ordered import SortKey, number_rows
 
 # The fields that a saved query may filter on, the most selective first, and those that it may sort by.
 OPERANDS = ("runId", "runGroupId", "message", "pipelineName", "status")
-SORT_FIELDS = (*OPERANDS, "runStart", "runEnd", "lastUpdated", "durationInMs")
+_TIMES = ("runStart", "runEnd", "lastUpdated")
+SORT_FIELDS = (*OPERANDS, *_TIMES, "durationInMs")
 
 # These operands select so few runs that time need not narrow the join.
 _IDENTIFIERS = OPERANDS[:2]
 # A cell spans 2 ** scale microseconds: from 72 minutes up in steps of eight, or else all time.
 _FINEST_SCALE, _SCALE_STEP, _ALL_TIME = 32, 3, 63
-_MEETING_POINT = {"field": "string", "scale": "int", "value": "string", "cell": "bigint"}
+_MEETING_POINT = ["field", "scale", "value", "cell"]
+# What every probe of a request carries along.
+_CARRIED = ("query_id", "allowed", "refused", "sorting", "after", "before", "field", "scale")
+_IS_ANSWERABLE = "reason IS NULL AND coalesce(after < before, true) AND size(join_values) > 0"
+# Only such a request matches the runs without an update time.
+_IS_UNBOUNDED = "after IS NULL AND before IS NULL"
+# The first and the last microsecond of a request's range; null where it is open.
+_START, _END = "unix_micros(after)", "unix_micros(before) - 1"
 # Further from 1970, in days, than any time can be.
 _ENDLESS = 2**30
 
@@ -41,13 +51,18 @@ def answer(requests: DataFrame, runs: DataFrame) -> DataFrame:
     A valid request gets one row per matching run, numbered in its own order; an invalid one gets a single rejected
     row with the reason. A time without an offset is in UTC, and a part that is JSON null counts as absent.
     """
-    stages, is_valid = Stages(requests.sparkSession, "requests"), F.isnull("reason")
-    checked = stages.save(_with_join_values(validate(requests)))
-    answerable = checked.where(is_valid).where("coalesce(after < before, true) AND size(join_values) > 0")
-    hits = _matches(answerable, _on_days_reached(runs, answerable), stages)
-    keyed = hits.select("query_id", "run_id", _sort_key(runs).alias("sort_key"))
-    answers = number_rows(keyed, ["sort_key", "run_id"], by=["query_id"])
-    rejections = checked.where(~is_valid).selectExpr("query_id", "true AS rejected", "reason")
+    checked = _by_operand(validate(requests))
+    runs = _on_days_reached(runs, checked)
+    extent = (f"zeroifnull(unix_micros({end}(last_updated)))" for end in ("min", "max"))
+    n_runs, earliest, latest = runs.selectExpr("count(*)", *extent).collect()[0]
+
+    stages = Stages(requests.sparkSession, "requests")
+    routed, (size, routes, n_sort_fields) = stages.save_and_observe(_with_cells(checked, earliest, latest), _demands())
+    hits = _offers(runs, routes, earliest).join(by_size(_probes(routed), size), _MEETING_POINT).where(_is_match())
+
+    keyed, order = _with_sort_keys(hits, n_sort_fields)
+    answers = number_rows(keyed, [*order, "run_id"], by=["query_id"], largest_group=n_runs)
+    rejections = routed.where("reason IS NOT NULL").selectExpr("query_id", "true AS rejected", "reason")
     return answers.selectExpr("query_id", "run_id", "row_no", "false AS rejected").unionByName(rejections, True)
 
 
@@ -105,21 +120,32 @@ def _unknown(what: str, name: Column, known: tuple[str, ...]) -> Column:
     return F.when(F.isnull(name) | ~name.isin(*known), F.concat_ws(": ", F.lit(f"unknown {what}"), name))
 
 
-def _with_join_values(checked: DataFrame) -> DataFrame:
-    """Move the most selective positive filter into ``field`` and ``join_values``; without one, both hold ""."""
-
-    def rank(part: Column, place: Column) -> Column:
-        selectivity = F.array_position(F.lit(list(OPERANDS)), part["field"])
-        return F.when(part["wanted"], F.struct(selectivity, place.alias("place")))
+def _by_operand(checked: DataFrame) -> DataFrame:
+    """Reduce any number of filters to two lists per operand: the values ``allowed``, null for all, and ``refused``.
 
-    chosen = evaluate_once(checked, place=F.array_min(F.transform("filters", rank))["place"])
-    leading = F.get("filters", "place")
-    return chosen.withColumns(
-        {
-            "field": F.coalesce(leading["field"], F.lit("")),
-            "join_values": F.coalesce(F.array_distinct(leading["values"]), F.array(F.lit(""))),
-            "filters": F.filter("filters", lambda _, place: ~F.equal_null(place, "place")),
-        }
+    The most selective list of allowed values moves into ``field`` and ``join_values``; without one, both hold "".
+    The fields in ``sorting`` become their places in ``SORT_FIELDS``.
+    """
+    lists = checked.selectExpr(
+        "*",
+        f"""transform(array{OPERANDS}, name -> aggregate(
+            filter(filters, one -> one.field = name AND one.wanted).values,
+            cast(NULL AS array<string>),
+            (common, listed) -> array_intersect(coalesce(common, listed), listed)
+        )) AS allowed""",
+        f"""transform(array{OPERANDS}, name -> flatten(
+            filter(filters, one -> one.field = name AND NOT one.wanted).values
+        )) AS refused""",
+    )
+    chosen = lists.selectExpr("*", "int(array_position(transform(allowed, one -> isnotnull(one)), true)) - 1 AS place")
+    return chosen.selectExpr(
+        "* EXCEPT (filters, sorting, allowed, place)",
+        f"""transform(array_distinct(sorting), one -> struct(
+            int(array_position(array{SORT_FIELDS}, one.field)) - 1 AS field, one.descending AS descending
+        )) AS sorting""",
+        "transform(allowed, (listed, own_place) -> if(own_place = place, NULL, listed)) AS allowed",
+        f"coalesce(get(array{OPERANDS}, place), '') AS field",
+        "coalesce(get(allowed, place), array('')) AS join_values",
     )
 
 
@@ -127,10 +153,10 @@ def _on_days_reached(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """If the runs are partitioned by ``day``, skip the days that lie outside the range of every request."""
     if "day" not in runs.columns:
         return runs
-    first, last = (floor_divide(bound, MICROS_PER_DAY) for bound in _inclusive_bounds())
-    by_first_day = requests.groupBy(F.coalesce(first, F.lit(-_ENDLESS)))
+    first, last = (floor_divide(F.expr(bound), MICROS_PER_DAY) for bound in (_START, _END))
+    by_first_day = requests.where(_IS_ANSWERABLE).groupBy(F.coalesce(first, F.lit(-_ENDLESS)))
     # One row per day on which a range starts, so the calendar bounds their number.
-    ranges = by_first_day.agg(F.max(F.coalesce(last, F.lit(_ENDLESS))), F.bool_or(_is_unbounded())).collect()
+    ranges = by_first_day.agg(F.max(F.coalesce(last, F.lit(_ENDLESS))), F.bool_or(F.expr(_IS_UNBOUNDED))).collect()
     if any(is_unbounded for *_, is_unbounded in ranges):
         return runs
     spans: list[list[int]] = []
@@ -142,74 +168,75 @@ def _on_days_reached(runs: DataFrame, requests: DataFrame) -> DataFrame:
     return runs.where(" OR ".join(f"unix_date(day) BETWEEN {start} AND {end}" for start, end in spans) or "false")
 
 
-def _matches(requests: DataFrame, runs: DataFrame, stages: Stages) -> DataFrame:
-    """Each request with each run that it matches."""
-    columns, updated = {name: F.col(RUN_FIELDS[name][0]) for name in OPERANDS}, F.unix_micros("last_updated")
-    earliest, latest = runs.agg(F.zeroifnull(F.min(updated)), F.zeroifnull(F.max(updated))).first()
-    probes = _probes(requests, earliest, latest)
-    # There are at most a dozen routes per operand.
-    measures = F.struct(joined_bytes(probes), F.collect_set(F.struct("field", "scale")))
-    probes, (size, routes) = stages.save_and_observe(probes, measures)
-
-    def offer(field: str, scale: int) -> Column:
-        cell = F.lit(0) if scale == _ALL_TIME else F.shiftright(updated - earliest, scale)
-        return F.struct(F.lit(field), F.lit(scale), columns.get(field, F.lit("")), cell).cast(point)
+def _with_cells(requests: DataFrame, earliest: int, latest: int) -> DataFrame:
+    """Add ``scale`` and ``cells``. Ranges are cut to the history's own, so an open one is finite too."""
+    cut = requests.selectExpr(
+        "*",
+        f"greatest({_START}, {earliest}L) - {earliest}L AS first",
+        f"least({_END}, {latest}L) - {earliest}L AS last",
+    )
+    steps = f"int(greatest(floor((log2(last - first + 1) - {_FINEST_SCALE}) / {_SCALE_STEP}), 0))"
+    scale = f"if(field IN {_IDENTIFIERS} OR {_IS_UNBOUNDED}, {_ALL_TIME}, {_FINEST_SCALE} + {_SCALE_STEP} * {steps})"
+    cells = "sequence(shiftright(first, scale), shiftright(last, scale))"
+    return cut.selectExpr("*", f"{scale} AS scale").selectExpr(
+        *_CARRIED, "reason", "join_values", f"if({_IS_ANSWERABLE} AND first <= last, {cells}, array()) AS cells"
+    )
 
-    def holds(part: Column) -> Column:
-        listed = F.array_contains(part["values"], translate(part["field"], columns))
-        return F.coalesce(listed, F.lit(False)) == part["wanted"]
 
-    point = f"struct<{', '.join(map(' '.join, _MEETING_POINT.items()))}>"
-    offers = F.array(*(offer(*route) for route in sorted(routes))).cast(f"array<{point}>")
-    offered = runs.select(*(RUN_FIELDS[name][0] for name in SORT_FIELDS), F.inline(offers))
-    in_range = "(after IS NULL OR last_updated >= after) AND (before IS NULL OR last_updated < before)"
-    return offered.join(by_size(probes, size), list(_MEETING_POINT)).where(in_range).where(F.forall("filters", holds))
+@cache
+def _demands() -> Column:
+    """Aggregate: the bytes of all probes, the routes in use (at most a dozen per operand), and the longest order."""
+    n_cells, n_values = (F.size(name).cast("bigint") for name in ("cells", "join_values"))
+    per_cell = n_values * joined_row_bytes(*_CARRIED, "cells") + F.octet_length(F.col("join_values").cast("string"))
+    return F.struct(
+        total(n_cells * per_cell),
+        F.collect_set(F.when(n_cells > 0, F.struct("field", "scale"))),
+        F.zeroifnull(F.max(F.when(n_cells > 0, F.size("sorting")))),
+    )
 
 
-def _probes(requests: DataFrame, earliest: int, latest: int) -> DataFrame:
-    """One row per request, join value and cell. Ranges are cut to the history's own, so an open one is finite too."""
-    start, end = _inclusive_bounds()
-    cut = requests.withColumns(
-        {"first": F.greatest(start, F.lit(earliest)) - earliest, "last": F.least(end, F.lit(latest)) - earliest}
-    )
-    length = F.col("last") - F.col("first") + 1
-    steps = F.greatest(F.floor((F.log2(length) - _FINEST_SCALE) / _SCALE_STEP), F.lit(0)).cast("int")
-    needs_no_cells = F.col("field").isin(*_IDENTIFIERS) | _is_unbounded()
-    return (
-        cut.where("first <= last")
-        .withColumn("scale", F.when(needs_no_cells, _ALL_TIME).otherwise(_FINEST_SCALE + _SCALE_STEP * steps))
-        .withColumn("cell", F.expr("explode(sequence(shiftright(first, scale), shiftright(last, scale)))"))
-        .withColumn("value", F.explode("join_values"))
-        .select("query_id", "filters", "sorting", "after", "before", *_MEETING_POINT)
-    )
+def _probes(routed: DataFrame) -> DataFrame:
+    """One row per request, cell and join value."""
+    by_cell = routed.selectExpr("*", "explode(cells) AS cell")
+    return by_cell.selectExpr(*_CARRIED, "cell", "explode(join_values) AS value")
 
 
-def _inclusive_bounds() -> tuple[Column, Column]:
-    """The first and the last microsecond of a request's range; null where it is open."""
-    return F.unix_micros("after"), F.unix_micros("before") - 1
+def _offers(runs: DataFrame, routes: list[tuple[str, int]], earliest: int) -> DataFrame:
+    """One row per run and route."""
 
+    def offer(field: str, scale: int) -> str:
+        value = RUN_FIELDS[field][0] if field else "''"
+        cell = "0L" if scale == _ALL_TIME else f"shiftright(unix_micros(last_updated) - {earliest}L, {scale})"
+        return f"struct('{field}' AS field, {scale} AS scale, {value} AS value, {cell} AS cell)"
 
-def _is_unbounded() -> Column:
-    """Only such a request matches the runs without an update time."""
-    return F.isnull("after") & F.isnull("before")
+    offers = ", ".join(offer(*route) for route in sorted(routes) or [("", _ALL_TIME)])
+    return runs.selectExpr(*(RUN_FIELDS[name][0] for name in SORT_FIELDS), f"inline(array({offers}))")
 
 
-def _sort_key(runs: DataFrame) -> Column:
-    """A text that sorts as the row's own request asks, so that one sort serves all requests.
+def _is_match() -> str:
+    """Whether a run lies in a probe's range and passes its lists. A null is in no list."""
+    tests = ["after IS NULL OR last_updated >= after", "before IS NULL OR last_updated < before"]
+    for place, name in enumerate(OPERANDS):
+        column, _ = RUN_FIELDS[name]
+        tests.append(f"allowed[{place}] IS NULL OR array_contains(allowed[{place}], {column})")
+        tests.append(f"array_contains(refused[{place}], {column}) IS NOT TRUE")
+    return " AND ".join(f"({test})" for test in tests)
 
-    Each value becomes hexadecimal digits and an end mark that sorts before them. Both are mirrored for a descending
-    order, and a null is a mark that sorts last either way.
-    """
 
-    def digits(column: str) -> Column:
-        data_type = runs.schema[column].dataType
-        if isinstance(data_type, StringType):
-            return F.hex(column)
-        return sortable_digits(F.unix_micros(column) if isinstance(data_type, TimestampType) else F.col(column))
+def _with_sort_keys(hits: DataFrame, n_sort_fields: int) -> tuple[DataFrame, list[SortKey]]:
+    """The ids of the hits, with columns that sort as each one's own request asks, so that one sort serves all.
 
-    def piece(entry: Column) -> Column:
-        value = translate(entry["field"], {name: digits(RUN_FIELDS[name][0]) for name in SORT_FIELDS})
-        mirrored = F.concat(F.translate(value, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
-        return F.coalesce(F.when(entry["descending"], mirrored).otherwise(F.concat(value, F.lit("."))), F.lit("Z"))
+    Every place in an order has an ascending and a descending column, and a request leaves one of the two null.
+    """
 
-    return F.array_join(F.transform("sorting", piece), "")
+    def as_text(name: str) -> Column:
+        column = F.col(RUN_FIELDS[name][0])
+        return column if name in OPERANDS else sortable_digits(F.unix_micros(column) if name in _TIMES else column)
+
+    order, columns = [], []
+    for place, descending in product(range(n_sort_fields), (False, True)):
+        entry, key = f"get(sorting, {place})", SortKey(f"sort_{len(order)}", descending)
+        columns.append(f"if({entry}.descending = {descending}, get(texts, {entry}.field), NULL) AS {key.column}")
+        order.append(key)
+    with_texts = hits.withColumn("texts", F.array(*map(as_text, SORT_FIELDS)))
+    return with_texts.selectExpr("query_id", "run_id", *columns), order

@@ -24,7 +24,12 @@ _BITS_PER_KEY = 5
 
 def joined_bytes(side: DataFrame) -> Column:
     """Aggregate: about how many bytes the rows take as the hashed side of a join."""
-    return total(F.octet_length(F.struct(*side.columns).cast("string")) + _ROW_OVERHEAD_BYTES)
+    return total(joined_row_bytes(*side.columns))
+
+
+def joined_row_bytes(*columns: str) -> Column:
+    """What one row with these columns adds to ``joined_bytes``."""
+    return F.octet_length(F.struct(*columns).cast("string")) + _ROW_OVERHEAD_BYTES
 
 
 def by_size(side: DataFrame, size: int) -> DataFrame:

@@ -15,7 +15,11 @@ from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import ColumnOrName
-from runlens.plans.materialize import checkpointed
+from runlens.plans.joins import by_size, joined_bytes
+from runlens.plans.materialize import Stages, checkpointed
+
+# One task numbers a group of so many rows in a moment, so slices would only add passes.
+ROWS_PER_TASK = 500_000
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -107,11 +111,22 @@ def running(frame: DataFrame, by: Sequence[str], order: Order, **aggregates: Run
     return result.select(*dict.fromkeys([*frame.columns, *aggregates]))
 
 
-def number_rows(frame: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_no``: the place from 1 in the given order, within each ``by`` group or in the whole table."""
-    if by:
-        return running(frame, by, order, row_no=through(F.sum, F.lit(1)))
-    return number_and_count(frame, order)[0]
+def number_rows(frame: DataFrame, order: Order, by: Sequence[str] = (), largest_group: int | None = None) -> DataFrame:
+    """Add ``row_no``: the place from 1 in the given order, within each ``by`` group or in the whole table.
+
+    One sort numbers the whole table, and each group takes off the rows before it. ``largest_group`` is a number of
+    rows that no group exceeds, if the caller has counted one.
+    """
+    if not by:
+        return number_and_count(frame, order)[0]
+    if largest_group is not None and largest_group <= ROWS_PER_TASK:
+        return frame.withColumn("row_no", _row_number(by, order).cast("bigint"))
+    # A sort first samples its input, which would compute the rows twice.
+    stages = Stages(frame.sparkSession, "numbering")
+    numbered = number_rows(stages.save(frame), [*by, *order]).withColumn(_GROUP, F.struct(*by))
+    starts = numbered.groupBy(_GROUP).agg(F.min("row_no").alias("_start"))
+    placed = numbered.join(by_size(*stages.save_and_observe(starts, joined_bytes(starts))), _GROUP)
+    return placed.withColumn("row_no", F.expr("row_no - _start + 1")).drop(_GROUP, "_start")
 
 
 def first_rows(frame: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -120,8 +135,7 @@ def first_rows(frame: DataFrame, by: Sequence[str], order: Order, limit: int) ->
         raise ValueError("limit must not be negative")
     if limit <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Up to this threshold a plain window is safe: every task cuts its rows to the limit before the shuffle.
-        window = Window.partitionBy(*by).orderBy(*sort_columns(order))
-        numbered = frame.withColumn("row_no", F.row_number().over(window))
+        numbered = frame.withColumn("row_no", _row_number(by, order))
     else:
         numbered = number_rows(frame, order, by)
     return numbered.where(F.col("row_no") <= limit).withColumn("row_no", F.col("row_no").cast("bigint"))
@@ -139,6 +153,10 @@ def number_and_count(frame: DataFrame, order: Order) -> tuple[DataFrame, int]:
     return sliced.withColumn("row_no", first_number + F.col("row_no")).drop(_SLICE), end - 1
 
 
+def _row_number(by: Sequence[str], order: Order) -> Column:
+    return F.row_number().over(Window.partitionBy(*by).orderBy(*sort_columns(order)))
+
+
 def _fix_slices(ranged: DataFrame) -> tuple[DataFrame, int]:
     """Record each row's range. Range bounds come from a random sample, so they must be drawn only once."""
     observation = Observation()

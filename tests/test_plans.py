@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.plans import graphs
+from runlens.plans import graphs, joins
 from runlens.plans.joins import lookup, points_in_ranges
 from runlens.plans.latest import latest
-from runlens.plans.ordered import after, before, descending, first_rows, number_and_count, running, through
+from runlens.plans.ordered import after, before, descending, first_rows, number_and_count, number_rows, running, through
 from runlens.session import configure, settings
 from tests.helpers import at, frame, in_order, rows
 
@@ -62,6 +62,22 @@ def test_numbering_a_whole_table(spark):
     assert rows(numbered, "row_no", "place") == [(number, row[1]) for number, row in enumerate(expected, 1)]
 
 
+@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0])
+def test_numbering_within_groups(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    data = [(key, place) for key, place, _ in skewed_rows()]
+    numbered = number_rows(frame(spark, "key string, place int", data), [descending("place")], by=["key"])
+    expected = [(key, place, sum(other == key and later >= place for other, later in data)) for key, place in data]
+    assert rows(numbered) == in_order(expected)
+
+
+def test_a_hot_group_is_numbered_by_many_tasks(spark):
+    numbered = number_rows(spark.range(8000).withColumn("key", F.lit("hot")), ["id"], by=["key"])
+    placed = rows(numbered.select("id", "row_no", F.spark_partition_id().alias("task")))
+    assert [row_no for _, row_no, _ in placed] == list(range(1, 8001))
+    assert max(Counter(task for *_, task in placed).values()) < 2000
+
+
 @pytest.mark.parametrize("limit", [0, 3, 1200])
 def test_first_rows_on_both_sides_of_the_threshold(spark, limit):
     table = spark.range(3000).selectExpr("id % 2 AS key", "id")

@@ -1,12 +1,14 @@
 """Run queries, saved queries and paging."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
 
 from runlens.operators import runs, saved_queries
 from runlens.operators.run_query import Filter, InvalidQuery, RunQuery
+from runlens.plans import ordered
 from runlens.queries.runs import answer_run_queries
 from runlens.sources.tables import read_table, read_tables
 from tests.helpers import at, frame, in_order, records, rows, run
@@ -68,13 +70,41 @@ def test_saved_queries_on_an_export(spark, data_root):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_messy_saved_queries(spark, messy_dir):
+@pytest.mark.parametrize("rows_per_task", [ordered.ROWS_PER_TASK, 0])
+def test_messy_saved_queries(spark, messy_dir, monkeypatch, rows_per_task):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", rows_per_task)
     tables = read_tables(spark, messy_dir, "run_queries", "run_history")
     answers = saved_queries.answer(*tables)
     assert rows(answers.drop("reason")) == expected_answers(*tables)
     assert answers.where("rejected != (reason IS NOT NULL)").isEmpty()
 
 
+def test_requests_may_repeat_operands_and_sort_fields(spark, messy_dir):
+    chance, history = random.Random(3), read_table(spark, messy_dir, "run_history")
+    stored = records(history)
+
+    def a_filter() -> dict:
+        operand, operator = chance.choice([*TEXT_FIELDS, "status", "pipelineName"]), chance.choice(["In", "NotIn"])
+        some = chance.choices(stored, k=len(stored) if operator == "In" else chance.randrange(3))
+        values = [value for row in some if (value := row[TEXT_FIELDS[operand]]) is not None]
+        return {"operand": operand, "operator": operator, "values": values}
+
+    def a_request() -> str:
+        fields = chance.choices(list(SORT_FIELDS), k=chance.choice([0, 2, 30]))
+        order = [{"orderBy": field, "order": chance.choice(["ASC", "DESC"])} for field in fields]
+        return json.dumps({"filters": [a_filter() for _ in range(chance.randrange(7))], "orderBy": order})
+
+    requests = frame(spark, "run_queries", [(number, a_request()) for number in range(60)])
+    expected = expected_answers(requests, history)
+    assert len({query_id for query_id, *_ in expected}) > 30
+    assert rows(saved_queries.answer(requests, history).drop("reason")) == expected
+
+
+@pytest.mark.parametrize(("requests", "history"), [([], [run("a")]), ([(1, "{}")], [])])
+def test_without_requests_or_runs_there_is_no_answer(spark, for_few_rows, requests, history):
+    assert rows(saved_queries.answer(frame(spark, "run_queries", requests), frame(spark, "run_history", history))) == []
+
+
 def test_ten_thousand_selective_requests_meet_only_their_own_runs(spark, as_on_a_cluster):
     def request(number: int) -> dict:
         if number % 2:

@@ -138,20 +138,28 @@ def test_saved_queries_get_the_same_answers_from_the_stored_history(spark, messy
 
 
 @pytest.mark.parametrize(("limit", "join"), [(joins.BROADCAST_BYTES, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
-def test_open_ranges_make_few_probes_and_their_size_decides_the_join(spark, saved_stages, monkeypatch, limit, join):
-    plans, number_rows = [], saved_queries.number_rows
+def test_open_ranges_make_few_probes_and_their_size_decides_the_join(spark, monkeypatch, limit, join):
+    plans, sides, number_rows = [], [], saved_queries.number_rows
 
     def note_plan(hits, *arguments, **options):
         plans.append(plan_of(hits))
         return number_rows(hits, *arguments, **options)
 
+    def note_side(side, size):
+        sides.append((side, size))
+        return joins.by_size(side, size)
+
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     monkeypatch.setattr(saved_queries, "number_rows", note_plan)
+    monkeypatch.setattr(saved_queries, "by_size", note_side)
     thirty_years = frame(spark, "run_history", [run(f"r{day}", last_updated=at(day)) for day in range(11_000)])
     starts = (0, 5000, 10_990)
     answers = saved_queries.answer(requests_for(spark, *((at(day), None) for day in starts)), thirty_years)
     assert rows(answers.groupBy("query_id").count()) == [(n, 11_000 - day) for n, day in enumerate(starts)]
-    assert max(count for _, count in rows(saved_stages.outputs[-1].groupBy("query_id").count())) <= 9
+    [(probes, size)] = sides
+    assert max(count for _, count in rows(probes.groupBy("query_id").count())) <= 9
+    assert size / 2 <= probes.agg(joins.joined_bytes(probes)).first()[0] <= size
+    assert "lambda" not in plans[0]
     assert [name for name in ("BroadcastHashJoin", "SortMergeJoin") if name in plans[0]] == [join]
 
 
