@@ -134,12 +134,12 @@ def test_a_budget_beyond_all_capacity_takes_every_repeat(spark):
 
 
 def test_small_sources_beside_a_huge_one_get_their_whole_target(spark):
-    docs = [(1, "tiny", 3), (2, None, 5241), (3, "small", 80_000), (4, "huge", 5 * 10**9)]
+    docs = [(1, "tiny", 3), (2, None, 5241), (3, "small", 80_000), (4, "huge", 7 * 10**9)]
     mix = plan(spark, docs, {source: 1 for _, source, _ in docs}, budget_share=1.5)
     assert rows(mix.documents, "doc_id", "taken")[:3] == [(1, 6), (2, 10_482), (3, 160_000)]
     repeated = repeat_documents(frame(spark, SIZES, docs), mix, F.col("size") > 0)
     assert [i for (i,) in rows(repeated, "doc_id")] == [1, 1, 2, 2, 3, 3, 4]
-    # These are over seven million blocks.
+    # These are over ten million blocks.
     joins_of_blocks = re.findall(r"(\w+Join) .*source_block", plan_of(mix.selection()))
     assert joins_of_blocks == ["SortMergeJoin"]
 
