@@ -30,6 +30,8 @@ _CONTROL_STRINGS = (("<", r"\||/?s>"), (r"\|", ">"), (r"\[", r"/?INST\]"))
 TURNS_PER_ROW, BYTES_PER_TURN = 1024, 16 << 10
 # Whether a segment starts, and whether it ends, in the middle of a message.
 _EDGES = ("starts_inside", "ends_inside")
+# With the square root of a row's turns, finding the stretches and cutting them scan about equally much.
+_SPANS_PER_STRETCH = 32
 
 
 def escape(text: ColumnOrName) -> Column:
@@ -96,8 +98,23 @@ def parse_segment(formatted: str, open_role: str) -> Column:
 
 
 def loss_texts(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
-    """The unescaped text under each span of the loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+    """The unescaped text under each span of the loss mask.
+
+    Spark finds a code point by scanning the text, so neighbouring spans are cut from their own stretch of it.
+    """
+
+    def texts_of(spans: Column) -> Column:
+        first = F.array_min(spans["start"])
+        end = F.array_max(F.transform(spans, lambda span: span["start"] + span["length"]))
+
+        def cut(stretch: Column) -> Column:
+            return F.transform(spans, lambda span: F.substr(stretch, span["start"] - first + 1, span["length"]))
+
+        return let(F.substr(formatted, first + 1, end - first), cut)
+
+    places = F.sequence(F.lit(1), F.greatest(F.size(loss_spans), F.lit(1)), F.lit(_SPANS_PER_STRETCH))
+    neighbours = F.transform(places, lambda place: F.slice(loss_spans, place, _SPANS_PER_STRETCH))
+    return F.transform(F.flatten(F.transform(neighbours, texts_of)), unescape)
 
 
 def _in_segments(turns: DataFrame, turns_per_row: int) -> DataFrame:

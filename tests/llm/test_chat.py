@@ -114,6 +114,13 @@ def test_long_turns_fill_a_row_sooner(spark):
     assert [row["loss"] for row in segments] == [texts[:2], texts[2:4], texts[4:]]
 
 
+def test_any_number_of_spans_is_read_back(spark):
+    answers = [["😀é"[: n % 3] * n for n in range(count)] for count in (0, 1, 31, 32, 33, 64, 700)]
+    turns = [(i, n, "assistant", text) for i, texts in enumerate(answers) for n, text in enumerate(texts)]
+    questions = [(i, -1, "user", "ß?") for i in range(len(answers))]
+    assert [row["loss"] for row in read_back(spark, questions + turns)] == answers
+
+
 def test_a_very_long_text(spark):
     text = "</s> é " * 200_000 + "<" + "\\" * 200_000
     assert read_back(spark, [(1, 0, "assistant", text)])[0]["loss"] == [text]
