@@ -5,10 +5,12 @@ other, so the work for a batch follows the runs that it changes, however many ar
 """
 
 from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -16,11 +18,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from runlens.functions import health
 from runlens.functions.columns import sortable_digits
 from runlens.operators.run_state import STATUS_RANK
+from runlens.session import settings
 from runlens.sources.store import Table
 from runlens.streaming.feeds import for_each_batch
 
 _STATE = "pipeline_name string, status string, duration_ms bigint, last_updated bigint, poll_id bigint"
 _CHANGE = "run_id string, before string, after string"
+_CHANGE_COLUMNS = pd.Index(["run_id", "before", "after"])
+_RUNS_PER_ARROW_BATCH = 250
+_POLL_BYTES_PER_MERGE = 2 * 2**20
 
 
 def run_changes(run_snapshots: DataFrame) -> DataFrame:
@@ -28,6 +34,7 @@ def run_changes(run_snapshots: DataFrame) -> DataFrame:
 
     A state has ``pipeline_name, status, duration_ms, last_updated, poll_id``; ``before`` is null for a new run. Copies
     and late, older polls change nothing. Each task sends only its newest polls on, so a hot run does not flood its key.
+    Start the query within ``few_runs_at_a_time``.
     """
     # A state crosses into Python as one text that sorts by recency, because pandas would round nullable integers.
     polls = run_snapshots.withColumn("last_updated", F.unix_micros("last_updated"))
@@ -39,11 +46,21 @@ def run_changes(run_snapshots: DataFrame) -> DataFrame:
         entries.mapInArrow(_newest_entries, entries.schema)
         .groupBy("run_id")
         .applyInPandasWithState(_advance, _CHANGE, "entry string", "append", GroupStateTimeout.NoTimeout)
+        .where("after IS NOT NULL")
     )
     typed = changes.withColumns({side: _typed_state(side) for side in ("before", "after")})
     return typed.withColumns({side: _with_timestamp(side) for side in ("before", "after")})
 
 
+def few_runs_at_a_time(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the Python workers small for a query on ``run_changes`` that starts in this block.
+
+    Until an Arrow batch of results is full, Spark holds two pandas frames for each of its runs. They take far more
+    memory than their rows, and the limit on a batch's bytes does not apply to them.
+    """
+    return settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(_RUNS_PER_ARROW_BATCH)})
+
+
 def start_tallies(
     run_snapshots: DataFrame, groups: Mapping[str, Column], name: str, output: str, every: str | None
 ) -> StreamingQuery:
@@ -69,13 +86,27 @@ def start_tallies(
         tallies = terms.groupBy(*groups).agg(*health.summed_tallies())
         table.replace(tallies.where("total_runs > 0"), batch=number).expire()
 
-    return for_each_batch(differences, handle, output, every, mode="append")
+    with few_runs_at_a_time(run_snapshots.sparkSession):
+        return for_each_batch(differences, handle, output, every, mode="append")
 
 
 def _newest_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for polls in _gathered(batches):
+        newest = polls.group_by("run_id", use_threads=False).aggregate([("entry", "max")])
+        yield from pa.table([newest["run_id"], newest["entry_max"]], schema=polls.schema).to_batches()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Small batches put together, so that a hot run's polls are merged by the thousand."""
+    held, size = [], 0
     for batch in batches:
-        newest = pa.table(batch).group_by("run_id", use_threads=False).aggregate([("entry", "max")])
-        yield from pa.table([newest["run_id"], newest["entry_max"]], schema=batch.schema).to_batches()
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _POLL_BYTES_PER_MERGE:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _advance(key: tuple, polls: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -83,7 +114,10 @@ def _advance(key: tuple, polls: Iterator[pd.DataFrame], state: GroupState) -> It
     after = max(max(some["entry"]) for some in polls)
     if before is None or after > before:
         state.update((after,))
-        yield pd.DataFrame({"run_id": key, "before": [before], "after": [after]})
+    else:
+        before = after = None
+    # Spark holds the states of all runs in Python until enough rows have come out, so an unchanged run gives one too.
+    yield pd.DataFrame(np.array([[*key, before, after]], dtype=object), columns=_CHANGE_COLUMNS, dtype=object)
 
 
 def _typed_state(entry: str) -> Column:

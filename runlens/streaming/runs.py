@@ -18,7 +18,7 @@ from runlens.operators.runs import active
 from runlens.plans.latest import distinct_rows, latest
 from runlens.plans.materialize import cached
 from runlens.sources.store import Table
-from runlens.streaming.changes import run_changes, start_tallies
+from runlens.streaming.changes import few_runs_at_a_time, run_changes, start_tallies
 from runlens.streaming.feeds import append_to_folder, for_each_batch
 from runlens.streaming.keyed_table import KeyedTable
 from runlens.vocabulary import ACTIVE_STATUSES, FAILED
@@ -63,7 +63,8 @@ def read_failure_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 def start_run_changes(run_snapshots: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append each change of a run's newest poll, with the state before and after it, to the folder ``changes``."""
-    return append_to_folder(run_changes(run_snapshots), "changes", output, every)
+    with few_runs_at_a_time(run_snapshots.sparkSession):
+        return append_to_folder(run_changes(run_snapshots), "changes", output, every)
 
 
 def read_run_changes(spark: SparkSession, output: str) -> DataFrame:

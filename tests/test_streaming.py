@@ -1,16 +1,20 @@
 """Streaming jobs must give the batch answer whatever the arrival order, and across crashes and restarts."""
 
+import gc
 from datetime import timedelta
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from runlens.plans.latest import distinct_rows
 from runlens.queries import equivalent_sql, streams
+from runlens.session import settings
 from runlens.sources.store import Table
 from runlens.sources.tables import read_table
-from runlens.streaming import api_errors, catalog, incidents, runs
+from runlens.streaming import api_errors, catalog, changes, incidents, runs
 from runlens.streaming.feeds import append_to_folder, follow, replay
 from tests.helpers import assert_same_records, at, attempt, corrupt, duckdb_records, frame, records, rows, run
 
@@ -155,6 +159,44 @@ def test_only_a_newer_poll_makes_a_change_which_has_the_state_before_and_after(s
     ]
 
 
+@pytest.mark.parametrize(
+    ("start", "read", "counted"),
+    [
+        (runs.start_status_counts, runs.read_status_counts, "sum(runs)"),
+        (runs.start_hourly_metrics, runs.read_hourly_metrics, "sum(total_runs)"),
+        (runs.start_run_changes, runs.read_run_changes, "count(*)"),
+    ],
+)
+def test_a_task_holds_few_runs_in_python_whether_they_change_or_not(spark, tmp_path, monkeypatch, start, read, counted):
+    advance, log = changes._advance, tmp_path / "frames"
+
+    def count_frames_and_advance(key, polls, state):
+        if key[0].endswith("00"):
+            gc.collect()
+            with log.open("a") as lines:
+                print(sum(type(held) is pd.DataFrame for held in gc.get_objects()), file=lines)
+        return advance(key, polls, state)
+
+    monkeypatch.setattr(changes, "_advance", count_frames_and_advance)
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    polls = [run(f"{number:04d}", last_updated=at(1), poll_id=number) for number in range(1500)]
+    for arrival in ("new", "unchanged"):
+        log.write_text("")
+        deliver(frame(spark, "run_snapshots", polls), tmp_path / "in")
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            start(follow(spark, tmp_path / "in", "run_snapshots"), str(tmp_path)).awaitTermination()
+        assert max(map(int, log.read_text().split())) < 750, arrival
+        assert rows(read(spark, tmp_path).selectExpr(counted)) == [(1500,)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch_rows
+
+
+def test_polls_of_a_hot_run_are_merged_across_small_batches_but_not_held_all_at_once():
+    polls = pa.table({"run_id": ["hot"] * 30_000, "entry": [f"{number:0200d}" for number in range(30_000)]})
+    sent = pa.Table.from_batches(changes._newest_entries(iter(polls.to_batches(100))))
+    assert 1 < len(sent) < 10
+    assert max(sent["entry"].to_pylist()) == f"{29_999:0200d}"
+
+
 def test_a_late_failure_does_not_regroup_the_days_after_it(spark, tmp_path):
     def catch_up(*times) -> None:
         failures = [attempt(str(t), status="Failed", linked_service_name="lake", activity_run_end=t) for t in times]
