publish_run_details: shuffle an attempt once instead of four times

Symptom: Publishing run details shuffled 488 MB for 0.06 GB of input, mostly to remove the few repeated attempts.
Evidence: All attempts went through a shuffle to drop copies (131 MB), one into their buckets (128 MB), and two more to be counted per run (61 and 55 MB).
Fix: Count hashes of the attempt ids first and deduplicate only rows whose id may repeat, picked by a Bloom filter of bounded size; publish the attempts first and sum them up from the stored table, where they lie together by run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 697 -> 607 s, shuffle 5.11 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 2.41 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 296 -> 217 MB; at 6 GB of input CPU 2284 -> 1791 s, shuffle 30.86 -> 15.55 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 14.48 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 683 -> 571 s, shuffle 5.10 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.41 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 296 -> 217 MB.

@@ -17,6 +17,7 @@ from runlens.functions.times import utc_day, within
 from runlens.jobs.paging import seek_page
 from runlens.operators import run_details
 from runlens.operators.runs import PAGING_ORDER, Cursor
+from runlens.plans.latest import divide_by_repeats
 from runlens.sources.store import Table, answered
 
 _RUNS_PER_BUCKET = 2_000_000
@@ -31,10 +32,12 @@ def publish_run_details(
     Each table is replaced whole, so a job that stops leaves every table readable, and a rerun gives the same store.
     """
     spark = run_history.sparkSession
-    details = run_details.describe(run_history, activity_runs, trigger_runs).withColumn("day", utc_day("last_updated"))
+    buckets = max(_FEWEST_BUCKETS, run_history.count() // _RUNS_PER_BUCKET)
+    doubtful, single = divide_by_repeats(activity_runs, ["activity_run_id"])
+    attempts = _publish_by_id(single.union(doubtful.distinct()), "pipeline_run_id", buckets, f"{output}/attempts")
+    # As published, the attempts have no copies and lie together by run, so they shrink before they are shuffled.
+    details = run_details.describe(run_history, attempts, trigger_runs).withColumn("day", utc_day("last_updated"))
     details = Table(spark, f"{output}/timeline", "day", sort_by=PAGING_ORDER).replace(details).read().drop("day")
-    buckets = max(_FEWEST_BUCKETS, details.count() // _RUNS_PER_BUCKET)
-    _publish_by_id(activity_runs.distinct(), "pipeline_run_id", buckets, f"{output}/attempts")
     return _publish_by_id(details, "run_id", buckets, f"{output}/runs")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from runlens.functions import strict_json as J
 from runlens.operators.attempts import once
 from runlens.plans.joins import lookup
+from runlens.plans.latest import divide_by_repeats
 from runlens.vocabulary import FAILED
 
 _ORIGIN = """CASE WHEN firing IS NOT NULL THEN 'trigger'
@@ -55,10 +56,14 @@ def _reruns(runs: DataFrame) -> DataFrame:
 
 
 def _progress(attempts: DataFrame) -> DataFrame:
+    """Attempts whose id does not repeat are summed up where they lie."""
     start = F.col("activity_run_start")
     newest_first = F.struct(F.isnull(start), -F.unix_micros(start), "activity_run_id", "activity_name", "status")
+    columns = (F.col("pipeline_run_id").alias("run_id"), "activity_name", "status", start)
+    doubtful, single = divide_by_repeats(attempts, ["activity_run_id"])
     return (
-        once(attempts, F.col("pipeline_run_id").alias("run_id"), "activity_name", "status", start)
+        once(doubtful, *columns)
+        .unionByName(single.select("activity_run_id", *columns))
         .groupBy("run_id")
         .agg(
             F.count("*").alias("attempts"),

@@ -52,6 +52,22 @@ def without_copies(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return single.unionByName(doubtful.distinct())
 
 
+def divide_by_repeats(frame: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may repeat, and those that are alone with theirs for certain. Null equals null.
+
+    Only a hash of each key is shuffled. Keys that share a hash just count as repeated.
+    """
+    hashed = frame.withColumn("_hash", F.xxhash64(*key))
+    counted = hashed.groupBy("_hash").count().where("count > 1")
+    repeated, keys = Stages(frame.sparkSession, "repeats").save_and_measure(counted, F.count("*"))
+    if keys == 0:
+        return frame.limit(0), frame
+    if keys > _MOST_REPEATED_KEYS:
+        return frame, frame.limit(0)
+    doubtful, single = divide_by_keys(hashed, repeated, ["_hash"])
+    return doubtful.drop("_hash"), single.drop("_hash")
+
+
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         merged = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runlens.jobs import details, history, ingest, lookups
 from runlens.jobs.paging import seek_page
 from runlens.operators import runs, saved_queries
-from runlens.plans import joins
+from runlens.plans import joins, latest
 from runlens.session import settings
 from runlens.sources.store import Table
 from runlens.sources.tables import read_table, read_tables
@@ -102,6 +102,36 @@ def test_a_rerun_after_a_stop_leaves_the_same_store(spark, messy_dir, tmp_path,
     assert rows(Table(spark, tmp_path / "attempts").read().drop("bucket")) == rows(tables[1].distinct())
 
 
+def test_publishing_shuffles_attempts_only_into_their_buckets(spark, tmp_path, monkeypatch):
+    shuffled, replace = {}, Table.replace
+
+    def count_and_replace(table, written, **notes):
+        shuffled[table.folder.location.rpartition("/")[2]] = plan_metric(written, "Exchange", "shuffleRecordsWritten")
+        return replace(table, written, **notes)
+
+    monkeypatch.setattr(Table, "replace", count_and_replace)
+    attempts = [attempt(f"a{n}", pipeline_run_id=RUNS[n % 20]["run_id"]) for n in range(5000)]
+    tables = {"run_history": RUNS[:20], "activity_runs": attempts + attempts[:10], "trigger_runs": []}
+    published = details.publish_run_details(*(frame(spark, *table) for table in tables.items()), tmp_path)
+    assert rows(published, "attempts") == [(250,)] * 20
+    assert shuffled["attempts"] < 100 and shuffled["timeline"] < 100
+
+
+@pytest.mark.parametrize("most_repeated_keys", [0, 100])
+def test_published_attempts_may_lack_or_share_their_ids(spark, tmp_path, monkeypatch, for_few_rows, most_repeated_keys):
+    monkeypatch.setattr(latest, "_MOST_REPEATED_KEYS", most_repeated_keys)
+    attempts = [attempt("alone", "last", activity_run_start=at(2)), attempt("orphan", pipeline_run_id=None)]
+    attempts += [attempt("copied"), attempt(None), attempt(None, status="Failed")] * 2
+    attempts += [attempt("two inputs", input=text) for text in ("1", None)]
+    attempts += [attempt("two states", status=status) for status in ("Failed", None)]
+    tables = {"run_history": [run("r1"), run("r2"), run(None)], "activity_runs": attempts, "trigger_runs": []}
+    published = details.publish_run_details(*(frame(spark, *table) for table in tables.items()), tmp_path)
+    found = rows(published, "run_id", "attempts", "failed_attempts", "last_activity_name")
+    assert found == [(None, 0, 0, None), ("r1", 7, 2, "last"), ("r2", 0, 0, None)]
+    stored = Table(spark, tmp_path / "attempts").read().drop("bucket")
+    assert rows(stored) == rows(frame(spark, "activity_runs", attempts).distinct())
+
+
 def test_seeking_leads_through_every_run_once(spark, messy_dir, tmp_path, for_few_rows):
     run_history = read_table(spark, messy_dir, "run_history")
     table, seen, cursor = stored_history(run_history, tmp_path), [], None
