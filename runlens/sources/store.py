@@ -14,6 +14,7 @@ a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -126,8 +127,11 @@ class Table:
     def days(self, written_after: int = 0) -> set[date | None]:
         """The date partitions that have rows, or those that have been written since the version of this number."""
         later = _write_prefix(written_after + 1)
-        values = {folder.rpartition("=")[2] for folder in self.version.folders if folder >= later}
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+        return {_day_of(folder) for folder in self.version.folders if folder >= later}
+
+    def writes_per_day(self) -> Counter[date | None]:
+        """How many writes hold the rows of each date partition."""
+        return Counter(map(_day_of, self.version.folders))
 
     def append(self, rows: DataFrame, **notes) -> "Table":
         """Add ``rows`` to the table."""
@@ -138,7 +142,10 @@ class Table:
         return self._publish(rows, [], notes)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date | None], **notes) -> "Table":
-        """Make ``rows`` the content of these date partitions. A day without rows disappears; others stay untouched."""
+        """Make ``rows`` the content of these date partitions, and add those of other days to what is there.
+
+        A replaced day without rows disappears.
+        """
         replaced = self._partitions(days)
         kept = [folder for folder in self.version.folders if _partition_of(folder) not in replaced]
         return self._publish(rows, kept, notes)
@@ -234,5 +241,10 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _day_of(folder: str) -> date | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+
+
 def _is_text(schema: StructType, column: str | None) -> bool:
     return column is not None and isinstance(schema[column].dataType, StringType)

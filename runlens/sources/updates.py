@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import ColumnOrName
@@ -16,6 +16,8 @@ KNOWN_NEW = "_known_new"
 # Once so many appends in a row are smaller than this, the next one takes their rows along.
 _SMALL_WRITES = 8
 _SMALL_WRITE_BYTES = 64 << 20
+# A day that lies in so many writes is rewritten as one when it next gains rows.
+_MOST_WRITES_PER_DAY = 8
 
 
 def days_of(rows: DataFrame, day: ColumnOrName = "day") -> set[date | None]:
@@ -28,10 +30,11 @@ def upsert_by_day(
 ) -> DataFrame:
     """Store the rows, one per key, that are new or greater by ``order`` than the stored row of their key.
 
-    The table is partitioned by ``day``, and only the days that rows leave or enter are rewritten. Of the other days
-    only the key and the order are read, and a Bloom filter of the batch's keys keeps them out of the shuffle. If there
-    is no table yet, it starts from ``initial``. Columns that one side lacks are null. Returns the key and the
-    ``action`` (inserted or updated) of each row that was taken.
+    The table is partitioned by ``day``. A day that rows leave or enter is rewritten if it holds a key of the batch,
+    and otherwise just gains files. Of the days that are not rewritten only the key and the order are read, and a Bloom
+    filter of the batch's keys keeps them out of the shuffle. If there is no table yet, it starts from ``initial``.
+    Columns that one side lacks are null. Returns the key and the ``action`` (inserted or updated) of each row that was
+    taken.
     """
     stored = table.read() if table.exists else initial
     if stored is None:
@@ -43,10 +46,10 @@ def upsert_by_day(
         key, F.struct(version.alias("version"), "day").alias("stored")
     )
     is_newer = F.isnull("stored") | (version > F.col("stored.version"))
-    # As structs, the null day counts too. The calendar bounds the number of days that rows enter and leave.
-    moves = (F.collect_set(F.struct(day.alias("day"))) for day in (F.col("day"), F.nvl2("stored", "stored.day", "day")))
+    stored_days, matches = _day_set("stored.day", F.isnotnull("stored")), Observation()
+    compared = rows.join(may_match(versions, rows, [key]), key, "left").observe(matches, stored_days.alias("days"))
     changes, touched = Stages(table.spark, "changes").save_and_observe(
-        rows.join(may_match(versions, rows, [key]), key, "left").where(is_newer), F.concat(*moves)["day"]
+        compared.where(is_newer), F.concat(_day_set("day", F.lit(True)), stored_days)
     )
 
     def applied_to(some: DataFrame) -> DataFrame:
@@ -55,7 +58,9 @@ def upsert_by_day(
 
     if not table.exists:
         table.replace(applied_to(stored))
-    elif days := set(touched):
+    elif touched:
+        scattered = {day for day, writes in table.writes_per_day().items() if writes >= _MOST_WRITES_PER_DAY}
+        days = set(touched) & {*matches.get["days"], *scattered}
         table.replace_days(applied_to(table.read_stored(partitions=days)), days)
     return changes.selectExpr(key, "if(stored IS NULL, 'inserted', 'updated') AS action")
 
@@ -81,6 +86,11 @@ def add_new_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         _append(table, rows.drop(KNOWN_NEW))
 
 
+def _day_set(day: str, condition: Column) -> Column:
+    """Aggregate: the days of the rows that meet a condition. As structs, the null day counts too."""
+    return F.collect_set(F.when(condition, F.struct(F.col(day).alias("day"))))["day"]
+
+
 def _append(table: Table, rows: DataFrame) -> None:
     last = table.version.writes[-_SMALL_WRITES:]
     if len(last) == _SMALL_WRITES and all(table.folder.size(write) < _SMALL_WRITE_BYTES for write in last):

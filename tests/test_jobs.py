@@ -6,6 +6,7 @@ import pytest
 
 from runlens.jobs import catalog, history, ingest, reports
 from runlens.operators import failures, metrics
+from runlens.sources import updates
 from runlens.sources.locations import open_export
 from runlens.sources.store import Table
 from runlens.sources.tables import read_tables
@@ -253,6 +254,42 @@ def test_a_further_export_adds_to_the_attempts_and_rewrites_only_its_days(spark,
     assert load(1, listed_attempt("a", day=1), listed_attempt("b", day=2)) == second
 
 
+def test_new_attempts_are_added_to_a_day_without_rewriting_it(spark, tmp_path, for_few_rows):
+    def load(page_id, *listed):
+        export = frame(spark, "list_pages", [page(page_id, "activityRuns", {"value": listed})])
+        return ingest.ingest_attempts(export, tmp_path)
+
+    first = load(1, listed_attempt("a", day=1), listed_attempt("b", day=2), listed_attempt("c", day=2))
+    kept = {file for file in first.inputFiles() if "day=2024-01-01" in file}
+    second = load(2, listed_attempt("new", day=1), listed_attempt("b", day=1))
+    assert set(first.inputFiles()) & set(second.inputFiles()) == kept
+    assert rows(second, "activity_run_id", "page_id") == [("a", 1), ("b", 2), ("c", 1), ("new", 2)]
+
+
+def test_a_day_that_keeps_growing_is_merged(spark, tmp_path, monkeypatch, for_few_rows):
+    monkeypatch.setattr(updates, "_MOST_WRITES_PER_DAY", 2)
+    table, writes = Table(spark, tmp_path, "day"), []
+    for number in range(4):
+        batch = frame(spark, "id int, version int, day date", [(number, 1, None)])
+        updates.upsert_by_day(table, batch, "id", ["version"])
+        writes.append(table.writes_per_day()[None])
+    assert writes == [1, 2, 1, 2]
+    assert rows(table.read(), "id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_an_upsert_copes_with_null_and_repeated_keys_and_empty_batches(spark, tmp_path, for_few_rows):
+    def upsert(*batch):
+        updates.upsert_by_day(table, frame(spark, schema, batch), "id", ["version"])
+        return rows(table.read())
+
+    schema, one, two = "id string, version int, day date", at(1).date(), at(2).date()
+    start = [(None, 1, one), ("twice", 1, one), ("twice", 9, two), ("undated", 1, None)]
+    table = Table(spark, tmp_path, "day").replace(frame(spark, schema, start))
+    assert upsert() == upsert(("undated", 0, one)) == start and table.version.number == 1
+    found = upsert((None, 2, two), ("twice", 5, one), ("undated", 2, two))
+    assert found == [(None, 1, one), (None, 2, two), ("twice", 5, one), ("undated", 2, two)]
+
+
 def test_pages_and_polls_can_feed_the_same_run_table(spark, tmp_path):
     def load(page_id, listed):
         export = frame(spark, "list_pages", [page(page_id, "pipelineRuns", {"value": listed})])
