@@ -8,9 +8,10 @@ and loading one again changes nothing. The catalog is the exception: its next ex
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.functions.columns import total
 from runlens.functions.times import utc_day
 from runlens.operators.ingest import FETCH_ORDER, listed_artifacts, listed_attempts, listed_runs
 from runlens.operators.run_state import recency
@@ -80,12 +81,14 @@ class StoredLog:
             lines = lines.withColumn(KNOWN_NEW, F.lit(True))
         with cached(logs.parse_lines(lines)) as parsed:
             # This comes first, so that a job that stops leaves the numbers too high and never too low.
-            self._note_highest(parsed.select(*logs.LINE_KEY), reached)
+            found = self._note_highest(parsed, reached, bad=F.isnotnull("bad_line"), doubtful=~F.col(KNOWN_NEW))
             bad = parsed.where("bad_line IS NOT NULL")
             rejects = bad.selectExpr(*logs.LINE_PLACE, "'not a JSON object' AS problem", "bad_line AS line", KNOWN_NEW)
             records = parsed.where("bad_line IS NULL").drop("bad_line").withColumn("day", utc_day("logged_at"))
-            for table, rows in ((self.quarantine, rejects), (self.records, records)):
-                add_new_rows(table, rows, logs.LINE_KEY)
+            parts = ((self.quarantine, rejects, found["bad"]), (self.records, records, found["lines"] - found["bad"]))
+            for table, rows, count in parts:
+                if count or not table.exists:
+                    add_new_rows(table, rows, logs.LINE_KEY, all_new=not found["doubtful"])
                 table.expire()
 
     def _reached_so_far(self) -> DataFrame | None:
@@ -94,9 +97,17 @@ class StoredLog:
             self._note_highest(*(table.read().select(*logs.LINE_KEY) for table in (self.records, self.quarantine)))
         return self._reached.read() if self._reached.exists else None
 
-    def _note_highest(self, some: DataFrame, others: DataFrame | None) -> None:
-        numbers = (some if others is None else some.union(others)).toDF("host_name", "reached")
-        self._reached.replace(numbers.groupBy("host_name").agg(F.max("reached").alias("reached"))).expire()
+    def _note_highest(self, some: DataFrame, others: DataFrame | None, **conditions: Column) -> dict[str, int]:
+        """The same pass counts the ``lines`` of ``some``, and those of them that meet each condition."""
+        flags, counts = {"lines": F.lit(True), **conditions}, Observation()
+        numbers = some.withColumns(flags).select("host_name", F.col("line_no").alias("reached"), *flags)
+        if others is not None:
+            numbers = numbers.unionByName(others.toDF("host_name", "reached"), allowMissingColumns=True)
+        per_host = (F.count_if(name).alias(name) for name in flags)
+        hosts = numbers.groupBy("host_name").agg(F.max("reached").alias("reached"), *per_host)
+        counted = hosts.observe(counts, *(total(name).alias(name) for name in flags))
+        self._reached.replace(counted.drop(*flags)).expire()
+        return counts.get
 
 
 @contextmanager

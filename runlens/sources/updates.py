@@ -65,16 +65,20 @@ def upsert_by_day(
     return changes.selectExpr(key, "if(stored IS NULL, 'inserted', 'updated') AS action")
 
 
-def add_new_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+def add_new_rows(table: Table, rows: DataFrame, key: Sequence[str], all_new: bool = False) -> None:
     """Append the rows, one per key, whose key the table lacks. Null equals null in a key.
 
     If the table is partitioned by ``day``, the key must decide the day, and only the days of the rows are read. Nothing
     is read for the rows that the caller marks in a column ``KNOWN_NEW``. Small appends are merged from time to time.
+    With ``all_new``, the caller vouches that there are rows and that none is stored, which saves a pass over them.
     """
     is_doubtful = ~F.col(KNOWN_NEW) if KNOWN_NEW in rows.columns else F.lit(True)
     if not table.exists:
         table.replace(rows.drop(KNOWN_NEW))
         return
+    if all_new:
+        _append(table, rows.drop(KNOWN_NEW))
+        return
     doubts = dict(rows.groupBy("day" if table.partition_by else F.lit("all")).agg(F.bool_or(is_doubtful)).collect())
     if days := [day for day, has_doubts in doubts.items() if has_doubts]:
         stored = may_match(table.read_stored(partitions=days if table.partition_by else None), rows, key)
